@@ -72,6 +72,11 @@ def review_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.category_share(current(spark, data_dir, "reviews"))
 
 
+def review_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rated reviews per length category in name order, for the bar chart of text against rating only."""
+    return reviews.category_counts(current(spark, data_dir, "reviews"))
+
+
 def daily_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rated reviews on each of the last thirty dates that have any."""
     return reviews.daily_activity(current(spark, data_dir, "reviews"))

@@ -19,14 +19,12 @@ def star_distribution(reviews: DataFrame) -> DataFrame:
 
 def category_counts(reviews: DataFrame) -> DataFrame:
     """Reviews per length category, in name order."""
-    counts = rated_reviews(reviews).groupBy("review_category").agg(F.count("*").alias("reviews"))
-    return counts.orderBy("review_category")
+    return _per_category(reviews).orderBy("review_category")
 
 
 def category_share(reviews: DataFrame) -> DataFrame:
     """The length categories by size, each with its share. The windows see at most four rows."""
-    counts = rated_reviews(reviews).groupBy("review_category").agg(F.count("*").alias("reviews"))
-    return counts.select(
+    return _per_category(reviews).select(
         F.row_number().over(Window.orderBy(F.desc("reviews"), "review_category")).alias("rank"),
         "review_category",
         "reviews",
@@ -45,3 +43,7 @@ def daily_activity(reviews: DataFrame, days: int = 30) -> DataFrame:
         .limit(days)
         .orderBy("review_date")
     )
+
+
+def _per_category(reviews: DataFrame) -> DataFrame:
+    return rated_reviews(reviews).groupBy("review_category").agg(F.count("*").alias("reviews"))

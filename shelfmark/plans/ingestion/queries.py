@@ -22,6 +22,11 @@ def record_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.list_violations(_checked(spark, data_dir)).drop("value")
 
 
+def violation_digest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which checks fail how often and on what value, as the place to start when runs get rejected."""
+    return validation.digest_violations(validation.list_violations(_checked(spark, data_dir)))
+
+
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record count, error count and verdict per run and entity, empty and unknown ones included."""
     return validation.summarize_runs(_checked(spark, data_dir))

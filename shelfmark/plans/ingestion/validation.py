@@ -5,6 +5,7 @@
 """
 
 from collections.abc import Iterator, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,12 +24,8 @@ def check_records(records: DataFrame, specs: RecordSpecs = RECORD_SPECS) -> Data
     lacks every field. Each record is parsed once, whatever its entity.
     """
     names = dict.fromkeys(spec.name for fields in specs.values() for spec in fields)
-    found = F.coalesce(
-        *(
-            F.when(F.col("entity") == entity, F.concat_ws(",", *(f for spec in fields for f in _findings(spec))))
-            for entity, fields in specs.items()
-        )
-    )
+    entity = F.col("entity")
+    found = F.coalesce(*(F.when(entity == name, _all_findings(tuple(fields))) for name, fields in specs.items()))
     is_faulty = F.col("record_idx").isNotNull() & (F.col("violations") != "")
     return (
         records.withColumn("_fields", J.members("record", names))
@@ -53,6 +50,23 @@ def list_violations(checked: DataFrame) -> DataFrame:
     ).withColumn("value", J.as_json(F.col("value")))
 
 
+def digest_violations(violations: DataFrame) -> DataFrame:
+    """Per entity, field and kind: the violations, their distinct values, and the most frequent value."""
+    keys = ["entity", "field", "kind"]
+    commonest = F.min(F.struct((-F.col("count")).alias("rarity"), "value"))
+    return (
+        violations.groupBy(*keys, "value")
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.sum("count").alias("violations"),
+            F.count("*").alias("distinct_values"),
+            commonest["value"].alias("commonest_value"),
+            F.max("count").alias("commonest_count"),
+        )
+    )
+
+
 def summarize_runs(checked: DataFrame, entities: Sequence[str] = ENTITIES) -> DataFrame:
     """Records, errors and verdict per run and entity.
 
@@ -127,6 +141,12 @@ def daily_health(checked: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _all_findings(specs: tuple[FieldSpec, ...]) -> Column:
+    """A record's labels, separated by commas. Kept, since a stream needs the expression in every batch."""
+    return F.concat_ws(",", *(finding for spec in specs for finding in _findings(spec)))
+
+
 def _findings(spec: FieldSpec) -> Iterator[Column]:
     """For each check on a field, its ``field:kind`` label where it fails and null where it passes."""
     value = F.col("_fields")[spec.name]

@@ -3,16 +3,18 @@
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.stacking import stack
-from shelfmark.plans.quality import business_rules, statistics
+from shelfmark.plans.quality import bronze_audits, business_rules, statistics
 from shelfmark.plans.quality.expectations import REVIEW_SUITE, Expectation, run_expectations
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.session import concurrently
 from shelfmark.sources.lake import store
 
+Checks = Mapping[str, Callable[[], DataFrame]]
+
 # Genres are a short, rarely changing list, so only their volume is watched.
 MONITORED_ENTITIES = ("books", "authors", "reviews")
 
@@ -27,7 +29,7 @@ class QualityFailure(Exception):
 
 def failing_rows(
     tables: Mapping[str, DataFrame], now: datetime, suite: Sequence[Expectation] = REVIEW_SUITE
-) -> dict[str, Callable[[], DataFrame]]:
+) -> Checks:
     """For each check, a function that gives the rows failing it."""
     catalog = Catalog.from_tables(tables)
     monitored = {entity: tables[entity] for entity in MONITORED_ENTITIES}
@@ -53,15 +55,18 @@ def run_quality_checks(
     Failing rows go to ``failures/<check>`` and the report to ``report``. Findings raise nothing here;
     pass the report to :func:`require_passed` to stop on them.
     """
-    checks = failing_rows(tables, now, suite)
+    return _run_checks(tables["books"].sparkSession, failing_rows(tables, now, suite), output_root)
 
-    def count_failures(name: str) -> DataFrame:
-        return store(checks[name](), f"{output_root}/failures/{name}").agg(F.count("*").alias("failures"))
 
-    counts = dict(zip(checks, concurrently(tables["books"].sparkSession, count_failures, checks)))
-    report = stack(counts, "check_name").withColumn("passed", F.expr("failures = 0"))
-    report = report.withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy()))
-    return store(report, f"{output_root}/report")
+def run_bronze_audits(files: DataFrame, output_root: str) -> DataFrame:
+    """Audit Bronze files, with the same output and report as :func:`run_quality_checks`."""
+    checks = {
+        "bronze_envelope_audit": lambda: bronze_audits.audit_envelopes(files).where("status != 'ok'"),
+        "bronze_freshness": lambda: bronze_audits.check_freshness(files).where("NOT is_fresh"),
+        "duplicate_record_ids": lambda: bronze_audits.duplicate_ids(files),
+        "schema_drift": lambda: bronze_audits.schema_drift(files),
+    }
+    return _run_checks(files.sparkSession, checks, output_root)
 
 
 def require_passed(report: DataFrame) -> None:
@@ -69,3 +74,13 @@ def require_passed(report: DataFrame) -> None:
     failed = sorted(row.check_name for row in report.where("NOT passed").collect())
     if failed:
         raise QualityFailure(failed)
+
+
+def _run_checks(spark: SparkSession, checks: Checks, output_root: str) -> DataFrame:
+    def count_failures(name: str) -> DataFrame:
+        return store(checks[name](), f"{output_root}/failures/{name}").agg(F.count("*").alias("failures"))
+
+    counts = dict(zip(checks, concurrently(spark, count_failures, checks)))
+    report = stack(counts, "check_name").withColumn("passed", F.expr("failures = 0"))
+    report = report.withColumn("all_passed", F.bool_and("passed").over(Window.partitionBy()))
+    return store(report, f"{output_root}/report")

@@ -1,5 +1,7 @@
 """Giving raw JSON records the declared columns of their entity."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegralType
@@ -16,11 +18,16 @@ def conform(records: DataFrame, entity: str) -> DataFrame:
     Absent, unconvertible and overflowing values become null. Numeric strings convert, and integer
     columns truncate. Undeclared fields are left behind in Bronze.
     """
+    parsed, typed = _expressions(entity)
+    return records.withColumn("record", parsed).withColumns(typed).drop("record")
+
+
+@cache
+def _expressions(entity: str) -> tuple[Column, dict[str, Column]]:
     fields = {**ENTITY_FIELDS[entity], "ingestion_timestamp": TIMESTAMP}
     lists = [name for name, kind in fields.items() if isinstance(kind, ArrayType)]
-    parsed = records.withColumn("record", J.members("record", [n for n in fields if n not in lists], lists))
-    typed = {name: _convert(F.col(f"record.{name}"), kind) for name, kind in fields.items()}
-    return parsed.withColumns(typed).drop("record")
+    parsed = J.members("record", [name for name in fields if name not in lists], lists)
+    return parsed, {name: _convert(F.col(f"record.{name}"), kind) for name, kind in fields.items()}
 
 
 def _convert(value: Column, kind: DataType) -> Column:

@@ -22,7 +22,8 @@ class VersionedTable:
     creating ``log/<n>.json``. Readers see committed versions only, so a merge that stops halfway
     leaves the previous table intact and can simply be repeated. Every so often the table is written
     out under ``snapshots/``, which bounds how many change sets a read has to combine. There is one
-    writer at a time, and its version numbers rise.
+    writer at a time, and its version numbers rise. An instance sees the commits that existed when it
+    was created, and its own.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
@@ -32,13 +33,14 @@ class VersionedTable:
         self._snapshots = LakeTable(f"{path}/snapshots", versioned, ("version",), key)
         self._log = f"{path}/log"
         self._storage = FileSystem(spark, path)
+        self._entries = self._storage.names(self._log)
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
         return self._logged(".json")
 
     def is_committed(self, version: int) -> bool:
-        return self._storage.exists(f"{self._log}/{version}.json")
+        return version in self.versions()
 
     def last_note(self) -> dict:
         """What was recorded with the newest commit; nothing for a new table."""
@@ -53,8 +55,9 @@ class VersionedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``keys``, other rows are dropped before versions are compared."""
-        snapshot = self._logged(".snapshot")[-1:]
-        rows = self._snapshots.read(self.spark, snapshot).unionByName(self.changes(self._since_snapshot()))
+        rows = self.changes(self._since_snapshot())
+        if snapshots := self._logged(".snapshot"):
+            rows = rows.unionByName(self._snapshots.read(self.spark, snapshots[-1:]))
         if keys is not None:
             rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
         return latest_per_key(rows, [self.key], ["version"]).drop("version")
@@ -69,10 +72,10 @@ class VersionedTable:
 
     def commit(self, version: int, note: dict | None = None) -> None:
         """Make a staged version visible and record a note with it, in one atomic step."""
-        self._storage.create_text(f"{self._log}/{version}.json", json.dumps(note or {}, default=str))
+        self._append(f"{version}.json", json.dumps(note or {}, default=str))
         if len(self._since_snapshot()) >= CHANGES_PER_SNAPSHOT:
             self._snapshots.replace(self.read().withColumn("version", F.lit(version)), [version])
-            self._storage.create_text(f"{self._log}/{version}.snapshot", "")
+            self._append(f"{version}.snapshot", "")
 
     def put(self, rows: DataFrame, version: int) -> None:
         """Stage and commit one version."""
@@ -84,5 +87,8 @@ class VersionedTable:
         return [version for version in self.versions() if version > snapshot]
 
     def _logged(self, suffix: str) -> list[int]:
-        names = self._storage.names(self._log)
-        return sorted(int(name.removesuffix(suffix)) for name in names if name.endswith(suffix))
+        return sorted(int(name.removesuffix(suffix)) for name in self._entries if name.endswith(suffix))
+
+    def _append(self, name: str, text: str) -> None:
+        self._storage.create_text(f"{self._log}/{name}", text)
+        self._entries.append(name)
