@@ -12,7 +12,9 @@ plain string columns whose first character gives their type: ``:x`` is a string,
 members are SQL null. The other functions here take such values.
 """
 
+import operator
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +27,14 @@ _CHARACTERS = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _STRING_OR_NUMBER = rf'"({_CHARACTERS})"|([-\d][-+.\deE]*+)'
 _MARKED_STRING_OR_NUMBER = rf'("):({_CHARACTERS}")|"([^":]*+):"'
 _NUMBER_OR_NUMERIC_STRING = r"\A(?:[-\d]|:[+-]?\d+(?:\.\d+)?\z)"
+_TYPE_OPENINGS = {
+    "string": ":",
+    "integer": r"-?\d+:",
+    "number": r"[-\d]",
+    "boolean": "true|false",
+    "array": r"\[",
+    "object": r"\{",
+}
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -37,7 +47,12 @@ def is_one_object(text: Column | str) -> Column:
 
 def parse_object(text: Column | str) -> Column:
     """JSON text as a value; null unless the text is exactly one object."""
-    return F.when(is_one_object(text), F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"'))
+    return F.when(is_one_object(text), parse_trusted(text))
+
+
+def parse_trusted(text: Column | str) -> Column:
+    """Text that is known to be one JSON object as a value."""
+    return F.regexp_replace(text, _STRING_OR_NUMBER, '"$2:$1"')
 
 
 def members(value: Column | str, names: Iterable[str] = (), arrays: Iterable[str] = ()) -> Column:
@@ -78,25 +93,13 @@ def is_object(value: Column) -> Column:
     return value.startswith("{")
 
 
-def is_array(value: Column) -> Column:
-    return value.startswith("[")
-
-
 def is_string(value: Column) -> Column:
     return value.startswith(":")
 
 
-def is_boolean(value: Column) -> Column:
-    return value.isin("true", "false")
-
-
-def is_number(value: Column) -> Column:
-    return value.endswith(":") & ~is_string(value)
-
-
-def is_integer(value: Column) -> Column:
-    """Whether the value is a number written without fraction or exponent: ``5`` but not ``5.0``."""
-    return value.rlike(r"\A-?\d+:\z")
+def has_type(value: Column, *types: str) -> Column:
+    """Whether the value has one of these JSON types. ``5`` is an integer; ``5.0`` is only a number."""
+    return value.rlike(rf"\A(?:{'|'.join(_TYPE_OPENINGS[name] for name in types)})")
 
 
 def as_text(value: Column) -> Column:
@@ -136,16 +139,17 @@ def as_instant(value: Column) -> Column:
 
 
 def with_members(value: Column, replacements: dict[str, Column]) -> Column:
-    """An object as JSON text with these members set and all others kept. Non-objects count as empty."""
+    """A nested object as JSON text with these members set and all others kept. Non-objects count as empty."""
     marked_names = [f":{name}" for name in replacements]
     entries = F.map_entries(F.from_json(value, "map<string,string>"))
     others = F.transform(
         F.filter(entries, lambda entry: ~entry["key"].isin(marked_names)),
         lambda entry: F.concat_ws(":", as_json(entry["key"]), as_json(entry["value"])),
     )
-    # Most objects have none of the members yet, and their text can be kept as it is.
+    # Most objects do not so much as mention the names, and their text can be kept without parsing it.
+    mentions_one = reduce(operator.or_, (value.contains(f'"{name}"') for name in marked_names))
     inside_braces = F.substr(value, F.lit(2), F.length(value) - 2)
-    kept = F.when(F.arrays_overlap(F.json_object_keys(value), F.lit(marked_names)), F.array_join(others, ","))
+    kept = F.when(mentions_one, F.array_join(others, ","))
     kept = kept.when(is_object(value), _unmarked_inside(inside_braces))
     added = F.struct(*(column.alias(name) for name, column in replacements.items()))
     added_text = F.substr(F.to_json(added, {"ignoreNullFields": "false"}), F.lit(2))

@@ -1,14 +1,18 @@
 """Parent and child hierarchies of any depth, which may contain loops and dangling parents.
 
-Both operators take ``nodes`` with one row per ``id`` and its ``parent``. Each pass doubles the
-distance covered, so a hierarchy of depth d needs about log2(d) joins.
+Both operators take ``nodes`` with one row per ``id`` and its ``parent``. Each pass multiplies the
+distance covered, so the number of joins grows with the logarithm of the depth.
 """
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.sources.scratch import materialize
 
+JUMPS_PER_PASS = 8
+
 
 def resolve_roots(nodes: DataFrame) -> DataFrame:
     """Each ``id`` with its ``root`` and ``depth``; both are null in and below a loop.
@@ -20,36 +24,33 @@ def resolve_roots(nodes: DataFrame) -> DataFrame:
             "id", "coalesce(parent, id) AS top", "int(parent IS NOT NULL) AS depth", "parent IS NULL AS rooted"
         )
     )
-    before, climbing = None, climbed.where("NOT rooted").count()
-    # A pass that brings no node to a root leaves only nodes that never reach one.
-    while climbing and climbing != before:
+    for passes in count(1):
         above = climbed.toDF("top", "next_top", "next_depth", "next_rooted")
-        climbed = materialize(
-            climbed.where("NOT rooted")
-            .join(above, "top")
-            .selectExpr("id", "next_top AS top", "depth + next_depth AS depth", "next_rooted AS rooted")
-            .unionByName(climbed.where("rooted"))
-        )
-        before, climbing = climbing, climbed.where("NOT rooted").count()
+        for _ in range(JUMPS_PER_PASS - 1):
+            climbed = climbed.join(above, "top").selectExpr(
+                "id", "next_top AS top", "depth + next_depth AS depth", "next_rooted AS rooted"
+            )
+        climbed = materialize(climbed)
+        # Depths have no gaps: if no node lies at the edge of what was covered, none lies beyond it.
+        if climbed.where(f"rooted AND depth = {JUMPS_PER_PASS**passes - 1}").isEmpty():
+            break
     return climbed.selectExpr("id", "if(rooted, top, NULL) AS root", "if(rooted, depth, NULL) AS depth")
 
 
 def ancestor_pairs(nodes: DataFrame) -> DataFrame:
     """Each ``id`` with itself and with every ``ancestor`` reached by following parents, once each."""
-    # The flag marks the ancestor that is exactly 2 ** passes steps away; all nearer ones are listed.
-    steps = "inline(array((id AS ancestor, false AS farthest), (parent AS ancestor, true AS farthest)))"
+    # The flag marks the farthest ancestor so far, unless a loop has already led past it.
+    steps = "inline(array((id AS ancestor, false AS frontier), (parent AS ancestor, true AS frontier)))"
     pairs = _stored_pairs(_with_known_parents(nodes).selectExpr("id", steps).where("ancestor IS NOT NULL"))
-    before, known = None, pairs.count()
-    while known != before:
-        jumps = pairs.where("farthest").selectExpr("id", "ancestor AS via")
+    while not pairs.where("frontier").isEmpty():
+        jumps = pairs.where("frontier").selectExpr("id", "ancestor AS via")
         beyond = jumps.join(pairs.withColumnRenamed("id", "via"), "via").drop("via")
-        pairs = _stored_pairs(pairs.withColumn("farthest", F.lit(False)).unionByName(beyond))
-        before, known = known, pairs.count()
-    return pairs.drop("farthest")
+        pairs = _stored_pairs(pairs.withColumn("frontier", F.lit(False)).unionByName(beyond))
+    return pairs.drop("frontier")
 
 
 def _stored_pairs(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.groupBy("id", "ancestor").agg(F.bool_or("farthest").alias("farthest")))
+    return materialize(pairs.groupBy("id", "ancestor").agg(F.bool_and("frontier").alias("frontier")))
 
 
 def _with_known_parents(nodes: DataFrame) -> DataFrame:

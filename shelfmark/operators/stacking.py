@@ -1,13 +1,20 @@
-"""Combining like-shaped frames into one."""
+"""Combining frames into one."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.dedup import smallest_per_key
+
 
 def stack(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of all frames, led by a ``label`` column that says which frame each came from."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())
     return reduce(DataFrame.unionByName, labelled)
+
+
+def side_by_side(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The full outer join of frames that have one row per key and no other column in common, in one shuffle."""
+    return smallest_per_key(reduce(lambda top, more: top.unionByName(more, allowMissingColumns=True), frames), keys)

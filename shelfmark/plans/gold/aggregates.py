@@ -37,12 +37,15 @@ def review_metrics_cube(reviews: DataFrame, books: DataFrame, links: DataFrame)
     """Reviews and mean stars by quarter, genre and language with every subtotal; null means all.
 
     A book can have several genres, so the totals over all genres are not sums of the genres. Each
-    book therefore gets one extra, null genre, and only the other two dimensions are cubed.
+    book therefore appears once more under a null genre, and only the other two dimensions are cubed.
     """
-    quarterly = star_totals(reviews, "book_id", F.trunc(utc_date("created_at"), "quarter").alias("start"))
     label = F.format_string("%04d-Q%d", F.year("start"), F.quarter("start"))
-    genres = links.groupBy("book_id").agg(F.collect_list("genre_id").alias("genres"))
-    genres_and_all = F.array_append(F.coalesce("genres", F.lit([UNKNOWN])), F.lit(None).cast("string"))
+    per_book = (
+        star_totals(reviews, "book_id", F.trunc(utc_date("created_at"), "quarter").alias("start"))
+        .join(books.select("book_id", "language_code"), "book_id", "left")
+        .withColumn("quarter", F.when(F.col("start").isNotNull(), label))
+        .fillna(UNKNOWN, ["quarter", "language_code"])
+    )
     subtotals = [
         ["genre_id", "quarter", "language_code"],
         ["genre_id", "quarter"],
@@ -50,11 +53,9 @@ def review_metrics_cube(reviews: DataFrame, books: DataFrame, links: DataFrame)
         ["genre_id"],
     ]
     return (
-        quarterly.join(books.select("book_id", "language_code"), "book_id", "left")
-        .join(genres, "book_id", "left")
-        .withColumn("quarter", F.when(F.col("start").isNotNull(), label))
-        .fillna(UNKNOWN, ["quarter", "language_code"])
-        .withColumn("genre_id", F.explode(genres_and_all))
+        per_book.join(links, "book_id", "left")
+        .fillna(UNKNOWN, ["genre_id"])
+        .unionByName(per_book, allowMissingColumns=True)
         .groupingSets(subtotals, "quarter", "genre_id", "language_code")
         .agg(*_review_measures())
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.operators.stacking import stack
+from shelfmark.operators.stacking import side_by_side, stack
 from shelfmark.plans.gold.job import publish
 from shelfmark.plans.ingestion.job import check_responses, land_valid_runs, read_runs
 from shelfmark.plans.silver.catalog import Catalog
@@ -117,9 +117,8 @@ def run_end_to_end(responses: DataFrame, lake: Lake) -> DataFrame:
     silver = _row_counts({e: silver_table(lake.silver, e).read(spark, days) for e in ENTITIES}, "silver_rows")
     gold = _row_counts({e: lake.current_table(e).read(spark) for e in ENTITIES}, "gold_rows")
     return (
-        gold.join(silver, "entity")
-        .join(bronze, "entity", "left")
-        .join(fetched, "entity", "left")
+        side_by_side([fetched, bronze, silver, gold], ["entity"])
+        .where(F.col("entity").isin(*ENTITIES))
         .fillna(0)
         .select("entity", "fetched", "invalid", "bronze_records", "silver_rows", "gold_rows", "last_update")
     )

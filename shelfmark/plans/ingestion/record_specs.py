@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shelfmark.functions import json_values as J
 from shelfmark.functions.numbers import RATING_RANGE
 
-ValueTest = Callable[[Column], Column]
-
+# The JSON types that a field may have. Booleans pass as the integers 1 and 0.
+STRING = ("string",)
+INTEGER = ("integer", "boolean")
+NUMBER = ("number", "boolean")
 # An ISBN field may be empty or have the length of either standard.
 ISBN_LENGTHS = (0, 10, 13)
 
@@ -19,41 +21,28 @@ ISBN_LENGTHS = (0, 10, 13)
 class FieldSpec:
     """The checks on one field. They are independent, so a value can fail more than one.
 
-    ``has_type`` and ``rule`` take a non-null JSON value. A rule gives true to pass, false to fail,
-    and null if the value cannot be converted to what the rule is about.
+    Without ``types`` any JSON type will do. A ``rule`` takes a non-null JSON value and gives true to
+    pass, false to fail, or null if the value cannot be converted to what the rule is about.
     """
 
     name: str
     required: bool = False
-    has_type: ValueTest | None = None
-    rule: ValueTest | None = None
+    types: tuple[str, ...] = ()
+    rule: Callable[[Column], Column] | None = None
 
 
 RecordSpecs = Mapping[str, Sequence[FieldSpec]]
 
 
-def integer(value: Column) -> Column:
-    """Booleans count as the integers 1 and 0; ``5.0`` is not an integer."""
-    return J.is_integer(value) | J.is_boolean(value)
-
-
-def number(value: Column) -> Column:
-    return J.is_number(value) | J.is_boolean(value)
-
-
-def integer_or_string(value: Column) -> Column:
-    return J.is_string(value) | integer(value)
-
-
 def is_rating(value: Column) -> Column:
-    rating = F.when(J.is_boolean(value), (value == "true").cast("double")).otherwise(J.as_number(value))
+    rating = F.when(value == "true", 1).when(value == "false", 0).otherwise(J.as_number(value))
     return rating.between(*RATING_RANGE)
 
 
 def is_count(value: Column) -> Column:
     """Not negative once truncated toward zero. Of strings, only whole numbers convert."""
     is_fraction_string = J.is_string(value) & value.contains(".")
-    return F.when(J.is_boolean(value), True).when(~is_fraction_string, J.as_number(value) > -1)
+    return F.when(J.has_type(value, "boolean"), True).when(~is_fraction_string, J.as_number(value) > -1)
 
 
 def has_isbn_length(value: Column) -> Column:
@@ -62,27 +51,27 @@ def has_isbn_length(value: Column) -> Column:
 
 RECORD_SPECS: RecordSpecs = {
     "books": (
-        FieldSpec("id", required=True, has_type=integer_or_string),
-        FieldSpec("title", required=True, has_type=J.is_string),
-        FieldSpec("isbn", required=True, has_type=J.is_string, rule=has_isbn_length),
+        FieldSpec("id", required=True, types=INTEGER + STRING),
+        FieldSpec("title", required=True, types=STRING),
+        FieldSpec("isbn", required=True, types=STRING, rule=has_isbn_length),
         FieldSpec("authors", required=True),
-        FieldSpec("average_rating", has_type=number, rule=is_rating),
-        FieldSpec("ratings_count", has_type=integer, rule=is_count),
-        FieldSpec("publication_year", has_type=integer_or_string),
+        FieldSpec("average_rating", types=NUMBER, rule=is_rating),
+        FieldSpec("ratings_count", types=INTEGER, rule=is_count),
+        FieldSpec("publication_year", types=INTEGER + STRING),
     ),
     "authors": (
-        FieldSpec("id", required=True, has_type=integer_or_string),
-        FieldSpec("name", required=True, has_type=J.is_string),
-        FieldSpec("works_count", has_type=integer, rule=is_count),
+        FieldSpec("id", required=True, types=INTEGER + STRING),
+        FieldSpec("name", required=True, types=STRING),
+        FieldSpec("works_count", types=INTEGER, rule=is_count),
     ),
     "reviews": (
-        FieldSpec("id", required=True, has_type=integer_or_string),
-        FieldSpec("book_id", required=True, has_type=integer_or_string),
-        FieldSpec("rating", required=True, has_type=number, rule=is_rating),
-        FieldSpec("likes_count", has_type=integer, rule=is_count),
+        FieldSpec("id", required=True, types=INTEGER + STRING),
+        FieldSpec("book_id", required=True, types=INTEGER + STRING),
+        FieldSpec("rating", required=True, types=NUMBER, rule=is_rating),
+        FieldSpec("likes_count", types=INTEGER, rule=is_count),
     ),
     "genres": (
-        FieldSpec("id", required=True, has_type=integer_or_string),
-        FieldSpec("name", required=True, has_type=J.is_string),
+        FieldSpec("id", required=True, types=INTEGER + STRING),
+        FieldSpec("name", required=True, types=STRING),
     ),
 }

@@ -152,8 +152,8 @@ def _findings(spec: FieldSpec) -> Iterator[Column]:
     value = F.col("_fields")[spec.name]
     if spec.required:
         yield F.when(value.isNull(), f"{spec.name}:missing")
-    if spec.has_type:
-        yield F.when(value.isNotNull() & ~spec.has_type(value), f"{spec.name}:type")
+    if spec.types:
+        yield F.when(~J.has_type(value, *spec.types), f"{spec.name}:type")
     if spec.rule:
         holds = spec.rule(value)
         passed = F.when(value.isNull() | holds, None)

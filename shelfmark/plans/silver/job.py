@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
 from shelfmark.operators.dedup import latest_per_key, smallest_per_key
-from shelfmark.operators.stacking import stack
+from shelfmark.operators.stacking import side_by_side, stack
 from shelfmark.plans.ingestion.envelopes import envelope_records, record_count
 from shelfmark.plans.silver.cleaning import CLEANERS, with_processing_time
 from shelfmark.plans.silver.conform import conform
@@ -81,4 +81,4 @@ def silver_report(files: DataFrame, silver_root: str, days: Sequence[date]) -> D
     written = stack(stored, "entity").groupBy(*keys).agg(F.count("*").alias("rows_written"))
     expected = spark.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("ingestion_date"))
     expected = expected.withColumn("entity", F.explode(F.lit(list(ENTITIES))))
-    return expected.join(read, keys, "left").join(written, keys, "left").fillna(0)
+    return side_by_side([expected, read, written], keys).fillna(0)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
+from shelfmark.operators.stacking import side_by_side
 from shelfmark.plans.ingestion.envelopes import envelope_records
 from shelfmark.plans.silver.job import landing_days
 from shelfmark.schemas import DATE, STRING, struct_of, with_fields
@@ -44,7 +45,8 @@ def read_compacted(spark: SparkSession, root: str, days: Sequence[date]) -> Data
         lines = lines.withColumn("output_file", F.col("_metadata.file_path"))
     else:
         lines = empty_frame(spark, with_fields(_LINES, output_file=STRING))
-    return lines.withColumn("line", J.members(J.parse_object("value"), ["entity", "file_id", "record_idx", "record"])).select(
+    line = J.members(J.parse_trusted("value"), ["entity", "file_id", "record_idx", "record"])
+    return lines.withColumn("line", line).select(
         J.as_text(F.col("line.file_id")).alias("file_id"),
         "ingestion_date",
         J.as_text(F.col("line.entity")).alias("entity"),
@@ -60,12 +62,14 @@ def _account(files: DataFrame, copied: DataFrame) -> DataFrame:
     )
     copies = (
         copied.withColumn("id", J.member("record", "id"))
+        .groupBy(*_DAY_AND_ENTITY, "output_file", "file_id", J.as_text(F.col("id")).alias("id"))
+        .count()
         .groupBy(*_DAY_AND_ENTITY)
         .agg(
-            F.count("*").alias("records"),
+            F.sum("count").alias("records"),
             F.count_distinct("file_id").alias("files_represented"),
-            F.count_distinct(J.as_text(F.col("id"))).alias("distinct_ids"),
+            F.count_distinct("id").alias("distinct_ids"),
             F.count_distinct("output_file").alias("output_files"),
         )
     )
-    return sources.join(copies, _DAY_AND_ENTITY, "left").fillna(0)
+    return side_by_side([sources, copies], _DAY_AND_ENTITY).fillna(0)

@@ -27,12 +27,12 @@ def read_record_tables(
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved HTTP responses of the book service."""
-    return _spread(read_table(spark, data_dir, "api_responses"), "response_id")
+    return spread(read_table(spark, data_dir, "api_responses"), "response_id")
 
 
 def read_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze files kept as the rows of a table, in the shape that a Bronze folder is read into."""
-    return _spread(read_table(spark, data_dir, "bronze_files"), "file_id")
+    return spread(read_table(spark, data_dir, "bronze_files"), "file_id")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _spread(documents: DataFrame, key: str) -> DataFrame:
+def spread(documents: DataFrame, key: str) -> DataFrame:
     """Share out a table of JSON documents whose few file splits would leave cores idle while parsing."""
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return documents.repartition(cores, key) if documents.rdd.getNumPartitions() <= cores else documents

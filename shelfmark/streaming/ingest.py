@@ -10,6 +10,7 @@ from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
 from shelfmark.plans.ingestion.validation import check_records
 from shelfmark.plans.silver.job import landing_days
+from shelfmark.sources.tables import spread
 from shelfmark.streaming.journal import record_batch
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
@@ -30,7 +31,7 @@ def start_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_day = utc_date("run_ts").alias("ingestion_date")
-        checked = check_records(page_records(batch), specs).select("*", run_day)
+        checked = check_records(page_records(spread(batch, "response_id")), specs).select("*", run_day)
         known = record_batch(checked, f"{state_root}/checked", batch_id, landing_days(batch.select(run_day)))
         touched_runs = known.where(F.col("batch") == batch_id).select("run_ts").distinct()
         land_valid_runs(known.join(touched_runs, "run_ts", "left_semi"), bronze_root)

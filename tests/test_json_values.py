@@ -27,6 +27,10 @@ def exactly(text: str):
     return json.loads(text, parse_int=lambda digits: (digits,), parse_float=lambda digits: (digits,))
 
 
+def is_integer(value):
+    return J.has_type(value, "integer")
+
+
 def read(spark, function, texts):
     return evaluate(spark, function(J.member(J.parse_object("value"), "v")), [f'{{"v": {text}}}' for text in texts])
 
@@ -61,7 +65,7 @@ def test_a_long_text_full_of_escapes_is_read_whole(spark):
         (J.as_double, {"4.7": 4.7, '"+4.7"': 4.7, "1e2": 100.0, '"1e2"': None, "1e999": None, "true": None, '""': None}),
         (J.as_integer, {"4.7": 4, '"-4.7"': -4, "-0.5": 0, "1.5e1": 15, "1e19": None, '"1,204"': None, "[4]": None}),
         (J.as_integer, {str(2**63 - 1): 2**63 - 1, f"{2**53 + 1}.9": 2**53 + 1, str(2**63): None, '" 4"': None}),
-        (J.is_integer, {"5": True, "-5": True, "9" * 40: True, "5.0": False, "5e0": False, '"5"': False, '"5:"': False}),
+        (is_integer, {"5": True, "-5": True, "9" * 40: True, "5.0": False, "5e0": False, '"5"': False, '"5:"': False}),
         (J.member_names, {'{"a": null, "a": 1, "B": {"c": 1}}': ["a", "B"], "{}": [], "[]": None, '"{}"': None}),
     ],
 )

@@ -75,7 +75,7 @@ def test_salting_spreads_a_hot_key(spark, many_tasks, hot_key):
 
 def test_hierarchies_with_loops_and_a_long_chain(spark, rng):
     parents = {node: rng.choice([None, 999, *range(40)]) for node in range(40)}
-    parents |= {node: node - 1 for node in range(100, 120)} | {50: 51, 51: 52, 52: 50, 53: 52, 60: 60}
+    parents |= {node: node - 1 for node in range(100, 170)} | {50: 51, 51: 52, 52: 50, 53: 52, 60: 60}
     roots, pairs = {}, set()
     for node in parents:
         path = [node]
@@ -105,7 +105,10 @@ def test_periods_of_a_hot_key_are_stitched_across_ranges(spark, rng, many_tasks)
     assert tuples(periods) == sorted(expected)
 
 
-def test_substring_join_finds_what_comparing_every_pair_finds(spark, rng):
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
+def test_substring_join_finds_what_comparing_every_pair_finds(spark, rng, many_tasks, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr("shelfmark.operators.substring.MAX_BROADCAST_BYTES", broadcast_bytes)
+
     def word(longest: int) -> str:
         return "".join(rng.choices("aAbÉé%.\n😀", k=rng.randrange(longest)))
 
