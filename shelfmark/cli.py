@@ -96,12 +96,14 @@ def bronze_to_silver(spark: SparkSession, bronze: str, silver: str, dates: list[
     _show(run_silver(spark, bronze, silver, dates).orderBy("ingestion_date", "entity"))
 
 
-def silver_to_gold(spark: SparkSession, data: str, gold: str, silver: str | None = None) -> None:
+def silver_to_gold(
+    spark: SparkSession, data: str, gold: str, silver: str | None = None, dates: list[date] | None = None
+) -> None:
     """Build the Gold star from Silver, or from the landed records, and the genre links."""
     catalog = Catalog.from_records(spark, data)
     if silver:
         catalog = Catalog.from_silver(spark, silver, genre_parents=catalog.current("genres"))
-    _show(run_gold(catalog, genre_links(spark, data), gold))
+    _show(run_gold(catalog, genre_links(spark, data), gold, dates))
 
 
 def refresh(

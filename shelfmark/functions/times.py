@@ -1,5 +1,7 @@
 """Strict time parsing and UTC calendar arithmetic, independent of the session time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,9 +36,14 @@ def utc_month(instant: Column | str) -> Column:
     return F.trunc(utc_date(instant), "month")
 
 
-def date_id(date: Column | str) -> Column:
+def date_id(day: Column | str) -> Column:
     """A date as the integer ``yyyyMMdd``."""
-    return F.year(date) * 10_000 + F.month(date) * 100 + F.dayofmonth(date)
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def date_id_of(day: date) -> int:
+    """What :func:`date_id` gives for this date."""
+    return day.year * 10_000 + day.month * 100 + day.day
 
 
 def whole_seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -7,6 +7,12 @@ from shelfmark.session import task_count
 
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 1000
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """Mark stored, narrow rows for broadcast if they are few. Otherwise the join shuffles them."""
+    return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
 
 
 def salted_join(

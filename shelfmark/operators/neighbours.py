@@ -10,7 +10,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,7 +61,7 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.93) ->
     if size == 0:
         return exact_neighbours(candidates, candidates, k)
     centres = _train_centres(candidates, size)
-    probes = _calibrate(candidates, centres, k, recall)
+    probes = _calibrate(candidates, _draw(candidates, size, CALIBRATION_QUERIES, "calibration"), centres, k, recall)
     homes = materialize(candidates.withColumn("cell", _nearest_cells(spark, centres, 1)[0]))
     visits = materialize(vectors.withColumn("cell", _nearest_cells(spark, centres, probes)))
     matches = _compare_in_cells(visits.withColumn("cell", F.explode("cell")), homes, k + 1)
@@ -71,10 +71,9 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.93) ->
 def _train_centres(vectors: DataFrame, size: int) -> np.ndarray:
     """Cell centres. They start from sampled vectors, so a dense region gets its share of the cells."""
     cells = min(math.isqrt(size), MAX_CELLS)
-    centres = unit_rows(_draw(vectors, cells, "centres")["vector"])
-    share = TRAINING_ROWS_PER_CELL * cells / size
-    training = vectors.where(F.pmod(F.xxhash64("id"), 2**40) < share * 2**40)
-    training = training.withColumn("length", F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"))
+    centres = unit_rows(_draw(vectors, size, cells, "centres")["vector"])
+    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
+    training = _thinned(vectors, TRAINING_ROWS_PER_CELL * cells / size, "training").withColumn("length", length)
     total = F.expr(f"array({', '.join(f'sum(vector[{axis}] / length)' for axis in range(centres.shape[1]))})")
     for _ in range(TRAINING_PASSES):
         cell = _nearest_cells(vectors.sparkSession, centres, 1)[0]
@@ -83,9 +82,8 @@ def _train_centres(vectors: DataFrame, size: int) -> np.ndarray:
     return centres
 
 
-def _calibrate(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
+def _calibrate(vectors: DataFrame, sample: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
     """How many of its nearest cells a vector has to visit."""
-    sample = _draw(vectors, CALIBRATION_QUERIES, "calibration")
     truth = _ranked(_scan(sample, vectors, k + 1, _match_schema(vectors, vectors)).where("id != neighbour"), k)
     found = vectors.toDF("neighbour", "vector").join(F.broadcast(truth), "neighbour").toArrow()
     if not len(found):
@@ -97,8 +95,15 @@ def _calibrate(vectors: DataFrame, centres: np.ndarray, k: int, recall: float) -
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _draw(vectors: DataFrame, count: int, seed: str) -> pa.Table:
-    return vectors.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count).toArrow()
+def _draw(vectors: DataFrame, size: int, count: int, seed: str) -> pa.Table:
+    """``count`` of ``size`` vectors at random. Thinning first keeps the tasks' short lists short."""
+    ample = _thinned(vectors, (2 * count + 100) / size, seed)
+    return ample.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count).toArrow()
+
+
+def _thinned(vectors: DataFrame, share: float, seed: str) -> DataFrame:
+    """A sample that is the same whenever a task is repeated."""
+    return vectors.where(F.pmod(F.xxhash64(F.lit(seed), "id"), 2**40) < share * 2**40)
 
 
 def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
@@ -133,12 +138,14 @@ def _compare_in_cells(queries: DataFrame, candidates: DataFrame, k: int) -> Data
     def cuts(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias(name))
 
+    # One row per cell, so at most MAX_CELLS.
     grid = F.broadcast(cuts(queries, "row").join(cuts(candidates, "column"), "cell"))
 
-    def tiles(rows: DataFrame, split: str, copy: str):
+    def tiles(rows: DataFrame, split: str, copy: str) -> GroupedData:
         places = {split: F.pmod(F.xxhash64("id"), split), copy: F.explode(F.sequence(F.lit(0), F.col(copy) - 1))}
-        placed = rows.join(grid, "cell").withColumns(places).select("cell", "row", "column", "id", "vector")
-        return placed.repartition(task_count(rows.sparkSession), "cell", "row", "column").groupBy("cell", "row", "column")
+        tile = ("cell", "row", "column")
+        placed = rows.join(grid, "cell").withColumns(places).select(*tile, "id", "vector")
+        return placed.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
 
     return tiles(queries, "row", "column").cogroup(tiles(candidates, "column", "row")).applyInArrow(match, schema)
 

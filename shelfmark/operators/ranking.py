@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -51,5 +52,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, keys: Sequence[str] =
     pieces = placed.groupBy("_piece").agg(F.min("_place").alias("first"), F.count("*").alias("size"))
     so_far = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy("_piece._range")
     offset = F.sum("size").over(so_far) - F.col("size") - F.col("first") + 1
-    numbered = placed.join(pieces.select("_piece", offset.alias("_offset")), "_piece")
+    offsets = pieces.select("_piece", offset.alias("_offset"))
+    # Without groups there is one offset per range, however many rows there are.
+    numbered = placed.join(broadcast_if_small(materialize(offsets)) if keys else F.broadcast(offsets), "_piece")
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_offset")).alias(name))

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.plans.dashboard import books, reviews
 from shelfmark.plans.silver.catalog import Catalog, current
+from shelfmark.plans.silver.job import landing_days, write_silver_tables
+from shelfmark.sources.scratch import new_folder
+from shelfmark.sources.tables import read_bronze_archive
 
 EXPLORER_TERMS = ("", "^the.*night|river|élvan")
 
@@ -27,6 +30,14 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.overview_kpis(_shown_books(spark, data_dir), current(spark, data_dir, "reviews"))
 
 
+def overview_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures of the lake itself: Bronze files are built into Silver and read from there."""
+    files, silver = read_bronze_archive(spark, data_dir), new_folder(spark, "silver")
+    write_silver_tables(files, silver, ["books", "reviews"], landing_days(files))
+    catalog = Catalog.from_silver(spark, silver)
+    return books.overview_kpis(books.filter_books(catalog.current("books")), catalog.current("reviews"))
+
+
 def books_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shown books per publication year."""
     return books.books_by_year(_shown_books(spark, data_dir))

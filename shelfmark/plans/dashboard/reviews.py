@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from shelfmark.functions.times import utc_date
 
 
-def rated_reviews(reviews: DataFrame) -> DataFrame:
-    return reviews.where("rating IS NOT NULL").select(
+def rated_reviews(reviews: DataFrame, limit: int | None = None) -> DataFrame:
+    """All rated reviews or, for a client that can hold only so many, the first ``limit`` by id."""
+    rated = reviews.where("rating IS NOT NULL").select(
         "review_id", "book_id", "rating", "review_length", "review_category", "created_at", "likes_count"
     )
+    return rated if limit is None else rated.orderBy("review_id").limit(limit)
 
 
 def star_distribution(reviews: DataFrame) -> DataFrame:

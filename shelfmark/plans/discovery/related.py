@@ -30,10 +30,11 @@ def nearest_books(vectors: DataFrame, k: int = 10) -> DataFrame:
 
 def duplicate_groups(books: DataFrame) -> DataFrame:
     """Every book with the group of listings that shared ISBNs link it to, named by its smallest id."""
-    listings = materialize(books.select("book_id", F.array(matching_code("isbn"), matching_code("isbn13")).alias("codes")))
+    both_codes = F.array(matching_code("isbn"), matching_code("isbn13")).alias("codes")
+    listings = materialize(books.select("book_id", both_codes))
     codes = listings.selectExpr("book_id AS node", "explode(codes) AS label").where("label IS NOT NULL")
     followers = connect_by_label(codes).toDF("book_id", "group_id")
     sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    grouped = listings.join(followers, "book_id", "left").selectExpr("book_id", "coalesce(group_id, book_id) AS group_id")
+    grouped = listings.join(followers, "book_id", "left").withColumn("group_id", F.coalesce("group_id", "book_id"))
     sized = salted_join(grouped, sizes, "group_id", "book_id", "left", count_in=followers)
     return sized.fillna({"group_size": 1}).select("book_id", "group_id", "group_size")

@@ -1,10 +1,12 @@
 """Writing Gold tables, offering them to SQL and reconciling their keys."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.functions.times import date_id_of
 from shelfmark.operators.stacking import stack
 from shelfmark.plans.gold import star
 from shelfmark.plans.silver.catalog import Catalog
@@ -29,18 +31,32 @@ def star_table(gold_root: str, name: str) -> LakeTable:
     return LakeTable(f"{gold_root}/{name}", STAR[name], **FACT_LAYOUTS.get(name, {}))
 
 
-def run_gold(catalog: Catalog, links: DataFrame, gold_root: str) -> DataFrame:
-    """Rebuild the four dimensions and two facts, offer them to SQL, and reconcile what was stored."""
+def run_gold(
+    catalog: Catalog, links: DataFrame, gold_root: str, snapshot_days: Sequence[date] | None = None
+) -> DataFrame:
+    """Rebuild the four dimensions and two facts, offer them to SQL, and reconcile what was stored.
+
+    With ``snapshot_days`` only those days of the rating snapshots are replaced. The other tables
+    describe the present, in which any row may have changed, and are always written whole.
+    """
     spark = links.sparkSession
     builders = {
-        "fact_book_ratings": lambda: star.fact_book_ratings(catalog, links),
+        "fact_book_ratings": lambda: star.fact_book_ratings(catalog, links, snapshot_days),
         "dim_genre": lambda: star.dim_genre(catalog),
         "fact_reviews": lambda: star.fact_reviews(catalog),
         "dim_book": lambda: star.dim_book(catalog),
         "dim_author": lambda: star.dim_author(catalog),
         "dim_time": lambda: star.dim_time(catalog),
     }
-    concurrently(spark, lambda name: star_table(gold_root, name).write(builders[name]()), builders)
+
+    def build(name: str) -> None:
+        table, rows = star_table(gold_root, name), builders[name]()
+        if name == "fact_book_ratings" and snapshot_days is not None:
+            table.replace(rows, [date_id_of(day) for day in snapshot_days])
+        else:
+            table.write(rows)
+
+    concurrently(spark, build, builders)
     return reconcile(register_star(spark, gold_root))
 
 
@@ -63,7 +79,7 @@ def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
     per_value = mentions.groupBy("key", "value").agg(F.bool_or("defines").alias("known"), *per_table)
     strays = per_value.where("NOT known")
 
-    def total(table: str, key: str | None):
+    def total(table: str, key: str | None) -> Column:
         return F.coalesce(F.sum(F.when(F.col("key").eqNullSafe(key), F.col(table))), F.lit(0))
 
     report_rows = (

@@ -11,5 +11,7 @@ WITH snapshots AS (
            text_reviews_count AS review_count
     FROM snapshots LEFT JOIN genre_links USING (book_id)
 )
-SELECT row_number() OVER (ORDER BY date_id, genre_id NULLS FIRST, book_id, author_id NULLS FIRST) AS rating_id, *
+SELECT (strptime(date_id::VARCHAR, '%Y%m%d')::DATE - DATE '1970-01-01') * 1_000_000_000_000
+       + row_number() OVER (PARTITION BY date_id ORDER BY genre_id NULLS FIRST, book_id, author_id NULLS FIRST)
+       AS rating_id, *
 FROM facts

@@ -1,12 +1,3 @@
-WITH books AS (
-    SELECT * FROM silver_books WHERE book_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY book_id ORDER BY ingestion_timestamp DESC NULLS LAST, ingestion_date DESC) = 1
-), reviews AS (
-    SELECT * FROM silver_reviews WHERE review_id IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY review_id ORDER BY ingestion_timestamp DESC NULLS LAST, ingestion_date DESC) = 1
-)
 SELECT book_id, title, language_code, average_rating,
        count(review_id) AS review_count, count(rating) AS rated_reviews, avg(rating) AS mean_stars
-FROM books LEFT JOIN reviews USING (book_id) GROUP BY ALL
+FROM gold_books LEFT JOIN gold_reviews USING (book_id) GROUP BY ALL

@@ -1,5 +1,8 @@
 """The dimensions and facts of the star schema."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from shelfmark.operators.history import change_periods
 from shelfmark.operators.ranking import number_rows
 from shelfmark.plans.silver.catalog import Catalog, with_each_author
 
+RATING_IDS_PER_DAY = 10**12
 TRACKED_BOOK_COLUMNS = ("title", "publication_year", "num_pages", "language_code")
 
 
@@ -49,15 +53,18 @@ def dim_time(catalog: Catalog) -> DataFrame:
     )
 
 
-def fact_book_ratings(catalog: Catalog, links: DataFrame) -> DataFrame:
+def fact_book_ratings(catalog: Catalog, links: DataFrame, days: Sequence[date] | None = None) -> DataFrame:
     """Each day's snapshot of a book's ratings, once for each of its authors and genres.
 
     The measures repeat in full on all rows of a snapshot, so reduce to one row per book before
-    adding them up. ``rating_id`` numbers the rows by date first: it cannot collide the way a hash
-    would over billions of rows, and adding a day leaves earlier ids as they are.
+    adding them up. ``rating_id`` is made of the day and the row's number within it: it cannot collide
+    the way a hash would over billions of rows, and each day can be rebuilt by itself.
     """
-    snapshots = catalog.daily("books").join(links, "book_id", "left")
-    facts = with_each_author(snapshots, keep_uncredited=True).select(
+    snapshots = catalog.daily("books")
+    if days is not None:
+        snapshots = snapshots.where(F.col("ingestion_date").isin(list(days)))
+    facts = with_each_author(snapshots.join(links, "book_id", "left"), keep_uncredited=True).select(
+        F.unix_date("ingestion_date").alias("day"),
         "book_id",
         "author_id",
         "genre_id",
@@ -66,8 +73,8 @@ def fact_book_ratings(catalog: Catalog, links: DataFrame) -> DataFrame:
         F.col("ratings_count").alias("rating_count"),
         F.col("text_reviews_count").alias("review_count"),
     )
-    numbered = number_rows(facts, ["date_id", "genre_id", "book_id", "author_id"], "rating_id")
-    return numbered.select("rating_id", *facts.columns)
+    numbered = number_rows(facts, ["genre_id", "book_id", "author_id"], "place", keys=["day"])
+    return numbered.selectExpr(f"day * {RATING_IDS_PER_DAY} + place AS rating_id", "* EXCEPT (day, place)")
 
 
 def fact_reviews(catalog: Catalog) -> DataFrame:

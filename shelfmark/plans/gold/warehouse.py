@@ -1,6 +1,6 @@
 """Chains of jobs in which each stage reads what the one before it wrote."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -11,7 +11,7 @@ from shelfmark.operators.stacking import side_by_side, stack
 from shelfmark.plans.gold.job import publish
 from shelfmark.plans.ingestion.job import check_responses, land_valid_runs, read_runs
 from shelfmark.plans.silver.catalog import Catalog
-from shelfmark.plans.silver.job import landing_days, write_silver
+from shelfmark.plans.silver.job import landing_days, write_silver_tables
 from shelfmark.schemas import ENTITIES, SILVER
 from shelfmark.session import concurrently
 from shelfmark.sources.bronze import read_bronze
@@ -51,14 +51,13 @@ def refresh_warehouse(
     storage = FileSystem(spark, lake.gold)
 
     def silver() -> None:
-        wanted = landing_days(files) if days is None else days
-        concurrently(spark, lambda entity: write_silver(files, lake.silver, entity, wanted), WAREHOUSE_ENTITIES)
+        write_silver_tables(files, lake.silver, WAREHOUSE_ENTITIES, landing_days(files) if days is None else days)
 
     def analytics() -> None:
         summary = book_review_summary(spark.table("gold_books"), spark.table("gold_reviews"))
         publish(summary, lake.gold, ANALYTICS_TABLE)
 
-    def once(stage: str, action) -> None:
+    def once(stage: str, action: Callable[[], None]) -> None:
         marker = f"{lake.gold}/_refreshes/{refresh_id}/{stage}"
         if not storage.exists(marker):
             action()
@@ -87,7 +86,9 @@ def register_current_tables(spark: SparkSession, lake: Lake, entities: Iterable[
 def book_review_summary(books: DataFrame, reviews: DataFrame) -> DataFrame:
     """Every book with the number of its reviews, of its rated reviews, and their mean stars."""
     totals = reviews.groupBy("book_id").agg(
-        F.count("*").alias("review_count"), F.count("rating").alias("rated_reviews"), F.avg("rating").alias("mean_stars")
+        F.count("*").alias("review_count"),
+        F.count("rating").alias("rated_reviews"),
+        F.avg("rating").alias("mean_stars"),
     )
     described = books.select("book_id", "title", "language_code", "average_rating")
     return described.join(totals, "book_id", "left").fillna(0, ["review_count", "rated_reviews"])
@@ -102,8 +103,7 @@ def run_end_to_end(responses: DataFrame, lake: Lake) -> DataFrame:
     spark, checked = responses.sparkSession, check_responses(responses)
     _, runs = land_valid_runs(checked, lake.bronze)
     days = sorted({run.day for run in runs})
-    files = read_bronze(spark, lake.bronze, days=days)
-    concurrently(spark, lambda entity: write_silver(files, lake.silver, entity, days), ENTITIES)
+    write_silver_tables(read_bronze(spark, lake.bronze, days=days), lake.silver, ENTITIES, days)
     write_current_tables(spark, lake, ENTITIES)
 
     fetched = checked.groupBy("entity").agg(

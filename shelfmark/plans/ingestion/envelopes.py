@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
 from shelfmark.functions.times import compact_text, iso_text, parse_instant, utc_date
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.plans.ingestion.responses import stamped
 from shelfmark.session import task_count
+from shelfmark.sources.scratch import materialize
 
 ENVELOPE_BYTES = 16 * 2**20
 
@@ -26,8 +28,9 @@ def build_envelopes(records: DataFrame, envelope_bytes: int = ENVELOPE_BYTES) ->
     entry = F.struct(
         F.array("response_id", "record_idx").alias("origin"), stamped(F.col("record"), "fetched_at").alias("text")
     )
+    sizes = materialize(records.groupBy("run_ts", "entity").agg(parts))
     packed = (
-        records.join(records.groupBy("run_ts", "entity").agg(parts), ["run_ts", "entity"])
+        records.join(broadcast_if_small(sizes), ["run_ts", "entity"])
         .select("run_ts", "entity", F.pmod(F.xxhash64("response_id"), "parts").alias("part"), entry.alias("entry"))
         .repartition(task_count(records.sparkSession), "run_ts", "entity", "part")
         .groupBy("run_ts", "entity", "part")

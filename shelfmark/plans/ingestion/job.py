@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
 from shelfmark.functions.times import compact_text, utc_date
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.plans.ingestion.envelopes import build_envelopes, landed_records
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
@@ -72,8 +73,9 @@ def land_valid_runs(checked: DataFrame, bronze_root: str) -> tuple[DataFrame, li
     verdicts = materialize(run_verdicts(summarize_runs(checked)))
     entities = F.when(F.col("schema_validation"), F.lit(list(ENTITIES))).otherwise(F.array())
     runs = _collect_runs(verdicts.withColumn("entities", entities))
-    accepted = checked.join(verdicts.where("schema_validation"), "run_ts", "left_semi")
-    write_bronze(build_envelopes(accepted.where("record_idx IS NOT NULL")), bronze_root, runs)
+    valid_runs = broadcast_if_small(verdicts.where("schema_validation").select("run_ts"))
+    accepted = checked.where("record_idx IS NOT NULL").join(valid_runs, "run_ts", "left_semi")
+    write_bronze(build_envelopes(accepted), bronze_root, runs)
     return verdicts, runs
 
 

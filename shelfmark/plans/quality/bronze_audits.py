@@ -28,7 +28,7 @@ def audit_envelopes(files: DataFrame) -> DataFrame:
         .withColumn("metadata", J.members("envelope.metadata", ["record_count", "data_type"]))
         .withColumns(
             {
-                "declared_count": F.when(J.is_integer(count), J.as_integer(count)),
+                "declared_count": F.when(J.has_type(count, "integer"), J.as_integer(count)),
                 "declared_type": J.as_text(F.col("metadata.data_type")),
                 "actual_count": F.array_size("envelope.data").cast("bigint"),
             }

@@ -77,3 +77,8 @@ def silver_freshness(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 def run_quality_checks(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Run all eight checks, store their failing rows in a new folder, and give the overall verdict."""
     return job.run_quality_checks(read_record_tables(spark, data_dir), new_folder(spark, "quality"), now)
+
+
+def run_bronze_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four Bronze audits, store their findings in a new folder, and give the overall verdict."""
+    return job.run_bronze_audits(read_bronze_archive(spark, data_dir), new_folder(spark, "audits"))

@@ -1,15 +1,18 @@
 WITH cells AS (
     SELECT 'books' AS entity, * FROM (
         UNPIVOT (SELECT DISTINCT record_id, ingestion_date, COLUMNS(* EXCLUDE (record_id, ingestion_date)) IS NULL
-                 FROM book_records) ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
+                 FROM book_records)
+        ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
     UNION ALL
     SELECT 'authors', * FROM (
         UNPIVOT (SELECT DISTINCT record_id, ingestion_date, COLUMNS(* EXCLUDE (record_id, ingestion_date)) IS NULL
-                 FROM author_records) ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
+                 FROM author_records)
+        ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
     UNION ALL
     SELECT 'reviews', * FROM (
         UNPIVOT (SELECT DISTINCT record_id, ingestion_date, COLUMNS(* EXCLUDE (record_id, ingestion_date)) IS NULL
-                 FROM review_records) ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
+                 FROM review_records)
+        ON COLUMNS(* EXCLUDE (record_id, ingestion_date)) INTO NAME column_name VALUE absent)
 )
 SELECT entity, ingestion_date, column_name, count(*) AS row_count, count(*) FILTER (absent) AS null_count,
        null_count / row_count AS null_rate,

@@ -1,6 +1,7 @@
 """The cleaned catalogue that all analytics start from."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from datetime import date
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +41,16 @@ class Catalog:
         return cls(lambda entity: CLEANERS[entity](tables[entity]), RECORD_RECENCY)
 
     @classmethod
-    def from_silver(cls, spark: SparkSession, root: str, genre_parents: DataFrame | None = None) -> Self:
-        """The catalogue in a Silver folder.
+    def from_silver(
+        cls, spark: SparkSession, root: str, days: Sequence[date] | None = None, genre_parents: DataFrame | None = None
+    ) -> Self:
+        """The catalogue in a Silver folder, or in some landing days of it.
 
         Silver has no genre hierarchy. ``genre_parents`` supplies one ``parent_id`` per ``genre_id``.
         """
 
         def versions(entity: str) -> DataFrame:
-            rows = silver_table(root, entity).read(spark)
+            rows = silver_table(root, entity).read(spark, days)
             if entity != "genres":
                 return rows
             rows = rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp"))

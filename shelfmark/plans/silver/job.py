@@ -13,6 +13,7 @@ from shelfmark.plans.ingestion.envelopes import envelope_records, record_count
 from shelfmark.plans.silver.cleaning import CLEANERS, with_processing_time
 from shelfmark.plans.silver.conform import conform
 from shelfmark.schemas import ENTITIES, ENTITY_KEYS
+from shelfmark.session import concurrently
 from shelfmark.sources.bronze import bronze_days, read_bronze
 from shelfmark.sources.lake import silver_table
 
@@ -47,6 +48,11 @@ def write_silver(
     silver_table(silver_root, entity).replace(with_processing_time(rows, now), days)
 
 
+def write_silver_tables(files: DataFrame, silver_root: str, entities: Sequence[str], days: Sequence[date]) -> None:
+    """:func:`write_silver` for several entities side by side."""
+    concurrently(files.sparkSession, lambda entity: write_silver(files, silver_root, entity, days), entities)
+
+
 def run_silver(
     spark: SparkSession,
     bronze_root: str,

@@ -9,11 +9,11 @@ same commits as one day at a time. Pass ``through`` to leave out a day that is s
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.numbers import summand
-from shelfmark.functions.times import date_id
+from shelfmark.functions.times import date_id, date_id_of
 from shelfmark.operators.dedup import latest_per_key
 from shelfmark.operators.upsert import plan_upserts
 from shelfmark.plans.silver.catalog import RECORD_RECENCY
@@ -66,9 +66,9 @@ def merge_above_watermark(
         rows = _increments(pending, days).withColumn("reason", reason)
         set_aside_table(root, entity).replace(rows.where("reason IS NOT NULL"), days)
         winners = latest_per_key(rows.where("reason IS NULL"), ["id", "version"], RECORD_RECENCY)
-        table.stage(winners, [_version(day) for day in days])
+        table.stage(winners, [date_id_of(day) for day in days])
         for day in days:
-            table.commit(_version(day), {"ingestion_date": day, "watermark_micros": after[day]})
+            table.commit(date_id_of(day), {"ingestion_date": day, "watermark_micros": after[day]})
     return table.read()
 
 
@@ -86,7 +86,7 @@ def upsert_books(
         incoming = _increments(pending, days)
         stored = table.read(keys=incoming)
         planned = materialize(plan_upserts(stored, incoming, "id", RECORD_RECENCY, ["ratings_count"]))
-        table.stage(planned.where("action != 'ignored'"), [_version(day) for day in days])
+        table.stage(planned.where("action != 'ignored'"), [date_id_of(day) for day in days])
         for day in _daily_effects(planned):
             note = {
                 "ingestion_date": day.ingestion_date,
@@ -94,11 +94,11 @@ def upsert_books(
                 "table_rows": note.get("table_rows", 0) + day.inserted,
                 "total_ratings": note.get("total_ratings", 0) + day.ratings_gained,
             }
-            table.commit(_version(day.ingestion_date), note)
+            table.commit(date_id_of(day.ingestion_date), note)
     return table.notes(MERGE_LOG)
 
 
-def _daily_effects(planned: DataFrame) -> list:
+def _daily_effects(planned: DataFrame) -> list[Row]:
     action = F.col("action")
     gained = F.when(action == "ignored", 0).otherwise(summand("ratings_count") - summand("previous.ratings_count"))
     counts = (F.count_if(action == name).alias(name) for name in ACTIONS)
@@ -115,7 +115,3 @@ def _increments(records: DataFrame, days: tuple[date, ...]) -> DataFrame:
     return records.where(F.col("ingestion_date").between(days[0], days[-1])).withColumn(
         "version", date_id("ingestion_date")
     )
-
-
-def _version(day: date) -> int:
-    return day.year * 10_000 + day.month * 100 + day.day

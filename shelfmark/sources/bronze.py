@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.schemas import DATE, ENTITIES, STRING, struct_of
 from shelfmark.session import concurrently
-from shelfmark.sources.files import FileSystem
+from shelfmark.sources.files import FileSystem, input_files
 from shelfmark.sources.lake import batched_listing, empty_frame, overwriting
 from shelfmark.sources.scratch import materialize
 
@@ -58,21 +58,19 @@ def read_bronze(
         return empty_frame(spark, BRONZE_FILES)
     with batched_listing(spark):
         scan = spark.read.load(folders, "binaryFile", _WHOLE_FILES, **_FILE_OPTIONS)
-    files = _with_location(scan)
-    if with_empty_files:
-        listed = spark.createDataFrame(pa.table({"location": pa.array(scan.inputFiles(), pa.string())}))
-        empty = _as_bronze_files(listed, F.lit("")).join(
-            _as_bronze_files(files, F.lit("")), ["file_id", "ingestion_date", "entity"], "left_anti"
-        )
-        return _as_bronze_files(files, F.col("content")).unionByName(empty)
-    return _as_bronze_files(files, F.col("content"))
+    files = _as_bronze_files(_with_location(scan))
+    if not with_empty_files:
+        return files
+    listed = spark.createDataFrame(pa.table({"location": pa.array(input_files(scan), pa.string())}))
+    blank = _as_bronze_files(listed.withColumn("content", F.lit("")))
+    return files.unionByName(blank.join(files, ["file_id", "ingestion_date", "entity"], "left_anti"))
 
 
 def stream_bronze(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The Bronze files of all days and entities, as they arrive."""
-    options = {**_FILE_OPTIONS, "maxFilesPerTrigger": files_per_batch}
+    """The Bronze files of all days and entities as they arrive, skipping any that a repeated run replaced."""
+    options = {**_FILE_OPTIONS, "maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
     scan = spark.readStream.load(f"{root}/ingestion_date=*", "binaryFile", _WHOLE_FILES, **options)
-    return _as_bronze_files(_with_location(scan), F.col("content"))
+    return _as_bronze_files(_with_location(scan))
 
 
 def write_bronze(envelopes: DataFrame, root: str, runs: Sequence[Run]) -> None:
@@ -93,7 +91,7 @@ def write_bronze(envelopes: DataFrame, root: str, runs: Sequence[Run]) -> None:
     targets = {(run.day, entity) for run in runs for entity in run.entities}
     extended = sorted(targets & landed.keys())
     if extended:
-        envelopes = materialize(envelopes.sortWithinPartitions("ingestion_date", "entity"))
+        envelopes = materialize(envelopes, ["ingestion_date", "entity"])
 
     def extend(target: tuple[date, str]) -> None:
         rows = envelopes.where(_lies_in([target])).select("run", "envelope")
@@ -148,10 +146,10 @@ def _with_location(scan: DataFrame) -> DataFrame:
     return scan.select(F.col("_metadata.file_path").alias("location"), "content")
 
 
-def _as_bronze_files(files: DataFrame, content: Column) -> DataFrame:
+def _as_bronze_files(files: DataFrame) -> DataFrame:
     return files.select(
         F.regexp_extract("location", _LAYOUT, 3).alias("file_id"),
         F.regexp_extract("location", _LAYOUT, 1).try_cast("date").alias("ingestion_date"),
         F.regexp_extract("location", _LAYOUT, 2).alias("entity"),
-        content.cast("string").alias("content"),
+        F.col("content").cast("string"),
     )

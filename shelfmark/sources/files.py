@@ -2,7 +2,12 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def input_files(scan: DataFrame) -> list[str]:
+    """``scan.inputFiles()``, without a call into the JVM for every file."""
+    return _strings(scan.sparkSession._jvm, scan._jdf.inputFiles())
 
 
 class FileSystem:
@@ -20,7 +25,8 @@ class FileSystem:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
+        return sorted(path.rpartition("/")[2] for path in _strings(self._jvm, paths))
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside a folder."""
@@ -56,3 +62,9 @@ class FileSystem:
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
+
+
+def _strings(jvm, array) -> list[str]:
+    """A JVM array of paths, fetched in one call."""
+    joined = getattr(jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

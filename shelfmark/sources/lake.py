@@ -46,7 +46,7 @@ def replace_partitions(
     stored = set(FileSystem(spark, path).partition_values(path, column))
     repeated = [value for value in values if str(value) in stored]
     if repeated and len(values) > 1:
-        rows = materialize(rows)
+        rows = materialize(rows, [column])
 
     def overwrite(value) -> None:
         partition = rows.where(F.col(column) == value).drop(column)

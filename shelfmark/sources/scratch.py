@@ -1,6 +1,7 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,11 +31,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_own_folders[parent]}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and continue from the stored result, cutting its lineage.
 
     The result is a Parquet table, so later steps prune its columns and know its true size.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored.select(*rows.columns) if partition_by else stored

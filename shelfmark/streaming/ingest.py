@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.times import utc_date
+from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.plans.ingestion.job import land_valid_runs
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
@@ -34,6 +35,6 @@ def start_ingest(
         checked = check_records(page_records(spread(batch, "response_id")), specs).select("*", run_day)
         known = record_batch(checked, f"{state_root}/checked", batch_id, landing_days(batch.select(run_day)))
         touched_runs = known.where(F.col("batch") == batch_id).select("run_ts").distinct()
-        land_valid_runs(known.join(touched_runs, "run_ts", "left_semi"), bronze_root)
+        land_valid_runs(known.join(broadcast_if_small(touched_runs), "run_ts", "left_semi"), bronze_root)
 
     return start_batches(responses, handle, state_root, interval)

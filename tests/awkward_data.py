@@ -15,30 +15,52 @@ NAN, INFINITY = float("nan"), float("inf")
 DAYS = [day(24), day(25), day(28), day(31)]
 IDS = [None, "", " 1", "01", "é", "😀", "～", "a/b=c", "null", "unknown", "x" * 300, *map(str, range(1, 25))]
 GENRES = [None, "", "a/b", "~other", "__HIVE_DEFAULT_PARTITION__", "007", "7", "g" * 300, "1", "2", "3", "4"]
-TEXTS = [
-    *(None, "", "  ", " The\nNight ", "the long night", "ÉLVAN River", "100% (a_b) .*", "a\r\n\tb‍\x00\x7f"),
-    *("Журвел 霧灯 😀x", " padded\t", '{"id": 1}', "true", ":", "5:", "\\", "y" * 99, "z" * 100, "w" * 500),
-]
+SEARCHABLE_TEXTS = [" The\nNight ", "the long night", "ÉLVAN River", "100% (a_b) .*"]
+JSON_LIKE_TEXTS = ['{"id": 1}', "true", ":", "5:", "\\"]
+UNTIDY_TEXTS = ["a\r\n\tb\u200d\x00\x7f", "Журвел 霧灯 😀x", " padded\t"]
+TEXTS = [None, "", "  ", *SEARCHABLE_TEXTS, *UNTIDY_TEXTS, *JSON_LIKE_TEXTS, "y" * 99, "z" * 100, "w" * 500]
 TIMES = [
-    *(None, "", "unknown", "2024-01-30", "2024-01-30 10:00:00", "2023-02-29T10:00:00", "2024-01-30T24:00:00"),
-    *("2024-01-30T10:00:00\n", "2024-02-01T00:00:00", "2024-02-01T00:00:00.000001", "2024-01-02T00:00:00Z"),
-    *("2024-01-01T23:59:59.999999", "2023-12-31T23:30:00-01:00", "2024-01-01T00:30:00+05:30", "2023-12-03T00:00:00"),
-    *("2023-03-12T02:30:00", "2024-01-24T00:00:00", "2024-01-28T12:00:00.5Z", "2024-01-28T13:00:00.5+01:00"),
-]
-ISBNS = [
-    *(None, "", "0306406152", "0-306-40615-2", "080442957x", "080442957X", "X306406152", "0000000000", "12345"),
-    *("9780743273565", "978 0743273565", "9780743273566", "٠٣٠٦٤٠٦١٥٢", *(f"{n:010d}" for n in range(1, 30))),
+    None,
+    "",
+    "unknown",
+    "2024-01-30",
+    "2024-01-30 10:00:00",
+    "2023-02-29T10:00:00",
+    "2024-01-30T24:00:00",
+    "2024-01-30T10:00:00\n",
+    "2024-02-01T00:00:00",
+    "2024-02-01T00:00:00.000001",
+    "2024-01-02T00:00:00Z",
+    "2024-01-01T23:59:59.999999",
+    "2023-12-31T23:30:00-01:00",
+    "2024-01-01T00:30:00+05:30",
+    "2023-12-03T00:00:00",
+    "2023-03-12T02:30:00",
+    "2024-01-24T00:00:00",
+    "2024-01-28T12:00:00.5Z",
+    "2024-01-28T13:00:00.5+01:00",
 ]
+CORRECT_ISBNS = ["0306406152", "0-306-40615-2", "080442957x", "080442957X", "9780743273565", "978\xa00743273565"]
+FLAWED_ISBNS = [None, "", "X306406152", "0000000000", "12345", "9780743273566", "\u0660" * 10]
+ISBNS = [*CORRECT_ISBNS, *FLAWED_ISBNS, *(f"{number:010d}" for number in range(1, 30))]
 RATINGS = [None, NAN, INFINITY, -1.0, 0.99, 1.0, 2.5, 3.0, 3.08, 3.995, 4.0, 4.0, 4.7, 5.0, 5.0, 5.01]
 COUNTS = [None, -5, 0, 100, 101, 999, 1000, 1000, 2**31 - 1]
+JSON_NUMBERS = [0, -1, 4, 5.0, 4.7, -0.5, 5.5, 1999.9, 1234567890, 3000000000, 11906000.5, 10**20]
+NUMBER_LIKE_TEXTS = ["4", "+4", "4.7", "-3", " 4", "4.", "1e2", "NaN", "1,204", "0306406152", "[1]"]
+OTHER_VALUES = [None, True, False, [4], {"stars": 4}, "1903-06-25", "1903-02-30", " padded\t", "z" * 100, "w" * 500]
 JSON_VALUES = [
-    *("null", "true", "false", "0", "-1", "4", "5.0", "4.7", "-0.5", "5.5", "1999.9", "3000000000", "11906000.5"),
-    *("99999999999999999999", '"4"', '"+4"', '"4.7"', '"-3"', '" 4"', '"4."', '"1e2"', '"NaN"', '"1,204"', "[4]"),
-    *('{"stars":4}', '"1903-06-25"', '"1903-02-30"', '"0306406152"', "1234567890", '"[1]"'),
-    *(json.dumps(text, ensure_ascii=False) for text in TEXTS if text and "\x00" not in text and "😀" not in text),
+    json.dumps(value, ensure_ascii=False)
+    for value in JSON_NUMBERS + NUMBER_LIKE_TEXTS + OTHER_VALUES + SEARCHABLE_TEXTS + JSON_LIKE_TEXTS
 ]
 JSON_IDS = ["null", "1", '"1"', "2", '"3"', '"null"', '""', "7.5", "11906000.5", "true", '"é"', '"a\\"b"']
-JSON_AUTHORS = ["null", "[]", '"Various"', '["Ann", null, {"id": 7, "name": 8}, {}, 5]', '{"id": 1}', '["{\\"id\\":1}"]']
+JSON_AUTHORS = [
+    "null",
+    "[]",
+    '"Various"',
+    '["Ann", null, {"id": 7, "name": 8}, {}, 5]',
+    '{"id": 1}',
+    '["{\\"id\\":1}"]',
+]
 BROKEN_DOCUMENTS = ["", " ", "null", "[]", '{"KEY": [', '{"KEY": [{}]} tail', "{'KEY': [{}]}", '[{"KEY": [{}]}]']
 HOLLOW_DOCUMENTS = ["{}", '{"KEY": null}', '{"KEY": []}', '{"KEY": "[{}]"}', '{"KEY": {"id": 1}}', '{"metadata": 3}']
 
@@ -49,7 +71,9 @@ def write_awkward_data(folder: Path, seed: int = 1) -> None:
     deliver(folder, "book_records", _landed(rng, 120, IDS, lambda: _book(rng)))
     deliver(folder, "author_records", _landed(rng, 40, IDS[:20], lambda: _author(rng)))
     deliver(folder, "review_records", _landed(rng, 500, IDS + list(map(str, range(200))), lambda: _review(rng)))
-    deliver(folder, "genre_records", _landed(rng, 40, GENRES[:-1], lambda: {"name": pick(TEXTS), "parent_id": pick(GENRES)}))
+    deliver(
+        folder, "genre_records", _landed(rng, 40, GENRES[:-1], lambda: {"name": pick(TEXTS), "parent_id": pick(GENRES)})
+    )
     deliver(folder, "book_genres", [{"book_id": pick(IDS), "genre_id": pick(GENRES)} for _ in range(50)])
     deliver(folder, "book_lookups", [{"book_id": pick(IDS + ["absent"])} for _ in range(40)])
     deliver(folder, "book_vectors", [{"book_id": key, "embedding": _vector(rng)} for key in IDS[1:]])
@@ -155,7 +179,9 @@ def _files(rng: random.Random) -> list[dict]:
         for landed in DAYS[:2] * 2:
             count, kind = rng.choice(["12", "12", "12.0", '"12"', "3"]), rng.choice([f'"{entity}"', "5", "null"])
             metadata = f'{{"record_count": {count}, "data_type": {kind}}}'
-            rows.append(bronze_file(landed, entity, f'{{"metadata": {metadata}, "data": {_json_records(rng, entity, 12)}}}'))
+            rows.append(
+                bronze_file(landed, entity, f'{{"metadata": {metadata}, "data": {_json_records(rng, entity, 12)}}}')
+            )
     for document in BROKEN_DOCUMENTS + HOLLOW_DOCUMENTS:
         rows.append(bronze_file(rng.choice(DAYS), rng.choice(ENTITIES), document.replace("KEY", "data")))
     return [*rows, bronze_file(DAYS[2], "books", [])]

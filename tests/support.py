@@ -10,8 +10,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from shelfmark.schemas import TABLES
 
@@ -44,7 +44,7 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
 
 
 def frame_of(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
-    struct = spark.range(0).select(F.from_json(F.lit("{}"), schema)).schema[0].dataType
+    struct = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(struct.names, row)) for row in rows], to_arrow_schema(struct))
     return spark.createDataFrame(table, struct)
 
@@ -68,7 +68,9 @@ def valid_run(run_ts: datetime) -> list[dict]:
 
 def bronze_file(landed: date, entity: str, content: list | str, **columns) -> dict:
     if isinstance(content, list):
-        content = json.dumps({"metadata": {"record_count": len(content), "data_type": entity}, "data": content}, indent=2)
+        content = json.dumps(
+            {"metadata": {"record_count": len(content), "data_type": entity}, "data": content}, indent=2
+        )
     return {"ingestion_date": landed, "entity": entity, "file_name": "run.json", "content": content, **columns}
 
 

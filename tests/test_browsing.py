@@ -25,7 +25,12 @@ def ids(rows) -> str:
 
 
 @pytest.mark.parametrize(
-    ("term", "regex", "found"), [("", True, "1234"), ("^élvan", True, "12"), ("VOL. 2", True, "12"), ("(VOL.", False, "1")]
+    ("term", "regex", "found"), [
+        ("", True, "1234"),
+        ("^élvan", True, "12"),
+        ("VOL. 2", True, "12"),
+        ("(VOL.", False, "1"),
+    ]
 )
 def test_title_search(books, term, regex, found):
     assert ids(dashboard.search_titles(books, term, regex)) == found

@@ -33,7 +33,8 @@ def test_a_day_in_the_lake(run, tmp_path, capsys):
     assert run("audit-bronze --bronze {tmp}/bronze --output {tmp}/audit") == 0
     assert run("compact --bronze {tmp}/bronze --output {tmp}/compact") == 0
     assert run("bronze-to-silver --bronze {tmp}/bronze --silver {tmp}/silver --dates 2024-01-18") == 0
-    assert run("sql --silver {tmp}/silver --statement", "SELECT title FROM silver_books JOIN silver_reviews USING (book_id)") == 0
+    reviewed = "SELECT title FROM silver_books JOIN silver_reviews USING (book_id)"
+    assert run("sql --silver {tmp}/silver --statement", reviewed) == 0
     assert "A Title" in capsys.readouterr().out
 
 

@@ -14,7 +14,7 @@ VALID_ISBNS = ["9780743273565", "9780451524935", "0306406152", "080442957X", "08
 
 CASES = {
     "breaks": (text.collapse_breaks, "string", [(" a\r\n\tb \n", " a b  "), (None, None)]),
-    "invisible": (text.strip_invisible, "string", [("a\x00b‍c­ \U000e0001", "abc ")]),
+    "invisible": (text.strip_invisible, "string", [("a\x00b\u200dc\xad \U000e0001", "abc ")]),
     "case": (text.fold_case, "string", [("Straße", "strasse"), ("STRASSE", "strasse"), ("ÉLVAN", "élvan")]),
     "stars": (numbers.whole_stars, "double", [(0.0, None), (1.0, 1), (4.7, 4), (5.0, 5), (5.5, None), (NAN, None)]),
     "counts": (numbers.floor_at_zero, "bigint", [(-1, 0), (0, 0), (7, 7), (None, None)]),
@@ -22,12 +22,26 @@ CASES = {
     "categories": (
         review_category,
         "int",
-        [(0, "rating_only"), (1, "short"), (99, "short"), (100, "medium"), (499, "medium"), (500, "long"), (None, "long")],
+        [
+            (0, "rating_only"),
+            (1, "short"),
+            (99, "short"),
+            (100, "medium"),
+            (499, "medium"),
+            (500, "long"),
+            (None, "long"),
+        ],
     ),
     "dates": (
         times.parse_date,
         "string",
-        [("1903-06-25", date(1903, 6, 25)), ("1903/06/25", None), ("1903-02-30", None), ("1903-6-25", None), ("1903", None)],
+        [
+            ("1903-06-25", date(1903, 6, 25)),
+            ("1903/06/25", None),
+            ("1903-02-30", None),
+            ("1903-6-25", None),
+            ("1903", None),
+        ],
     ),
     "instants": (
         times.parse_instant,
@@ -46,8 +60,16 @@ CASES = {
         "timestamp",
         [(at(2), date(2024, 1, 2)), (datetime(1969, 12, 31, 23, 59, 59, 999999, UTC), date(1969, 12, 31))],
     ),
-    "iso text": (times.iso_text, "timestamp", [(datetime(2024, 3, 10, 2, 30, tzinfo=UTC), "2024-03-10T02:30:00+00:00")]),
-    "run names": (times.compact_text, "timestamp", [(at(2, 3), "20240102_030000"), (at(2, 3, 0, 0, 5000), "20240102_030000.005")]),
+    "iso text": (
+        times.iso_text,
+        "timestamp",
+        [(datetime(2024, 3, 10, 2, 30, tzinfo=UTC), "2024-03-10T02:30:00+00:00")],
+    ),
+    "run names": (
+        times.compact_text,
+        "timestamp",
+        [(at(2, 3), "20240102_030000"), (at(2, 3, 0, 0, 5000), "20240102_030000.005")],
+    ),
     "matching codes": (
         isbn.matching_code,
         "string",
@@ -56,7 +78,9 @@ CASES = {
     "check digits": (
         isbn.has_valid_check_digit,
         "string",
-        [(code, True) for code in VALID_ISBNS] + [(code, False) for code in ("X306406152", "080442957:", "12345", "", None)],
+        [(code, True) for code in VALID_ISBNS] + [
+            (code, False) for code in ("X306406152", "080442957:", "12345", "", None)
+        ],
     ),
 }
 

@@ -3,7 +3,7 @@
 import pytest
 
 from shelfmark.plans.gold import star, warehouse
-from shelfmark.plans.gold.job import run_gold
+from shelfmark.plans.gold.job import run_gold, star_table
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.schemas import RECORD_TABLES
 from tests.support import at, bronze_file, data_files, day, frame, response, tuples, valid_run
@@ -20,7 +20,10 @@ def catalog_of(spark, **rows) -> Catalog:
 
 def test_the_star_is_partitioned_queryable_and_rebuilt_without_stale_rows(spark, tmp_path):
     books = [{"id": "b", "title": "Kiln", "authors": [{"id": "known"}, {"id": "stray"}, {"id": "known"}]}]
-    reviews = [{"id": "r", "book_id": "b", "rating": 4.0, "created_at": "2024-01-16T23:00:00"}, {"id": "s", "book_id": "x"}]
+    reviews = [
+        {"id": "r", "book_id": "b", "rating": 4.0, "created_at": "2024-01-16T23:00:00"},
+        {"id": "s", "book_id": "x"},
+    ]
     catalog = catalog_of(spark, books=books, reviews=reviews, authors=[{"id": "known"}], genres=[{"id": "007"}])
     links = frame(spark, "book_genres", [{"book_id": "b", "genre_id": genre} for genre in ("007", "")])
     assert tuples(run_gold(catalog, links, str(tmp_path))) == [
@@ -37,17 +40,25 @@ def test_the_star_is_partitioned_queryable_and_rebuilt_without_stale_rows(spark,
     assert tuples(spark.sql(joined)) == [("Kiln", "Tuesday")]
 
     smaller = run_gold(catalog_of(spark, books=books), links.limit(0), str(tmp_path))
-    assert dict(tuples(smaller, "table_name", "row_count")).items() >= {"fact_book_ratings": 2, "fact_reviews": 0}.items()
+    assert dict(tuples(smaller, "table_name", "row_count")).items() >= {
+        "fact_book_ratings": 2,
+        "fact_reviews": 0,
+    }.items()
 
 
-def test_rating_ids_stay_when_a_day_is_added(spark):
+def test_one_day_of_snapshots_can_be_rebuilt_by_itself(spark, tmp_path):
     books, links = [{"id": key} for key in "bcd"], frame(spark, "book_genres", [])
-    before = tuples(star.fact_book_ratings(catalog_of(spark, books=books), links))
-    after = star.fact_book_ratings(catalog_of(spark, books=[*books, {"id": "a", "ingestion_date": day(19)}]), links)
-    assert tuples(after)[:3] == before
+    snapshots = star_table(str(tmp_path), "fact_book_ratings")
+    snapshots.write(star.fact_book_ratings(catalog_of(spark, books=books), links))
+    first_day = data_files(tmp_path)
+
+    backfilled = catalog_of(spark, books=[*books, {"id": "a", "ingestion_date": day(17)}])
+    run_gold(backfilled, links, str(tmp_path), snapshot_days=[day(17)])
+    assert data_files(tmp_path).items() >= first_day.items()
+    assert tuples(snapshots.read(spark)) == tuples(star.fact_book_ratings(backfilled, links))
 
 
-@pytest.mark.parametrize("stage", ["write_silver", "write_current_tables", "book_review_summary"])
+@pytest.mark.parametrize("stage", ["write_silver_tables", "write_current_tables", "book_review_summary"])
 def test_a_refresh_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch, stage):
     def fail(*_):
         raise OSError("storage is unavailable")
@@ -69,7 +80,13 @@ def test_a_refresh_resumes_at_the_stage_that_failed(spark, tmp_path, monkeypatch
 
 
 def test_running_everything_twice_changes_nothing(spark, tmp_path):
-    saved = [*valid_run(at(18)), *valid_run(at(18, 1)), *valid_run(at(19)), *valid_run(at(20)), response(at(20), "books", [{}])]
+    saved = [
+        *valid_run(at(18)),
+        *valid_run(at(18, 1)),
+        *valid_run(at(19)),
+        *valid_run(at(20)),
+        response(at(20), "books", [{}]),
+    ]
     responses, lake = frame(spark, "api_responses", saved), warehouse.Lake.under(str(tmp_path))
     first = tuples(warehouse.run_end_to_end(responses, lake))
     assert ("books", 5, 1, 3, 2, 1, at(19)) in first

@@ -1,6 +1,7 @@
 """Unwrapping, validation and landing. Responses, broken ones included, are made up for the tests."""
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,7 +83,8 @@ def test_unwrapping_stamps_records_and_keeps_the_rest(spark):
 
 def test_unwrapping_all_saved_responses_agrees_with_python(spark, small_data):
     expected = {}
-    for saved in run_sql("SELECT * FROM api_responses WHERE http_status = 200 AND json_valid(body)", small_data).to_pylist():
+    answered = run_sql("SELECT * FROM api_responses WHERE http_status = 200 AND json_valid(body)", small_data)
+    for saved in answered.to_pylist():
         content = json.loads(saved["body"]).get(saved["endpoint"])
         page = [content] if saved["endpoint"] == "book" else (content or []) if saved["endpoint"] in ENTITIES else []
         for place, record in enumerate(page):
@@ -92,7 +94,7 @@ def test_unwrapping_all_saved_responses_agrees_with_python(spark, small_data):
     assert len(found) == len(expected)
     for row in found:
         record = json.loads(row["record"])
-        record["ingestion_timestamp"] = FIRST.fromisoformat(record["ingestion_timestamp"])
+        record["ingestion_timestamp"] = datetime.fromisoformat(record["ingestion_timestamp"])
         assert record == expected[row["response_id"], row["record_idx"]]
         assert row["field_count"] == len(record)
         assert row["id"] == (None if record.get("id") is None else str(record["id"]))

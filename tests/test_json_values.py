@@ -12,7 +12,9 @@ from tests.support import evaluate
 
 NUMBERS = st.from_regex(r"-?(0|[1-9][0-9]{0,24})(\.[0-9]{1,20})?([eE][+-]?[0-9]{1,3})?", fullmatch=True)
 STRINGS = st.builds(
-    json.dumps, st.text(':"\\{}[],-1.e \ntrué😀', max_size=8) | st.sampled_from(["true", "source"]), ensure_ascii=st.booleans()
+    json.dumps, st.text(':"\\{}[],-1.e \ntrué😀', max_size=8) | st.sampled_from(
+        ["true", "source"]
+    ), ensure_ascii=st.booleans()
 )
 DOCUMENTS = st.recursive(
     NUMBERS | STRINGS | st.sampled_from(["true", "false", "null"]),
@@ -62,7 +64,10 @@ def test_a_long_text_full_of_escapes_is_read_whole(spark):
     ("function", "cases"),
     [
         (J.as_text, {"7": "7", '"7"': "7", "7.0": "7.0", "11906000.50": "11906000.50", '":a:"': ":a:", "null": None}),
-        (J.as_double, {"4.7": 4.7, '"+4.7"': 4.7, "1e2": 100.0, '"1e2"': None, "1e999": None, "true": None, '""': None}),
+        (
+            J.as_double,
+            {"4.7": 4.7, '"+4.7"': 4.7, "1e2": 100.0, '"1e2"': None, "1e999": None, "true": None, '""': None},
+        ),
         (J.as_integer, {"4.7": 4, '"-4.7"': -4, "-0.5": 0, "1.5e1": 15, "1e19": None, '"1,204"': None, "[4]": None}),
         (J.as_integer, {str(2**63 - 1): 2**63 - 1, f"{2**53 + 1}.9": 2**53 + 1, str(2**63): None, '" 4"': None}),
         (is_integer, {"5": True, "-5": True, "9" * 40: True, "5.0": False, "5e0": False, '"5"': False, '"5:"': False}),

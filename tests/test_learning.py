@@ -70,7 +70,9 @@ def test_a_reader_of_almost_everything_gets_what_is_left(spark):
     rows = [(f"fan of {book}", book, 5) for book in range(1500)] + [("critic", 1, 2), ("critic", 9999, 3)]
     rows += [("voracious", book, 5 if book == 3 else None) for book in range(1, 1498)]
     found = recommend_books(frame_of(spark, "user_id string, book_id int, rating int", rows))
-    assert tuples(found.where("user_id NOT LIKE 'fan%'"), "user_id", "book_id") == [("voracious", b) for b in (0, 1498, 1499)]
+    assert tuples(found.where("user_id NOT LIKE 'fan%'"), "user_id", "book_id") == [
+        ("voracious", b) for b in (0, 1498, 1499)
+    ]
 
 
 def test_nearest_descriptions_share_genres(spark, medium_data):
@@ -95,7 +97,16 @@ def test_nearest_descriptions_share_genres(spark, medium_data):
 @pytest.mark.parametrize("tasks_per_partial_sum", [256, 2])
 def test_case_and_spacing_do_not_change_an_embedding(spark, monkeypatch, tasks_per_partial_sum):
     monkeypatch.setattr(topics, "TASKS_PER_PARTIAL_SUM", tasks_per_partial_sum)
-    texts = ["Große Élvan  river", " GROSSE élvan\n RIVER", "霧灯", "river " * 20_000 + "kiln", "river", "123 !", "", None]
+    texts = [
+        "Große Élvan  river",
+        " GROSSE élvan\n RIVER",
+        "霧灯",
+        "river " * 20_000 + "kiln",
+        "river",
+        "123 !",
+        "",
+        None,
+    ]
     rows = frame_of(spark, "id int, text string", enumerate(texts))
     embedded = dict(tuples(topics.embed_texts(rows, "id", "text", 8, passes=1)))
     assert list(embedded) == [0, 1, 2, 3, 4]

@@ -35,9 +35,17 @@ def many_tasks(spark):
 
 
 def test_latest_row_wins_whole_whatever_the_order(spark, rng):
-    rows = [("a", 10, 1, "old"), ("a", 11, 2, "tie"), ("a", 11, 3, None), ("a", None, 9, "undated"), (None, None, 4, "x")]
+    rows = [
+        ("a", 10, 1, "old"),
+        ("a", 11, 2, "tie"),
+        ("a", 11, 3, None),
+        ("a", None, 9, "undated"),
+        (None, None, 4, "x"),
+    ]
     rows = rng.sample(rows * 2 + [(None, None, 5, "y")], 11)
-    latest = latest_per_key(frame_of(spark, "key string, time int, number int, text string", rows), ["key"], ["time", "number"])
+    latest = latest_per_key(
+        frame_of(spark, "key string, time int, number int, text string", rows), ["key"], ["time", "number"]
+    )
     assert tuples(latest) == [(None, None, 5, "y"), ("a", 11, 3, None)]
     assert tuples(latest_per_key(latest, ["key"], ["time", "number"])) == tuples(latest)
 
@@ -160,7 +168,9 @@ def test_top_overlaps_are_exact_with_prolific_members(spark, rng, ranking, proli
             jaccard = shared / len(members[item] | members[other])
             order = (-jaccard, -shared) if ranking is overlap.BY_JACCARD else (-shared, -len(members[other]))
             partners[item].append((order, other, shared, jaccard))
-    expected = [(item, rank, *best[1:]) for item in sorted(partners) for rank, best in enumerate(sorted(partners[item])[:3], 1)]
+    expected = [
+        (item, rank, *best[1:]) for item in sorted(partners) for rank, best in enumerate(sorted(partners[item])[:3], 1)
+    ]
 
     rows = [(item, member) for item in members for member in members[item]] * 2
     found = overlap.top_overlaps(frame_of(spark, "item int, member int", rows), 3, ranking, prolific_above)

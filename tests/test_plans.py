@@ -40,7 +40,8 @@ def test_a_day_filter_reaches_the_scan(plan):
 
 def test_hot_keys_are_reduced_before_each_shuffle(plan):
     text = plan("newest_reviews_per_book")
-    assert len(re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", text)) == text.count("Exchange") == 2
+    reduced_first = re.findall(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", text)
+    assert len(reduced_first) == text.count("Exchange") == 2
 
 
 def test_texts_are_measured_before_the_shuffle(plan):

@@ -35,16 +35,27 @@ def test_the_gate_passes_clean_data_and_names_failed_checks(spark, tmp_path):
     with pytest.raises(QualityFailure) as failure:
         require_passed(run_quality_checks(tables, str(tmp_path), at(19)))
     assert failure.value.checks == ["expectation_suite", "orphan_reviews"]
-    assert tuples(spark.read.parquet(f"{tmp_path}/failures/orphan_reviews"), "book_id", "reason") == [("2", "unknown_book")]
+    assert tuples(spark.read.parquet(f"{tmp_path}/failures/orphan_reviews"), "book_id", "reason") == [
+        ("2", "unknown_book")
+    ]
     assert set(tuples(spark.read.parquet(f"{tmp_path}/report"), "all_passed")) == {(False,)}
 
 
 def test_a_stamp_exactly_at_the_limit_or_in_the_future_is_fresh(spark):
-    stamps = {"books": "2024-01-18T11:00:00", "authors": "2024-01-18T10:59:59.999999", "reviews": "2024-01-19T00:00:00Z"}
+    stamps = {
+        "books": "2024-01-18T11:00:00",
+        "authors": "2024-01-18T10:59:59.999999",
+        "reviews": "2024-01-19T00:00:00Z",
+    }
     files = [bronze_file(day(18), entity, [{"ingestion_timestamp": stamp}]) for entity, stamp in stamps.items()]
     files = frame(spark, "bronze_files", [*files, bronze_file(day(18), "genres", [])])
     verdicts = bronze_audits.check_freshness(files, at(18, 12), timedelta(hours=1))
-    assert tuples(verdicts, "entity", "is_fresh") == [("authors", False), ("books", True), ("genres", False), ("reviews", True)]
+    assert tuples(verdicts, "entity", "is_fresh") == [
+        ("authors", False),
+        ("books", True),
+        ("genres", False),
+        ("reviews", True),
+    ]
 
 
 def test_raw_ids_compare_as_json(spark):
@@ -55,7 +66,9 @@ def test_raw_ids_compare_as_json(spark):
 
 def test_a_tenfold_drop_and_a_silent_day_are_anomalies(spark):
     volumes = {18: 20, 19: 2, 21: 19, 22: 2}
-    landed = frame(spark, "book_records", [{"ingestion_date": day(n)} for n, rows in volumes.items() for _ in range(rows)])
+    landed = frame(
+        spark, "book_records", [{"ingestion_date": day(n)} for n, rows in volumes.items() for _ in range(rows)]
+    )
     anomalies = statistics.row_count_anomalies({"books": landed}).where("is_anomaly")
     assert tuples(anomalies, "ingestion_date") == [(day(19),), (day(20),)]
 
@@ -68,7 +81,9 @@ def test_a_suite_comes_from_configuration(spark):
             {"kind": "not_null", "column": "likes_count"},
         ]
     )
-    reviews = frame(spark, "review_records", [{"ingestion_date": day(18), "likes_count": likes} for likes in (-1, 0, None)])
+    reviews = frame(
+        spark, "review_records", [{"ingestion_date": day(18), "likes_count": likes} for likes in (-1, 0, None)]
+    )
     assert tuples(run_expectations(reviews.union(reviews), suite).drop("ingestion_date")) == [
         ("between", "likes_count", 2, 1, 0.5, False, False),
         ("between", "rating", 0, 0, None, True, False),

@@ -57,7 +57,9 @@ def test_the_job_reads_any_indentation_and_counts_what_it_cannot_read(spark, tmp
     put_bronze_file(bronze, day(18), "books", "20240118_101000.json", json.dumps(second))
     put_bronze_file(bronze, day(18), "books", "20240118_102000.json", '{"data": [{"id": 1}')
     put_bronze_file(bronze, day(18), "books", "20240118_103000 copy.json", "")
-    put_bronze_file(bronze, day(18), "genres", "20240118_100000 copy.json", [{"id": 1, "name": "b"}, {"id": 1, "name": " a"}])
+    put_bronze_file(
+        bronze, day(18), "genres", "20240118_100000 copy.json", [{"id": 1, "name": "b"}, {"id": 1, "name": " a"}]
+    )
 
     report = job.run_silver(spark, str(bronze), str(silver), now=at(19))
     assert tuples(report.drop("ingestion_date")) == [
@@ -81,7 +83,9 @@ def test_a_rerun_replaces_its_whole_day_and_no_other(spark, tmp_path):
     write([day(18), day(19)], bronze_file(day(18), "books", [book(1, "moved", language="fra")]), other_day)
     untouched = data_files(tmp_path / "books/ingestion_date=2024-01-19")
 
-    corrected, new_day = bronze_file(day(18), "books", [book(1, "moved")]), bronze_file(day(20), "books", [book(3, "new")])
+    corrected, new_day = bronze_file(day(18), "books", [book(1, "moved")]), bronze_file(
+        day(20), "books", [book(3, "new")]
+    )
     assert write([day(18), day(20)], corrected, other_day, new_day) == [("1", "eng"), ("2", "eng"), ("3", "eng")]
     assert write([day(18)]) == [("2", "eng"), ("3", "eng")]
     assert data_files(tmp_path / "books/ingestion_date=2024-01-19") == untouched
@@ -97,7 +101,10 @@ def test_a_failure_stops_the_job_and_finished_entities_stay(spark, tmp_path, mon
 
 
 def test_views_show_each_id_once_across_days(spark, tmp_path):
-    files = [bronze_file(day(18), "books", [book(1, "newer", 12)]), bronze_file(day(19), "books", [book(1, "late", 11)])]
+    files = [
+        bronze_file(day(18), "books", [book(1, "newer", 12)]),
+        bronze_file(day(19), "books", [book(1, "late", 11)]),
+    ]
     job.write_silver(frame(spark, "bronze_files", files), str(tmp_path), "books", [day(18), day(19)])
     Catalog.from_silver(spark, str(tmp_path)).register_views()
     assert tuples(spark.sql("SELECT title FROM silver_books")) == [("newer",)]
@@ -111,6 +118,6 @@ def test_a_null_body_is_long_unless_treated_as_empty(spark):
 
 
 def test_scrubbing_twice_changes_nothing(spark):
-    once = scrub_text(frame_of(spark, "text string", [("a‍\x07 b",), (None,)]), "text", {"text": ""})
+    once = scrub_text(frame_of(spark, "text string", [("a\u200d\x07 b",), (None,)]), "text", {"text": ""})
     assert tuples(once) == [("", 0), ("a b", 2)]
     assert tuples(scrub_text(once, "text", {})) == [("", 0), ("a b", 0)]

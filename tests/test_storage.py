@@ -1,5 +1,6 @@
 """Scratch space, partition values and versioned tables."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -27,7 +28,7 @@ def test_any_text_can_be_a_partition_value_and_filters_still_prune(spark, tmp_pa
     table = LakeTable(str(tmp_path), struct_of(id=INT, label=STRING), ("label",), "id", free_text="label")
     table.write(frame_of(spark, "id int, label string", rows))
     assert tuples(table.read(spark)) == rows
-    assert "= eng)]" in plan_of(table.read(spark).where("label = 'eng'")).split("PartitionFilters")[1].split("PushedFilters")[0]
+    assert re.search(r"PartitionFilters: \[[^]]*= eng", plan_of(table.read(spark).where("label = 'eng'")))
 
 
 def test_snapshots_bound_what_a_read_combines(spark, tmp_path, monkeypatch):
@@ -40,6 +41,9 @@ def test_snapshots_bound_what_a_read_combines(spark, tmp_path, monkeypatch):
         opened().put(frame_of(spark, "key int, value int", [(0, version), (version, version)]), version)
     current = opened().read()
     assert tuples(current) == [(0, 11), (8, 8), (9, 9), (10, 10), (11, 11)]
-    assert {"/".join(path.split("/")[-3:-1]) for path in current.inputFiles()} == {"snapshots/version=10", "changes/version=11"}
+    assert {"/".join(path.split("/")[-3:-1]) for path in current.inputFiles()} == {
+        "snapshots/version=10",
+        "changes/version=11",
+    }
     with pytest.raises(OSError):
         opened().commit(11)

@@ -82,11 +82,15 @@ def test_compaction_keeps_every_element_and_replaces_its_own_day_only(spark, tmp
     files = frame(spark, "bronze_files", [bronze_file(day(landed), "reviews", elements) for landed in (18, 18, 19)])
     compaction.compact_bronze(files, str(tmp_path))
     other_day = data_files(tmp_path / "ingestion_date=2024-01-19")
-    assert tuples(compaction.compact_bronze(files, str(tmp_path), [day(18)])) == [(day(18), "reviews", 2, 0, 12, 2, 1, 1)]
+    assert tuples(compaction.compact_bronze(files, str(tmp_path), [day(18)])) == [
+        (day(18), "reviews", 2, 0, 12, 2, 1, 1)
+    ]
     assert data_files(tmp_path / "ingestion_date=2024-01-19") == other_day
 
     (output,) = tmp_path.glob("ingestion_date=2024-01-18/entity=reviews/part-*")
-    lines = sorted(map(json.loads, output.read_text().splitlines()), key=lambda line: (line["file_id"], line["record_idx"]))
+    lines = sorted(
+        map(json.loads, output.read_text().splitlines()), key=lambda line: (line["file_id"], line["record_idx"])
+    )
     assert json.dumps([line["record"] for line in lines]) == json.dumps(elements * 2)
 
 
@@ -100,7 +104,9 @@ def test_compaction_accounts_for_every_file(spark, small_data, tmp_path):
 
 def test_new_columns_appear_without_rewriting_old_days(spark, tmp_path):
     def write(landed, record):
-        evolution.write_evolving_books(frame(spark, "bronze_files", [bronze_file(landed, "books", [record])]), str(tmp_path))
+        evolution.write_evolving_books(
+            frame(spark, "bronze_files", [bronze_file(landed, "books", [record])]), str(tmp_path)
+        )
 
     write(day(18), {"id": 1, "image_url": "old"})
     old_files = data_files(tmp_path)
@@ -109,5 +115,8 @@ def test_new_columns_appear_without_rewriting_old_days(spark, tmp_path):
     columns = [pq.read_schema(tmp_path / name).names[3:] for name in sorted(data_files(tmp_path))]
     assert columns == [["image_url"], ["image_url", "cover_url"]]
     history = evolution.read_evolving_books(spark, str(tmp_path))
-    assert tuples(history, "book_id", "image_url", "binding", "cover_url") == [("1", "old", None, None), ("2", None, None, "new")]
+    assert tuples(history, "book_id", "image_url", "binding", "cover_url") == [
+        ("1", "old", None, None),
+        ("2", None, None, "new"),
+    ]
     assert {"image_url", "cover_url"} <= set(read_evolving(spark, str(tmp_path)).columns)
