@@ -1,10 +1,17 @@
-"""Calendars, for reports in which a day without rows matters."""
+"""The days that a table covers."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def calendar_over(rows: DataFrame, date: str) -> DataFrame:
-    """Every day from the smallest to the greatest value of a date column."""
-    days = F.sequence(F.unix_date(F.min(date)), F.unix_date(F.max(date)))
-    return rows.agg(F.explode(days).alias("day")).select(F.date_from_unix_date("day").alias(date))
+def landing_days(rows: DataFrame) -> list[date]:
+    """The distinct values of ``ingestion_date``, oldest first."""
+    return sorted(day for (day,) in rows.select("ingestion_date").distinct().collect())
+
+
+def calendar_over(rows: DataFrame, column: str) -> DataFrame:
+    """Every day from the smallest to the greatest value of a date column, including days without rows."""
+    days = F.sequence(F.unix_date(F.min(column)), F.unix_date(F.max(column)))
+    return rows.agg(F.explode(days).alias("day")).select(F.date_from_unix_date("day").alias(column))

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.calendar import landing_days
 from shelfmark.plans.dashboard import books, reviews
 from shelfmark.plans.silver.catalog import Catalog, current
-from shelfmark.plans.silver.job import landing_days, write_silver_tables
+from shelfmark.plans.silver.job import write_silver_tables
 from shelfmark.sources.scratch import new_folder
 from shelfmark.sources.tables import read_bronze_archive
 

@@ -3,15 +3,17 @@
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.stacking import side_by_side, stack
 from shelfmark.plans.gold.job import publish
 from shelfmark.plans.ingestion.job import check_responses, land_valid_runs, read_runs
 from shelfmark.plans.silver.catalog import Catalog
-from shelfmark.plans.silver.job import landing_days, write_silver_tables
+from shelfmark.plans.silver.job import write_silver_tables
 from shelfmark.schemas import ENTITIES, SILVER
 from shelfmark.session import concurrently
 from shelfmark.sources.bronze import read_bronze
@@ -31,7 +33,7 @@ class Lake:
     gold: str
 
     @classmethod
-    def under(cls, root: str) -> "Lake":
+    def under(cls, root: str) -> Self:
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
     def current_table(self, entity: str) -> LakeTable:

@@ -21,11 +21,6 @@ from shelfmark.sources.lake import silver_table
 ENVELOPE_RECENCY = ("ingestion_timestamp", "file_id", "record_idx")
 
 
-def landing_days(rows: DataFrame) -> list[date]:
-    """The distinct values of ``ingestion_date``, oldest first."""
-    return sorted(day for (day,) in rows.select("ingestion_date").distinct().collect())
-
-
 def one_per_day(rows: DataFrame, entity: str) -> DataFrame:
     """Reduce cleaned rows to one per landing day and id. Applying it in stages changes nothing."""
     keys = ["ingestion_date", ENTITY_KEYS[entity]]

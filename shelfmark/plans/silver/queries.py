@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.calendar import landing_days
 from shelfmark.plans.silver.catalog import current
 from shelfmark.plans.silver.cleaning import scrub_text
-from shelfmark.plans.silver.job import landing_days, write_silver
+from shelfmark.plans.silver.job import write_silver
 from shelfmark.sources.lake import silver_table
 from shelfmark.sources.scratch import new_folder
 from shelfmark.sources.tables import read_bronze_archive

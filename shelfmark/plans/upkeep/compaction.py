@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
+from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.stacking import side_by_side
 from shelfmark.plans.ingestion.envelopes import envelope_records
-from shelfmark.plans.silver.job import landing_days
 from shelfmark.schemas import DATE, STRING, struct_of, with_fields
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.lake import empty_frame, folder_name, replace_partitions

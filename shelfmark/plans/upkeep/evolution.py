@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from shelfmark.functions import json_values as J
+from shelfmark.operators.calendar import landing_days
 from shelfmark.plans.ingestion.envelopes import envelope_records
-from shelfmark.plans.silver.job import landing_days
 from shelfmark.schemas import BIGINT, DATE, INT, STRING, struct_of
 from shelfmark.sources.lake import read_evolving, replace_partitions
 from shelfmark.sources.scratch import materialize

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions.numbers import summand
 from shelfmark.functions.times import date_id, date_id_of
+from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.dedup import latest_per_key
 from shelfmark.operators.upsert import plan_upserts
 from shelfmark.plans.silver.catalog import RECORD_RECENCY
-from shelfmark.plans.silver.job import landing_days
 from shelfmark.schemas import BIGINT, DATE, RECORD_TABLES, STRING, TABLES, struct_of, with_fields
 from shelfmark.sources.lake import LakeTable
 from shelfmark.sources.scratch import materialize

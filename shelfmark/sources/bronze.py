@@ -5,24 +5,27 @@ Readers return *Bronze files*, one row per file: ``file_id``, ``ingestion_date``
 the run that wrote it, so ids sort in landing order.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.schemas import DATE, ENTITIES, STRING, struct_of
 from shelfmark.session import concurrently
 from shelfmark.sources.files import FileSystem, input_files
-from shelfmark.sources.lake import batched_listing, empty_frame, overwriting
+from shelfmark.sources.lake import batched_listing, empty_frame, replace_partitions
 from shelfmark.sources.scratch import materialize
 
 BRONZE_FILES = struct_of(file_id=STRING, ingestion_date=DATE, entity=STRING, content=STRING)
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}"}
+_ONE_PER_FILE = {"maxRecordsPerFile": 1}
 _LAYOUT = r".*/ingestion_date=([^/]+)/([^/]+)/(?:run=)?(.+)"
 
 
@@ -80,27 +83,26 @@ def write_bronze(envelopes: DataFrame, root: str, runs: Sequence[Run]) -> None:
     ``ingestion_date=<date>/<entity>/run=<run>/``. A run without envelopes creates nothing, and what
     an earlier attempt of it landed is replaced by nothing.
     """
-    spark = envelopes.sparkSession
-    storage = FileSystem(spark, root)
-    landed = {
-        (day, entity): set(storage.partition_values(_folder(root, day, entity), "run"))
-        for day in {run.day for run in runs}
-        for entity in ENTITIES
-        if storage.exists(_folder(root, day, entity))
-    }
-    targets = {(run.day, entity) for run in runs for entity in run.entities}
-    extended = sorted(targets & landed.keys())
-    if extended:
+    storage = FileSystem(envelopes.sparkSession, root)
+    receiving = {(run.day, entity) for run in runs for entity in run.entities}
+    names_by_day = defaultdict(list)
+    for run in runs:
+        names_by_day[run.day].append(run.name)
+
+    new, existing = [], []
+    for day, entity in product(names_by_day, ENTITIES):
+        landed = set(storage.partition_values(_folder(root, day, entity), "run"))
+        if (day, entity) in receiving or not landed.isdisjoint(names_by_day[day]):
+            (existing if storage.exists(_folder(root, day, entity)) else new).append((day, entity))
+    if existing:
         envelopes = materialize(envelopes, ["ingestion_date", "entity"])
 
-    def extend(target: tuple[date, str]) -> None:
+    def replace_runs(target: tuple[date, str]) -> None:
         rows = envelopes.where(_lies_in([target])).select("run", "envelope")
-        writer = overwriting(rows, only_written_partitions=True).partitionBy("run")
-        _one_file_each(writer, _folder(root, *target))
+        replace_partitions(rows, _folder(root, *target), ["run"], names_by_day[target[0]], "text", **_ONE_PER_FILE)
 
-    _create_folders(envelopes, root, sorted(targets - landed.keys()))
-    concurrently(spark, extend, extended)
-    _withdraw_runs(spark, root, runs, landed)
+    _create_folders(envelopes, root, new)
+    concurrently(envelopes.sparkSession, replace_runs, existing)
 
 
 def _create_folders(envelopes: DataFrame, root: str, targets: Sequence[tuple[date, str]]) -> None:
@@ -109,30 +111,12 @@ def _create_folders(envelopes: DataFrame, root: str, targets: Sequence[tuple[dat
         return
     storage = FileSystem(envelopes.sparkSession, root)
     staging = storage.create_temporary_folder(root, "_staging")
-    writer = envelopes.where(_lies_in(targets)).write.mode("append")
-    _one_file_each(writer.partitionBy("ingestion_date", "entity", "run"), staging)
+    writer = envelopes.where(_lies_in(targets)).write.partitionBy("ingestion_date", "entity", "run")
+    writer.save(staging, "text", "append", **_ONE_PER_FILE)
     for day, entity in targets:
         storage.publish(f"{staging}/ingestion_date={day}/entity={entity}", _folder(root, day, entity))
 
 
-def _withdraw_runs(
-    spark: SparkSession, root: str, runs: Sequence[Run], landed: Mapping[tuple[date, str], set[str]]
-) -> None:
-    """Overwrite what an earlier attempt landed wherever the repeated run has no envelopes."""
-    no_envelopes = empty_frame(spark, struct_of(run=STRING, envelope=STRING))
-    folders = [
-        f"{_folder(root, run.day, entity)}/run={run.name}"
-        for run in runs
-        for entity in ENTITIES
-        if entity not in run.entities and run.name in landed.get((run.day, entity), ())
-    ]
-    concurrently(spark, lambda folder: overwriting(no_envelopes).partitionBy("run").text(folder), folders)
-
-
-def _one_file_each(writer: DataFrameWriter, path: str) -> None:
-    writer.option("maxRecordsPerFile", 1).text(path)
-
-
 def _lies_in(targets: Iterable[tuple[date, str]]) -> Column:
     return F.concat_ws("/", "ingestion_date", "entity").isin([f"{day}/{entity}" for day, entity in targets])
 

@@ -21,12 +21,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The full paths that match a glob pattern."""
+        found = self._fs.globStatus(self._path(pattern))
+        if found is None:
+            return []
+        return _strings(self._jvm, getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._path(folder)))
-        return sorted(path.rpartition("/")[2] for path in _strings(self._jvm, paths))
+        return sorted(path.rpartition("/")[2] for path in self.matching(f"{folder}/*"))
 
     def partition_values(self, folder: str, column: str) -> list[str]:
         """The values of the ``column=value`` folders directly inside a folder."""

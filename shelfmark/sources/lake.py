@@ -35,27 +35,36 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
 
 
 def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], values: Iterable, file_format: str = "parquet"
+    rows: DataFrame, path: str, partition_by: Sequence[str], values: Sequence, file_format: str = "parquet", **options
 ) -> None:
     """Make the top-level partitions with these values hold exactly ``rows``; leave all others alone.
 
-    New partitions are written together in one job. One that exists already is overwritten whole,
-    because a dynamic overwrite would keep those of its parts that now receive no rows.
+    One job writes all of them, and Spark swaps each folder in when the job has finished. That leaves
+    the folders for which there are no rows any more, such as a language that a day has lost. The rare
+    partition with such a folder is then written again, whole.
     """
-    spark, (column, *nested), values = rows.sparkSession, partition_by, list(values)
-    stored = set(FileSystem(spark, path).partition_values(path, column))
-    repeated = [value for value in values if str(value) in stored]
-    if repeated and len(values) > 1:
-        rows = materialize(rows, [column])
-
-    def overwrite(value) -> None:
-        partition = rows.where(F.col(column) == value).drop(column)
-        overwriting(partition).partitionBy(*nested).save(f"{path}/{column}={value}", file_format)
-
-    if len(repeated) < len(values):
-        new_rows = rows.where(~F.col(column).isin(repeated)) if repeated else rows
-        overwriting(new_rows, only_written_partitions=True).partitionBy(*partition_by).save(path, file_format)
-    concurrently(spark, overwrite, repeated)
+    if not values:
+        return
+    spark, (column, *nested) = rows.sparkSession, partition_by
+    storage = FileSystem(spark, path)
+
+    def files_in(value) -> set[str]:
+        return set(storage.matching(f"{path}/{column}={value}/{'*/' * len(nested)}[^_.]*"))
+
+    stored = set(storage.partition_values(path, column))
+    old_files = {value: files_in(value) for value in values if str(value) in stored}
+    overwriting(rows, only_written_partitions=True).partitionBy(*partition_by).save(path, file_format, **options)
+
+    shrunk = [value for value, files in old_files.items() if files & files_in(value)]
+    remaining = materialize(rows.where(F.col(column).isin(shrunk)), [column]) if len(shrunk) > 1 else rows
+
+    def write_whole(value) -> None:
+        partition = remaining.where(F.col(column) == value)
+        # Without a nested level the partition has no rows, and a partitioned write leaves no empty file.
+        writer = overwriting(partition.drop(column) if nested else partition).partitionBy(*(nested or [column]))
+        writer.save(f"{path}/{column}={value}", file_format, **options)
+
+    concurrently(spark, write_whole, shrunk)
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.times import utc_date
+from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.joins import broadcast_if_small
 from shelfmark.plans.ingestion.job import land_valid_runs
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
 from shelfmark.plans.ingestion.validation import check_records
-from shelfmark.plans.silver.job import landing_days
 from shelfmark.sources.tables import spread
 from shelfmark.streaming.journal import record_batch
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches

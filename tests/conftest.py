@@ -3,8 +3,11 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from shelfmark.schemas import TABLES
 from shelfmark.session import build_session
 from shelfmark.sources.scratch import CHECKPOINT_SETTING
+from tests.awkward_data import write_awkward_data
+from tests.support import deliver
 
 # The tests are thousands of tiny jobs, which gain nothing from the optimising compiler.
 SHORT_JOB_OPTIONS = (
@@ -50,3 +53,18 @@ def small_data(data_root) -> str:
 @pytest.fixture(scope="session")
 def medium_data(data_root) -> str:
     return f"{data_root}/sf0.1"
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        deliver(folder, name, [])
+    return str(folder)

@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 from statistics import median_low
 
+import pytest
+
 from shelfmark.expected_sql import expected_sql
 from shelfmark.plans.dashboard import books
 from shelfmark.plans.dashboard.queries import popularity_sample
@@ -11,29 +13,34 @@ from shelfmark.plans.silver.catalog import current
 from tests.support import run_sql, tuples
 
 
-def test_the_sample_is_uniform_and_depends_on_the_seed_alone(spark, medium_data):
-    eligible = tuples(run_sql(expected_sql("well_known_books"), medium_data))
-    sample = tuples(popularity_sample(spark, medium_data))
-    assert len(set(sample)) == 500 and set(sample) <= set(eligible)
+@pytest.fixture(params=["medium_data", "awkward_data"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+def test_the_sample_is_uniform_and_depends_on_the_seed_alone(spark, data_dir):
+    eligible = tuples(run_sql(expected_sql("well_known_books"), data_dir))
+    sample = tuples(popularity_sample(spark, data_dir))
+    assert len(sample) == len(set(sample)) == min(500, len(eligible)) and set(sample) <= set(eligible)
     for column in (0, 2, 3):
         middle = median_low(row[column] for row in eligible)
         shares = [sum(row[column] > middle for row in rows) / len(rows) for rows in (sample, eligible)]
         assert abs(shares[0] - shares[1]) < 0.1
-    reordered = books.filter_books(current(spark, medium_data, "books")).repartition(5, "title")
+    reordered = books.filter_books(current(spark, data_dir, "books")).repartition(5, "title")
     assert tuples(books.popularity_sample(reordered)) == sample
-    assert tuples(books.popularity_sample(reordered, seed=1)) != sample
+    assert (tuples(books.popularity_sample(reordered, seed=1)) != sample) == (len(eligible) > 500)
 
 
-def test_audience_estimates_are_close(spark, medium_data):
-    exact = tuples(run_sql(expected_sql("genre_audience"), medium_data))
-    estimated = tuples(queries.approx_genre_audience(spark, medium_data))
+def test_audience_estimates_are_close(spark, data_dir):
+    exact = tuples(run_sql(expected_sql("genre_audience"), data_dir))
+    estimated = tuples(queries.approx_genre_audience(spark, data_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(abs(found[3] - true[3]) <= max(2, 0.05 * true[3]) for found, true in zip(estimated, exact))
 
 
-def test_length_quantiles_are_within_one_percent_of_their_rank(spark, medium_data):
-    lengths_by_book = dict(tuples(run_sql(expected_sql("review_lengths_by_book"), medium_data)))
-    estimated = tuples(queries.approx_review_length_by_book(spark, medium_data))
+def test_length_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
+    lengths_by_book = dict(tuples(run_sql(expected_sql("review_lengths_by_book"), data_dir)))
+    estimated = tuples(queries.approx_review_length_by_book(spark, data_dir))
     assert [row[0] for row in estimated] == list(lengths_by_book)
     for book, count, *quantiles in estimated:
         lengths = lengths_by_book[book]

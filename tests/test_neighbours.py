@@ -49,10 +49,12 @@ def test_unclustered_vectors_of_which_a_third_point_the_same_way(spark):
     assert recall_of(tuples(found, "id", "rank", "neighbour", "cosine"), vectors) > 0.88
 
 
-def test_nearest_books_of_the_catalogue(spark, medium_data):
-    books = [row for row in run_sql(expected_sql("usable_embeddings"), medium_data).to_pylist() if row["book_id"]]
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
+def test_nearest_books_of_the_catalogue(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    books = [row for row in run_sql(expected_sql("usable_embeddings"), data_dir).to_pylist() if row["book_id"]]
     books.sort(key=lambda row: row["book_id"])
     place = {row["book_id"]: number for number, row in enumerate(books)}
-    found = tuples(approx_nearest_books(spark, medium_data), "book_id", "rank", "similar_book_id", "cosine")
+    found = tuples(approx_nearest_books(spark, data_dir), "book_id", "rank", "similar_book_id", "cosine")
     found = [(place[book], rank, place[other], cosine) for book, rank, other, cosine in found]
     assert recall_of(found, np.array([row["vector"] for row in books])) > 0.88

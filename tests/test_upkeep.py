@@ -10,7 +10,6 @@ from shelfmark.plans.silver.catalog import latest_records
 from shelfmark.plans.upkeep import compaction, evolution, merges, queries
 from shelfmark.sources.lake import read_evolving
 from shelfmark.sources.versioned import VersionedTable
-from tests.awkward_data import write_awkward_data
 from tests.support import assert_same_rows, at, bronze_file, data_files, day, frame, run_sql, tuples
 
 # Landing day, id and fetch time; the place in the list is the record_id.
@@ -94,9 +93,8 @@ def test_compaction_keeps_every_element_and_replaces_its_own_day_only(spark, tmp
     assert json.dumps([line["record"] for line in lines]) == json.dumps(elements * 2)
 
 
-def test_compaction_accounts_for_every_file(spark, small_data, tmp_path):
-    write_awkward_data(tmp_path)
-    for data_dir in (small_data, str(tmp_path)):
+def test_compaction_accounts_for_every_file(spark, small_data, awkward_data):
+    for data_dir in (small_data, awkward_data):
         report = queries.compact_bronze(spark, data_dir).toArrow()
         assert_same_rows(report.drop_columns("output_files"), run_sql(expected_sql("compaction_counts"), data_dir))
         assert all((files > 0) == (records > 0) for files, records in tuples(report, "output_files", "records"))
