@@ -42,13 +42,13 @@ def _climbed(edges: DataFrame) -> DataFrame:
 def _contracted(edges: DataFrame, edges_per_batch: int) -> DataFrame:
     """Settle whatever each batch of edges can settle by itself, which saves most of the passes."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in regroup(batches, edges_per_batch):
             yield from local_stars(batch).to_batches()
 
     kind = edges.schema["node"].dataType.simpleString()
     nearby = edges.select("node", "leader").hint("rebalance", "node")
-    return materialize(nearby.mapInArrow(contract, f"node {kind}, leader {kind}"))
+    return materialize(nearby.mapInArrow(settle, f"node {kind}, leader {kind}"))
 
 
 def _is_settled(edges: DataFrame) -> bool:

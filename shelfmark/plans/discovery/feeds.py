@@ -60,7 +60,8 @@ def newest_reviews_per_book(reviews: DataFrame, size: int = 100) -> DataFrame:
 
 def lookup_books(books: DataFrame, lookups: DataFrame) -> DataFrame:
     """Answer each ``lookup_id, book_id`` request with the book's details, or with ``found`` false."""
-    details = books.select("book_id", F.lit(True).alias("found"), *BOOK_DETAILS)
+    requested = books.join(lookups.select("book_id").distinct(), "book_id", "left_semi")
+    details = requested.select("book_id", F.lit(True).alias("found"), *BOOK_DETAILS)
     answers = salted_join(lookups, details, "book_id", "lookup_id", "left").fillna({"found": False})
     return answers.select("lookup_id", "book_id", "found", *BOOK_DETAILS)
 

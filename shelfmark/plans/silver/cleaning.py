@@ -20,30 +20,28 @@ SHORT_REVIEW_LIMIT, MEDIUM_REVIEW_LIMIT = 100, 500
 
 def clean_books(records: DataFrame) -> DataFrame:
     """Trim texts, split the authors into parallel lists, and drop implausible ratings and years."""
-    return (
-        records.withColumns(
-            {
-                **_trimmed("title", "isbn", "isbn13", "publisher"),
-                "author_names": F.col("authors.name"),
-                "author_ids": F.col("authors.id"),
-                "average_rating": null_outside(F.col("average_rating"), RATING_RANGE),
-                "ratings_count": floor_at_zero(F.col("ratings_count")),
-                "publication_year": null_outside(F.col("publication_year"), YEAR_RANGE),
-                "description": collapse_breaks("description"),
-                "language_code": null_if_empty("language_code"),
-                "is_valid_isbn": has_isbn_length(F.trim("isbn"), F.trim("isbn13")),
-            }
-        )
-        .withColumnRenamed("id", "book_id")
-        .drop("authors")
-    )
+    repairs = {
+        **_trimmed("title", "isbn", "isbn13", "publisher"),
+        "author_names": F.col("authors.name"),
+        "author_ids": F.col("authors.id"),
+        "average_rating": null_outside(F.col("average_rating"), RATING_RANGE),
+        "ratings_count": floor_at_zero(F.col("ratings_count")),
+        "publication_year": null_outside(F.col("publication_year"), YEAR_RANGE),
+        "description": collapse_breaks("description"),
+        "language_code": null_if_empty("language_code"),
+        "is_valid_isbn": has_isbn_length(F.trim("isbn"), F.trim("isbn13")),
+    }
+    return records.withColumns(repairs).withColumnRenamed("id", "book_id").drop("authors")
 
 
 def clean_authors(records: DataFrame) -> DataFrame:
     """Trim texts and parse the birth date. The service's own figures stay as they are."""
-    return records.withColumns(
-        {**_trimmed("name", "hometown"), "about": collapse_breaks("about"), "born_at": parse_date(F.col("born_at"))}
-    ).withColumnRenamed("id", "author_id")
+    repairs = {
+        **_trimmed("name", "hometown"),
+        "about": collapse_breaks("about"),
+        "born_at": parse_date(F.col("born_at")),
+    }
+    return records.withColumns(repairs).withColumnRenamed("id", "author_id")
 
 
 def clean_reviews(records: DataFrame, null_as_empty: bool = False) -> DataFrame:
@@ -53,19 +51,17 @@ def clean_reviews(records: DataFrame, null_as_empty: bool = False) -> DataFrame:
     treated as an empty one.
     """
     body = F.coalesce("body", F.lit("")) if null_as_empty else F.col("body")
-    length = F.col("review_length")
+    repairs = {
+        "rating": whole_stars(F.col("rating")),
+        "review_text": collapse_breaks(body),
+        "review_length": F.length(body),
+        "created_at": parse_instant(F.col("created_at")),
+        "updated_at": parse_instant(F.col("updated_at")),
+        "has_text": body != "",
+    }
     return (
-        records.withColumns(
-            {
-                "rating": whole_stars(F.col("rating")),
-                "review_text": collapse_breaks(body),
-                "review_length": F.length(body),
-                "created_at": parse_instant(F.col("created_at")),
-                "updated_at": parse_instant(F.col("updated_at")),
-                "has_text": body != "",
-            }
-        )
-        .withColumn("review_category", review_category(length))
+        records.withColumns(repairs)
+        .withColumn("review_category", review_category(F.col("review_length")))
         .withColumnRenamed("id", "review_id")
         .drop("body")
     )

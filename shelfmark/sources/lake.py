@@ -15,6 +15,8 @@ from shelfmark.sources.scratch import materialize
 
 PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
 OTHER_FOLDER_NAME = "~other"
+# Up to this many cores can all write at once without cutting a table into too many files.
+FEW_CORES = 32
 
 
 def folder_name(text: Column) -> Column:
@@ -159,8 +161,11 @@ class LakeTable:
         """Equal ranges of rows: few files for a small partition, many tasks for a large one."""
         if not self.partition_by:
             return rows
-        columns = [*self.partition_by, *([self.key] if self.key else [])]
-        return rows.repartitionByRange(task_count(rows.sparkSession), *columns)
+        spark, columns = rows.sparkSession, [*self.partition_by, *([self.key] if self.key else [])]
+        if spark.sparkContext.defaultParallelism > FEW_CORES:
+            return rows.repartitionByRange(*columns)
+        # Sized by bytes, a small table would get one task that opens all its folders in turn.
+        return rows.repartitionByRange(task_count(spark), *columns)
 
 
 def silver_table(root: str, entity: str) -> LakeTable:

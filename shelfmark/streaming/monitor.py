@@ -7,10 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.numbers import whole_stars
 from shelfmark.functions.times import utc_date
 from shelfmark.schemas import BIGINT, TIMESTAMP, struct_of
+from shelfmark.session import default_setting
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
 SLOT_LENGTH = "10 minutes"
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 _SLOTS = struct_of(slot_start=TIMESTAMP, records=BIGINT, late_records=BIGINT, bad_ratings=BIGINT)
 
@@ -49,7 +51,9 @@ def start_fetch_monitor(records: DataFrame, state_root: str, interval: str | Non
         else:
             table.put(changed_slots, batch_id)
 
-    return start_batches(slot_counts(records), handle, state_root, interval, "update")
+    # The state grows with the records, so it is kept on disk instead of in the executors' heaps.
+    with default_setting(records.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE):
+        return start_batches(slot_counts(records), handle, state_root, interval, "update")
 
 
 def read_fetch_monitor(spark: SparkSession, state_root: str) -> DataFrame:

@@ -25,6 +25,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": " ".join(SHORT_JOB_OPTIONS),
     }

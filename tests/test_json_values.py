@@ -55,6 +55,21 @@ def test_only_one_standard_object_is_readable(spark):
     assert evaluate(spark, J.is_one_object("value"), readable + broken) == [True] * 3 + [False] * len(broken)
 
 
+def test_damaged_documents_are_readable_exactly_when_python_can_read_them(spark):
+    whole = '{"data": [{"id": -10.5e3, "a\\"b": "x\\u00e9", "c": [true, null]}, "y"], "n": {}}'
+    patches = ["", *'"\\{}[],:0.e -']
+    damaged = [whole[:end] for end in range(len(whole))]
+    damaged += [whole[:place] + patch + whole[place + 1 :] for place in range(len(whole)) for patch in patches]
+
+    def readable(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    assert evaluate(spark, J.is_one_object("value"), damaged) == list(map(readable, damaged))
+
+
 def test_a_long_text_full_of_escapes_is_read_whole(spark):
     text = 'é"\\\n7' * 100_000
     assert read(spark, J.as_text, [json.dumps(text)]) == [text]
