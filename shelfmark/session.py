@@ -5,7 +5,7 @@ The library runs in any session: results depend on neither its time zone nor its
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -22,6 +22,7 @@ SETTINGS = {
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
 
@@ -33,22 +34,34 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage needs to keep the whole cluster busy."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """How many tasks to give a stage that Spark cannot size by itself."""
+    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return max(cores, min(configured, 2 * cores) if is_local(spark) else configured)
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting for the length of a block, unless the session has its own value."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting for the length of a block."""
+    previous = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def default_setting(spark: SparkSession, key: str, value: str) -> AbstractContextManager:
+    """Like :func:`setting`, unless the session has its own value."""
+    return setting(spark, key, value) if spark.conf.get(key, None) is None else nullcontext()
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:

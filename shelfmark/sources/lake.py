@@ -9,14 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.schemas import ENTITY_KEYS, SILVER, STRING, with_fields
-from shelfmark.session import concurrently, default_setting, task_count
+from shelfmark.session import concurrently, default_setting, is_local, task_count
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.scratch import materialize
 
 PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
 OTHER_FOLDER_NAME = "~other"
-# Up to this many cores can all write at once without cutting a table into too many files.
-FEW_CORES = 32
 
 
 def folder_name(text: Column) -> Column:
@@ -162,10 +160,10 @@ class LakeTable:
         if not self.partition_by:
             return rows
         spark, columns = rows.sparkSession, [*self.partition_by, *([self.key] if self.key else [])]
-        if spark.sparkContext.defaultParallelism > FEW_CORES:
-            return rows.repartitionByRange(*columns)
-        # Sized by bytes, a small table would get one task that opens all its folders in turn.
-        return rows.repartitionByRange(task_count(spark), *columns)
+        if is_local(spark):
+            # Sized by bytes, a small table would get one task that opens all its folders in turn.
+            return rows.repartitionByRange(task_count(spark), *columns)
+        return rows.repartitionByRange(*columns)
 
 
 def silver_table(root: str, entity: str) -> LakeTable:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfmark.functions.numbers import whole_stars
 from shelfmark.functions.times import utc_date
 from shelfmark.schemas import BIGINT, TIMESTAMP, struct_of
-from shelfmark.session import default_setting
+from shelfmark.session import SHUFFLE_PARTITIONS, default_setting, setting, task_count
 from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
@@ -51,8 +51,12 @@ def start_fetch_monitor(records: DataFrame, state_root: str, interval: str | Non
         else:
             table.put(changed_slots, batch_id)
 
-    # The state grows with the records, so it is kept on disk instead of in the executors' heaps.
-    with default_setting(records.sparkSession, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE):
+    spark = records.sparkSession
+    with (
+        setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))),
+        # The state grows with the records, so it is kept on disk instead of in the executors' heaps.
+        default_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE),
+    ):
         return start_batches(slot_counts(records), handle, state_root, interval, "update")
 
 

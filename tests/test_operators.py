@@ -15,7 +15,7 @@ from shelfmark.operators.history import change_periods
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.ranking import number_rows, page_of, top_per_group
 from shelfmark.operators.substring import substring_join
-from shelfmark.session import default_setting
+from shelfmark.session import setting
 from tests.support import frame_of, tuples
 
 
@@ -28,8 +28,8 @@ def rng() -> random.Random:
 def many_tasks(spark):
     """Plan as on a cluster: nothing is small enough to broadcast or to gather in one task."""
     with (
-        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield
 
@@ -149,7 +149,7 @@ def test_components_over_a_long_chain_and_a_hub(spark, rng):
         changed = {node: smallest[label] for node, label in rows if smallest[label] < leaders[node]}
         leaders |= changed
 
-    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         found = connect_by_label(frame_of(spark, "node string, label string", rows), edges_per_batch=2)
     assert tuples(found) == sorted((node, leader) for node, leader in leaders.items() if node != leader)
 
