@@ -17,7 +17,7 @@ from shelfmark.plans.ingestion.envelopes import build_envelopes, landed_records
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
 from shelfmark.plans.ingestion.validation import check_records, run_verdicts, summarize_runs
-from shelfmark.schemas import BIGINT, DATE, ENTITIES, INT, STRING, TIMESTAMP, struct_of
+from shelfmark.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, struct_of
 from shelfmark.sources.bronze import Run, read_bronze, write_bronze
 from shelfmark.sources.lake import LakeTable
 from shelfmark.sources.scratch import materialize
@@ -71,8 +71,7 @@ def require_accepted(report: DataFrame) -> None:
 def land_valid_runs(checked: DataFrame, bronze_root: str) -> tuple[DataFrame, list[Run]]:
     """Apply the whole-run gate to stored, checked records. Returns the verdicts and the runs handled."""
     verdicts = materialize(run_verdicts(summarize_runs(checked)))
-    entities = F.when(F.col("schema_validation"), F.lit(list(ENTITIES))).otherwise(F.array())
-    runs = _collect_runs(verdicts.withColumn("entities", entities))
+    runs = _collect_runs(verdicts, "schema_validation")
     valid_runs = broadcast_if_small(verdicts.where("schema_validation").select("run_ts"))
     accepted = checked.where("record_idx IS NOT NULL").join(valid_runs, "run_ts", "left_semi")
     write_bronze(build_envelopes(accepted), bronze_root, runs)
@@ -92,8 +91,7 @@ def ingest_records(
     """
     spark, checked = responses.sparkSession, check_responses(responses, run_ts, specs)
     is_valid = F.col("record_idx").isNotNull() & (F.size("violations") == 0)
-    entities = F.collect_set(F.when(is_valid, F.col("entity"))).alias("entities")
-    runs = _collect_runs(checked.groupBy("run_ts").agg(entities))
+    runs = _collect_runs(checked.groupBy("run_ts").agg(F.bool_or(is_valid).alias("has_valid")), "has_valid")
     names = [run.name for run in runs]
 
     quarantine = quarantine_table(quarantine_root)
@@ -124,6 +122,6 @@ def read_runs(spark: SparkSession, bronze_root: str, runs: Sequence[Run]) -> Dat
     return landed_records(files.where(F.substring_index("file_id", "/", 1).isin([run.name for run in runs])))
 
 
-def _collect_runs(runs: DataFrame) -> list[Run]:
+def _collect_runs(runs: DataFrame, lands: str) -> list[Run]:
     """One small entry per scheduled run: their number grows with time, not with the data."""
-    return [Run(*row) for row in runs.select(compact_text("run_ts"), utc_date("run_ts"), "entities").collect()]
+    return [Run(*row) for row in runs.select(compact_text("run_ts"), utc_date("run_ts"), lands).collect()]

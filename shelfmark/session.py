@@ -6,6 +6,7 @@ The library runs in any session: results depend on neither its time zone nor its
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -67,5 +68,5 @@ def default_setting(spark: SparkSession, key: str, value: str) -> AbstractContex
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:
     """Run ``action`` on each item as overlapping Spark jobs; raise the first failure after all end."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        jobs = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
     return [job.result() for job in jobs]

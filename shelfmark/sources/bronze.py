@@ -9,33 +9,32 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import product
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.schemas import DATE, ENTITIES, STRING, struct_of
 from shelfmark.session import concurrently
 from shelfmark.sources.files import FileSystem, input_files
 from shelfmark.sources.lake import batched_listing, empty_frame, replace_partitions
-from shelfmark.sources.scratch import materialize
 
 BRONZE_FILES = struct_of(file_id=STRING, ingestion_date=DATE, entity=STRING, content=STRING)
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}"}
+_STAGED = struct_of(value=STRING, run=STRING)
 _ONE_PER_FILE = {"maxRecordsPerFile": 1}
 _LAYOUT = r".*/ingestion_date=([^/]+)/([^/]+)/(?:run=)?(.+)"
 
 
 @dataclass(frozen=True)
 class Run:
-    """A scheduled ingestion run, and the entities for which it has envelopes to land."""
+    """A scheduled ingestion run."""
 
     name: str
     day: date
-    entities: Sequence[str]
+    has_envelopes: bool
 
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
@@ -83,42 +82,36 @@ def write_bronze(envelopes: DataFrame, root: str, runs: Sequence[Run]) -> None:
     ``ingestion_date=<date>/<entity>/run=<run>/``. A run without envelopes creates nothing, and what
     an earlier attempt of it landed is replaced by nothing.
     """
-    storage = FileSystem(envelopes.sparkSession, root)
-    receiving = {(run.day, entity) for run in runs for entity in run.entities}
-    names_by_day = defaultdict(list)
+    spark, names_by_day = envelopes.sparkSession, defaultdict(set)
     for run in runs:
-        names_by_day[run.day].append(run.name)
+        names_by_day[run.day].add(run.name)
 
-    new, existing = [], []
-    for day, entity in product(names_by_day, ENTITIES):
-        landed = set(storage.partition_values(_folder(root, day, entity), "run"))
-        if (day, entity) in receiving or not landed.isdisjoint(names_by_day[day]):
-            (existing if storage.exists(_folder(root, day, entity)) else new).append((day, entity))
-    if existing:
-        envelopes = materialize(envelopes, ["ingestion_date", "entity"])
+    # Spark cannot name a folder after a bare value, so all days are written aside and then renamed.
+    with FileSystem(spark, root).temporary_folder(root, "_staging") as staging:
+        if any(run.has_envelopes for run in runs):
+            envelopes.write.partitionBy("ingestion_date", "entity", "run").save(staging, "text", **_ONE_PER_FILE)
 
-    def replace_runs(target: tuple[date, str]) -> None:
-        rows = envelopes.where(_lies_in([target])).select("run", "envelope")
-        replace_partitions(rows, _folder(root, *target), ["run"], names_by_day[target[0]], "text", **_ONE_PER_FILE)
+        def publish_day(day: date) -> None:
+            storage = FileSystem(spark, root)
+            for entity in ENTITIES:
+                staged = f"{staging}/ingestion_date={day}/entity={entity}"
+                _publish_runs(spark, storage, staged, _folder(root, day, entity), names_by_day[day])
 
-    _create_folders(envelopes, root, new)
-    concurrently(envelopes.sparkSession, replace_runs, existing)
+        concurrently(spark, publish_day, names_by_day)
 
 
-def _create_folders(envelopes: DataFrame, root: str, targets: Sequence[tuple[date, str]]) -> None:
-    """Write any number of new day and entity folders in one job, then give them their names."""
-    if not targets:
+def _publish_runs(spark: SparkSession, storage: FileSystem, staged: str, target: str, names: set[str]) -> None:
+    """New runs are renamed into place; runs that landed before are replaced by what was staged for them."""
+    if not storage.exists(target):
+        if storage.exists(staged):
+            storage.publish(staged, target)
         return
-    storage = FileSystem(envelopes.sparkSession, root)
-    staging = storage.create_temporary_folder(root, "_staging")
-    writer = envelopes.where(_lies_in(targets)).write.partitionBy("ingestion_date", "entity", "run")
-    writer.save(staging, "text", "append", **_ONE_PER_FILE)
-    for day, entity in targets:
-        storage.publish(f"{staging}/ingestion_date={day}/entity={entity}", _folder(root, day, entity))
-
-
-def _lies_in(targets: Iterable[tuple[date, str]]) -> Column:
-    return F.concat_ws("/", "ingestion_date", "entity").isin([f"{day}/{entity}" for day, entity in targets])
+    arriving = set(storage.partition_values(staged, "run"))
+    repeated = names.intersection(storage.partition_values(target, "run"))
+    for name in arriving - repeated:
+        storage.publish(f"{staged}/run={name}", f"{target}/run={name}")
+    rows = spark.read.schema(_STAGED).text(staged) if arriving & repeated else empty_frame(spark, _STAGED)
+    replace_partitions(rows, target, ["run"], sorted(repeated), "text", **_ONE_PER_FILE)
 
 
 def _folder(root: str, day: date, entity: str) -> str:

@@ -1,5 +1,7 @@
 """Folder listings and small marker files on the file system behind a path."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +54,7 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+        draft = _unused_path(path.rpartition("/")[0], ".draft")
         stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
@@ -60,13 +62,26 @@ class FileSystem:
             stream.close()
         self.publish(draft, path)
 
-    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+    def create_session_folder(self, parent: str, prefix: str) -> str:
         """Create a folder with a new, random name. It is removed when the application ends."""
-        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        folder = _unused_path(parent, prefix)
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A path with a new, random name. What the block writes there is removed when it ends."""
+        folder = _unused_path(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+
+def _unused_path(parent: str, prefix: str) -> str:
+    return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+
 
 def _strings(jvm, array) -> list[str]:
     """A JVM array of paths, fetched in one call."""

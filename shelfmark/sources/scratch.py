@@ -1,7 +1,9 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,8 @@ from shelfmark.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_folders: dict[str, str] = {}
+_session_folders: dict[str, str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,11 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts as long as the application."""
-    parent = shared_folder(spark)
-    if parent not in _own_folders:
-        _own_folders[parent] = FileSystem(spark, parent).create_temporary_folder(parent, "shelfmark")
-    return f"{_own_folders[parent]}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there lasts as long as the application, or as the enclosing :func:`scratch_scope`.
+    """
+    return f"{_scope.get() or _session_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block when it ends, so that a stream does not pile them up."""
+    parent = _session_folder(spark)
+    with FileSystem(spark, parent).temporary_folder(parent, "scope") as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -41,3 +56,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
+
+
+def _session_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    if parent not in _session_folders:
+        _session_folders[parent] = FileSystem(spark, parent).create_session_folder(parent, "shelfmark")
+    return _session_folders[parent]

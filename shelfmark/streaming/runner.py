@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.sources.scratch import scratch_scope
+
 POLLING_INTERVAL = "10 minutes"
 
 
@@ -16,6 +18,11 @@ def start_batches(
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run a batch every ``interval``; with none, run until caught up and then stop."""
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+
+    def handle_tidily(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            handle(batch, batch_id)
+
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_tidily)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{state_root}/checkpoint").start()

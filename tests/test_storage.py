@@ -1,11 +1,13 @@
 """Scratch space, partition values and versioned tables."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shelfmark.schemas import INT, STRING, struct_of
+from shelfmark.session import concurrently
 from shelfmark.sources import scratch, versioned
 from shelfmark.sources.lake import LakeTable
 from tests.support import frame_of, plan_of, tuples
@@ -17,6 +19,17 @@ def test_intermediate_results_go_to_the_configured_checkpoint_folder(spark):
     assert tuples(stored) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_discards_its_own_intermediate_results_only(spark):
+    def exists(rows) -> bool:
+        return all(Path(path.removeprefix("file:")).exists() for path in rows.inputFiles())
+
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark):
+        (inside,) = concurrently(spark, scratch.materialize, [spark.range(1)])
+        assert exists(inside)
+    assert exists(earlier) and not exists(inside)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
