@@ -24,6 +24,7 @@ from shelfmark.plans.silver.job import run_silver
 from shelfmark.plans.upkeep import compaction, merges
 from shelfmark.session import build_session
 from shelfmark.sources.bronze import read_bronze, stream_bronze
+from shelfmark.sources.files import existing
 from shelfmark.sources.tables import read_record_tables, read_records, read_responses, stream_table
 from shelfmark.streaming.ingest import start_ingest
 from shelfmark.streaming.monitor import read_fetch_monitor, start_fetch_monitor
@@ -72,9 +73,9 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 def sql(spark: SparkSession, statement: str, silver: str | None = None, gold: str | None = None) -> None:
     """Run SQL over the current Silver rows (silver_books, ...) and the Gold star (dim_book, ...)."""
     if silver:
-        Catalog.from_silver(spark, silver).register_views()
+        Catalog.from_silver(spark, existing(spark, silver)).register_views()
     if gold:
-        register_star(spark, gold)
+        register_star(spark, existing(spark, gold))
     _show(spark.sql(statement))
 
 
@@ -102,7 +103,7 @@ def silver_to_gold(
     """Build the Gold star from Silver, or from the landed records, and the genre links."""
     catalog = Catalog.from_records(spark, data)
     if silver:
-        catalog = Catalog.from_silver(spark, silver, genre_parents=catalog.current("genres"))
+        catalog = Catalog.from_silver(spark, existing(spark, silver), genre_parents=catalog.current("genres"))
     _show(run_gold(catalog, genre_links(spark, data), gold, dates))
 
 
@@ -110,7 +111,8 @@ def refresh(
     spark: SparkSession, bronze: str, silver: str, gold: str, refresh_id: str, dates: list[date] | None = None
 ) -> None:
     """Refresh Silver, Gold and the analytics table from Bronze."""
-    _show(refresh_warehouse(read_bronze(spark, bronze, days=dates), Lake(bronze, silver, gold), refresh_id, dates))
+    files = read_bronze(spark, existing(spark, bronze), days=dates)
+    _show(refresh_warehouse(files, Lake(bronze, silver, gold), refresh_id, dates))
 
 
 def end_to_end(spark: SparkSession, data: str, bronze: str, silver: str, gold: str) -> None:
@@ -130,7 +132,7 @@ def check_quality(
 
 def audit_bronze(spark: SparkSession, bronze: str, output: str, dates: list[date] | None = None) -> None:
     """Audit the envelopes, fetch times, ids and fields of Bronze files."""
-    _show(run_bronze_audits(read_bronze(spark, bronze, days=dates, with_empty_files=True), output))
+    _show(run_bronze_audits(_every_file(spark, bronze, dates), output))
 
 
 def merge_reviews(spark: SparkSession, data: str, output: str, through: date | None = None) -> None:
@@ -146,7 +148,7 @@ def upsert_books(spark: SparkSession, data: str, output: str, through: date | No
 
 def compact(spark: SparkSession, bronze: str, output: str, dates: list[date] | None = None) -> None:
     """Copy Bronze files into few large files with one record per line."""
-    _show(compaction.compact_bronze(read_bronze(spark, bronze, days=dates, with_empty_files=True), output, dates))
+    _show(compaction.compact_bronze(_every_file(spark, bronze, dates), output, dates))
 
 
 def stream_ingest(spark: SparkSession, data: str, bronze: str, state: str, once: bool = False) -> None:
@@ -216,12 +218,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error(f"no query is named {options['name']}")
     try:
         command(spark or build_session(), **options)
-    except (RunRejected, QualityFailure) as failure:
+    except (RunRejected, QualityFailure, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     return 0
 
 
+def _every_file(spark: SparkSession, bronze: str, dates: list[date] | None) -> DataFrame:
+    return read_bronze(spark, existing(spark, bronze), days=dates, with_empty_files=True)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, SHOWN_WIDTH)
 

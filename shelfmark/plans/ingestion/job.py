@@ -103,7 +103,7 @@ def ingest_records(
             "run": compact_text("run_ts"),
         }
     )
-    quarantine.replace(invalid, names)
+    quarantine.replace(invalid.hint("rebalance"), names)
     write_bronze(build_envelopes(checked.where(is_valid)), bronze_root, runs)
 
     place = ["response_id", "record_idx", "entity", "ingestion_date"]

@@ -15,6 +15,7 @@ from shelfmark.plans.silver.conform import conform
 from shelfmark.schemas import ENTITIES, ENTITY_KEYS
 from shelfmark.session import concurrently
 from shelfmark.sources.bronze import bronze_days, read_bronze
+from shelfmark.sources.files import existing
 from shelfmark.sources.lake import silver_table
 
 # Of two records with one id, the later fetch wins, then the later file, then the later place in it.
@@ -60,6 +61,7 @@ def run_silver(
     Entities are written one after another: a failure stops the job and finished tables stay.
     Unreadable files stop nothing. Returns the counts of :func:`silver_report`.
     """
+    bronze_root = existing(spark, bronze_root)
     days = bronze_days(spark, bronze_root) if days is None else sorted(set(days))
     for entity in ENTITIES:
         write_silver(read_bronze(spark, bronze_root, [entity], days), silver_root, entity, days, now)

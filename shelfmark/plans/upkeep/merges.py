@@ -64,7 +64,7 @@ def merge_above_watermark(
         bar = F.coalesce(*(F.when(F.col("ingestion_date") == day, before[day]).cast("bigint") for day in days))
         reason = F.when(fetched.isNull(), "unusable").when(fetched <= bar, "late")
         rows = _increments(pending, days).withColumn("reason", reason)
-        set_aside_table(root, entity).replace(rows.where("reason IS NOT NULL"), days)
+        set_aside_table(root, entity).replace(rows.where("reason IS NOT NULL").hint("rebalance"), days)
         winners = latest_per_key(rows.where("reason IS NULL"), ["id", "version"], RECORD_RECENCY)
         table.stage(winners, [date_id_of(day) for day in days])
         for day in days:

@@ -79,6 +79,13 @@ class FileSystem:
             self._fs.delete(self._path(folder), True)
 
 
+def existing(spark: SparkSession, root: str) -> str:
+    """An input root, checked. A mistyped one would read as empty and so empty the tables built from it."""
+    if not FileSystem(spark, root).exists(root):
+        raise FileNotFoundError(f"no such folder: {root}")
+    return root
+
+
 def _unused_path(parent: str, prefix: str) -> str:
     return f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
 

@@ -49,7 +49,7 @@ def start_fetch_monitor(records: DataFrame, state_root: str, interval: str | Non
             # The stream's state only advances when the replayed batch is evaluated.
             changed_slots.write.format("noop").mode("append").save()
         else:
-            table.put(changed_slots, batch_id)
+            table.put(changed_slots.hint("rebalance"), batch_id)
 
     spark = records.sparkSession
     with (

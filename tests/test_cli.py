@@ -43,3 +43,17 @@ def test_failed_quality_checks_fail_the_command(run, tmp_path, capsys):
     assert run("check-quality --data {data} --output {tmp}/quality --now 2024-02-01 --suite {tmp}/suite.json") == 1
     message = capsys.readouterr().err
     assert "orphan_reviews" in message and "expectation_suite" not in message
+
+
+@pytest.mark.parametrize(
+    ("line", "printed"),
+    [
+        ("merge-reviews --data {data} --output {tmp} --through 2024-01-19", "2024-01-19"),
+        ("upsert-books --data {data} --output {tmp} --through 2024-01-19", "table_rows"),
+        ("stream-ratings --data {data} --state {tmp} --once", "mean_stars"),
+        ("stream-monitor --data {data} --state {tmp} --once", "late_records"),
+    ],
+)
+def test_incremental_commands_report_their_state(run, capsys, line, printed):
+    assert run(line) == 0
+    assert printed in capsys.readouterr().out

@@ -100,6 +100,12 @@ def test_a_failure_stops_the_job_and_finished_entities_stay(spark, tmp_path, mon
     assert [path.name for path in (tmp_path / "silver").iterdir()] == ["books"]
 
 
+def test_a_mistyped_bronze_root_empties_nothing(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        job.run_silver(spark, str(tmp_path / "brnoze"), str(tmp_path / "silver"), [day(18)])
+    assert not (tmp_path / "silver").exists()
+
+
 def test_views_show_each_id_once_across_days(spark, tmp_path):
     files = [
         bronze_file(day(18), "books", [book(1, "newer", 12)]),
