@@ -14,7 +14,7 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COSINE_DECIMALS = 6
-SCORES_PER_STEP = 2**21
+SCORES_PER_STEP = 2**18
 
 
 def regroup(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
@@ -43,25 +43,31 @@ def unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def nearest_rows(vectors: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """For each vector, the row numbers of the ``count`` most similar targets, in no particular order."""
+    """For each vector, the row numbers of the ``count`` most similar targets, nearest first."""
     return np.vstack([_greatest(block @ targets.T, count) for block in _blocks(vectors, len(targets))])
 
 
 def best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best candidates by rounded cosine, then smallest id. Both have ``id, vector``."""
+    """Each query's ``k`` best candidates by rounded cosine, then smallest id. Both have ``id, vector``.
+
+    If the queries have a ``floor`` column, matches below a query's floor are left out.
+    """
     candidates = candidates.sort_by("id")
     targets, size = unit_rows(candidates["vector"]), len(candidates)
-    places, cosines = [], []
+    places, scores = [], []
     for block in _blocks(unit_rows(queries["vector"]), size):
         scaled = np.rint(block @ targets.T * 10**COSINE_DECIMALS)
         best = _greatest(scaled * size - np.arange(size), k)
         places.append(best)
-        cosines.append(np.take_along_axis(scaled, best, axis=1))
+        scores.append(np.take_along_axis(scaled, best, axis=1))
+    cosines = np.vstack(scores) / 10**COSINE_DECIMALS + 0.0
+    floors = np.asarray(queries["floor"])[:, None] if "floor" in queries.column_names else -np.inf
+    kept = cosines >= floors
     return pa.table(
         {
-            "id": queries["id"].take(np.repeat(np.arange(len(queries)), min(k, size))),
-            "neighbour": candidates["id"].take(np.vstack(places).ravel()),
-            "cosine": np.vstack(cosines).ravel() / 10**COSINE_DECIMALS + 0.0,
+            "id": queries["id"].take(np.nonzero(kept)[0]),
+            "neighbour": candidates["id"].take(np.vstack(places)[kept]),
+            "cosine": cosines[kept],
         }
     )
 
@@ -110,4 +116,5 @@ def _blocks(vectors: np.ndarray, targets: int) -> list[np.ndarray]:
 
 def _greatest(scores: np.ndarray, count: int) -> np.ndarray:
     count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:].copy()
+    best = np.argpartition(scores, -count, axis=1)[:, -count:]
+    return np.take_along_axis(best, np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1), axis=1)

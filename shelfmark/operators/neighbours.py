@@ -24,6 +24,7 @@ from shelfmark.sources.scratch import materialize
 
 MAX_BROADCAST_QUERIES = 20_000
 MAX_CELLS = 65_536
+NEARBY_CELLS = 2
 ROWS_PER_TILE = 16_384
 TRAINING_ROWS_PER_CELL = 64
 TRAINING_PASSES = 2
@@ -38,7 +39,8 @@ def exact_neighbours(
     Up to ``max_broadcast`` queries are sent to the candidates, which are then scanned once and not
     shuffled. More queries are compared with the candidates tile by tile.
     """
-    few = queries.select("id", "vector").limit(max_broadcast + 1).toArrow()
+    queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
+    few = queries.limit(max_broadcast + 1).toArrow()
     if len(few) <= max_broadcast:
         matches = _scan(few, candidates, k, _match_schema(queries, candidates))
     else:
@@ -53,7 +55,7 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.93) ->
     the cells nearest to it. How many cells that takes depends on the data, so it is measured: it is
     the smallest number that finds the share ``recall`` of a sample's true neighbours.
     """
-    spark = vectors.sparkSession
+    spark, vectors = vectors.sparkSession, vectors.select("id", "vector")
     # Of vectors that point the same way, only the first few can be anyone's neighbours.
     distinct = top_per_group(vectors.withColumn("direction", direction_key("vector")), ["direction"], ["id"], k + 1)
     candidates = materialize(distinct.select("id", "vector"))
@@ -63,9 +65,20 @@ def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.93) ->
     centres = _train_centres(candidates, size)
     probes = _calibrate(candidates, _draw(candidates, size, CALIBRATION_QUERIES, "calibration"), centres, k, recall)
     homes = materialize(candidates.withColumn("cell", _nearest_cells(spark, centres, 1)[0]))
-    visits = materialize(vectors.withColumn("cell", _nearest_cells(spark, centres, probes)))
-    matches = _compare_in_cells(visits.withColumn("cell", F.explode("cell")), homes, k + 1)
-    return _ranked(matches.where("id != neighbour"), k)
+    visits = materialize(vectors.withColumn("cells", _nearest_cells(spark, centres, max(probes, NEARBY_CELLS))))
+
+    def search(seekers: DataFrame, first: int, count: int) -> DataFrame:
+        in_cells = seekers.withColumn("cell", F.explode(F.slice("cells", first, count))).drop("cells")
+        return _compare_in_cells(in_cells, homes, k + 1).where("id != neighbour")
+
+    nearby = _ranked(search(visits, 1, NEARBY_CELLS), k)
+    if probes <= NEARBY_CELLS:
+        return nearby
+    # The nearest cells settle most of a list, so the others report only what could still enter it.
+    nearby = materialize(nearby)
+    floors = nearby.where(F.col("rank") == k).selectExpr("id", "cosine AS floor")
+    farther = search(visits.join(floors, "id", "left").fillna({"floor": -1.0}), NEARBY_CELLS + 1, probes)
+    return _ranked(nearby.drop("rank").unionByName(farther), k)
 
 
 def _train_centres(vectors: DataFrame, size: int) -> np.ndarray:
@@ -124,7 +137,7 @@ def _scan(queries: pa.Table, candidates: DataFrame, k: int, schema: StructType)
         for tile in regroup(batches, ROWS_PER_TILE):
             yield from best_matches(shared.value, tile, k).to_batches()
 
-    return candidates.select("id", "vector").where(F.lit(len(queries) > 0)).mapInArrow(match, schema)
+    return candidates.where(F.lit(len(queries) > 0)).mapInArrow(match, schema)
 
 
 def _compare_in_cells(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -144,7 +157,7 @@ def _compare_in_cells(queries: DataFrame, candidates: DataFrame, k: int) -> Data
     def tiles(rows: DataFrame, split: str, copy: str) -> GroupedData:
         places = {split: F.pmod(F.xxhash64("id"), split), copy: F.explode(F.sequence(F.lit(0), F.col(copy) - 1))}
         tile = ("cell", "row", "column")
-        placed = rows.join(grid, "cell").withColumns(places).select(*tile, "id", "vector")
+        placed = rows.join(grid, "cell").withColumns(places)
         return placed.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
 
     return tiles(queries, "row", "column").cogroup(tiles(candidates, "column", "row")).applyInArrow(match, schema)
