@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import json_values as J
 from shelfmark.functions.times import compact_text, utc_date
 from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.stacking import side_by_side
 from shelfmark.plans.ingestion.envelopes import build_envelopes, landed_records
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
@@ -56,7 +57,7 @@ def ingest_runs(
     """
     verdicts, runs = land_valid_runs(check_responses(responses, run_ts, specs), bronze_root)
     landed = read_runs(responses.sparkSession, bronze_root, runs).groupBy("run_ts").count()
-    report = verdicts.join(landed.withColumnRenamed("count", "landed_records"), "run_ts", "left")
+    report = side_by_side([verdicts, landed.withColumnRenamed("count", "landed_records")], ["run_ts"])
     return report.fillna({"landed_records": 0})
 
 

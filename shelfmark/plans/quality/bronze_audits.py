@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions import json_values as J
 from shelfmark.functions.times import SECONDS_PER_DAY
 from shelfmark.operators.dedup import find_duplicates
+from shelfmark.operators.filters import filter_computed
 from shelfmark.plans.ingestion.envelopes import envelope_records
 from shelfmark.plans.ingestion.responses import STAMPS
 from shelfmark.schemas import ENTITY_FIELDS
@@ -85,9 +86,9 @@ def duplicate_ids(files: DataFrame, field: str = "id") -> DataFrame:
     the field are skipped.
     """
     value = F.col("value")
-    key = F.when(value.isNotNull() | J.has_member("record", field), F.array(J.as_json(value)))
-    # Exploding a list of at most one key filters without parsing each record a second time.
-    keys = envelope_records(files).withColumn("value", J.member("record", field)).withColumn("id_json", F.explode(key))
+    records = envelope_records(files).withColumn("value", J.member("record", field))
+    keyed = filter_computed(records, value.isNotNull() | J.has_member("record", field))
+    keys = keyed.withColumn("id_json", J.as_json(value))
     return find_duplicates(keys, [*_DAY_AND_ENTITY, "id_json"], "file_id").withColumnRenamed("sources", "files")
 
 

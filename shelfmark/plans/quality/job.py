@@ -6,6 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfmark.operators.filters import filter_computed
 from shelfmark.operators.stacking import stack
 from shelfmark.plans.quality import bronze_audits, business_rules, statistics
 from shelfmark.plans.quality.expectations import REVIEW_SUITE, Expectation, run_expectations
@@ -37,8 +38,8 @@ def failing_rows(
         "orphan_reviews": lambda: business_rules.orphan_reviews(catalog),
         "orphan_book_authors": lambda: business_rules.orphan_book_authors(catalog),
         "date_checks": lambda: business_rules.check_dates(tables["books"], tables["reviews"], now),
-        "isbn_audit": lambda: business_rules.audit_isbns(catalog.current("books")).where(
-            "NOT is_valid AND kind != 'missing'"
+        "isbn_audit": lambda: filter_computed(
+            business_rules.audit_isbns(catalog.current("books")), "NOT is_valid AND kind != 'missing'"
         ),
         "row_count_anomalies": lambda: statistics.row_count_anomalies(tables).where("is_anomaly"),
         "null_rate_check": lambda: statistics.null_rates(monitored).where("NOT passed"),
@@ -61,7 +62,7 @@ def run_quality_checks(
 def run_bronze_audits(files: DataFrame, output_root: str) -> DataFrame:
     """Audit Bronze files, with the same output and report as :func:`run_quality_checks`."""
     checks = {
-        "bronze_envelope_audit": lambda: bronze_audits.audit_envelopes(files).where("status != 'ok'"),
+        "bronze_envelope_audit": lambda: filter_computed(bronze_audits.audit_envelopes(files), "status != 'ok'"),
         "bronze_freshness": lambda: bronze_audits.check_freshness(files).where("NOT is_fresh"),
         "duplicate_record_ids": lambda: bronze_audits.duplicate_ids(files),
         "schema_drift": lambda: bronze_audits.schema_drift(files),

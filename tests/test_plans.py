@@ -5,6 +5,7 @@ import re
 import pytest
 
 from shelfmark.named_queries import named_queries
+from shelfmark.operators.filters import filter_computed
 from tests.support import plan_of
 
 QUERIES = named_queries()
@@ -29,6 +30,11 @@ def test_each_document_is_parsed_once(plan, name):
     assert len(re.findall(r"regexp_replace\((?:body|content)#", plan(name))) == 1
 
 
+def test_filtering_an_audit_does_not_parse_again(spark, tiny_data):
+    faulty = filter_computed(QUERIES["bronze_envelope_audit"](spark, tiny_data), "status != 'ok'")
+    assert plan_of(faulty).count("regexp_replace(content#") == 1
+
+
 def test_a_scan_reads_only_the_columns_in_use(plan):
     (columns,) = re.findall(r"FileScan parquet \[(.*?)\]", plan("star_distribution"))
     assert re.findall(r"(\w+)#", columns) == ["record_id", "id", "rating", "ingestion_timestamp"]
