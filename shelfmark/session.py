@@ -1,6 +1,6 @@
 """Creating and working with a Spark session.
 
-The library runs in any session: results depend on neither its time zone nor its ANSI mode.
+The library also runs in sessions made elsewhere: results depend on neither time zone nor ANSI mode.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
