@@ -8,7 +8,7 @@ import inspect
 import json
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ OPTIONS = {
     "state": {"help": "folder for the stream's checkpoint and working tables"},
     "refresh_id": {"help": "name of this refresh; repeat it to resume after a failure"},
     "dates": {"help": "landing days to process; all by default", "type": date.fromisoformat, "nargs": "+"},
-    "through": {"help": "last complete landing day", "type": date.fromisoformat},
+    "through": {"help": "last complete landing day; yesterday by default", "type": date.fromisoformat},
     "run_time": {"help": "the one scheduled run to ingest; all by default", "type": utc_time},
     "now": {"help": "the time to check against; the clock by default", "type": utc_time},
     "suite": {"help": "JSON file with the expectations on reviews", "type": Path},
@@ -137,13 +137,14 @@ def audit_bronze(spark: SparkSession, bronze: str, output: str, dates: list[date
 
 def merge_reviews(spark: SparkSession, data: str, output: str, through: date | None = None) -> None:
     """Merge the reviews above the high watermark into the stored reviews table."""
-    merges.merge_above_watermark(read_records(spark, data, "reviews"), output, "reviews", through)
+    merges.merge_above_watermark(read_records(spark, data, "reviews"), output, "reviews", through or _yesterday())
     print(merges.merged_table(spark, output, "reviews").last_note())
 
 
 def upsert_books(spark: SparkSession, data: str, output: str, through: date | None = None) -> None:
     """Upsert the days not yet merged into the stored books table."""
-    _show(merges.upsert_books(read_records(spark, data, "books"), output, through).orderBy("ingestion_date"))
+    log = merges.upsert_books(read_records(spark, data, "books"), output, through or _yesterday())
+    _show(log.orderBy("ingestion_date"))
 
 
 def compact(spark: SparkSession, bronze: str, output: str, dates: list[date] | None = None) -> None:
@@ -234,3 +235,8 @@ def _show(rows: DataFrame) -> None:
 
 def _interval(once: bool) -> str | None:
     return None if once else POLLING_INTERVAL
+
+
+def _yesterday() -> date:
+    """A merged day is never looked at again, so today, which is still receiving rows, has to wait."""
+    return datetime.now(UTC).date() - timedelta(days=1)

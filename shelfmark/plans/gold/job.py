@@ -69,28 +69,18 @@ def register_star(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
 
 
 def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table: its rows, and how many of them point at a key that its dimension lacks.
-
-    All tables are scanned once. Every row is listed under each of its keys, and once more under no
-    key to be counted; one aggregation then sets the facts' keys against the dimensions'.
-    """
-    mentions = stack({name: _mentions(name, rows) for name, rows in tables.items()}, "table_name")
-    per_table = (F.count_if(F.col("table_name") == name).alias(name) for name in tables)
-    per_value = mentions.groupBy("key", "value").agg(F.bool_or("defines").alias("known"), *per_table)
-    strays = per_value.where("NOT known")
-
-    def total(table: str, key: str | None) -> Column:
-        return F.coalesce(F.sum(F.when(F.col("key").eqNullSafe(key), F.col(table))), F.lit(0))
-
-    report_rows = (
-        F.struct(
-            F.lit(name).alias("table_name"),
-            total(name, None).alias("row_count"),
-            *(total(name, key).alias(column) for key, (_, column) in FOREIGN_KEYS.items()),
-        )
-        for name in tables
-    )
-    return strays.agg(F.array(*report_rows).alias("rows")).select(F.inline("rows"))
+    """Per table: its rows, and how many of them point at a key that its dimension lacks."""
+    dimension_keys = {
+        key: tables[dimension].selectExpr(f"string({key}) AS value", "true AS known")
+        for key, (dimension, _) in FOREIGN_KEYS.items()
+    }
+    known = stack(dimension_keys, "key")
+    size_only = [F.count("*").alias("row_count"), *(F.lit(0).alias(column) for _, column in FOREIGN_KEYS.values())]
+    reports = {
+        name: _reconcile_fact(rows, known) if name in FACT_LAYOUTS else rows.agg(*size_only)
+        for name, rows in tables.items()
+    }
+    return stack(reports, "table_name")
 
 
 def publish(rows: DataFrame, gold_root: str, name: str) -> DataFrame:
@@ -100,9 +90,17 @@ def publish(rows: DataFrame, gold_root: str, name: str) -> DataFrame:
     return stored
 
 
-def _mentions(name: str, rows: DataFrame) -> DataFrame:
-    entries = ["(string(NULL) AS key, '' AS value, false AS defines)"]
-    for key, (dimension, _) in FOREIGN_KEYS.items():
-        if key in rows.columns:
-            entries.append(f"('{key}' AS key, string({key}) AS value, {name == dimension} AS defines)")
-    return rows.selectExpr(f"inline(array({', '.join(entries)}))").where("value IS NOT NULL")
+def _reconcile_fact(fact: DataFrame, known: DataFrame) -> DataFrame:
+    """One scan counts the uses of every key value; only those counts are joined with the dimensions."""
+    keys = [key for key in FOREIGN_KEYS if key in fact.columns]
+    as_text = fact.select(*(F.col(key).cast("string") for key in keys))
+    uses = as_text.unpivot([], keys, "key", "value").groupBy("key", "value").count()
+    is_stray = F.expr("value IS NOT NULL AND known IS NULL")
+
+    def rows_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    return uses.join(known, ["key", "value"], "left").agg(
+        rows_where(F.col("key") == keys[0]).alias("row_count"),
+        *(rows_where((F.col("key") == key) & is_stray).alias(column) for key, (_, column) in FOREIGN_KEYS.items()),
+    )

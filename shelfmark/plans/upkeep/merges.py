@@ -9,7 +9,7 @@ same commits as one day at a time. Pass ``through`` to leave out a day that is s
 from datetime import date
 from itertools import batched
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.functions.numbers import summand
@@ -53,14 +53,8 @@ def merge_above_watermark(
     note = table.last_note()
     pending = _pending(records, note, through)
     fetched = F.when(F.col("id").isNotNull(), F.unix_micros("ingestion_timestamp"))
-    newest = dict(pending.groupBy("ingestion_date").agg(F.max(fetched)).collect())
-
-    watermark, before, after = note.get("watermark_micros"), {}, {}
-    for day in sorted(newest):
-        before[day] = watermark
-        after[day] = watermark = max((mark for mark in (watermark, newest[day]) if mark is not None), default=None)
-
-    for days in batched(sorted(newest), days_per_pass):
+    before, after = _watermarks(pending, fetched, note.get("watermark_micros"))
+    for days in batched(before, days_per_pass):
         bar = F.coalesce(*(F.when(F.col("ingestion_date") == day, before[day]).cast("bigint") for day in days))
         reason = F.when(fetched.isNull(), "unusable").when(fetched <= bar, "late")
         rows = _increments(pending, days).withColumn("reason", reason)
@@ -98,6 +92,17 @@ def upsert_books(
     return table.notes(MERGE_LOG)
 
 
+def _watermarks(pending: DataFrame, fetched: Column, watermark: int | None) -> tuple[dict, dict]:
+    """The high watermark before and after each pending day, in microseconds, oldest day first."""
+    before, after = {}, {}
+    for day, newest in sorted(pending.groupBy("ingestion_date").agg(F.max(fetched)).collect()):
+        before[day] = watermark
+        if newest is not None and (watermark is None or newest > watermark):
+            watermark = newest
+        after[day] = watermark
+    return before, after
+
+
 def _daily_effects(planned: DataFrame) -> list[Row]:
     action = F.col("action")
     gained = F.when(action == "ignored", 0).otherwise(summand("ratings_count") - summand("previous.ratings_count"))
@@ -112,6 +117,5 @@ def _pending(records: DataFrame, last_note: dict, through: date | None) -> DataF
 
 
 def _increments(records: DataFrame, days: tuple[date, ...]) -> DataFrame:
-    return records.where(F.col("ingestion_date").between(days[0], days[-1])).withColumn(
-        "version", date_id("ingestion_date")
-    )
+    of_these_days = records.where(F.col("ingestion_date").between(days[0], days[-1]))
+    return of_these_days.withColumn("version", date_id("ingestion_date"))

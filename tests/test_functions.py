@@ -11,6 +11,7 @@ from tests.support import at, evaluate
 
 NAN = float("nan")
 VALID_ISBNS = ["9780743273565", "9780451524935", "0306406152", "080442957X", "080442957x", "0000000000"]
+MALFORMED_ISBNS = ["X306406152", "080442957:", "12345", "", None]
 
 CASES = {
     "breaks": (text.collapse_breaks, "string", [(" a\r\n\tb \n", " a b  "), (None, None)]),
@@ -78,9 +79,7 @@ CASES = {
     "check digits": (
         isbn.has_valid_check_digit,
         "string",
-        [(code, True) for code in VALID_ISBNS] + [
-            (code, False) for code in ("X306406152", "080442957:", "12345", "", None)
-        ],
+        [(code, code in VALID_ISBNS) for code in VALID_ISBNS + MALFORMED_ISBNS],
     ),
 }
 
