@@ -159,7 +159,7 @@ def stream_ingest(spark: SparkSession, data: str, bronze: str, state: str, once:
 
 def stream_silver(spark: SparkSession, bronze: str, silver: str, state: str, once: bool = False) -> None:
     """Update Silver as Bronze files arrive."""
-    start_silver(stream_bronze(spark, bronze), silver, state, _interval(once)).awaitTermination()
+    start_silver(stream_bronze(spark, bronze), silver, state, _interval(once), bronze).awaitTermination()
 
 
 def stream_ratings(spark: SparkSession, data: str, state: str, once: bool = False) -> None:

@@ -23,17 +23,22 @@ ENVELOPE_RECENCY = ("ingestion_timestamp", "file_id", "record_idx")
 
 
 def one_per_day(rows: DataFrame, entity: str) -> DataFrame:
-    """Reduce cleaned rows to one per landing day and id. Applying it in stages changes nothing."""
+    """Reduce cleaned rows to one per landing day and id."""
     keys = ["ingestion_date", ENTITY_KEYS[entity]]
     if entity == "genres":
         return smallest_per_key(rows.select(*keys, "name"), keys)
     return latest_per_key(rows, keys, ENVELOPE_RECENCY)
 
 
-def silver_rows(files: DataFrame, entity: str) -> DataFrame:
-    """An entity's typed, repaired and deduplicated rows in some Bronze files."""
+def cleaned_rows(files: DataFrame, entity: str) -> DataFrame:
+    """Every record of an entity in some Bronze files, typed and repaired, with its file and place."""
     records = envelope_records(files.where(F.col("entity") == entity).drop("entity"))
-    return one_per_day(CLEANERS[entity](conform(records, entity)), entity)
+    return CLEANERS[entity](conform(records, entity))
+
+
+def silver_rows(files: DataFrame, entity: str) -> DataFrame:
+    """What Silver holds for an entity, given these Bronze files."""
+    return one_per_day(cleaned_rows(files, entity), entity)
 
 
 def write_silver(

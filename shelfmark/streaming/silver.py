@@ -5,32 +5,43 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.plans.silver.cleaning import with_processing_time
-from shelfmark.plans.silver.job import one_per_day, silver_rows
+from shelfmark.plans.silver.job import cleaned_rows, one_per_day
 from shelfmark.schemas import ENTITIES
 from shelfmark.session import concurrently
+from shelfmark.sources.bronze import read_bronze
 from shelfmark.sources.lake import silver_table
 from shelfmark.streaming.journal import record_batch
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
 
 def start_silver(
-    files: DataFrame, silver_root: str, state_root: str, interval: str | None = POLLING_INTERVAL
+    files: DataFrame,
+    silver_root: str,
+    state_root: str,
+    interval: str | None = POLLING_INTERVAL,
+    bronze_root: str | None = None,
 ) -> StreamingQuery:
     """Keep the four Silver tables equal to what the daily job would make of all files so far.
 
     Each file is parsed once, into a journal of cleaned rows. The days that a batch touches are then
     rebuilt from the journal rather than from Silver itself, so a stop halfway loses nothing.
+
+    If the files come from a folder, pass it as ``bronze_root``. A rebuilt day then leaves out the
+    rows of files that have gone because their run was repeated or withdrawn.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = batch.where(F.col("entity").isin(*ENTITIES))
+        spark, known = batch.sparkSession, batch.where(F.col("entity").isin(*ENTITIES))
         touched = dict(known.groupBy("entity").agg(F.collect_set("ingestion_date")).collect())
 
         def refresh(entity: str) -> None:
             days = touched[entity]
-            versions = record_batch(silver_rows(batch, entity), f"{state_root}/{entity}", batch_id, days)
+            versions = record_batch(cleaned_rows(batch, entity), f"{state_root}/{entity}", batch_id, days)
+            if bronze_root:
+                still_there = read_bronze(spark, bronze_root, [entity], days)
+                versions = versions.join(still_there, ["ingestion_date", "file_id"], "left_semi")
             silver_table(silver_root, entity).replace(with_processing_time(one_per_day(versions, entity)), days)
 
-        concurrently(batch.sparkSession, refresh, touched)
+        concurrently(spark, refresh, touched)
 
     return start_batches(files, handle, state_root, interval)

@@ -91,7 +91,7 @@ def test_silver_follows_a_bronze_folder_and_leaves_quiet_days_alone(spark, tmp_p
     bronze, silver, state = tmp_path / "bronze", tmp_path / "silver", tmp_path / "state"
 
     def catch_up() -> list[tuple]:
-        start_silver(stream_bronze(spark, str(bronze)), str(silver), str(state), None).awaitTermination()
+        start_silver(stream_bronze(spark, str(bronze)), str(silver), str(state), None, str(bronze)).awaitTermination()
         return tuples(silver_table(str(silver), "books").read(spark), "ingestion_date", "book_id", "language_code")
 
     def book(key: int, hour: int, language: str) -> dict:
@@ -108,3 +108,7 @@ def test_silver_follows_a_bronze_folder_and_leaves_quiet_days_alone(spark, tmp_p
     forget_last_batch(state)
     assert catch_up() == expected
     assert data_files(silver / "books/ingestion_date=2024-01-19") == quiet_day
+
+    (bronze / "ingestion_date=2024-01-18/books/2.json").unlink()
+    put_bronze_file(bronze, day(18), "books", "3.json", [])
+    assert catch_up() == [(day(18), "1", "fra"), *expected[1:]]
