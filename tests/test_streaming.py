@@ -1,14 +1,17 @@
 """Streams give the batch result whatever the arrival order, batch boundaries, restarts and replays."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
+import pytest
 
 from shelfmark.expected_sql import expected_sql
 from shelfmark.plans.ingestion.envelopes import landed_records
 from shelfmark.sources.bronze import read_bronze, stream_bronze
 from shelfmark.sources.lake import silver_table
 from shelfmark.sources.tables import stream_table
+from shelfmark.streaming import queries
 from shelfmark.streaming.ingest import start_ingest
 from shelfmark.streaming.monitor import read_fetch_monitor, start_fetch_monitor
 from shelfmark.streaming.ratings import read_book_ratings, start_book_ratings
@@ -35,13 +38,18 @@ def forget_last_batch(state) -> None:
         path.unlink()
 
 
-def stream_shuffled(spark, source_dir, tmp_path, name, start) -> None:
-    """Deliver a table in three shuffled parts, with a restart and a replay before the last."""
+def shuffled_parts(source_dir, name) -> list:
     table = pq.read_table(f"{source_dir}/{name}.parquet")
     order = random.Random(5).sample(range(len(table)), len(table))
-    for parts in ([0, 1], [2]):
+    return [table.take(order[part::3]) for part in range(3)]
+
+
+def stream_shuffled(spark, source_dir, tmp_path, name, start) -> None:
+    """Deliver a table in three shuffled parts, with a restart and a replay before the last."""
+    *first, last = shuffled_parts(source_dir, name)
+    for parts in (first, [last]):
         for part in parts:
-            deliver(tmp_path, name, table.take(order[part::3]))
+            deliver(tmp_path, name, part)
         start(stream_table(spark, str(tmp_path), name, files_per_batch=1), str(tmp_path / "state")).awaitTermination()
         forget_last_batch(tmp_path / "state")
 
@@ -58,6 +66,14 @@ def test_fetch_monitor(spark, small_data, tmp_path):
     assert_same_rows(read_fetch_monitor(spark, str(tmp_path / "state")), expected)
 
 
+@pytest.mark.parametrize(("name", "table"), [("stream_ingest", "api_responses"), ("stream_silver", "bronze_files")])
+def test_documents_may_arrive_in_any_batches(spark, small_data, tmp_path, monkeypatch, name, table):
+    for part in shuffled_parts(small_data, table):
+        deliver(tmp_path, table, part)
+    monkeypatch.setattr(queries, "stream_table", partial(stream_table, files_per_batch=1))
+    assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), run_sql(expected_sql(name), small_data))
+
+
 def test_a_newer_review_withdraws_the_older_vote(spark, tmp_path):
     def after(*reviews) -> list[tuple]:
         rows = [dict(zip(("id", "book_id", "rating", "ingestion_timestamp"), review)) for review in reviews]
