@@ -72,18 +72,23 @@ def best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     )
 
 
-def local_stars(edges: pa.Table) -> pa.Table:
-    """Replace ``node, leader`` edges by one edge from each node to the smallest node they connect it to."""
-    ends = pa.chunked_array(edges["node"].chunks + edges["leader"].chunks)
-    nodes = pc.unique(ends).sort()
-    left, right = np.split(np.asarray(pc.index_in(ends, nodes)), 2)
-    leader = np.arange(len(nodes))
+def component_leaders(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes ``0 .. size - 1``, the smallest node that the edges connect it to."""
+    leader = np.arange(size)
     while len(left):
         np.minimum.at(leader, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(leader, leader[leader]):
             leader = leader[leader]
         apart = leader[left] != leader[right]
         left, right = leader[left[apart]], leader[right[apart]]
+    return leader
+
+
+def local_stars(edges: pa.Table) -> pa.Table:
+    """Replace ``node, leader`` edges by one edge from each node to the smallest node they connect it to."""
+    ends = pa.chunked_array(edges["node"].chunks + edges["leader"].chunks)
+    nodes = pc.unique(ends).sort()
+    leader = component_leaders(*np.split(np.asarray(pc.index_in(ends, nodes)), 2), len(nodes))
     followers = np.flatnonzero(leader != np.arange(len(nodes)))
     return pa.table({"node": nodes.take(followers), "leader": nodes.take(leader[followers])})
 

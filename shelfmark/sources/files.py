@@ -39,6 +39,11 @@ class FileSystem:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
+    def create_folder(self, path: str) -> str:
+        """Make sure that a folder exists, and return its full URI for use in tasks."""
+        self._fs.mkdirs(self._path(path))
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def publish(self, source: str, target: str) -> None:
         """Give finished output its final name, which must be free."""
         self._fs.mkdirs(self._path(target).getParent())

@@ -8,10 +8,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.session import is_local
+from shelfmark.session import default_setting, is_local
 from shelfmark.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _session_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -50,10 +51,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute a frame once and continue from the stored result, cutting its lineage.
 
-    The result is a Parquet table, so later steps prune its columns and know its true size.
+    The result is a Parquet table, so later steps prune its columns and know its true size. The shuffle
+    files that led to it can never be needed again and are released at once.
     """
     folder = new_folder(rows.sparkSession, "step")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    with default_setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
+        rows.write.partitionBy(*partition_by).parquet(folder)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 
