@@ -15,6 +15,7 @@ members are SQL null. The other functions here take such values.
 import operator
 from collections.abc import Iterable
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,14 +36,35 @@ _TYPE_OPENINGS = {
     "array": r"\[",
     "object": r"\{",
 }
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Spark cannot pass on values that are nested much deeper than this, and no setting changes that.
+MAX_DEPTH = 990
+_UNLIMITED = str(2**31 - 1)
+NO_SIZE_LIMITS = {"maxNumLen": _UNLIMITED, "maxStringLen": _UNLIMITED, "maxNestingDepth": _UNLIMITED}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **NO_SIZE_LIMITS}
+_OVERLONG_NAME = r'"[^"\\\x00-\x1F]{10000,}+"(?=\s*:)'
+# A member name that no document can know, and so none can imitate.
+_END = uuid4().hex
 
 
 def is_one_object(text: Column | str) -> Column:
-    """Whether the text is exactly one standard JSON object. Never null."""
+    """Whether the text is exactly one standard JSON object. Never null.
+
+    Numbers and strings may have any length. A valid object that Spark cannot take apart, because of its
+    depth or the length of a member's name, fails the job instead of passing for a broken one.
+    """
+    beyond_limits = F.concat(F.lit("valid JSON is nested too deeply or has an overlong name: "), F.left(text, F.lit(200)))
+    return (
+        F.when(_parses(text, str(MAX_DEPTH)), True)
+        .when(_parses(F.regexp_replace(text, _OVERLONG_NAME, '""'), _UNLIMITED), F.raise_error(beyond_limits))
+        .otherwise(False)
+    )
+
+
+def _parses(text: Column | str, depth: str) -> Column:
     # from_json ignores whatever follows the first value, so the text is tested as the head of a list.
-    as_list = F.from_json(F.concat(F.lit("["), text, F.lit(",null,{}]")), "array<struct<>>", _STANDARD_JSON)
-    return F.to_json(as_list).eqNullSafe("[{},null,{}]")
+    end, options = f',{{"{_END}":1}}]', {**_STANDARD_JSON, "maxNestingDepth": depth}
+    as_list = F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<struct<`{_END}`: int>>", options)
+    return F.to_json(as_list).eqNullSafe("[{}" + end)
 
 
 def parse_object(text: Column | str) -> Column:
@@ -63,7 +85,7 @@ def members(value: Column | str, names: Iterable[str] = (), arrays: Iterable[str
     """
     types = {**dict.fromkeys(names, STRING), **dict.fromkeys(arrays, ArrayType(STRING))}
     marked = struct_of(**{f":{name}": kind for name, kind in types.items()})
-    return F.from_json(value, marked).cast(struct_of(**types))
+    return F.from_json(value, marked, NO_SIZE_LIMITS).cast(struct_of(**types))
 
 
 def member(value: Column | str, name: str) -> Column:
@@ -76,7 +98,7 @@ def array_member(value: Column | str, name: str) -> Column:
 
 def member_called(value: Column | str, name: Column) -> Column:
     """The member whose name another column gives."""
-    return F.try_element_at(F.from_json(value, "map<string,string>"), F.concat(F.lit(":"), name))
+    return F.try_element_at(_as_map(value), F.concat(F.lit(":"), name))
 
 
 def member_names(value: Column | str) -> Column:
@@ -107,6 +129,12 @@ def as_text(value: Column) -> Column:
     return F.when(is_string(value), _after_mark(value)).otherwise(_unmarked(value))
 
 
+def as_scalar_text(value: Column) -> Column:
+    """Like :func:`as_text`, but an array or an object gives null."""
+    is_container = is_object(value) | value.startswith("[")
+    return F.when(is_string(value), _after_mark(value)).when(~is_container, _digits(value))
+
+
 def as_json(value: Column) -> Column:
     """The value as JSON text again. Never SQL null."""
     quoted = F.btrim(F.to_json(F.array(_after_mark(value))), F.lit("[]"))
@@ -141,7 +169,7 @@ def as_instant(value: Column) -> Column:
 def with_members(value: Column, replacements: dict[str, Column]) -> Column:
     """A nested object as JSON text with these members set and all others kept. Non-objects count as empty."""
     marked_names = [f":{name}" for name in replacements]
-    entries = F.map_entries(F.from_json(value, "map<string,string>"))
+    entries = F.map_entries(_as_map(value))
     others = F.transform(
         F.filter(entries, lambda entry: ~entry["key"].isin(marked_names)),
         lambda entry: F.concat_ws(":", as_json(entry["key"]), as_json(entry["value"])),
@@ -156,6 +184,10 @@ def with_members(value: Column, replacements: dict[str, Column]) -> Column:
     return F.concat(F.lit("{"), F.ltrim(F.concat_ws(",", kept, added_text), F.lit(",")))
 
 
+def _as_map(value: Column | str) -> Column:
+    return F.from_json(value, "map<string,string>", NO_SIZE_LIMITS)
+
+
 def _after_mark(value: Column) -> Column:
     return F.substr(value, F.lit(2))
 

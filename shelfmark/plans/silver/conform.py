@@ -9,14 +9,14 @@ from pyspark.sql.types import ArrayType, DataType, IntegralType
 from shelfmark.functions import json_values as J
 from shelfmark.schemas import DOUBLE, ENTITY_FIELDS, STRING, TIMESTAMP
 
-_READERS = {STRING: J.as_text, DOUBLE: J.as_double, TIMESTAMP: J.as_instant}
+_READERS = {STRING: J.as_scalar_text, DOUBLE: J.as_double, TIMESTAMP: J.as_instant}
 
 
 def conform(records: DataFrame, entity: str) -> DataFrame:
     """Replace ``record`` by typed columns, in the shape of the entity's landed records table.
 
-    Absent, unconvertible and overflowing values become null. Numeric strings convert, and integer
-    columns truncate. Undeclared fields are left behind in Bronze.
+    Absent, unconvertible and overflowing values become null, as does an array or object in a text
+    field. Numeric strings convert, and integer columns truncate. Undeclared fields stay behind in Bronze.
     """
     parsed, typed = _expressions(entity)
     return records.withColumn("record", parsed).withColumns(typed).drop("record")
@@ -43,7 +43,7 @@ def _author(credit: Column) -> Column:
 
     def from_members(fields: Column) -> Column:
         name = F.when(J.is_string(credit), credit).otherwise(fields["name"])
-        return F.struct(J.as_text(fields["id"]).alias("id"), J.as_text(name).alias("name"))
+        return F.struct(J.as_scalar_text(fields["id"]).alias("id"), J.as_scalar_text(name).alias("name"))
 
     # Inside a lambda Spark repeats shared expressions; the one-element array parses the entry once.
     parsed = F.when(J.is_object(credit), J.members(credit, ["id", "name"]))

@@ -24,6 +24,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.driver.memory": "6g",
@@ -31,13 +32,13 @@ def spark(tmp_path_factory) -> SparkSession:
     }
     session = build_session("tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    if session.conf.get(CHECKPOINT_SETTING, None) is None:
-        session.conf.set(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 

@@ -52,9 +52,16 @@ def test_only_one_standard_object_is_readable(spark):
     readable = ["{}", ' \n{"a": [1, {"b": null}]}\n', '{"a": 1, "a": 2}']
     broken = [None, "", "null", "[]", "[{}]", '""', "{", "{}{}", "{},{}", "{} x", "{}]", "{'a': 1}", "{1: 2}"]
     broken += ['{"a": NaN}', '{"a": 01}', '{"a": [1,]}', '{"a": "\t"}', '{"a": "\\q"}', '{"a": tru, "b": 1}']
+    broken += ['{"data":[{"id":1}]},null,{}] junk', '{},{"end":1}] junk']
     assert evaluate(spark, J.is_one_object("value"), readable + broken) == [True] * 3 + [False] * len(broken)
 
 
+@pytest.mark.parametrize("member", ['"a": ' + "[" * 1100 + "]" * 1100, f'"{"a" * 60_000}": 1'], ids=["deep", "long name"])
+def test_valid_json_that_spark_cannot_take_apart_fails_loudly(spark, member):
+    with pytest.raises(Exception, match="valid JSON"):
+        evaluate(spark, J.is_one_object("value"), [f"{{{member}}}"])
+
+
 def test_damaged_documents_are_readable_exactly_when_python_can_read_them(spark):
     whole = '{"data": [{"id": -10.5e3, "a\\"b": "x\\u00e9", "c": [true, null]}, "y"], "n": {}}'
     patches = ["", *'"\\{}[],:0.e -']
