@@ -8,6 +8,7 @@ from shelfmark.session import task_count
 MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 1000
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_LISTED_KEYS = 1000
 
 
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
@@ -15,6 +16,19 @@ def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
     return F.broadcast(narrow_rows) if narrow_rows.count() <= MAX_BROADCAST_ROWS else narrow_rows
 
 
+def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``keys``.
+
+    Up to ``MAX_LISTED_KEYS`` keys become a filter, which reaches the scan and skips files and pages.
+    More are joined.
+    """
+    wanted = keys.select(key).distinct()
+    listed = [value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(wanted, key, "left_semi").select(*rows.columns)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

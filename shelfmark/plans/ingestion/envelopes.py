@@ -47,6 +47,7 @@ def build_envelopes(records: DataFrame, envelope_bytes: int = ENVELOPE_BYTES) ->
         utc_date("run_ts").alias("ingestion_date"),
         "entity",
         compact_text("run_ts").alias("run"),
+        "part",
         text.alias("envelope"),
     )
 
@@ -61,14 +62,17 @@ def envelope_records(files: DataFrame, keep_empty_files: bool = False) -> DataFr
     return files.select("*", explode(data).alias("record_idx", "record")).drop("content", "file_name")
 
 
-def record_count(content: Column | str) -> Column:
-    """The length of a readable envelope's ``data``; null if that is not an array."""
-    return F.array_size(F.from_json(content, "data array<string>")["data"]).cast("bigint")
+def accounted_records(files: DataFrame) -> DataFrame:
+    """:func:`envelope_records` with a row for every file that gives none, and whether the file is ``readable``."""
+    data = F.coalesce(J.array_member(J.parse_trusted("content"), "data"), F.array())
+    parsed = files.withColumn("data", F.when(J.is_one_object("content"), data)).drop("content", "file_name")
+    entries = F.posexplode_outer("data").alias("record_idx", "record")
+    return parsed.withColumn("readable", F.col("data").isNotNull()).select("*", entries).drop("data")
 
 
 def landed_records(files: DataFrame) -> DataFrame:
     """Where each record in envelopes of :func:`build_envelopes` came from, and when it was fetched."""
-    envelopes = files.withColumn("envelope", F.from_json("content", _LINEAGE))
+    envelopes = files.withColumn("envelope", F.from_json("content", _LINEAGE, J.NO_SIZE_LIMITS))
     entries = F.arrays_zip(F.col("envelope.data").alias("record"), F.col("envelope.metadata.origins").alias("origin"))
     run_ts = parse_instant(F.col("envelope.metadata.ingestion_timestamp"))
     return (

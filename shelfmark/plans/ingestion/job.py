@@ -4,7 +4,6 @@ Responses are parsed and checked once, into shared storage. Verdicts and envelop
 from that copy, so exactly the records that were validated are the ones that land.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,14 +11,15 @@ from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
 from shelfmark.functions.times import compact_text, utc_date
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.calendar import landing_days
+from shelfmark.operators.joins import broadcast_if_small, with_keys
 from shelfmark.operators.stacking import side_by_side
 from shelfmark.plans.ingestion.envelopes import build_envelopes, landed_records
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
 from shelfmark.plans.ingestion.validation import check_records, run_verdicts, summarize_runs
 from shelfmark.schemas import BIGINT, DATE, INT, STRING, TIMESTAMP, struct_of
-from shelfmark.sources.bronze import Run, read_bronze, write_bronze
+from shelfmark.sources.bronze import read_bronze, run_of, write_bronze
 from shelfmark.sources.lake import LakeTable
 from shelfmark.sources.scratch import materialize
 
@@ -69,10 +69,10 @@ def require_accepted(report: DataFrame) -> None:
         raise RunRejected(f"run {first.run} failed validation for: {first.failed_entities}")
 
 
-def land_valid_runs(checked: DataFrame, bronze_root: str) -> tuple[DataFrame, list[Run]]:
+def land_valid_runs(checked: DataFrame, bronze_root: str) -> tuple[DataFrame, DataFrame]:
     """Apply the whole-run gate to stored, checked records. Returns the verdicts and the runs handled."""
     verdicts = materialize(run_verdicts(summarize_runs(checked)))
-    runs = _collect_runs(verdicts, "schema_validation")
+    runs = _runs(verdicts)
     valid_runs = broadcast_if_small(verdicts.where("schema_validation").select("run_ts"))
     accepted = checked.where("record_idx IS NOT NULL").join(valid_runs, "run_ts", "left_semi")
     write_bronze(build_envelopes(accepted), bronze_root, runs)
@@ -92,8 +92,8 @@ def ingest_records(
     """
     spark, checked = responses.sparkSession, check_responses(responses, run_ts, specs)
     is_valid = F.col("record_idx").isNotNull() & (F.size("violations") == 0)
-    runs = _collect_runs(checked.groupBy("run_ts").agg(F.bool_or(is_valid).alias("has_valid")), "has_valid")
-    names = [run.name for run in runs]
+    runs = materialize(_runs(checked))
+    days = landing_days(runs)
 
     quarantine = quarantine_table(quarantine_root)
     invalid = checked.where(F.size("violations") > 0).withColumns(
@@ -104,25 +104,25 @@ def ingest_records(
             "run": compact_text("run_ts"),
         }
     )
-    quarantine.replace(invalid.hint("rebalance"), names)
+    of_other_runs = quarantine.read(spark, days).join(broadcast_if_small(runs.select("run")), "run", "left_anti")
+    quarantine.replace(materialize(of_other_runs.unionByName(invalid.select(*QUARANTINE.names))), days)
     write_bronze(build_envelopes(checked.where(is_valid)), bronze_root, runs)
 
     place = ["response_id", "record_idx", "entity", "ingestion_date"]
     landed = read_runs(spark, bronze_root, runs).selectExpr(*place, "'bronze' AS destination", "'' AS reasons")
-    set_aside = quarantine.read(spark, names).selectExpr(*place, "'quarantine' AS destination", "reasons")
-    return landed.unionByName(set_aside)
+    set_aside = with_keys(quarantine.read(spark, days), runs, "run")
+    return landed.unionByName(set_aside.selectExpr(*place, "'quarantine' AS destination", "reasons"))
 
 
 def quarantine_table(root: str) -> LakeTable:
-    return LakeTable(root, QUARANTINE, ("run",), "response_id")
+    return LakeTable(root, QUARANTINE, ("ingestion_date",), "response_id")
 
 
-def read_runs(spark: SparkSession, bronze_root: str, runs: Sequence[Run]) -> DataFrame:
-    """The records that Bronze holds for these runs. Files of other runs are not opened."""
-    files = read_bronze(spark, bronze_root, days=sorted({run.day for run in runs}))
-    return landed_records(files.where(F.substring_index("file_id", "/", 1).isin([run.name for run in runs])))
+def read_runs(spark: SparkSession, bronze_root: str, runs: DataFrame) -> DataFrame:
+    """The records that Bronze holds for these runs. If they are few, files of other runs are not opened."""
+    files = read_bronze(spark, bronze_root, days=landing_days(runs)).withColumn("run", run_of("file_name"))
+    return landed_records(with_keys(files, runs, "run"))
 
 
-def _collect_runs(runs: DataFrame, lands: str) -> list[Run]:
-    """One small entry per scheduled run: their number grows with time, not with the data."""
-    return [Run(*row) for row in runs.select(compact_text("run_ts"), utc_date("run_ts"), lands).collect()]
+def _runs(rows: DataFrame) -> DataFrame:
+    return rows.select(compact_text("run_ts").alias("run"), utc_date("run_ts").alias("ingestion_date")).distinct()

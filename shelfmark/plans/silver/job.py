@@ -6,10 +6,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmark.functions import json_values as J
 from shelfmark.operators.dedup import latest_per_key, smallest_per_key
 from shelfmark.operators.stacking import side_by_side, stack
-from shelfmark.plans.ingestion.envelopes import envelope_records, record_count
+from shelfmark.plans.ingestion.envelopes import accounted_records, envelope_records
 from shelfmark.plans.silver.cleaning import CLEANERS, with_processing_time
 from shelfmark.plans.silver.conform import conform
 from shelfmark.schemas import ENTITIES, ENTITY_KEYS
@@ -17,6 +16,7 @@ from shelfmark.session import concurrently
 from shelfmark.sources.bronze import bronze_days, read_bronze
 from shelfmark.sources.files import existing
 from shelfmark.sources.lake import silver_table
+from shelfmark.sources.scratch import materialize
 
 # Of two records with one id, the later fetch wins, then the later file, then the later place in it.
 ENVELOPE_RECENCY = ("ingestion_timestamp", "file_id", "record_idx")
@@ -64,29 +64,25 @@ def run_silver(
     """Build all four Silver tables for some days, by default for every day in Bronze.
 
     Entities are written one after another: a failure stops the job and finished tables stay.
-    Unreadable files stop nothing. Returns the counts of :func:`silver_report`.
+    Unreadable files stop nothing. Every file is read and parsed once. Returns per day and entity the
+    Bronze files, the unreadable ones, the records in the rest, and the rows read back from Silver.
     """
-    bronze_root = existing(spark, bronze_root)
+    bronze_root, counts = existing(spark, bronze_root), {}
     days = bronze_days(spark, bronze_root) if days is None else sorted(set(days))
     for entity in ENTITIES:
-        write_silver(read_bronze(spark, bronze_root, [entity], days), silver_root, entity, days, now)
-    return silver_report(read_bronze(spark, bronze_root, days=days, with_empty_files=True), silver_root, days)
-
-
-def silver_report(files: DataFrame, silver_root: str, days: Sequence[date]) -> DataFrame:
-    """Per day and entity: Bronze files, unreadable ones, records in the rest, and rows in Silver."""
-    spark, keys = files.sparkSession, ["ingestion_date", "entity"]
-    read = (
-        files.withColumn("readable", J.is_one_object("content"))
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("files"),
-            F.count_if(~F.col("readable")).alias("unreadable_files"),
-            F.sum(F.when(F.col("readable"), record_count("content"))).alias("records_read"),
-        )
+        records = accounted_records(read_bronze(spark, bronze_root, [entity], days, with_empty_files=True))
+        parsed, table = materialize(CLEANERS[entity](conform(records, entity))), silver_table(silver_root, entity)
+        table.replace(with_processing_time(one_per_day(parsed.where("record_idx IS NOT NULL"), entity), now), days)
+        counts[entity] = _daily_counts(parsed, table.read(spark, days), days)
+    return stack(counts, "entity").selectExpr("ingestion_date", "* EXCEPT (ingestion_date)")
+
+
+def _daily_counts(parsed: DataFrame, stored: DataFrame, days: Sequence[date]) -> DataFrame:
+    expected = parsed.sparkSession.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("ingestion_date"))
+    read = parsed.groupBy("ingestion_date").agg(
+        F.count_if(F.zeroifnull("record_idx") == 0).alias("files"),
+        F.count_if(~F.col("readable")).alias("unreadable_files"),
+        F.count("record_idx").alias("records_read"),
     )
-    stored = {e: silver_table(silver_root, e).read(spark, days).select("ingestion_date") for e in ENTITIES}
-    written = stack(stored, "entity").groupBy(*keys).agg(F.count("*").alias("rows_written"))
-    expected = spark.range(1).select(F.explode(F.lit(list(days)).cast("array<date>")).alias("ingestion_date"))
-    expected = expected.withColumn("entity", F.explode(F.lit(list(ENTITIES))))
-    return side_by_side([expected, read, written], keys).fillna(0)
+    written = stored.groupBy("ingestion_date").agg(F.count("*").alias("rows_written"))
+    return side_by_side([expected, read, written], ["ingestion_date"]).fillna(0)

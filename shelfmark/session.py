@@ -5,7 +5,7 @@ The library also runs in sessions made elsewhere: results depend on neither time
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager, nullcontext
+from contextlib import contextmanager
 from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
@@ -35,34 +35,23 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether all executors run on this machine."""
-    return spark.sparkContext.master.startswith("local")
-
-
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to give a stage that Spark cannot size by itself."""
-    cores, configured = spark.sparkContext.defaultParallelism, int(spark.conf.get(SHUFFLE_PARTITIONS))
-    return max(cores, min(configured, 2 * cores) if is_local(spark) else configured)
+    """How many tasks to give a stage that Spark cannot size by itself: as configured, or two for each core."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(cores, int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 2 * cores))
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a SQL setting for the length of a block."""
-    previous = spark.conf.get(key, None)
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a SQL setting for the length of a block, unless the session has its own value."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-
-
-def default_setting(spark: SparkSession, key: str, value: str) -> AbstractContextManager:
-    """Like :func:`setting`, unless the session has its own value."""
-    return setting(spark, key, value) if spark.conf.get(key, None) is None else nullcontext()
+        spark.conf.unset(key)
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> list:

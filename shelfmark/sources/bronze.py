@@ -1,46 +1,46 @@
-"""The Bronze layer: one JSON envelope per file, under ``ingestion_date=<date>/<entity>/``.
+"""The Bronze layer: one JSON envelope per file, at ``ingestion_date=<date>/<entity>/<run time>[_<n>].json``.
 
-Readers return *Bronze files*, one row per file: ``file_id``, ``ingestion_date``, ``entity`` and
-``content``. The id is the file's path below its entity folder. That path starts with the time of
-the run that wrote it, so ids sort in landing order.
+Readers return *Bronze files*, one row per file. ``file_name`` is the path below the entity's folder.
+``file_id`` is that path with its number padded, so that ids sort in landing order: by run time, and
+then ``_2`` before ``_10``. Files are listed and written in tasks, so no list of them is ever collected.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import json
+import re
+from collections.abc import Iterable, Iterator
 from datetime import date
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.schemas import DATE, ENTITIES, STRING, struct_of
-from shelfmark.session import concurrently
-from shelfmark.sources.files import FileSystem, input_files
-from shelfmark.sources.lake import batched_listing, empty_frame, replace_partitions
+from shelfmark.sources.files import FileSystem
+from shelfmark.sources.lake import batched_listing, empty_frame
+from shelfmark.sources.tables import FILES_OF_ANY_AGE
+from shelfmark.sources.task_files import TaskFolder
 
-BRONZE_FILES = struct_of(file_id=STRING, ingestion_date=DATE, entity=STRING, content=STRING)
+BRONZE_FILES = struct_of(file_id=STRING, ingestion_date=DATE, entity=STRING, file_name=STRING, content=STRING)
+# A stream does not see that a file was written again, so a new file with this ending announces it.
+NOTICE = ".replaced"
 
 _WHOLE_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_FILE_OPTIONS = {"recursiveFileLookup": "true", "pathGlobFilter": "*.{json,txt}"}
-_STAGED = struct_of(value=STRING, run=STRING)
-_ONE_PER_FILE = {"maxRecordsPerFile": 1}
 _LAYOUT = r".*/ingestion_date=([^/]+)/([^/]+)/(?:run=)?(.+)"
-
-
-@dataclass(frozen=True)
-class Run:
-    """A scheduled ingestion run."""
-
-    name: str
-    day: date
-    has_envelopes: bool
+_RUN_FILE = r"^(\d+_\d{6}(?:\.\d+)?)(?:_\d+)?\.json$"
+_VISIBLE_ENVELOPE = r"(?:[^_./][^/]*/)*[^_./][^/]*\.(?:json|txt)"
+_NUMBERED = r"^(.*_\d{6}(?:\.\d+)?_)(\d{1,20})(\.\w+)$"
 
 
 def bronze_days(spark: SparkSession, root: str) -> list[date]:
     return [date.fromisoformat(day) for day in FileSystem(spark, root).partition_values(root, "ingestion_date")]
 
 
+def run_of(file_name: Column | str) -> Column:
+    """The run time in the name of an envelope."""
+    return F.regexp_extract(file_name, _RUN_FILE, 1)
+
+
 def read_bronze(
     spark: SparkSession,
     root: str,
@@ -54,68 +54,71 @@ def read_bronze(
     """
     storage, entities = FileSystem(spark, root), tuple(entities)
     days = bronze_days(spark, root) if days is None else days
-    folders = [_folder(root, day, entity) for day in days for entity in entities]
-    folders = [folder for folder in folders if storage.exists(folder)]
+    folders = [f"ingestion_date={day}/{entity}" for day in days for entity in entities]
+    folders = [folder for folder in folders if storage.exists(f"{root}/{folder}")]
     if not folders:
         return empty_frame(spark, BRONZE_FILES)
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{json,txt}"}
     with batched_listing(spark):
-        scan = spark.read.load(folders, "binaryFile", _WHOLE_FILES, **_FILE_OPTIONS)
-    files = _as_bronze_files(_with_location(scan))
-    if not with_empty_files:
-        return files
-    listed = spark.createDataFrame(pa.table({"location": pa.array(input_files(scan), pa.string())}))
-    blank = _as_bronze_files(listed.withColumn("content", F.lit("")))
-    return files.unionByName(blank.join(files, ["file_id", "ingestion_date", "entity"], "left_anti"))
+        scan = spark.read.load([f"{root}/{folder}" for folder in folders], "binaryFile", _WHOLE_FILES, **options)
+    files = _with_location(scan)
+    return _as_bronze_files(files.union(_empty_files(spark, storage.uri(root), folders)) if with_empty_files else files)
 
 
 def stream_bronze(spark: SparkSession, root: str, files_per_batch: int = 100_000) -> DataFrame:
-    """The Bronze files of all days and entities as they arrive, skipping any that a repeated run replaced."""
-    options = {**_FILE_OPTIONS, "maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
+    """The Bronze files of all days and entities as they arrive, however old, and the notices of replaced ones."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": f"*{{.json,.txt,{NOTICE}}}", **FILES_OF_ANY_AGE}
+    options |= {"maxFilesPerTrigger": files_per_batch, "ignoreMissingFiles": True}
     scan = spark.readStream.load(f"{root}/ingestion_date=*", "binaryFile", _WHOLE_FILES, **options)
     return _as_bronze_files(_with_location(scan))
 
 
-def write_bronze(envelopes: DataFrame, root: str, runs: Sequence[Run]) -> None:
-    """Make each run's folders hold exactly its envelopes, and leave other runs alone.
+def write_bronze(envelopes: DataFrame, root: str, runs: DataFrame) -> None:
+    """Make Bronze hold exactly these envelopes for these runs, and leave other runs alone.
 
-    ``envelopes`` has ``ingestion_date``, ``entity``, ``run`` and ``envelope``. Files go to
-    ``ingestion_date=<date>/<entity>/run=<run>/``. A run without envelopes creates nothing, and what
-    an earlier attempt of it landed is replaced by nothing.
+    ``runs`` has ``ingestion_date`` and ``run``; ``envelopes`` also ``entity``, ``part`` and ``envelope``.
+    A run without envelopes creates nothing. Nothing is ever deleted: a file of an earlier attempt that
+    the run no longer has becomes an envelope without records. Each file that was there before gets a
+    notice that holds its name. Names depend on the data alone, so a repeated task writes the same files.
     """
-    spark, names_by_day = envelopes.sparkSession, defaultdict(set)
-    for run in runs:
-        names_by_day[run.day].add(run.name)
-
-    # Spark cannot name a folder after a bare value, so all days are written aside and then renamed.
-    with FileSystem(spark, root).temporary_folder(root, "_staging") as staging:
-        if any(run.has_envelopes for run in runs):
-            envelopes.write.partitionBy("ingestion_date", "entity", "run").save(staging, "text", **_ONE_PER_FILE)
-
-        def publish_day(day: date) -> None:
-            storage = FileSystem(spark, root)
-            for entity in ENTITIES:
-                staged = f"{staging}/ingestion_date={day}/entity={entity}"
-                _publish_runs(spark, storage, staged, _folder(root, day, entity), names_by_day[day])
-
-        concurrently(spark, publish_day, names_by_day)
-
-
-def _publish_runs(spark: SparkSession, storage: FileSystem, staged: str, target: str, names: set[str]) -> None:
-    """New runs are renamed into place; runs that landed before are replaced by what was staged for them."""
-    if not storage.exists(target):
-        if storage.exists(staged):
-            storage.publish(staged, target)
-        return
-    arriving = set(storage.partition_values(staged, "run"))
-    repeated = names.intersection(storage.partition_values(target, "run"))
-    for name in arriving - repeated:
-        storage.publish(f"{staged}/run={name}", f"{target}/run={name}")
-    rows = spark.read.schema(_STAGED).text(staged) if arriving & repeated else empty_frame(spark, _STAGED)
-    replace_partitions(rows, target, ["run"], sorted(repeated), "text", **_ONE_PER_FILE)
-
-
-def _folder(root: str, day: date, entity: str) -> str:
-    return f"{root}/ingestion_date={day}/{entity}"
+    uri, keys = FileSystem(envelopes.sparkSession, root).uri(root), ["folder", "run", "name"]
+    folder = F.format_string("ingestion_date=%s/%s", F.col("ingestion_date").cast("string"), "entity").alias("folder")
+    name = F.concat(F.concat_ws("_", "run", F.nullif("part", F.lit(0))), F.lit(".json")).alias("name")
+
+    def list_landed(asked: pa.Table) -> pa.Table:
+        place, names = asked["folder"][0].as_py(), set(asked["run"].to_pylist())
+        matches = (re.match(_RUN_FILE, file) for file in TaskFolder(uri).sizes(place))
+        found = [dict(zip(keys, (place, match[1], match[0]))) for match in matches if match and match[1] in names]
+        return pa.Table.from_pylist(found, pa.schema(dict.fromkeys(keys, pa.string())))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bronze = TaskFolder(uri)
+        for batch in batches:
+            for file in batch.to_pylist():
+                path = f"{file['folder']}/{file['name']}"
+                metadata = {"record_count": 0, "data_type": file["folder"].rpartition("/")[2], "withdrawn": True}
+                bronze.put(path, file["envelope"] or json.dumps({"metadata": metadata, "data": []}))
+                if file["landed"]:
+                    bronze.put(f"{path}.{uuid4().hex}{NOTICE}", file["name"])
+            yield pa.record_batch({"files": [len(batch)]})
+
+    places = runs.withColumn("entity", F.explode(F.lit(list(ENTITIES)))).select(folder, "run")
+    landed = places.groupBy("folder").applyInArrow(list_landed, "folder string, run string, name string")
+    files = envelopes.select(folder, "run", name, "envelope", F.lit(False).alias("landed"))
+    # A first attempt finds nothing, and its envelopes are not shuffled again.
+    if not landed.isEmpty():
+        files = files.drop("landed").join(landed.withColumn("landed", F.lit(True)), keys, "full")
+    files.mapInArrow(write, "files long").write.format("noop").mode("append").save()
+
+
+def _empty_files(spark: SparkSession, uri: str, folders: list[str]) -> DataFrame:
+    def list_empty(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for folder in (folders[number] for batch in batches for number in batch["id"].to_pylist()):
+            sizes = TaskFolder(uri).sizes(folder).items()
+            found = [f"/{folder}/{name}" for name, size in sizes if not size and re.fullmatch(_VISIBLE_ENVELOPE, name)]
+            yield pa.record_batch({"location": pa.array(found, pa.string())})
+
+    return spark.range(len(folders)).mapInArrow(list_empty, "location string").withColumn("content", F.lit(b""))
 
 
 def _with_location(scan: DataFrame) -> DataFrame:
@@ -124,9 +127,12 @@ def _with_location(scan: DataFrame) -> DataFrame:
 
 
 def _as_bronze_files(files: DataFrame) -> DataFrame:
+    day, entity, name = (F.regexp_extract("location", _LAYOUT, group) for group in (1, 2, 3))
+    stem, number, ending = (F.regexp_extract(name, _NUMBERED, group) for group in (1, 2, 3))
     return files.select(
-        F.regexp_extract("location", _LAYOUT, 3).alias("file_id"),
-        F.regexp_extract("location", _LAYOUT, 1).try_cast("date").alias("ingestion_date"),
-        F.regexp_extract("location", _LAYOUT, 2).alias("entity"),
+        F.when(number == "", name).otherwise(F.concat(stem, F.lpad(number, 20, "0"), ending)).alias("file_id"),
+        day.try_cast("date").alias("ingestion_date"),
+        entity.alias("entity"),
+        name.alias("file_name"),
         F.col("content").cast("string"),
     )

@@ -4,12 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
-
-
-def input_files(scan: DataFrame) -> list[str]:
-    """``scan.inputFiles()``, without a call into the JVM for every file."""
-    return _strings(scan.sparkSession._jvm, scan._jdf.inputFiles())
+from pyspark.sql import SparkSession
 
 
 class FileSystem:
@@ -23,6 +18,9 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._fs.isFile(self._path(path))
+
     def matching(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern."""
         found = self._fs.globStatus(self._path(pattern))
@@ -39,10 +37,14 @@ class FileSystem:
         prefix = f"{column}="
         return [name.removeprefix(prefix) for name in self.names(folder) if name.startswith(prefix)]
 
+    def uri(self, path: str) -> str:
+        """The full URI of a path, for use in tasks."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def create_folder(self, path: str) -> str:
-        """Make sure that a folder exists, and return its full URI for use in tasks."""
+        """Make sure that a folder exists, and return its URI."""
         self._fs.mkdirs(self._path(path))
-        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+        return self.uri(path)
 
     def publish(self, source: str, target: str) -> None:
         """Give finished output its final name, which must be free."""

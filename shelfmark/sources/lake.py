@@ -4,17 +4,21 @@ from collections.abc import Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfmark.schemas import ENTITY_KEYS, SILVER, STRING, with_fields
-from shelfmark.session import concurrently, default_setting, is_local, task_count
+from shelfmark.session import concurrently, default_setting
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.scratch import materialize
 
 PLAIN_FOLDER_NAME = r"\A[A-Za-z0-9][\w.-]{0,63}\z"
 OTHER_FOLDER_NAME = "~other"
+NULL_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
+SMALLEST_WRITE_TASK = "32k"
 
 
 def folder_name(text: Column) -> Column:
@@ -92,6 +96,12 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).selectExpr(*nulls).limit(0)
 
 
+def small_frame(spark: SparkSession, schema: StructType, rows: Iterable[Sequence]) -> DataFrame:
+    """A few rows, such as those of a report, in one partition."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
+
+
 @dataclass(frozen=True)
 class LakeTable:
     """A Parquet table with a declared schema.
@@ -109,13 +119,13 @@ class LakeTable:
     def write(self, rows: DataFrame) -> None:
         """Make the table hold exactly these rows."""
         writer = overwriting(self._clustered(self._stored_form(rows)))
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with _small_write_tasks(rows.sparkSession):
+            writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def replace(self, rows: DataFrame, partitions: Sequence) -> None:
         """Make these top-level partitions hold exactly these rows."""
-        rows = self._stored_form(rows)
-        one_folder = len(partitions) == 1 and len(self.partition_by) == 1
-        replace_partitions(rows if one_folder else self._clustered(rows), self.path, self.partition_by, partitions)
+        with _small_write_tasks(rows.sparkSession):
+            replace_partitions(self._clustered(self._stored_form(rows)), self.path, self.partition_by, partitions)
 
     def partitions(self, spark: SparkSession) -> list[str]:
         """The values of the stored top-level partitions."""
@@ -159,11 +169,12 @@ class LakeTable:
         """Equal ranges of rows: few files for a small partition, many tasks for a large one."""
         if not self.partition_by:
             return rows
-        spark, columns = rows.sparkSession, [*self.partition_by, *([self.key] if self.key else [])]
-        if is_local(spark):
-            # Sized by bytes, a small table would get one task that opens all its folders in turn.
-            return rows.repartitionByRange(task_count(spark), *columns)
-        return rows.repartitionByRange(*columns)
+        return rows.repartitionByRange(*self.partition_by, *([self.key] if self.key else []))
+
+
+def _small_write_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Without this, a small table would get one task that opens all its folders in turn."""
+    return default_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", SMALLEST_WRITE_TASK)
 
 
 def silver_table(root: str, entity: str) -> LakeTable:

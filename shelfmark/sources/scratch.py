@@ -1,6 +1,5 @@
 """Intermediate results, kept in shared storage so that they outlive any executor."""
 
-import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -8,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.session import default_setting, is_local
+from shelfmark.session import default_setting
 from shelfmark.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -19,12 +18,12 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder. Only a local session may do without one."""
+    """The cluster's checkpoint folder. A local session without one uses its SQL warehouse."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if is_local(spark):
-        return tempfile.gettempdir()
+    if spark.sparkContext.master.startswith("local"):
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
 
 

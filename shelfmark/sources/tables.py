@@ -3,10 +3,14 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shelfmark.schemas import ENTITIES, RECORD_TABLES, TABLES
+from shelfmark.sources.files import FileSystem
 
-MAX_BYTES_PER_MICRO_BATCH = 256 * 2**30
+BYTES_PER_BATCH = 256 * 2**30
+# By default a file stream skips, without a word, files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,14 +40,15 @@ def read_bronze_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A table as a stream of the Parquet files that arrive in it."""
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    else:
-        reader = reader.option("maxBytesPerTrigger", MAX_BYTES_PER_MICRO_BATCH)
-    # As a pattern, the path may name a single file as well as a folder.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    """A table, partitioned by landing day or not, as a stream of the Parquet files that arrive in it."""
+    schema, path = TABLES[name], f"{data_dir}/{name}.parquet"
+    # Spark delivers a partition column last, also if the first partition appears after the stream has started.
+    as_stored = StructType(sorted(schema, key=lambda field: field.name == "ingestion_date"))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    if FileSystem(spark, path).is_file(path):
+        # A stream accepts a single file only as a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return spark.readStream.load(path, "parquet", as_stored, **limit, **FILES_OF_ANY_AGE).select(*schema.names)
 
 
 def spread(documents: DataFrame, key: str) -> DataFrame:

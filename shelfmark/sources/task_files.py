@@ -21,15 +21,28 @@ class TaskFolder:
     """A folder in shared storage, given by its full URI."""
 
     def __init__(self, uri: str):
-        self._storage, self._root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._storage, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._root, self._made = root.rstrip("/"), set()
+
+    def sizes(self, folder: str) -> dict[str, int]:
+        """The files below one of its folders, by their paths from there; none if it does not exist."""
+        base = f"{self._root}/{folder}"
+        listed = self._storage.get_file_info(fs.FileSelector(base, allow_not_found=True, recursive=True))
+        return {entry.path.removeprefix(f"{base}/"): entry.size for entry in listed if entry.is_file}
 
     @contextmanager
     def create(self, name: str) -> Iterator[BinaryIO]:
         """Write a file below the folder. It takes its name, in place of any that has it, only once it is whole."""
-        target = f"{self._root.rstrip('/')}/{name}"
+        target = f"{self._root}/{name}"
         parent = target.rpartition("/")[0]
+        if parent not in self._made:
+            self._storage.create_dir(parent)
+            self._made.add(parent)
         draft = f"{parent}/.draft-{uuid4().hex}"
-        self._storage.create_dir(parent)
         with self._storage.open_output_stream(draft, compression=None) as file:
             yield file
         self._storage.move(draft, target)
+
+    def put(self, name: str, text: str) -> None:
+        with self.create(name) as file:
+            file.write(text.encode())

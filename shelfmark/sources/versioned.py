@@ -1,13 +1,15 @@
 """A keyed Parquet table that is updated by adding changed rows, never by rewriting it."""
 
 import json
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfmark.operators.dedup import latest_per_key
+from shelfmark.operators.joins import with_keys
 from shelfmark.schemas import BIGINT, with_fields
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.lake import LakeTable, empty_frame
@@ -15,19 +17,37 @@ from shelfmark.sources.lake import LakeTable, empty_frame
 CHANGES_PER_SNAPSHOT = 30
 
 
+def latest_version(rows: DataFrame, key: str) -> DataFrame:
+    return latest_per_key(rows, [key], ["version"]).drop("version")
+
+
+def sum_of_versions(rows: DataFrame, key: str) -> DataFrame:
+    """For tables of totals whose versions hold what to add, so that a merge need not read anything."""
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in (key, "version")))
+
+
 class VersionedTable:
     """One row per key, stored as numbered sets of changes.
 
     A merge first stages its changed rows under ``changes/version=<n>`` and then commits them by
     creating ``log/<n>.json``. Readers see committed versions only, so a merge that stops halfway
-    leaves the previous table intact and can simply be repeated. Every so often the table is written
-    out under ``snapshots/``, which bounds how many change sets a read has to combine. There is one
-    writer at a time, and its version numbers rise. An instance sees the commits that existed when it
-    was created, and its own.
+    leaves the previous table intact and can simply be repeated. There is one writer at a time, and its
+    version numbers rise. An instance sees the commits that existed when it was created, and its own.
+
+    Every thirty sets of changes are combined under ``snapshots/``, every thirty of those again, and so
+    on. A read therefore meets few sets, and a row is rewritten a logarithmic number of times.
+    ``combine`` reduces the rows of several versions to one per key; by default the latest wins.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self.spark, self.key = spark, key
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        combine: Callable[[DataFrame, str], DataFrame] = latest_version,
+    ):
+        self.spark, self.key, self._combine = spark, key, combine
         versioned = with_fields(schema, version=BIGINT)
         self._changes = LakeTable(f"{path}/changes", versioned, ("version",), key)
         self._snapshots = LakeTable(f"{path}/snapshots", versioned, ("version",), key)
@@ -37,7 +57,7 @@ class VersionedTable:
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
-        return self._logged(".json")
+        return sorted(map(int, self._logged(".json")))
 
     def is_committed(self, version: int) -> bool:
         return version in self.versions()
@@ -55,12 +75,7 @@ class VersionedTable:
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The current rows. With ``keys``, other rows are dropped before versions are compared."""
-        rows = self.changes(self._since_snapshot())
-        if snapshots := self._logged(".snapshot"):
-            rows = rows.unionByName(self._snapshots.read(self.spark, snapshots[-1:]))
-        if keys is not None:
-            rows = rows.join(keys.select(self.key).distinct(), self.key, "left_semi")
-        return latest_per_key(rows, [self.key], ["version"]).drop("version")
+        return self._combined(self.versions(), keys)
 
     def changes(self, versions: Sequence[int]) -> DataFrame:
         """The rows staged under these versions."""
@@ -73,21 +88,30 @@ class VersionedTable:
     def commit(self, version: int, note: dict | None = None) -> None:
         """Make a staged version visible and record a note with it, in one atomic step."""
         self._append(f"{version}.json", json.dumps(note or {}, default=str))
-        if len(self._since_snapshot()) >= CHANGES_PER_SNAPSHOT:
-            self._snapshots.replace(self.read().withColumn("version", F.lit(version)), [version])
-            self._append(f"{version}.snapshot", "")
+        versions, span = self.versions(), 1
+        while len(versions) % (span * CHANGES_PER_SNAPSHOT) == 0:
+            span *= CHANGES_PER_SNAPSHOT
+        if span > 1:
+            self._snapshots.replace(self._combined(versions[-span:]).withColumn("version", F.lit(version)), [version])
+            self._append(f"{versions[-span]}-{version}.snapshot", "")
 
     def put(self, rows: DataFrame, version: int) -> None:
         """Stage and commit one version."""
         self.stage(rows.withColumn("version", F.lit(version)), [version])
         self.commit(version)
 
-    def _since_snapshot(self) -> list[int]:
-        snapshot = max(self._logged(".snapshot"), default=-1)
-        return [version for version in self.versions() if version > snapshot]
-
-    def _logged(self, suffix: str) -> list[int]:
-        return sorted(int(name.removesuffix(suffix)) for name in self._entries if name.endswith(suffix))
+    def _combined(self, versions: Sequence[int], keys: DataFrame | None = None) -> DataFrame:
+        firsts = {int(last): int(first) for first, last in (span.split("-") for span in self._logged(".snapshot"))}
+        singles, snapshots, covered_from = [], [], math.inf
+        for version in reversed(versions):
+            if version < covered_from:
+                (snapshots if version in firsts else singles).append(version)
+                covered_from = firsts.get(version, version)
+        rows = self.changes(singles).unionByName(self._snapshots.read(self.spark, snapshots))
+        return self._combine(with_keys(rows, keys, self.key) if versions and keys is not None else rows, self.key)
+
+    def _logged(self, suffix: str) -> list[str]:
+        return [name.removesuffix(suffix) for name in self._entries if name.endswith(suffix)]
 
     def _append(self, name: str, text: str) -> None:
         self._storage.create_text(f"{self._log}/{name}", text)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.functions.times import utc_date
+from shelfmark.functions.times import compact_text, utc_date
 from shelfmark.operators.calendar import landing_days
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import with_keys
 from shelfmark.plans.ingestion.job import land_valid_runs
 from shelfmark.plans.ingestion.record_specs import RECORD_SPECS, RecordSpecs
 from shelfmark.plans.ingestion.responses import page_records
@@ -32,9 +32,9 @@ def start_ingest(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run_day = utc_date("run_ts").alias("ingestion_date")
-        checked = check_records(page_records(spread(batch, "response_id")), specs).select("*", run_day)
+        checked = check_records(page_records(spread(batch, "response_id")), specs)
+        checked = checked.select("*", run_day, compact_text("run_ts").alias("run"))
         known = record_batch(checked, f"{state_root}/checked", batch_id, landing_days(batch.select(run_day)))
-        touched_runs = known.where(F.col("batch") == batch_id).select("run_ts").distinct()
-        land_valid_runs(known.join(broadcast_if_small(touched_runs), "run_ts", "left_semi"), bronze_root)
+        land_valid_runs(with_keys(known, known.where(F.col("batch") == batch_id), "run"), bronze_root)
 
     return start_batches(responses, handle, state_root, interval)

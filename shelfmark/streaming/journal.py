@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from shelfmark.sources.lake import LakeTable, overwriting
 
 
-def record_batch(rows: DataFrame, path: str, batch_id: int, days: Sequence[date]) -> DataFrame:
+def record_batch(
+    rows: DataFrame, path: str, batch_id: int, days: Sequence[date], day_column: str = "ingestion_date"
+) -> DataFrame:
     """Add a batch's rows to the journal and return all its rows for these days, with their ``batch``.
 
     A replayed batch overwrites its own entry, so no row is ever in the journal twice.
     """
     entry = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
-    layout = ("ingestion_date", "batch")
-    writer = overwriting(entry.hint("rebalance", "ingestion_date"), only_written_partitions=True)
+    layout = (day_column, "batch")
+    writer = overwriting(entry.hint("rebalance", day_column), only_written_partitions=True)
     writer.partitionBy(*layout).parquet(path)
     return LakeTable(path, entry.schema, layout).read(rows.sparkSession, days)

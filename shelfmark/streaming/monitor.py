@@ -6,63 +6,56 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.numbers import whole_stars
 from shelfmark.functions.times import utc_date
+from shelfmark.operators.joins import with_keys
 from shelfmark.schemas import BIGINT, TIMESTAMP, struct_of
-from shelfmark.session import SHUFFLE_PARTITIONS, default_setting, setting, task_count
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.versioned import VersionedTable, sum_of_versions
+from shelfmark.streaming.journal import record_batch
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
-SLOT_LENGTH = "10 minutes"
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SLOT_SECONDS = 600
 
 _SLOTS = struct_of(slot_start=TIMESTAMP, records=BIGINT, late_records=BIGINT, bad_ratings=BIGINT)
 
 
-def slot_counts(records: DataFrame) -> DataFrame:
-    """Landed reviews per slot: all, those that landed on a later day, and those without valid stars.
+def start_fetch_monitor(records: DataFrame, state_root: str, interval: str | None = POLLING_INTERVAL) -> StreamingQuery:
+    """Count landed reviews per slot: all, those that landed on a later day, and those without valid stars.
 
-    Redeliveries count once. On a stream there is deliberately no watermark, because a late row or a
-    late redelivery must still be counted correctly; the state is one number per record.
+    A redelivery counts once, however late it comes. It has the fetch time of its original, so record
+    numbers are kept in a table by fetch day, and a batch looks only at its own days and slots. The
+    stream itself has no state, and a batch writes only what it adds to the counts.
     """
-    flagged = records.where("ingestion_timestamp IS NOT NULL").select(
-        "record_id",
-        "ingestion_timestamp",
-        (F.col("ingestion_date") > utc_date("ingestion_timestamp")).alias("is_late"),
-        whole_stars(F.col("rating")).isNull().alias("is_bad"),
-    )
-    return (
-        flagged.dropDuplicates(["record_id"])
-        .groupBy(F.window("ingestion_timestamp", SLOT_LENGTH)["start"].alias("slot_start"))
-        .agg(
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table = _table(batch.sparkSession, state_root)
+        if table.is_committed(batch_id):
+            return
+        flagged = _flagged(batch)
+        days = [day for (day,) in flagged.select("fetch_date").distinct().collect()]
+        seen = record_batch(flagged.distinct(), f"{state_root}/seen", batch_id, days, "fetch_date")
+        firsts = with_keys(seen, flagged, "slot").groupBy(*flagged.columns).agg(F.min("batch").alias("batch"))
+        counts = firsts.where(F.col("batch") == batch_id).groupBy(F.timestamp_seconds("slot").alias("slot_start")).agg(
             F.count("*").alias("records"),
             F.count_if("is_late").alias("late_records"),
             F.count_if("is_bad").alias("bad_ratings"),
         )
-    )
+        table.put(counts, batch_id)
 
-
-def start_fetch_monitor(records: DataFrame, state_root: str, interval: str | None = POLLING_INTERVAL) -> StreamingQuery:
-    """Maintain the table that :func:`read_fetch_monitor` reads; each batch writes the slots it changed."""
-
-    def handle(changed_slots: DataFrame, batch_id: int) -> None:
-        table = _table(changed_slots.sparkSession, state_root)
-        if table.is_committed(batch_id):
-            # The stream's state only advances when the replayed batch is evaluated.
-            changed_slots.write.format("noop").mode("append").save()
-        else:
-            table.put(changed_slots.hint("rebalance"), batch_id)
-
-    spark = records.sparkSession
-    with (
-        setting(spark, SHUFFLE_PARTITIONS, str(task_count(spark))),
-        # The state grows with the records, so it is kept on disk instead of in the executors' heaps.
-        default_setting(spark, "spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE),
-    ):
-        return start_batches(slot_counts(records), handle, state_root, interval, "update")
+    return start_batches(records, handle, state_root, interval)
 
 
 def read_fetch_monitor(spark: SparkSession, state_root: str) -> DataFrame:
     return _table(spark, state_root).read()
 
 
+def _flagged(records: DataFrame) -> DataFrame:
+    return records.where("ingestion_timestamp IS NOT NULL").select(
+        "record_id",
+        utc_date("ingestion_timestamp").alias("fetch_date"),
+        (F.floor(F.unix_seconds("ingestion_timestamp") / SLOT_SECONDS) * SLOT_SECONDS).alias("slot"),
+        (F.col("ingestion_date") > utc_date("ingestion_timestamp")).alias("is_late"),
+        whole_stars(F.col("rating")).isNull().alias("is_bad"),
+    )
+
+
 def _table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/slots", _SLOTS, "slot_start")
+    return VersionedTable(spark, f"{root}/slots", _SLOTS, "slot_start", sum_of_versions)

@@ -8,7 +8,7 @@ from shelfmark.functions.numbers import whole_stars
 from shelfmark.operators.upsert import plan_upserts
 from shelfmark.plans.silver.catalog import RECORD_RECENCY
 from shelfmark.schemas import BIGINT, INT, STRING, TIMESTAMP, struct_of
-from shelfmark.sources.versioned import VersionedTable
+from shelfmark.sources.versioned import VersionedTable, sum_of_versions
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
 _VOTE = struct_of(book_id=STRING, stars=INT)
@@ -20,9 +20,10 @@ def start_book_ratings(records: DataFrame, state_root: str, interval: str | None
     """Maintain the table that :func:`read_book_ratings` reads from a stream of landed reviews.
 
     One table holds each review's current vote and another the totals per book. A newer version of a
-    review adds its vote and withdraws the one before, so a batch writes only what it changed and a
-    bestseller's reviews are never added up again. Both tables commit under the batch's number, which
-    lets a replay skip whatever was finished.
+    review adds its vote and withdraws the one before, so a batch writes only differences and a
+    bestseller's reviews are never added up again. Votes are stored in order of id, and a small batch
+    reads only the pages that may hold its ids. Both tables commit under the batch's number, which lets
+    a replay skip whatever was finished.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -30,7 +31,7 @@ def start_book_ratings(records: DataFrame, state_root: str, interval: str | None
         if not votes.is_committed(batch_id):
             votes.put(_changed_votes(batch, votes), batch_id)
         if not totals.is_committed(batch_id):
-            totals.put(_changed_totals(votes.changes([batch_id]), totals), batch_id)
+            totals.put(_differences(votes.changes([batch_id])), batch_id)
 
     return start_batches(records, handle, state_root, interval)
 
@@ -43,7 +44,7 @@ def read_book_ratings(spark: SparkSession, state_root: str) -> DataFrame:
 
 def _tables(spark: SparkSession, root: str) -> tuple[VersionedTable, VersionedTable]:
     votes = VersionedTable(spark, f"{root}/votes", _VOTES, "id")
-    return votes, VersionedTable(spark, f"{root}/book_ratings", _TOTALS, "book_id")
+    return votes, VersionedTable(spark, f"{root}/book_ratings", _TOTALS, "book_id", sum_of_versions)
 
 
 def _changed_votes(batch: DataFrame, votes: VersionedTable) -> DataFrame:
@@ -53,14 +54,10 @@ def _changed_votes(batch: DataFrame, votes: VersionedTable) -> DataFrame:
     return planned.where("action != 'ignored'").withColumn("withdrawn", F.col("previous.vote"))
 
 
-def _changed_totals(changed_votes: DataFrame, totals: VersionedTable) -> DataFrame:
+def _differences(changed_votes: DataFrame) -> DataFrame:
     signed = (
         changed_votes.selectExpr("stack(2, 1, vote, -1, withdrawn) AS (sign, vote)")
         .where("vote.book_id IS NOT NULL AND vote.stars IS NOT NULL")
         .selectExpr("vote.book_id", "sign AS reviews", "sign * vote.stars AS star_sum")
     )
-    return (
-        signed.unionByName(totals.read(keys=signed))
-        .groupBy("book_id")
-        .agg(F.sum("reviews").alias("reviews"), F.sum("star_sum").alias("star_sum"))
-    )
+    return sum_of_versions(signed, "book_id")

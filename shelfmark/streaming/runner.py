@@ -5,24 +5,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfmark.operators.joins import MAX_LISTED_KEYS
+from shelfmark.session import default_setting
 from shelfmark.sources.scratch import scratch_scope
 
 POLLING_INTERVAL = "10 minutes"
+# Parquet skips pages for each value of a list up to this length, and beyond it only for their whole range.
+KEYS_PUSHED_ONE_BY_ONE = "spark.sql.parquet.pushdown.inFilterThreshold"
 
 
 def start_batches(
-    stream: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    state_root: str,
-    interval: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], state_root: str, interval: str | None
 ) -> StreamingQuery:
     """Run a batch every ``interval``; with none, run until caught up and then stop."""
 
     def handle_tidily(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(batch.sparkSession):
+        spark = batch.sparkSession
+        with scratch_scope(spark), default_setting(spark, KEYS_PUSHED_ONE_BY_ONE, str(MAX_LISTED_KEYS)):
             handle(batch, batch_id)
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_tidily)
+    writer = stream.writeStream.foreachBatch(handle_tidily)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", f"{state_root}/checkpoint").start()

@@ -1,18 +1,25 @@
 """Keeping Silver up to date as Bronze files arrive."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfmark.plans.silver.cleaning import with_processing_time
-from shelfmark.plans.silver.job import cleaned_rows, one_per_day
+from shelfmark.operators.joins import with_keys
+from shelfmark.plans.ingestion.envelopes import envelope_records
+from shelfmark.plans.silver.cleaning import CLEANERS, with_processing_time
+from shelfmark.plans.silver.conform import conform
+from shelfmark.plans.silver.job import one_per_day
 from shelfmark.schemas import ENTITIES
 from shelfmark.session import concurrently
-from shelfmark.sources.bronze import read_bronze
+from shelfmark.sources.bronze import NOTICE, read_bronze
 from shelfmark.sources.lake import silver_table
 from shelfmark.streaming.journal import record_batch
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 
+_FILE = ["ingestion_date", "file_id"]
+
 
 def start_silver(
     files: DataFrame,
@@ -23,25 +30,44 @@ def start_silver(
 ) -> StreamingQuery:
     """Keep the four Silver tables equal to what the daily job would make of all files so far.
 
+    If the files come from a folder, pass it as ``bronze_root``. The stream then follows its notices, so
+    that the rows of a repeated or withdrawn run leave Silver with the next batch.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        update_silver(batch, batch_id, silver_root, state_root, bronze_root)
+
+    return start_batches(files, handle, state_root, interval)
+
+
+def update_silver(
+    batch: DataFrame, batch_id: int, silver_root: str, state_root: str, bronze_root: str | None
+) -> dict[str, tuple[list[date], DataFrame]]:
+    """Apply a batch of files. Returns, per touched entity, its touched days and all rows ever seen for them.
+
     Each file is parsed once, into a journal of cleaned rows. The days that a batch touches are then
     rebuilt from the journal rather than from Silver itself, so a stop halfway loses nothing.
-
-    If the files come from a folder, pass it as ``bronze_root``. A rebuilt day then leaves out the
-    rows of files that have gone because their run was repeated or withdrawn.
     """
+    spark, known = batch.sparkSession, batch.where(F.col("entity").isin(*ENTITIES))
+    touched = dict(known.groupBy("entity").agg(F.collect_set("ingestion_date")).collect())
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        spark, known = batch.sparkSession, batch.where(F.col("entity").isin(*ENTITIES))
-        touched = dict(known.groupBy("entity").agg(F.collect_set("ingestion_date")).collect())
+    def refresh(entity: str) -> tuple[list[date], DataFrame]:
+        days, files = touched[entity], batch.where(F.col("entity") == entity)
+        present = read_bronze(spark, bronze_root, [entity], days) if bronze_root else None
+        records = envelope_records(_following_notices(files, present) if bronze_root else files, keep_empty_files=True)
+        rows = seen = record_batch(CLEANERS[entity](conform(records, entity)), f"{state_root}/{entity}", batch_id, days)
+        if bronze_root:
+            last_read = seen.groupBy(*_FILE).agg(F.max("batch").alias("batch")).join(present, _FILE, "left_semi")
+            rows = seen.join(last_read, [*_FILE, "batch"], "left_semi")
+        current = one_per_day(rows.where("record_idx IS NOT NULL"), entity)
+        silver_table(silver_root, entity).replace(with_processing_time(current), days)
+        return days, seen
 
-        def refresh(entity: str) -> None:
-            days = touched[entity]
-            versions = record_batch(cleaned_rows(batch, entity), f"{state_root}/{entity}", batch_id, days)
-            if bronze_root:
-                still_there = read_bronze(spark, bronze_root, [entity], days)
-                versions = versions.join(still_there, ["ingestion_date", "file_id"], "left_semi")
-            silver_table(silver_root, entity).replace(with_processing_time(one_per_day(versions, entity)), days)
+    return dict(zip(touched, concurrently(spark, refresh, touched)))
 
-        concurrently(spark, refresh, touched)
 
-    return start_batches(files, handle, state_root, interval)
+def _following_notices(arrived: DataFrame, present: DataFrame) -> DataFrame:
+    """The arrived files, with each notice exchanged for the present content of the file that it names."""
+    is_notice = F.col("file_name").endswith(NOTICE)
+    named = arrived.where(is_notice).select(F.col("content").alias("file_name"))
+    return arrived.where(~is_notice).unionByName(with_keys(present, named, "file_name"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfmark.functions import json_values as J
+from shelfmark.operators import joins
 from shelfmark.plans.ingestion import queries
 from shelfmark.plans.ingestion.envelopes import build_envelopes
 from shelfmark.plans.ingestion.job import RunRejected, ingest_records, ingest_runs, quarantine_table, require_accepted
@@ -41,7 +42,9 @@ VIOLATIONS = [
 
 
 def envelopes_in(root) -> dict[str, dict]:
-    return {name.rpartition("/")[0]: json.loads((root / name).read_text()) for name in data_files(root)}
+    """The envelopes that hold records."""
+    stored = {name: json.loads((root / name).read_text()) for name in data_files(root) if name.endswith(".json")}
+    return {name: envelope for name, envelope in stored.items() if envelope["data"]}
 
 
 def test_each_check_is_independent(spark):
@@ -121,7 +124,7 @@ def test_a_rejected_run_writes_nothing_and_names_its_failures(spark, tmp_path):
 def test_repeating_a_run_replaces_that_run_only(spark, tmp_path):
     saved = valid_run(FIRST) + valid_run(SECOND) + valid_run(NEXT_DAY)
     require_accepted(ingest_runs(frame(spark, "api_responses", saved), str(tmp_path)))
-    envelope = envelopes_in(tmp_path)["ingestion_date=2024-01-18/books/run=20240118_001000"]
+    envelope = envelopes_in(tmp_path)["ingestion_date=2024-01-18/books/20240118_001000.json"]
     assert envelope["data"] == [VALID_RECORDS["books"] | STAMPS]
     assert envelope["metadata"].items() >= {"ingestion_timestamp": FIRST.isoformat(), "data_type": "books"}.items()
     others = {name: time for name, time in data_files(tmp_path).items() if "20240118_001000" not in name}
@@ -129,11 +132,17 @@ def test_repeating_a_run_replaces_that_run_only(spark, tmp_path):
 
     longer = frame(spark, "api_responses", [*saved, response(FIRST, "books")])
     assert tuples(ingest_runs(longer, str(tmp_path), FIRST), "run_ts", "landed_records") == [(FIRST, 5)]
-    assert len(data_files(tmp_path)) == 12 and data_files(tmp_path).items() >= others.items()
+    assert len(envelopes_in(tmp_path)) == 12 and data_files(tmp_path).items() >= others.items()
 
     spoilt = frame(spark, "api_responses", [*saved, response(FIRST, "reviews", [BAD_REVIEW])])
     assert tuples(ingest_runs(spoilt, str(tmp_path), FIRST), "landed_records") == [(0,)]
-    assert data_files(tmp_path) == others
+    assert envelopes_in(tmp_path).keys() == others.keys() and data_files(tmp_path).items() >= others.items()
+
+
+def test_more_runs_than_can_be_listed_land_and_are_read_back_alike(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 1)
+    report = ingest_runs(frame(spark, "api_responses", valid_run(FIRST) + valid_run(NEXT_DAY)), str(tmp_path))
+    assert tuples(report, "run_ts", "landed_records") == [(FIRST, 4), (NEXT_DAY, 4)]
 
 
 def test_quarantine_keeps_bad_records_unaltered_until_the_run_is_repeated(spark, tmp_path):
@@ -150,4 +159,4 @@ def test_quarantine_keeps_bad_records_unaltered_until_the_run_is_repeated(spark,
 
     ingest_records(frame(spark, "api_responses", [response(FIRST, "books"), saved[1]]), bronze, quarantine, FIRST)
     assert tuples(quarantine_table(quarantine).read(spark), "entity") == [("genres",)]
-    assert list(envelopes_in(tmp_path / "bronze")) == ["ingestion_date=2024-01-18/books/run=20240118_001000"]
+    assert list(envelopes_in(tmp_path / "bronze")) == ["ingestion_date=2024-01-18/books/20240118_001000.json"]

@@ -91,6 +91,32 @@ def test_a_rerun_replaces_its_whole_day_and_no_other(spark, tmp_path):
     assert data_files(tmp_path / "books/ingestion_date=2024-01-19") == untouched
 
 
+def test_numbered_files_land_in_the_order_of_their_numbers(spark, tmp_path):
+    names = ["20240118_000000_11", "20240118_001000", "20240118_001000_2", "20240118_001000_10"]
+    for place, name in enumerate(names):
+        put_bronze_file(tmp_path / "bronze", day(18), "books", f"{name}.json", [book(place, name), book(place + 1, name)])
+    job.run_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
+    stored = tuples(silver_table(str(tmp_path / "silver"), "books").read(spark), "book_id", "title")
+    assert [title for _, title in stored] == [*names, names[-1]]
+
+
+def test_oversized_and_structured_values_cost_no_other_record(spark):
+    records_text = [
+        '{"id": 1, "title": "good", "num_pages": 7}',
+        '{"id": 2, "title": ["x"], "num_pages": %s}' % ("9" * 1100),
+        '{"id": 3, "title": {"a": 1}, "description": "%s"}' % ("x" * 20_100_000),
+        '{"id": 4, "title": true, "shelves": %s}' % ("[" * 900 + "]" * 900),
+    ]
+    files = frame(spark, "bronze_files", [bronze_file(day(18), "books", '{"data": [%s]}' % ",".join(records_text))])
+    found = job.silver_rows(files, "books").selectExpr("book_id", "title", "num_pages", "length(description)")
+    assert tuples(found) == [
+        ("1", "good", 7, None),
+        ("2", None, None, None),
+        ("3", None, None, 20_100_000),
+        ("4", "true", None, None),
+    ]
+
+
 def test_a_failure_stops_the_job_and_finished_entities_stay(spark, tmp_path, monkeypatch):
     for entity in ("books", "authors", "reviews"):
         put_bronze_file(tmp_path / "bronze", day(18), entity, "run.json", [{"id": 1}])

@@ -1,6 +1,9 @@
 """Streams give the batch result whatever the arrival order, batch boundaries, restarts and replays."""
 
+import json
+import os
 import random
+import time
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -8,13 +11,17 @@ import pytest
 
 from shelfmark.expected_sql import expected_sql
 from shelfmark.plans.ingestion.envelopes import landed_records
+from shelfmark.plans.ingestion.job import ingest_runs
+from shelfmark.schemas import STRING, struct_of
 from shelfmark.sources.bronze import read_bronze, stream_bronze
 from shelfmark.sources.lake import silver_table
 from shelfmark.sources.tables import stream_table
+from shelfmark.sources.versioned import VersionedTable
 from shelfmark.streaming import queries
 from shelfmark.streaming.ingest import start_ingest
 from shelfmark.streaming.monitor import read_fetch_monitor, start_fetch_monitor
 from shelfmark.streaming.ratings import read_book_ratings, start_book_ratings
+from shelfmark.streaming.runner import KEYS_PUSHED_ONE_BY_ONE
 from shelfmark.streaming.silver import start_silver
 from tests.support import (
     assert_same_rows,
@@ -22,6 +29,7 @@ from tests.support import (
     data_files,
     day,
     deliver,
+    frame,
     put_bronze_file,
     response,
     run_sql,
@@ -30,6 +38,12 @@ from tests.support import (
 )
 
 
+def backdate(path) -> None:
+    """Make a file look 400 days old, as one from a restored backlog does."""
+    long_ago = time.time() - 400 * 86_400
+    os.utime(path, (long_ago, long_ago))
+
+
 def forget_last_batch(state) -> None:
     """Make the checkpoint look as if the stream had stopped just before finishing its last batch."""
     commits = state / "checkpoint/commits"
@@ -74,6 +88,55 @@ def test_documents_may_arrive_in_any_batches(spark, small_data, tmp_path, monkey
     assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), run_sql(expected_sql(name), small_data))
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("stream_ingest", "api_responses"),
+        ("stream_silver", "bronze_files"),
+        ("stream_book_ratings", "review_records"),
+        ("stream_fetch_monitor", "review_records"),
+    ],
+)
+def test_very_old_files_of_a_partitioned_table_are_not_skipped(spark, tiny_data, tmp_path, monkeypatch, name, table):
+    monkeypatch.setattr(queries, "new_folder", lambda _, label: str(tmp_path / label))
+    *restored, recent = shuffled_parts(tiny_data, table)
+    folder, layout = tmp_path / f"{table}.parquet", [name for name in recent.column_names if name == "ingestion_date"]
+    pq.write_to_dataset(recent, folder, layout)
+    getattr(queries, name)(spark, str(tmp_path))
+    for part in restored:
+        pq.write_to_dataset(part, folder, layout, file_visitor=lambda file: backdate(file.path))
+    assert_same_rows(getattr(queries, name)(spark, str(tmp_path)), run_sql(expected_sql(name), tiny_data))
+
+
+def test_a_small_batch_reads_no_more_votes_with_ten_times_the_history(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEYS_PUSHED_ONE_BY_ONE, 1000)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+
+    def votes_read(history: int) -> int:
+        votes = VersionedTable(session, f"{tmp_path}/{history}", struct_of(id=STRING), "id")
+        votes.put(spark.range(history).selectExpr("string(id) AS id"), 0)
+        found = votes.read(keys=session.range(1, history, history // 3).selectExpr("string(id) AS id"))
+        assert len(found.collect()) == 3
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    assert votes_read(3_000_000) <= 1.5 * votes_read(300_000)
+
+
+def test_repeated_and_withdrawn_runs_reach_silver_without_another_file(spark, tmp_path):
+    bronze, silver, state = (str(tmp_path / layer) for layer in ("bronze", "silver", "state"))
+
+    def after(*more) -> list[tuple]:
+        ingest_runs(frame(spark, "api_responses", [*valid_run(at(18)), *more]), bronze)
+        start_silver(stream_bronze(spark, bronze), silver, state, None, bronze).awaitTermination()
+        return tuples(silver_table(silver, "genres").read(spark), "genre_id")
+
+    assert after(response(at(18), "genres", [{"id": "g2", "name": "Plays"}])) == [("g1",), ("g2",)]
+    assert after(response(at(18), "genres", [{"id": "g3", "name": "Sagas"}])) == [("g1",), ("g3",)]
+    assert after(response(at(18), "genres", [{}])) == []
+
+
 def test_a_newer_review_withdraws_the_older_vote(spark, tmp_path):
     def after(*reviews) -> list[tuple]:
         rows = [dict(zip(("id", "book_id", "rating", "ingestion_timestamp"), review)) for review in reviews]
@@ -100,7 +163,8 @@ def test_a_late_page_completes_a_run_and_a_late_error_withdraws_one(spark, tmp_p
     forget_last_batch(state)
     late = [response(completed, "books", fetched_at=at(19, 5)), response(withdrawn, "genres", [{}])]
     assert after(late) == {steady: 4, completed: 4}
-    assert len(data_files(tmp_path / "bronze/ingestion_date=2024-01-18")) == 8
+    envelopes = (json.loads(path.read_text()) for path in tmp_path.glob("bronze/ingestion_date=2024-01-18/*/*.json"))
+    assert sum(bool(envelope["data"]) for envelope in envelopes) == 8
 
 
 def test_silver_follows_a_bronze_folder_and_leaves_quiet_days_alone(spark, tmp_path):
@@ -119,6 +183,7 @@ def test_silver_follows_a_bronze_folder_and_leaves_quiet_days_alone(spark, tmp_p
     quiet_day = data_files(silver / "books/ingestion_date=2024-01-19")
 
     put_bronze_file(bronze, day(18), "books", "2.json", [book(1, 12, "eng"), book(2, 10, "ita")])
+    backdate(bronze / "ingestion_date=2024-01-18/books/2.json")
     expected = [(day(18), "1", "eng"), (day(18), "2", "ger"), (day(19), "1", "fra")]
     assert catch_up() == expected
     forget_last_batch(state)
