@@ -1,11 +1,13 @@
 """Merging each day's landed records into a stored table of current rows.
 
 Every day is one commit of a :class:`~shelfmark.sources.versioned.VersionedTable` and stores only
-the rows that it changed. Days up to the last committed one are skipped, so a job can be repeated or
-restarted at any point. A backlog is worked off several days per pass over the data, which gives the
+the rows that it changed. The numbers of the records that a commit dealt with are stored with it, so a
+job can be repeated or restarted at any point, and a row that turns up for a merged day is noticed and
+gets a commit of its own. A backlog is worked off several days per pass over the data, which gives the
 same commits as one day at a time. Pass ``through`` to leave out a day that is still receiving rows.
 """
 
+from collections.abc import Sequence
 from datetime import date
 from itertools import batched
 
@@ -16,6 +18,7 @@ from shelfmark.functions.numbers import summand
 from shelfmark.functions.times import date_id, date_id_of
 from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.dedup import latest_per_key
+from shelfmark.operators.joins import with_keys
 from shelfmark.operators.upsert import plan_upserts
 from shelfmark.plans.silver.catalog import RECORD_RECENCY
 from shelfmark.schemas import BIGINT, DATE, RECORD_TABLES, STRING, TABLES, struct_of, with_fields
@@ -24,10 +27,13 @@ from shelfmark.sources.scratch import materialize
 from shelfmark.sources.versioned import VersionedTable
 
 DAYS_PER_PASS = 7
+# Version numbers leave room after each day for the commits of rows that turn up later.
+CORRECTIONS_PER_DAY = 10**6
 ACTIONS = ("inserted", "updated", "ignored")
 MERGE_LOG = struct_of(
     ingestion_date=DATE, inserted=BIGINT, updated=BIGINT, ignored=BIGINT, table_rows=BIGINT, total_ratings=BIGINT
 )
+_LEDGER = struct_of(record_id=BIGINT, version=BIGINT)
 
 
 def merged_table(spark: SparkSession, root: str, entity: str) -> VersionedTable:
@@ -46,23 +52,28 @@ def merge_above_watermark(
 ) -> DataFrame:
     """Merge, day by day, the rows fetched after everything that earlier days merged.
 
-    The high watermark is committed together with each day. Rows at or below it, and rows without
-    an id or a fetch time, are set aside. Returns the merged table.
+    The high watermark is committed together with each day. Rows at or below it, rows for a day that
+    is merged already, and rows without an id or a fetch time are set aside. Returns the merged table.
     """
-    table = merged_table(records.sparkSession, root, entity)
-    note = table.last_note()
-    pending = _pending(records, note, through)
-    fetched = F.when(F.col("id").isNotNull(), F.unix_micros("ingestion_timestamp"))
-    before, after = _watermarks(pending, fetched, note.get("watermark_micros"))
+    merge, set_aside = _Merge(records, root, entity, through), set_aside_table(root, entity)
+    table, fetched = merge.table, F.when(F.col("id").isNotNull(), F.unix_micros("ingestion_timestamp"))
+    if (stragglers := merge.stragglers()) is not None:
+        days = landing_days(stragglers)
+        late = stragglers.drop("version").withColumn("reason", F.when(fetched.isNull(), "unusable").otherwise("late"))
+        earlier = set_aside.read(records.sparkSession, days).join(late, "record_id", "left_anti")
+        set_aside.replace(materialize(earlier.unionByName(late)), days)
+        table.commit(merge.correction, merge.note)
+
+    before, after = _watermarks(merge.pending, fetched, merge.note.get("watermark_micros"))
     for days in batched(before, days_per_pass):
         bar = F.coalesce(*(F.when(F.col("ingestion_date") == day, before[day]).cast("bigint") for day in days))
         reason = F.when(fetched.isNull(), "unusable").when(fetched <= bar, "late")
-        rows = _increments(pending, days).withColumn("reason", reason)
-        set_aside_table(root, entity).replace(rows.where("reason IS NOT NULL").hint("rebalance"), days)
+        rows = merge.increments(days).withColumn("reason", reason)
+        set_aside.replace(rows.where("reason IS NOT NULL"), days)
         winners = latest_per_key(rows.where("reason IS NULL"), ["id", "version"], RECORD_RECENCY)
-        table.stage(winners, [date_id_of(day) for day in days])
+        table.stage(winners, [_version(day) for day in days])
         for day in days:
-            table.commit(date_id_of(day), {"ingestion_date": day, "watermark_micros": after[day]})
+            table.commit(_version(day), {"ingestion_date": day, "watermark_micros": after[day]})
     return table.read()
 
 
@@ -71,25 +82,72 @@ def upsert_books(
 ) -> DataFrame:
     """Upsert each day's books, however late they arrive, and return the log of all merges so far.
 
-    A day's log entry is its commit, so the table and its log cannot disagree.
+    A day's log entry is its commit, so the table and its log cannot disagree. Rows that turn up for a
+    merged day are upserted too, and are counted with the latest day merged by then.
     """
-    table = merged_table(records.sparkSession, root, "books")
-    note = table.last_note()
-    pending = _pending(records.where("id IS NOT NULL"), note, through)
-    for days in batched(landing_days(pending), days_per_pass):
-        incoming = _increments(pending, days)
-        stored = table.read(keys=incoming)
+    merge = _Merge(records.where("id IS NOT NULL"), root, "books", through)
+    table = merge.table
+
+    def upsert(incoming: DataFrame, days: dict[int, date]) -> None:
+        stored, note = table.read(keys=incoming), table.last_note()
         planned = materialize(plan_upserts(stored, incoming, "id", RECORD_RECENCY, ["ratings_count"]))
-        table.stage(planned.where("action != 'ignored'"), [date_id_of(day) for day in days])
-        for day in _daily_effects(planned):
+        table.stage(planned.where("action != 'ignored'"), list(days))
+        for effect in _effects(planned):
             note = {
-                "ingestion_date": day.ingestion_date,
-                **{action: day[action] for action in ACTIONS},
-                "table_rows": note.get("table_rows", 0) + day.inserted,
-                "total_ratings": note.get("total_ratings", 0) + day.ratings_gained,
+                "ingestion_date": days[effect.version],
+                **{action: effect[action] for action in ACTIONS},
+                "table_rows": note.get("table_rows", 0) + effect.inserted,
+                "total_ratings": note.get("total_ratings", 0) + effect.ratings_gained,
+                "version": effect.version,
             }
-            table.commit(date_id_of(day.ingestion_date), note)
-    return table.notes(MERGE_LOG)
+            table.commit(effect.version, note)
+
+    if (stragglers := merge.stragglers()) is not None:
+        upsert(stragglers, {merge.correction: merge.last_day})
+    for days in batched(landing_days(merge.pending), days_per_pass):
+        upsert(merge.increments(days), {_version(day): day for day in days})
+    totals = (F.max_by(name, "version").alias(name) for name in ("table_rows", "total_ratings"))
+    commits = table.notes(with_fields(MERGE_LOG, version=BIGINT))
+    return commits.groupBy("ingestion_date").agg(*(F.sum(name).alias(name) for name in ACTIONS), *totals)
+
+
+class _Merge:
+    """What a run of a merge has to do, by the ledger of the records that earlier commits dealt with."""
+
+    def __init__(self, records: DataFrame, root: str, entity: str, through: date | None):
+        self.table = merged_table(records.sparkSession, root, entity)
+        self.note = self.table.last_note()
+        self.last_day = date.fromisoformat(self.note["ingestion_date"]) if self.note else None
+        self.correction = max(self.table.versions(), default=0) + 1
+        self._ledger = LakeTable(f"{root}/{entity}_ledger", _LEDGER, ("version",), "record_id")
+        self._records = records if through is None else records.where(F.col("ingestion_date") <= through)
+        self.pending = self._records.where(F.col("ingestion_date") > self.last_day) if self.note else self._records
+
+    def stragglers(self) -> DataFrame | None:
+        """The new rows of merged days, if there are any, entered in the ledger under the next version."""
+        if not self.note:
+            return None
+        seen = self._ledger.read(self._records.sparkSession, self.table.versions())
+        merged_days = self._records.where(F.col("ingestion_date") <= self.last_day)
+        unseen = materialize(merged_days.select("record_id").distinct().join(seen, "record_id", "left_anti"))
+        if unseen.isEmpty():
+            return None
+        rows = with_keys(merged_days, unseen, "record_id").withColumn("version", F.lit(self.correction))
+        return self._entered(rows, [self.correction])
+
+    def increments(self, days: Sequence[date]) -> DataFrame:
+        """The rows of consecutive pending days, entered in the ledger under their days' versions."""
+        rows = self.pending.where(F.col("ingestion_date").between(days[0], days[-1]))
+        rows = rows.withColumn("version", date_id("ingestion_date").cast("bigint") * CORRECTIONS_PER_DAY)
+        return self._entered(rows, [_version(day) for day in days])
+
+    def _entered(self, rows: DataFrame, versions: list[int]) -> DataFrame:
+        self._ledger.replace(rows.select(*_LEDGER.names).distinct(), versions)
+        return rows
+
+
+def _version(day: date) -> int:
+    return date_id_of(day) * CORRECTIONS_PER_DAY
 
 
 def _watermarks(pending: DataFrame, fetched: Column, watermark: int | None) -> tuple[dict, dict]:
@@ -103,19 +161,8 @@ def _watermarks(pending: DataFrame, fetched: Column, watermark: int | None) -> t
     return before, after
 
 
-def _daily_effects(planned: DataFrame) -> list[Row]:
+def _effects(planned: DataFrame) -> list[Row]:
     action = F.col("action")
     gained = F.when(action == "ignored", 0).otherwise(summand("ratings_count") - summand("previous.ratings_count"))
     counts = (F.count_if(action == name).alias(name) for name in ACTIONS)
-    return sorted(planned.groupBy("ingestion_date").agg(*counts, F.sum(gained).alias("ratings_gained")).collect())
-
-
-def _pending(records: DataFrame, last_note: dict, through: date | None) -> DataFrame:
-    if last_note:
-        records = records.where(F.col("ingestion_date") > date.fromisoformat(last_note["ingestion_date"]))
-    return records if through is None else records.where(F.col("ingestion_date") <= through)
-
-
-def _increments(records: DataFrame, days: tuple[date, ...]) -> DataFrame:
-    of_these_days = records.where(F.col("ingestion_date").between(days[0], days[-1]))
-    return of_these_days.withColumn("version", date_id("ingestion_date"))
+    return sorted(planned.groupBy("version").agg(*counts, F.sum(gained).alias("ratings_gained")).collect())

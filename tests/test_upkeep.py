@@ -36,7 +36,7 @@ def stop_before_day_19(monkeypatch):
     commit = VersionedTable.commit
 
     def failing_once(table, version, note=None):
-        if version == 20240119:
+        if note["ingestion_date"] == day(19):
             monkeypatch.undo()
             raise OSError("stopped")
         commit(table, version, note)
@@ -61,6 +61,18 @@ def test_a_watermark_merge_survives_a_stop_and_loses_no_row(spark, tmp_path, sto
     assert data_files(tmp_path) == stored
 
 
+def test_rows_that_turn_up_for_a_merged_day_are_not_lost(spark, tmp_path):
+    root, straggler = str(tmp_path), {"ingestion_date": day(18), "id": "z", "ingestion_timestamp": at(18, 23)}
+    for landed in (LANDED[:4], [*LANDED[:4], straggler], [*LANDED[:4], straggler]):
+        merged = merges.merge_above_watermark(frame(spark, "review_records", landed), root, "reviews")
+        log = merges.upsert_books(frame(spark, "book_records", landed), root)
+    assert tuples(merged, "id") == [("a",), ("b",)]
+    set_aside = merges.set_aside_table(root, "reviews").read(spark)
+    assert tuples(set_aside, "record_id", "reason") == [(2, "unusable"), (4, "late")]
+    assert tuples(merges.merged_table(spark, root, "books").read(), "id") == [("a",), ("b",), ("z",)]
+    assert tuples(log) == [BOOK_LOG[0], (day(19), 1, 1, 0, 3, 1010)]
+
+
 @pytest.mark.parametrize("days_per_pass", [1, 7])
 def test_an_upsert_continues_with_the_first_unmerged_day(spark, tmp_path, stop_before_day_19, days_per_pass):
     books, root = frame(spark, "book_records", LANDED), str(tmp_path)
