@@ -1,4 +1,4 @@
-"""Tests and keys for embedding columns."""
+"""Tests for embedding columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,10 +12,3 @@ def is_usable(vector: Column | str, size: int = EMBEDDING_SIZE) -> Column:
     magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
     has_gaps = F.array_contains(vector, F.lit(float("nan")).cast("float"))
     return (F.array_size(vector) == size) & ~has_gaps & (magnitude > 0) & (magnitude < float("inf"))
-
-
-def direction_key(vector: Column | str, decimals: int = 4) -> Column:
-    """A hash shared by usable vectors that point the same way, whatever their length."""
-    magnitude = F.greatest(F.array_max(vector), -F.array_min(vector))
-    scaled = F.transform(F.array(magnitude), lambda m: F.transform(vector, lambda x: F.rint(x / m * 10**decimals)))
-    return F.xxhash64(scaled)

@@ -72,6 +72,40 @@ def best_matches(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     )
 
 
+def cell_paths(vectors: np.ndarray, tree: int, levels: int, directions: int) -> tuple[pa.Array, np.ndarray]:
+    """Each vector's way down a random tree, one byte per level, and a number that orders a cell at its bottom.
+
+    Every level splits its cells by the nearest of some random directions and their opposites.
+    """
+    planes = np.random.default_rng(tree).standard_normal((vectors.shape[1], levels * directions))
+    projected = (vectors @ (planes / np.linalg.norm(planes, axis=0))).reshape(len(vectors), levels, directions)
+    turns = np.concatenate([projected, -projected], axis=2).argmax(axis=2).astype(np.uint8)
+    paths = pa.Array.from_buffers(pa.binary(levels), len(vectors), [None, pa.py_buffer(turns)])
+    return paths.cast(pa.binary()), projected[:, -1, -1]
+
+
+def best_overlaps(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` candidates with the greatest Jaccard overlap, then the most in common, then the least id.
+
+    Both have ``id``, ``size`` and those of their ``members`` that can be shared.
+    """
+    candidates = candidates.sort_by([("size", "descending"), ("id", "ascending")])
+    members, k = pc.unique(pc.list_flatten(candidates["members"])), min(k, len(candidates))
+    seeking, offered = (_incidence(side["members"], members) for side in (queries, candidates))
+    sizes, other_sizes = np.asarray(queries["size"], np.float64), np.asarray(candidates["size"], np.float64)
+    pairs = []
+    for block in _blocks(np.arange(len(queries)), len(candidates)):
+        shared = seeking[block] @ offered.T
+        jaccard = shared / (sizes[block, None] + other_sizes - shared)
+        rows, columns = np.nonzero((jaccard >= np.partition(jaccard, -k, axis=1)[:, [-k]]) & (shared > 0))
+        columns = columns[np.lexsort([-jaccard[rows, columns], rows])]
+        leading = np.arange(len(rows)) - np.searchsorted(rows, rows) < k
+        pairs.append(np.array([block[rows], columns, shared[rows, columns]], np.int64)[:, leading])
+    own, others, shared = np.hstack(pairs)
+    found = candidates.select(["id", "size"]).take(others)
+    return pa.table([queries["id"].take(own), *found.columns, shared], ["item", "other", "other_size", "shared"])
+
+
 def component_leaders(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For each of the nodes ``0 .. size - 1``, the smallest node that the edges connect it to."""
     leader = np.arange(size)
@@ -94,13 +128,13 @@ def local_stars(edges: pa.Table) -> pa.Table:
 
 
 class TermMatrix:
-    """Documents, given as lists of terms from a sorted vocabulary, as sparse TF-IDF rows of length one."""
+    """Documents, given as lists of terms, as sparse TF-IDF rows of length one. Unknown terms are left out."""
 
     def __init__(self, documents: pa.Array, vocabulary: np.ndarray, term_weights: np.ndarray):
         self.shape = len(documents), len(vocabulary)
         owners = np.repeat(np.arange(len(documents)), np.asarray(pc.list_value_length(documents)))
-        terms = np.searchsorted(vocabulary, np.asarray(pc.list_flatten(documents)))
-        cells, counts = np.unique(owners * self.shape[1] + terms, return_counts=True)
+        terms = np.asarray(pc.index_in(pc.list_flatten(documents), pa.array(vocabulary)).fill_null(-1))
+        cells, counts = np.unique((owners * self.shape[1] + terms)[terms >= 0], return_counts=True)
         self.rows, self.columns = np.divmod(cells, self.shape[1])
         values = (1 + np.log(counts)) * term_weights[self.columns]
         self.values = values / np.sqrt(np.bincount(self.rows, values**2))[self.rows]
@@ -114,6 +148,14 @@ class TermMatrix:
         return np.array([np.bincount(self.columns, self.values * row[self.rows], self.shape[1]) for row in weights])
 
 
+def _incidence(lists: pa.ChunkedArray, values: pa.Array) -> np.ndarray:
+    """Which of the values each list holds."""
+    matrix = np.zeros((len(lists), len(values) + 1), np.float32)
+    columns = np.asarray(pc.index_in(pc.list_flatten(lists), values).fill_null(-1))
+    matrix[np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists))), columns] = 1
+    return matrix[:, :-1]
+
+
 def _blocks(vectors: np.ndarray, targets: int) -> list[np.ndarray]:
     step = max(1, SCORES_PER_STEP // targets)
     return [vectors[start : start + step] for start in range(0, len(vectors), step)]

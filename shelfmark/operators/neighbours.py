@@ -4,31 +4,28 @@ Inputs have a unique ``id`` and a usable ``vector``. Results have ``id``, ``neig
 ``cosine`` to six decimals, and a ``rank`` by cosine and then neighbour.
 """
 
-import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, StructType
 
-from shelfmark.functions.vectors import direction_key
-from shelfmark.operators.kernels import as_lists, best_matches, nearest_rows, regroup, unit_rows
+from shelfmark.operators.kernels import best_matches, cell_paths, regroup, unit_rows
 from shelfmark.operators.ranking import top_per_group
-from shelfmark.schemas import DOUBLE, struct_of
+from shelfmark.operators.tiles import search_in_tiles
+from shelfmark.schemas import BIGINT, DOUBLE, struct_of, with_fields
 from shelfmark.session import task_count
 from shelfmark.sources.scratch import materialize
 
 MAX_BROADCAST_QUERIES = 20_000
-MAX_CELLS = 65_536
-NEARBY_CELLS = 2
 ROWS_PER_TILE = 16_384
-TRAINING_ROWS_PER_CELL = 64
-TRAINING_PASSES = 2
-CALIBRATION_QUERIES = 512
+ROWS_PER_CELL = 512
+LEVELS, DIRECTIONS_PER_LEVEL = 8, 32
+FIRST_TREES = 4
+_CELLS_PER_TASK = 8
 
 
 def exact_neighbours(
@@ -41,92 +38,59 @@ def exact_neighbours(
     """
     queries, candidates = queries.select("id", "vector"), candidates.select("id", "vector")
     few = queries.limit(max_broadcast + 1).toArrow()
+    schema = _match_schema(queries, candidates)
     if len(few) <= max_broadcast:
-        matches = _scan(few, candidates, k, _match_schema(queries, candidates))
-    else:
-        matches = _compare_in_cells(queries.withColumn("cell", F.lit(0)), candidates.withColumn("cell", F.lit(0)), k)
-    return _ranked(matches, k)
+        return _ranked(_scan(few, candidates, k, schema), k)
+    return _ranked(search_in_tiles(queries, candidates, partial(best_matches, k=k), schema, ROWS_PER_TILE), k)
 
 
-def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.93) -> DataFrame:
+def approximate_neighbours(vectors: DataFrame, k: int, recall: float = 0.85, cell: int = ROWS_PER_CELL) -> DataFrame:
     """About the ``k`` nearest other vectors of every vector, with their true cosines.
 
-    Spherical k-means divides the vectors into about sqrt(n) cells, and each vector is compared with
-    the cells nearest to it. How many cells that takes depends on the data, so it is measured: it is
-    the smallest number that finds the share ``recall`` of a sample's true neighbours.
+    A random tree splits all vectors level by level. They are sorted by their way down it, and each
+    run of ``cell`` vectors is compared with itself, so cells are equally large however the vectors
+    crowd. Nothing is fitted and no vector is left out. The forest grows by half until, over all
+    vectors, the share ``recall`` of the neighbours that the new trees find had been found before.
     """
-    spark, vectors = vectors.sparkSession, vectors.select("id", "vector")
-    # Of vectors that point the same way, only the first few can be anyone's neighbours.
-    distinct = top_per_group(vectors.withColumn("direction", direction_key("vector")), ["direction"], ["id"], k + 1)
-    candidates = materialize(distinct.select("id", "vector"))
-    size = candidates.count()
-    if size == 0:
-        return exact_neighbours(candidates, candidates, k)
-    centres = _train_centres(candidates, size)
-    probes = _calibrate(candidates, _draw(candidates, size, CALIBRATION_QUERIES, "calibration"), centres, k, recall)
-    homes = materialize(candidates.withColumn("cell", _nearest_cells(spark, centres, 1)[0]))
-    visits = materialize(vectors.withColumn("cells", _nearest_cells(spark, centres, max(probes, NEARBY_CELLS))))
-
-    def search(seekers: DataFrame, first: int, count: int) -> DataFrame:
-        in_cells = seekers.withColumn("cell", F.explode(F.slice("cells", first, count))).drop("cells")
-        return _compare_in_cells(in_cells, homes, k + 1).where("id != neighbour")
-
-    nearby = _ranked(search(visits, 1, NEARBY_CELLS), k)
-    if probes <= NEARBY_CELLS:
-        return nearby
-    # The nearest cells settle most of a list, so the others report only what could still enter it.
-    nearby = materialize(nearby)
-    floors = nearby.where(F.col("rank") == k).selectExpr("id", "cosine AS floor")
-    farther = search(visits.join(floors, "id", "left").fillna({"floor": -1.0}), NEARBY_CELLS + 1, probes)
-    return _ranked(nearby.drop("rank").unionByName(farther), k)
-
-
-def _train_centres(vectors: DataFrame, size: int) -> np.ndarray:
-    """Cell centres. They start from sampled vectors, so a dense region gets its share of the cells."""
-    cells = min(math.isqrt(size), MAX_CELLS)
-    centres = unit_rows(_draw(vectors, size, cells, "centres")["vector"])
-    length = F.expr("sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))")
-    training = _thinned(vectors, TRAINING_ROWS_PER_CELL * cells / size, "training").withColumn("length", length)
-    total = F.expr(f"array({', '.join(f'sum(vector[{axis}] / length)' for axis in range(centres.shape[1]))})")
-    for _ in range(TRAINING_PASSES):
-        cell = _nearest_cells(vectors.sparkSession, centres, 1)[0]
-        sums = training.withColumn("cell", cell).groupBy("cell").agg(total.alias("vector")).toArrow()
-        centres = unit_rows(sums.sort_by("cell")["vector"])
-    return centres
-
-
-def _calibrate(vectors: DataFrame, sample: pa.Table, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many of its nearest cells a vector has to visit."""
-    truth = _ranked(_scan(sample, vectors, k + 1, _match_schema(vectors, vectors)).where("id != neighbour"), k)
-    found = vectors.toDF("neighbour", "vector").join(F.broadcast(truth), "neighbour").toArrow()
-    if not len(found):
-        return 1
-    homes = nearest_rows(unit_rows(found["vector"]), centres, 1)[:, 0]
-    closeness = unit_rows(sample["vector"]) @ centres.T
-    seekers = np.asarray(pc.index_in(found["id"], sample["id"].combine_chunks()))
-    needed = [np.count_nonzero(closeness[row] >= closeness[row, home]) for row, home in zip(seekers, homes)]
-    return int(np.quantile(needed, recall, method="higher"))
-
-
-def _draw(vectors: DataFrame, size: int, count: int, seed: str) -> pa.Table:
-    """``count`` of ``size`` vectors at random. Thinning first keeps the tasks' short lists short."""
-    ample = _thinned(vectors, (2 * count + 100) / size, seed)
-    return ample.orderBy(F.xxhash64(F.lit(seed), "id")).limit(count).toArrow()
-
-
-def _thinned(vectors: DataFrame, share: float, seed: str) -> DataFrame:
-    """A sample that is the same whenever a task is repeated."""
-    return vectors.where(F.pmod(F.xxhash64(F.lit(seed), "id"), 2**40) < share * 2**40)
-
-
-def _nearest_cells(spark: SparkSession, centres: np.ndarray, count: int) -> Column:
-    shared = spark.sparkContext.broadcast(centres)
-
-    @F.arrow_udf("array<int>")
-    def cells(vectors: pa.Array) -> pa.Array:
-        return as_lists(nearest_rows(unit_rows(vectors), shared.value, count).astype(np.int32))
-
-    return cells("vector")
+    vectors = materialize(vectors.select("id", "vector"))
+    size, trees = vectors.count(), FIRST_TREES
+    nearest = materialize(_ranked(_search_trees(vectors, size, range(trees), k, cell), k))
+    while True:
+        floors = nearest.where(F.col("rank") == k).selectExpr("id", "cosine + 5e-7 AS floor")
+        seekers = vectors.join(floors, "id", "left").fillna({"floor": -1.0})
+        found = materialize(_search_trees(seekers, size, range(trees, trees := trees + trees // 2), k, cell))
+        new = found.join(nearest, ["id", "neighbour"], "left_anti")
+        is_enough = new.count() <= (1 - recall) * found.count()
+        nearest = _ranked(nearest.drop("rank").unionByName(new), k)
+        if is_enough:
+            return nearest
+        nearest = materialize(nearest)
+
+
+def _search_trees(vectors: DataFrame, size: int, trees: range, k: int, cell: int) -> DataFrame:
+    """The distinct matches that these trees offer, and that reach a vector's ``floor`` if it has one."""
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            units = unit_rows(batch["vector"])
+            for tree in trees:
+                way = np.full(len(batch), tree), *cell_paths(units, tree, LEVELS, DIRECTIONS_PER_LEVEL)
+                yield pa.record_batch([*batch.columns, *way], [*batch.column_names, "tree", "path", "place"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in regroup(batches, _CELLS_PER_TASK * cell):
+            borders = np.flatnonzero(np.diff(np.asarray(rows["tree"]))) + 1
+            for in_tree in np.split(np.arange(len(rows)), borders):
+                for members in np.array_split(in_tree, -(-len(in_tree) // cell)):
+                    neighbours = rows.slice(members[0], len(members))
+                    yield from best_matches(neighbours, neighbours, k + 1).to_batches()
+
+    placed = vectors.mapInArrow(descend, with_fields(vectors.schema, tree=BIGINT, path=BinaryType(), place=DOUBLE))
+    tasks = min(task_count(vectors.sparkSession), size * len(trees) // (_CELLS_PER_TASK * cell) + 1)
+    order = "tree", "path", "place", "id"
+    in_cells = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order).drop("path", "place")
+    matches = in_cells.mapInArrow(compare, _match_schema(vectors, vectors)).where("id != neighbour")
+    return matches.groupBy("id", "neighbour").agg(F.max("cosine").alias("cosine"))
 
 
 def _scan(queries: pa.Table, candidates: DataFrame, k: int, schema: StructType) -> DataFrame:
@@ -140,29 +104,6 @@ def _scan(queries: pa.Table, candidates: DataFrame, k: int, schema: StructType)
     return candidates.where(F.lit(len(queries) > 0)).mapInArrow(match, schema)
 
 
-def _compare_in_cells(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` candidates per query and tile. A crowded cell is cut into tiles of bounded size."""
-    schema = _match_schema(queries, candidates)
-    nothing = to_arrow_schema(schema).empty_table()
-
-    def match(seeking: pa.Table, offered: pa.Table) -> pa.Table:
-        return best_matches(seeking, offered, k) if len(seeking) and len(offered) else nothing
-
-    def cuts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_TILE).alias(name))
-
-    # One row per cell, so at most MAX_CELLS.
-    grid = F.broadcast(cuts(queries, "row").join(cuts(candidates, "column"), "cell"))
-
-    def tiles(rows: DataFrame, split: str, copy: str) -> GroupedData:
-        places = {split: F.pmod(F.xxhash64("id"), split), copy: F.explode(F.sequence(F.lit(0), F.col(copy) - 1))}
-        tile = ("cell", "row", "column")
-        placed = rows.join(grid, "cell").withColumns(places)
-        return placed.repartition(task_count(rows.sparkSession), *tile).groupBy(*tile)
-
-    return tiles(queries, "row", "column").cogroup(tiles(candidates, "column", "row")).applyInArrow(match, schema)
-
-
 def _match_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
     return struct_of(id=queries.schema["id"].dataType, neighbour=candidates.schema["id"].dataType, cosine=DOUBLE)
 

@@ -1,45 +1,38 @@
 """The exact top-k of items that share the most members, such as books that share readers."""
 
-from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.operators.joins import salted_join
+from shelfmark.operators.kernels import best_overlaps
 from shelfmark.operators.ranking import top_per_group
+from shelfmark.operators.tiles import search_in_tiles
+from shelfmark.schemas import BIGINT, struct_of
 from shelfmark.session import task_count
 from shelfmark.sources.scratch import materialize
 
 PROLIFIC_ABOVE = 256
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """How an item's partners are ordered. More shared members must never rank a partner lower."""
-
-    measures: tuple[str, ...]
-    prefers_small: bool
-
-    def size_order(self, size: str) -> Column:
-        return F.asc(size) if self.prefers_small else F.desc(size)
-
-
-BY_JACCARD = Ranking(("jaccard", "shared"), prefers_small=True)
-BY_SHARED = Ranking(("shared",), prefers_small=False)
+DOMINANT_SHARE = 1 / 32
+PROFILES_PER_TILE = 4096
+# The members of a larger item are never gathered in one task.
+LARGEST_GATHERED = 10_000
 
 
 def top_overlaps(
-    memberships: DataFrame, k: int, ranking: Ranking = BY_JACCARD, prolific_above: int = PROLIFIC_ABOVE
+    memberships: DataFrame, k: int, prolific_above: int = PROLIFIC_ABOVE, dominant_share: float = DOMINANT_SHARE
 ) -> DataFrame:
     """For each item in ``item, member`` rows, the first ``k`` others that share a member with it.
 
-    Returns ``item``, ``size``, ``other``, ``other_size``, ``shared``, ``jaccard`` and ``rank``. Ties
-    break on ``other``. Every member counts, and the result is exact.
+    Returns ``item``, ``size``, ``other``, ``other_size``, ``shared``, ``jaccard`` and a ``rank`` by
+    Jaccard overlap, shared members and ``other``. Every member counts, and the result is exact.
 
-    Items meet through the members that they share. An ordinary member offers all its items as
-    partners, which costs at most ``prolific_above`` pairs per row. A prolific one offers only the
-    items that it can lift into a top ``k`` (see :func:`_outranked`), and its share in the other pairs
-    is looked up afterwards. A member of every item thus adds ``k + 1`` pairs per item.
+    A pair only needs finding through its least active shared member; the others are looked up
+    afterwards. An ordinary member offers all its items as partners, which costs at most
+    ``prolific_above`` pairs per row. A prolific one offers only the items that it can lift into a top
+    ``k`` (see :func:`_outranked`). Those who hold ``dominant_share`` of all items are never joined: all
+    of them together add ``k`` pairs per item (see :func:`_best_by_dominant`).
     """
     distinct = materialize(memberships.select("item", "member").distinct())
     sizes = distinct.groupBy("item").agg(F.count("*").alias("size"))
@@ -49,28 +42,51 @@ def top_overlaps(
 
     prolific = rows.where(F.col("activity") > prolific_above)
     if prolific.isEmpty():
-        pairs = _count_meetings(rows, rows, prolific_above)
-    else:
-        withheld = materialize(_outranked(prolific, k, ranking))
-        offered = rows.join(withheld, ["member", "item"], "left_anti")
-        pairs = _add_withheld(materialize(_count_meetings(rows, offered, prolific_above)), withheld, prolific)
+        return _ranked(_count_meetings(rows, rows, prolific_above), k)
+
+    is_dominant = F.col("activity") > max(prolific_above, dominant_share * sizes.count())
+    dominant = rows.where(is_dominant)
+    withheld = materialize(_outranked(prolific, k).where(~is_dominant).unionByName(dominant).select("member", "item"))
+    met = _count_meetings(rows.where(~is_dominant), rows.join(withheld, ["member", "item"], "left_anti"), prolific_above)
+    pairs = _summed(met.unionByName(_best_by_dominant(dominant, k).withColumn("shared", F.lit(0))))
+    return _ranked(_add_withheld(materialize(pairs), withheld, prolific), k)
 
+
+def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     scored = pairs.withColumn("jaccard", F.expr("shared / (size + other_size - shared)"))
-    order = [*map(F.desc, ranking.measures), ranking.size_order("other_size"), "other"]
-    return top_per_group(scored, ["item"], order, k)
+    return top_per_group(scored, ["item"], [F.desc("jaccard"), F.desc("shared"), "other"], k)
 
 
-def _outranked(prolific: DataFrame, k: int, ranking: Ranking) -> DataFrame:
-    """The ``member, item`` rows through which no top-``k`` partner has to be found.
+def _outranked(prolific: DataFrame, k: int) -> DataFrame:
+    """The rows through which no top-``k`` partner has to be found.
 
-    A pair only needs finding through its least active shared member. Take that member's items that
-    have the very same more active members. Any of them shares at least those same members with the
-    other side of the pair, so they rank by size and id alone, and only the first ``k + 1`` can win.
+    Take a member's items that have the very same more active members. Where it is the least active
+    shared member, any of them shares at least those same members with the other side of the pair, so
+    they rank by size and id alone, and only the first ``k + 1`` can win.
     """
+    gathered = prolific.where(F.col("size") <= LARGEST_GATHERED)
     more_active_first = Window.partitionBy("item").orderBy(F.desc("activity"), "member")
-    alike = prolific.withColumn("company", F.bit_xor(F.xxhash64("member")).over(more_active_first))
-    leading = top_per_group(alike, ["member", "company"], [ranking.size_order("size"), "item"], k + 1)
-    return prolific.select("member", "item").join(leading, ["member", "item"], "left_anti")
+    alike = gathered.withColumn("company", F.bit_xor(F.xxhash64("member")).over(more_active_first))
+    leading = top_per_group(alike, ["member", "company"], ["size", "item"], k + 1)
+    return gathered.join(leading, ["member", "item"], "left_anti")
+
+
+def _best_by_dominant(dominant: DataFrame, k: int) -> DataFrame:
+    """Each item's best partners if only dominant members were shared, which includes all that share no other.
+
+    There are few such members, so an item's *profile* of them and its size is short, and overlaps are
+    small matrix products. Equal profiles search once, and only the first ``k + 1`` of their items can be found.
+    """
+    items = dominant.groupBy("item", "size").agg(F.sort_array(F.collect_list("member")).alias("members"))
+    items = materialize(items.select("item", F.struct("size", "members").alias("profile")))
+    leading = materialize(top_per_group(items, ["profile"], ["item"], k + 1).selectExpr("item AS id", "profile.*", "rank"))
+    seekers, kind = leading.where("rank = 1"), items.schema["item"].dataType
+    schema = struct_of(item=kind, other=kind, other_size=BIGINT, shared=BIGINT)
+    found = search_in_tiles(seekers, leading, partial(best_overlaps, k=k + 1), schema, PROFILES_PER_TILE)
+    best = _ranked(found.join(seekers.selectExpr("id AS item", "size", "members"), "item"), k + 1)
+    partners = best.select(F.struct("size", "members").alias("profile"), "other", "other_size")
+    pairs = salted_join(items, partners, "profile", "item").where("item != other")
+    return pairs.select("item", "profile.size", "other", "other_size")
 
 
 def _count_meetings(rows: DataFrame, offered: DataFrame, items_per_tile: int) -> DataFrame:
@@ -92,4 +108,8 @@ def _add_withheld(pairs: DataFrame, withheld: DataFrame, prolific: DataFrame) ->
     """Complete each pair's count with the shared members that did not offer the other item."""
     silent = salted_join(pairs, withheld.withColumnRenamed("item", "other"), "other", "item")
     missed = silent.join(prolific, ["member", "item"], "left_semi").withColumn("shared", F.lit(1)).drop("member")
-    return pairs.unionByName(missed).groupBy("item", "size", "other", "other_size").agg(F.sum("shared").alias("shared"))
+    return _summed(pairs.unionByName(missed))
+
+
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "size", "other", "other_size").agg(F.sum("shared").alias("shared"))

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import salted_join
+
 FRAGMENT_LENGTH = 4
 MAX_BROADCAST_BYTES = 8 * 2**20
 
@@ -13,20 +15,21 @@ def substring_join(texts: DataFrame, text: str, terms: DataFrame, term: str) ->
     Null and empty terms match nothing. Each term is filed under one short fragment of itself, so a
     text meets only the terms whose fragment it has, through an equi-join. The whole term is then
     looked for in the whole text. Terms of up to ``MAX_BROADCAST_BYTES`` in all are sent to the
-    texts; beyond that both sides are shuffled by fragment.
+    texts; beyond that both sides are shuffled by fragment, and frequent fragments are salted.
     """
     filed = terms.withColumn("_needle", F.lower(term)).where("_needle != ''")
     middle = F.greatest(F.expr(f"(length(_needle) - {FRAGMENT_LENGTH}) DIV 2 + 1"), F.lit(1)).cast("int")
     filed = filed.withColumn("_fragment", F.substr("_needle", middle, F.lit(FRAGMENT_LENGTH)))
     row_bytes = F.octet_length(F.to_json(F.struct("*")))
     lengths, total_bytes = filed.agg(F.collect_set(F.length("_fragment")), F.sum(row_bytes)).first()
-    if (total_bytes or 0) <= MAX_BROADCAST_BYTES:
-        filed = F.broadcast(filed)
 
     patterns = (f"(?s)(?=(.{{{size}}}))" for size in lengths or [FRAGMENT_LENGTH])
     overlapping = (F.regexp_extract_all("_haystack", F.lit(pattern), 1) for pattern in patterns)
     fragments = texts.withColumn("_haystack", F.lower(text)).withColumn(
         "_fragment", F.explode(F.array_distinct(F.concat(*overlapping)))
     )
-    matches = fragments.join(filed, "_fragment").where(F.contains("_haystack", "_needle"))
-    return matches.select(*terms.columns, *texts.columns)
+    if (total_bytes or 0) <= MAX_BROADCAST_BYTES:
+        met = fragments.join(F.broadcast(filed), "_fragment")
+    else:
+        met = salted_join(fragments.withColumn("_row", F.xxhash64(*texts.columns)), filed, "_fragment", "_row")
+    return met.where(F.contains("_haystack", "_needle")).select(*terms.columns, *texts.columns)

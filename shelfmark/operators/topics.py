@@ -6,15 +6,20 @@ the same size for any corpus, and each pass is one scan of the documents.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from shelfmark.functions.text import fold_case
+from shelfmark.operators.filters import filter_computed
 from shelfmark.operators.kernels import TermMatrix, as_lists
+from shelfmark.schemas import DOUBLE, INT, struct_of
 from shelfmark.sources.scratch import materialize
 
 # Han text is written without spaces, so each of its characters counts as a word.
@@ -24,31 +29,75 @@ SPARE_AXES = 16
 PASSES = 4
 NUMBERS_PER_BLOCK = 8192
 TASKS_PER_PARTIAL_SUM = 256
+MODEL_ROWS = struct_of(term=INT, weight=DOUBLE, axes=ArrayType(DOUBLE))
 
 
-def embed_texts(rows: DataFrame, key: str, text: str, size: int, passes: int = PASSES, seed: int = 0) -> DataFrame:
-    """A unit ``embedding`` of ``size`` numbers for every row whose text has a letter.
+@dataclass(frozen=True)
+class TextModel:
+    """The terms that occurred, in order, with their weights and one row of ``axes`` per dimension.
 
-    Case, punctuation and the amount of white space make no difference.
+    Words that fall into the same one of the ``buckets`` are one term, so a larger vocabulary wants more
+    of them. Case, punctuation and the amount of white space make no difference.
     """
+
+    buckets: int
+    vocabulary: np.ndarray
+    weights: np.ndarray
+    axes: np.ndarray
+
+    @classmethod
+    def learn(
+        cls, rows: DataFrame, key: str, text: str, size: int, passes: int = PASSES, buckets: int = TERM_BUCKETS
+    ) -> tuple[Self, DataFrame]:
+        """A model of ``size`` dimensions, and the embeddings of the rows that it was learned from."""
+        documents = materialize(_terms(rows, key, text, buckets))
+        counts = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
+        counts = counts.toArrow().sort_by("term")
+        vocabulary = np.asarray(counts["term"])
+        weights = np.log((documents.count() + 1) / np.asarray(counts["count"]))
+        axes = _leading_axes(documents, vocabulary, weights, size, passes, np.random.default_rng(0))
+        model = cls(buckets, vocabulary, weights, axes)
+        return model, model._embed_terms(documents, key)
+
+    @classmethod
+    def from_rows(cls, rows: DataFrame, buckets: int, size: int) -> Self:
+        table = rows.toArrow().sort_by("term")
+        axes = np.asarray(pc.list_flatten(table["axes"])).reshape(-1, size).T
+        return cls(buckets, np.asarray(table["term"]), np.asarray(table["weight"]), axes)
+
+    def to_rows(self, spark: SparkSession) -> DataFrame:
+        columns = [self.vocabulary, self.weights, as_lists(self.axes.T)]
+        return spark.createDataFrame(pa.table(columns, MODEL_ROWS.names), MODEL_ROWS)
+
+    def embed(self, rows: DataFrame, key: str, text: str) -> DataFrame:
+        """A unit ``embedding`` for every row whose text has a letter and a known term."""
+        return filter_computed(self._embed_terms(_terms(rows, key, text, self.buckets), key), "embedding IS NOT NULL")
+
+    def _embed_terms(self, documents: DataFrame, key: str) -> DataFrame:
+        model = documents.sparkSession.sparkContext.broadcast((self.vocabulary, self.weights, self.axes))
+
+        @F.arrow_udf("array<float>")
+        def embed(batch: pa.Array) -> pa.Array:
+            known_terms, term_weights, topic_axes = model.value
+            vectors = TermMatrix(batch, known_terms, term_weights).project(topic_axes).T
+            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+            units = as_lists((vectors / np.where(lengths > 0, lengths, 1)).astype(np.float32))
+            return pc.if_else(lengths[:, 0] > 0, units, None)
+
+        return documents.select(key, embed("terms").alias("embedding"))
+
+
+def embed_texts(
+    rows: DataFrame, key: str, text: str, size: int, passes: int = PASSES, buckets: int = TERM_BUCKETS
+) -> DataFrame:
+    """A unit ``embedding`` of ``size`` numbers for every row whose text has a letter."""
+    return TextModel.learn(rows, key, text, size, passes, buckets)[1]
+
+
+def _terms(rows: DataFrame, key: str, text: str, buckets: int) -> DataFrame:
     words = F.regexp_extract_all(fold_case(text), F.lit(WORD), 0)
-    terms = F.transform(words, lambda word: F.pmod(F.xxhash64(word), TERM_BUCKETS).cast("int"))
-    documents = materialize(rows.where(F.col(text).rlike(r"\p{L}")).select(key, terms.alias("terms")))
-    counts = documents.select(F.explode(F.array_distinct("terms")).alias("term")).groupBy("term").count()
-    counts = counts.toArrow().sort_by("term")
-    vocabulary = np.asarray(counts["term"])
-    weights = np.log((documents.count() + 1) / np.asarray(counts["count"]))
-
-    axes = _leading_axes(documents, vocabulary, weights, size, passes, np.random.default_rng(seed))
-    model = rows.sparkSession.sparkContext.broadcast((vocabulary, weights, axes))
-
-    @F.arrow_udf("array<float>")
-    def embed(batch: pa.Array) -> pa.Array:
-        known_terms, term_weights, topic_axes = model.value
-        vectors = TermMatrix(batch, known_terms, term_weights).project(topic_axes).T
-        return as_lists((vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32))
-
-    return documents.select(key, embed("terms").alias("embedding"))
+    terms = F.transform(words, lambda word: F.pmod(F.xxhash64(word), buckets).cast("int"))
+    return rows.where(F.col(text).rlike(r"\p{L}")).select(key, terms.alias("terms"))
 
 
 def _leading_axes(

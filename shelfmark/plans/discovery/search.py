@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shelfmark.functions.vectors import is_usable
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.neighbours import exact_neighbours
-from shelfmark.operators.ranking import top_per_group
+from shelfmark.operators.ranking import SHORT_LIST, top_per_group
 from shelfmark.operators.substring import substring_join
 from shelfmark.plans.silver.catalog import with_each_author
 from shelfmark.sources.scratch import materialize
@@ -25,13 +25,21 @@ def search_books(books: DataFrame, searches: DataFrame) -> DataFrame:
         ((page - 1) * size).alias("skipped"),
         (page * size).alias("last_rank"),
     )
-    deepest = requests.agg(F.max("last_rank")).first()[0] or 1
-    matches = substring_join(books.select("book_id", "title", "ratings_count"), "title", requests, "term")
-    return (
-        top_per_group(matches, ["search_id"], [F.desc_nulls_last("ratings_count"), "book_id"], deepest)
-        .where("rank > skipped AND rank <= last_rank")
-        .select("search_id", "search_query", "rank", "book_id", "title", "ratings_count")
-    )
+    titles = books.select("book_id", "title", "ratings_count")
+
+    def answer(asked: DataFrame, depth: int) -> DataFrame:
+        matches = substring_join(titles, "title", asked, "term")
+        return (
+            top_per_group(matches, ["search_id"], [F.desc_nulls_last("ratings_count"), "book_id"], depth)
+            .where("rank > skipped AND rank <= last_rank")
+            .select("search_id", "search_query", "rank", "book_id", "title", "ratings_count")
+        )
+
+    # Only the matches of searches for very deep pages need a full sort.
+    is_deep = F.col("last_rank") > SHORT_LIST
+    usual, deepest = requests.agg(F.max(F.when(~is_deep, F.col("last_rank"))), F.max("last_rank")).first()
+    answers = answer(requests.where(~is_deep), usual or 1)
+    return answers if deepest == usual else answers.union(answer(requests.where(is_deep), deepest))
 
 
 def author_lookup(authors: DataFrame, books: DataFrame, searches: DataFrame) -> DataFrame:

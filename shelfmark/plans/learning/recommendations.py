@@ -1,67 +1,66 @@
-"""Recommending unread books from what readers with the same likes also liked."""
+"""Recommending unread books from the tastes that readers' likes reveal."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfmark.operators.communities import item_communities
 from shelfmark.operators.joins import salted_join
-from shelfmark.operators.overlap import BY_SHARED, top_overlaps
 from shelfmark.operators.ranking import number_rows, top_per_group
 from shelfmark.plans.discovery.related import LIKED_FROM_STARS
 from shelfmark.sources.scratch import materialize
 
-RELATED_PER_BOOK = 10
-# How much a reader's own likes count against plain popularity.
-TASTE_WEIGHT = 0.1
-# A single shared fan is mostly chance, and so is a share of very few fans.
-CHANCE_FANS, PRIOR_FANS = 0.7, 5
+TASTES = 48
+# How much one like of a reader counts against plain popularity.
+TASTE_WEIGHT = 0.08
 PLACES_PER_ROW = 1024
+_ALL_BOOKS = -1
 
 
-def recommend_books(reviews: DataFrame, k: int = 10) -> DataFrame:
-    """For every reader who liked something, ``k`` liked books that they have not reviewed.
+def recommend_books(reviews: DataFrame, k: int = 10, tastes: int = TASTES) -> DataFrame:
+    """For every reader who liked something, the ``k`` liked books with the best score that they have not reviewed.
 
-    A book's ``score`` is its share of all likes plus, for each book that the reader liked, a part of
-    the share of that book's fans who liked this one too. Candidates are the books related to the
-    reader's likes and enough of the most liked books to fill the list, so the work grows with the
-    reviews and never with readers times books.
+    Books that the same readers like form a *taste*. A book's ``score`` is its share of all likes plus,
+    for each like that the reader gave in its taste, a part of its share of that taste's likes. Within
+    a taste all readers therefore agree on one chart. Each chart is followed down to where ``k`` books
+    must be unread, which finds the exact best books with work that grows with the reviews.
     """
     history = materialize(
         reviews.where("user_id IS NOT NULL AND book_id IS NOT NULL")
         .groupBy("user_id", "book_id")
         .agg(F.bool_or(F.col("rating") >= LIKED_FROM_STARS).alias("liked"))
     )
-    likes = history.where("liked").drop("liked")
-    already_read = history.select("user_id", "book_id", F.lit(True).alias("read"))
-    candidates = (
-        _related_to_likes(likes)
-        .unionByName(_most_liked(history, likes, k), allowMissingColumns=True)
-        .unionByName(already_read, allowMissingColumns=True)
+    likes = history.where("liked").selectExpr("book_id AS item", "user_id AS member")
+    entries = item_communities(likes, tastes).selectExpr(
+        "item AS book_id", "size AS fans", f"explode(array(community, {_ALL_BOOKS})) AS chart"
     )
-    score = F.max("fans") / max(likes.count(), 1) + F.zeroifnull(F.sum("affinity")) * TASTE_WEIGHT
-    unread = candidates.groupBy("user_id", "book_id").agg(score.alias("score"), F.count("read").alias("read"))
-    ranked = top_per_group(unread.where("read = 0"), ["user_id"], [F.desc("score"), "book_id"], k)
-    return ranked.select("user_id", "rank", "book_id", "score")
-
-
-def _related_to_likes(likes: DataFrame) -> DataFrame:
-    overlaps = top_overlaps(likes.selectExpr("book_id AS item", "user_id AS member"), RELATED_PER_BOOK, BY_SHARED)
-    # Decimals add up to the same sum in any order, which keeps ranks repeatable.
-    affinity = ((F.col("shared") - CHANCE_FANS) / (F.col("size") + PRIOR_FANS)).cast("decimal(8, 7)")
-    related = overlaps.select(F.col("item").alias("book_id"), "other", "other_size", affinity.alias("affinity"))
-    return salted_join(likes, related, "book_id", "user_id").selectExpr(
-        "user_id", "other AS book_id", "other_size AS fans", "affinity"
+    charts = number_rows(entries, [F.desc("fans"), "book_id"], "place", keys=["chart"])
+    charts = charts.select(F.struct("chart", "place").alias("entry"), "book_id", "fans")
+    offers = salted_join(_wanted_places(history, entries, k), charts, "entry", "user_id")
+    unread = (
+        offers.selectExpr("user_id", "book_id", "fans * worth AS score")
+        .unionByName(history.selectExpr("user_id", "book_id", "true AS read"), allowMissingColumns=True)
+        .groupBy("user_id", "book_id")
+        .agg(F.max("score").alias("score"), F.count("read").alias("read"))
+        .where("read = 0")
     )
+    return top_per_group(unread, ["user_id"], [F.desc("score"), "book_id"], k).select("user_id", "rank", "book_id", "score")
 
 
-def _most_liked(history: DataFrame, likes: DataFrame, k: int) -> DataFrame:
-    """For each reader, the top of the popularity chart down to where ``k`` books must be unread."""
-    fans = likes.groupBy("book_id").agg(F.count("*").alias("fans"))
-    chart = number_rows(fans, [F.desc("fans"), "book_id"], "place")
-    readers = history.groupBy("user_id").agg((F.count("*") + k).alias("depth"), F.bool_or("liked").alias("liked"))
-    places = (
-        readers.where("liked")
-        .selectExpr("user_id", "depth", f"explode(sequence(1, depth, {PLACES_PER_ROW})) AS start")
-        .repartition("user_id", "start")
-        .selectExpr("user_id", f"explode(sequence(start, least(start + {PLACES_PER_ROW - 1}, depth))) AS place")
+def _wanted_places(history: DataFrame, entries: DataFrame, k: int) -> DataFrame:
+    """The top places of each chart in which a reader liked a book, with what a fan there is ``worth`` to them."""
+    interests = (
+        salted_join(history, entries, "book_id", "user_id")
+        .groupBy("user_id", "chart")
+        .agg((F.count("*") + k).alias("depth"), F.count_if("liked").alias("likes"))
+        .where("likes > 0")
+    )
+    # One row for each taste.
+    totals = F.broadcast(entries.groupBy("chart").agg(F.sum("fans").alias("total")))
+    worth = F.when(F.col("chart") == _ALL_BOOKS, 1).otherwise(F.col("likes") * TASTE_WEIGHT) / F.col("total")
+    return (
+        materialize(interests.join(totals, "chart").withColumn("worth", worth))
+        .withColumn("start", F.expr(f"explode(sequence(1, depth, {PLACES_PER_ROW}))"))
+        .repartition("user_id", "chart", "start")
+        .withColumn("place", F.expr(f"explode(sequence(start, least(start + {PLACES_PER_ROW - 1}, depth)))"))
+        .select("user_id", "worth", F.struct("chart", "place").alias("entry"))
     )
-    return salted_join(places, chart, "place", "user_id").select("user_id", "book_id", "fans")

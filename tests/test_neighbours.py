@@ -49,6 +49,21 @@ def test_unclustered_vectors_of_which_a_third_point_the_same_way(spark):
     assert recall_of(tuples(found, "id", "rank", "neighbour", "cosine"), vectors) > 0.88
 
 
+def test_compared_pairs_grow_far_slower_than_all_pairs_on_unclustered_vectors(spark, monkeypatch):
+    compared, search_trees = {}, neighbours._search_trees
+
+    def counting(vectors, size, trees, k, cell):
+        compared[size] = trees.stop * size * cell
+        return search_trees(vectors, size, trees, k, cell)
+
+    monkeypatch.setattr(neighbours, "_search_trees", counting)
+    for size in (1000, 8000):
+        vectors = np.float32(np.random.default_rng(size).normal(size=(size, 32)))
+        found = neighbours.approximate_neighbours(frame_of(spark, SCHEMA, enumerate(vectors.tolist())), 10, cell=128)
+        assert recall_of(tuples(found, "id", "rank", "neighbour", "cosine"), vectors) > 0.88
+    assert compared[8000] < 8**1.5 * compared[1000]
+
+
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_nearest_books_of_the_catalogue(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -15,7 +15,7 @@ from shelfmark.operators.history import change_periods
 from shelfmark.operators.joins import salted_join
 from shelfmark.operators.ranking import number_rows, page_of, top_per_group
 from shelfmark.operators.substring import substring_join
-from shelfmark.session import setting
+from shelfmark.session import default_setting
 from tests.support import frame_of, tuples
 
 
@@ -28,8 +28,8 @@ def rng() -> random.Random:
 def many_tasks(spark):
     """Plan as on a cluster: nothing is small enough to broadcast or to gather in one task."""
     with (
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
     ):
         yield
 
@@ -149,15 +149,15 @@ def test_components_over_a_long_chain_and_a_hub(spark, rng):
         changed = {node: smallest[label] for node, label in rows if smallest[label] < leaders[node]}
         leaders |= changed
 
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+    with default_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
         found = connect_by_label(frame_of(spark, "node string, label string", rows), edges_per_batch=2)
     assert tuples(found) == sorted((node, leader) for node, leader in leaders.items() if node != leader)
 
 
-@pytest.mark.parametrize(
-    ("ranking", "prolific_above"), [(overlap.BY_JACCARD, 5), (overlap.BY_SHARED, 5), (overlap.BY_JACCARD, 500)]
-)
-def test_top_overlaps_are_exact_with_prolific_members(spark, rng, ranking, prolific_above):
+@pytest.mark.parametrize(("prolific_above", "dominant_share"), [(5, 1), (5, 0.4), (2, 0), (500, 0)])
+def test_top_overlaps_are_exact_with_prolific_members(spark, rng, monkeypatch, prolific_above, dominant_share):
+    monkeypatch.setattr(overlap, "PROFILES_PER_TILE", 16)
+    monkeypatch.setattr(overlap, "LARGEST_GATHERED", 20)
     members = defaultdict(set)
     for member, size in enumerate([110, 90, 60, 60, 30, 12, 8, 6, *rng.choices(range(1, 5), k=40)]):
         for item in [0, *rng.sample(range(1, 120), size - 1)]:
@@ -166,14 +166,13 @@ def test_top_overlaps_are_exact_with_prolific_members(spark, rng, ranking, proli
     for item, other in permutations(members, 2):
         if shared := len(members[item] & members[other]):
             jaccard = shared / len(members[item] | members[other])
-            order = (-jaccard, -shared) if ranking is overlap.BY_JACCARD else (-shared, -len(members[other]))
-            partners[item].append((order, other, shared, jaccard))
+            partners[item].append(((-jaccard, -shared), other, shared, jaccard))
     expected = [
         (item, rank, *best[1:]) for item in sorted(partners) for rank, best in enumerate(sorted(partners[item])[:3], 1)
     ]
 
     rows = [(item, member) for item in members for member in members[item]] * 2
-    found = overlap.top_overlaps(frame_of(spark, "item int, member int", rows), 3, ranking, prolific_above)
+    found = overlap.top_overlaps(frame_of(spark, "item int, member int", rows), 3, prolific_above, dominant_share)
     assert tuples(found, "item", "rank", "other", "shared", "jaccard") == expected
 
 
@@ -189,3 +188,17 @@ def test_a_member_of_every_item_costs_linear_work(spark, monkeypatch):
     found = overlap.top_overlaps(spark.range(items).selectExpr("id AS item", "explode(array(1, 2)) AS member"), 10)
     assert found.where("shared = 2 AND jaccard = 1 AND other <= 10").count() == items * 10
     assert pair_counts[0] <= items * 11
+
+
+def test_many_members_of_a_third_of_all_items_make_few_pairs(spark, monkeypatch):
+    pair_counts, summed = [], overlap._summed
+
+    def counting(pairs):
+        pair_counts.append(pairs.count())
+        return summed(pairs)
+
+    monkeypatch.setattr(overlap, "_summed", counting)
+    for items in (1500, 6000):
+        liked = spark.range(items).selectExpr("id AS item", "explode(sequence(1, 20)) AS member")
+        overlap.top_overlaps(liked.where("xxhash64(item, member) % 3 = 0"), 10)
+        assert 10 * items < max(pair_counts) < 100 * items
