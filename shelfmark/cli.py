@@ -14,10 +14,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.named_queries import named_queries
+from shelfmark.plans.dashboard.books import SORT_ORDERS
+from shelfmark.plans.dashboard.panels import Settings, dashboard_panels
+from shelfmark.plans.gold.gated import refresh_behind_gate, require_published
+from shelfmark.plans.gold.incremental import refresh_gold
 from shelfmark.plans.gold.job import register_star, run_gold
+from shelfmark.plans.gold.lineage import trace_records
 from shelfmark.plans.gold.warehouse import Lake, refresh_warehouse, run_end_to_end
 from shelfmark.plans.ingestion.job import RunRejected, ingest_records, ingest_runs, require_accepted
+from shelfmark.plans.learning.descriptions import DescriptionIndex
 from shelfmark.plans.quality.expectations import REVIEW_SUITE, load_suite
+from shelfmark.plans.quality.gate import Gate
 from shelfmark.plans.quality.job import QualityFailure, require_passed, run_bronze_audits, run_quality_checks
 from shelfmark.plans.silver.catalog import Catalog, genre_links
 from shelfmark.plans.silver.job import run_silver
@@ -26,13 +33,14 @@ from shelfmark.session import build_session
 from shelfmark.sources.bronze import read_bronze, stream_bronze
 from shelfmark.sources.files import existing
 from shelfmark.sources.tables import read_record_tables, read_records, read_responses, stream_table
+from shelfmark.streaming.gold import start_gold
 from shelfmark.streaming.ingest import start_ingest
 from shelfmark.streaming.monitor import read_fetch_monitor, start_fetch_monitor
 from shelfmark.streaming.ratings import read_book_ratings, start_book_ratings
 from shelfmark.streaming.runner import POLLING_INTERVAL
 from shelfmark.streaming.silver import start_silver
 
-SHOWN_ROWS, SHOWN_WIDTH = 60, 60
+SHOWN_ROWS, PANEL_ROWS, SHOWN_WIDTH = 60, 1500, 60
 
 
 def utc_time(text: str) -> datetime:
@@ -55,19 +63,53 @@ OPTIONS = {
     "dates": {"help": "landing days to process; all by default", "type": date.fromisoformat, "nargs": "+"},
     "through": {"help": "last complete landing day; yesterday by default", "type": date.fromisoformat},
     "run_time": {"help": "the one scheduled run to ingest; all by default", "type": utc_time},
-    "now": {"help": "the time to check against; the clock by default", "type": utc_time},
+    "now": {"help": "the time to check against or report on", "type": utc_time},
     "suite": {"help": "JSON file with the expectations on reviews", "type": Path},
+    "gate": {"help": "JSON file with the checks and limits of the quality gate", "type": Path},
+    "years": {"help": "first and last publication year to show", "type": int, "nargs": 2},
+    "min_rating": {"help": "lowest average rating to show", "type": float},
+    "term": {"help": "regular expression that titles must match"},
+    "sort_by": {"help": "order of the matching books", "choices": list(SORT_ORDERS)},
+    "index": {"help": "root of the stored text model and book vectors"},
+    "text": {"help": "what to search for, in any words"},
+    "keep_model": {"help": "embed the books with the stored model instead of learning one", "action": "store_true"},
     "once": {"help": "stop when caught up instead of running every ten minutes", "action": "store_true"},
 }
 
 
-def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def query(spark: SparkSession, name: str, data: str, output: str | None = None, now: datetime | None = None) -> None:
     """Run a named query; show its result or write it to a new Parquet folder."""
-    result = named_queries()[name](spark, data)
-    if output:
-        result.write.parquet(output)
+    _deliver(named_queries()[name](spark, data, **({"now": now} if now else {})), output)
+
+
+def dashboard(
+    spark: SparkSession,
+    silver: str,
+    years: Sequence[int] = Settings.years,
+    min_rating: float = Settings.min_rating,
+    term: str = Settings.term,
+    sort_by: str = Settings.sort_by,
+    now: datetime | None = None,
+    output: str | None = None,
+) -> None:
+    """Work out every panel of the dashboard from Silver, under your own filters."""
+    settings = Settings(now or datetime.now(UTC), tuple(years), min_rating, term, sort_by)
+    _deliver(dashboard_panels(Catalog.from_silver(spark, existing(spark, silver)), settings), output, PANEL_ROWS)
+
+
+def index_descriptions(spark: SparkSession, silver: str, index: str, keep_model: bool = False) -> None:
+    """Learn and store vectors for the descriptions of the books in Silver."""
+    books, stored = Catalog.from_silver(spark, existing(spark, silver)).current("books"), DescriptionIndex(spark, index)
+    if keep_model:
+        stored.add(books)
     else:
-        _show(result)
+        stored.learn(books)
+
+
+def search(spark: SparkSession, index: str, text: str) -> None:
+    """Find the books whose descriptions are nearest to a text."""
+    asked = spark.sql("SELECT 0 AS search_id, :text AS term", {"text": text})
+    _show(DescriptionIndex(spark, index).search(asked).drop("search_id").orderBy("rank"))
 
 
 def sql(spark: SparkSession, statement: str, silver: str | None = None, gold: str | None = None) -> None:
@@ -115,6 +157,28 @@ def refresh(
     _show(refresh_warehouse(files, Lake(bronze, silver, gold), refresh_id, dates))
 
 
+def gated_refresh(
+    spark: SparkSession, bronze: str, silver: str, gold: str, dates: list[date] | None = None, gate: Path | None = None
+) -> None:
+    """Refresh Silver, and then Gold and the analytics table from the days that pass the gate. Fails if one does not."""
+    checks = Gate.from_settings(json.loads(gate.read_text())) if gate else Gate()
+    files = read_bronze(spark, existing(spark, bronze), days=dates)
+    report = refresh_behind_gate(files, Lake(bronze, silver, gold), dates, checks)
+    _show(report.orderBy("ingestion_date"))
+    require_published(report)
+
+
+def update_gold(spark: SparkSession, data: str, gold: str, dates: list[date] | None = None) -> None:
+    """Apply days of landed records to the Gold star; by default those that it does not have yet."""
+    log = refresh_gold(read_record_tables(spark, data), genre_links(spark, data), gold, dates)
+    _show(log.orderBy("ingestion_date", "table_name", ascending=[False, True]))
+
+
+def lineage(spark: SparkSession, bronze: str, output: str | None = None) -> None:
+    """Trace how far each Bronze record gets, and which record supplies its id's Gold row."""
+    _deliver(trace_records(read_bronze(spark, existing(spark, bronze))), output)
+
+
 def end_to_end(spark: SparkSession, data: str, bronze: str, silver: str, gold: str) -> None:
     """Take saved responses through the validation gate, Bronze and Silver to Gold."""
     _show(run_end_to_end(read_responses(spark, data), Lake(bronze, silver, gold)))
@@ -162,6 +226,14 @@ def stream_silver(spark: SparkSession, bronze: str, silver: str, state: str, onc
     start_silver(stream_bronze(spark, bronze), silver, state, _interval(once), bronze).awaitTermination()
 
 
+def stream_gold(
+    spark: SparkSession, data: str, bronze: str, silver: str, gold: str, state: str, once: bool = False
+) -> None:
+    """Update Silver and the Gold star as Bronze files arrive. The data folder supplies the genre links."""
+    files, links = stream_bronze(spark, bronze), genre_links(spark, data)
+    start_gold(files, links, silver, gold, state, _interval(once), bronze).awaitTermination()
+
+
 def stream_ratings(spark: SparkSession, data: str, state: str, once: bool = False) -> None:
     """Keep each book's review count and mean stars current as reviews arrive."""
     start_book_ratings(stream_table(spark, data, "review_records"), state, _interval(once)).awaitTermination()
@@ -176,11 +248,17 @@ def stream_monitor(spark: SparkSession, data: str, state: str, once: bool = Fals
 
 COMMANDS: Sequence[Callable[..., None]] = (
     query,
+    dashboard,
+    index_descriptions,
+    search,
     sql,
     ingest,
     bronze_to_silver,
     silver_to_gold,
     refresh,
+    gated_refresh,
+    update_gold,
+    lineage,
     end_to_end,
     check_quality,
     audit_bronze,
@@ -189,6 +267,7 @@ COMMANDS: Sequence[Callable[..., None]] = (
     compact,
     stream_ingest,
     stream_silver,
+    stream_gold,
     stream_ratings,
     stream_monitor,
 )
@@ -203,7 +282,8 @@ def build_parser() -> argparse.ArgumentParser:
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
             is_required = parameter.default is inspect.Parameter.empty
-            own.add_argument(f"--{name.replace('_', '-')}", required=is_required, **OPTIONS[name])
+            flag = f"--{name.replace('_', '-')}"
+            own.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **OPTIONS[name])
     return parser
 
 
@@ -215,8 +295,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         for name, function in named_queries().items():
             print(f"{name:30}{function.__doc__}")
         return 0
-    if command is query and options["name"] not in named_queries():
-        parser.error(f"no query is named {options['name']}")
+    if command is query:
+        if (function := named_queries().get(options["name"])) is None:
+            parser.error(f"no query is named {options['name']}")
+        if "now" in options and "now" not in inspect.signature(function).parameters:
+            parser.error(f"{options['name']} does not depend on the present time")
     try:
         command(spark or build_session(), **options)
     except (RunRejected, QualityFailure, FileNotFoundError) as failure:
@@ -229,8 +312,15 @@ def _every_file(spark: SparkSession, bronze: str, dates: list[date] | None) -> D
     return read_bronze(spark, existing(spark, bronze), days=dates, with_empty_files=True)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, SHOWN_WIDTH)
+def _show(rows: DataFrame, most: int = SHOWN_ROWS) -> None:
+    rows.show(most, SHOWN_WIDTH)
+
+
+def _deliver(rows: DataFrame, output: str | None, most: int = SHOWN_ROWS) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        _show(rows, most)
 
 
 def _interval(once: bool) -> str | None:
@@ -238,5 +328,5 @@ def _interval(once: bool) -> str | None:
 
 
 def _yesterday() -> date:
-    """A merged day is never looked at again, so today, which is still receiving rows, has to wait."""
+    """Today is still receiving rows, which would count as late once it is merged, so it has to wait."""
     return datetime.now(UTC).date() - timedelta(days=1)

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmark.operators.calendar import landing_days
 from shelfmark.plans.dashboard import books, reviews
+from shelfmark.plans.dashboard.panels import Settings, dashboard_panels
+from shelfmark.plans.reporting_date import A_WEEK_EARLIER
 from shelfmark.plans.silver.catalog import Catalog, current
 from shelfmark.plans.silver.job import write_silver_tables
 from shelfmark.sources.scratch import new_folder
 from shelfmark.sources.tables import read_bronze_archive
 
 EXPLORER_TERMS = ("", "^the.*night|river|élvan")
+BACKLIST_VIEW = Settings(A_WEEK_EARLIER, years=(1900, 2015), min_rating=3.5, term="^the|river", sort_by="Most Popular")
 
 
 def dashboard_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,12 +36,15 @@ def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overview_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the lake itself: Bronze files are built into Silver and read from there."""
-    files, silver = read_bronze_archive(spark, data_dir), new_folder(spark, "silver")
-    write_silver_tables(files, silver, ["books", "reviews"], landing_days(files))
-    catalog = Catalog.from_silver(spark, silver)
+    catalog = _lake_catalog(spark, data_dir)
     return books.overview_kpis(books.filter_books(catalog.current("books")), catalog.current("reviews"))
 
 
+def serve_dashboard(spark: SparkSession, data_dir: str, settings: Settings = BACKLIST_VIEW) -> DataFrame:
+    """Every panel of the dashboard from the stored Silver tables, under one user's settings."""
+    return dashboard_panels(_lake_catalog(spark, data_dir), settings)
+
+
 def books_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shown books per publication year."""
     return books.books_by_year(_shown_books(spark, data_dir))
@@ -96,3 +102,9 @@ def daily_review_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _shown_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.filter_books(current(spark, data_dir, "books"))
+
+
+def _lake_catalog(spark: SparkSession, data_dir: str) -> Catalog:
+    files, silver = read_bronze_archive(spark, data_dir), new_folder(spark, "silver")
+    write_silver_tables(files, silver, ["books", "reviews"], landing_days(files))
+    return Catalog.from_silver(spark, silver)

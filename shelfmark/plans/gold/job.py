@@ -12,7 +12,8 @@ from shelfmark.plans.gold import star
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.schemas import STAR
 from shelfmark.session import concurrently
-from shelfmark.sources.lake import LakeTable, store
+from shelfmark.sources.lake import LakeTable
+from shelfmark.sources.published import Publication
 
 # Each key of a fact, the dimension that it points into, and the report column for strays.
 FOREIGN_KEYS = {
@@ -25,10 +26,9 @@ FACT_LAYOUTS = {
     "fact_book_ratings": {"partition_by": ("date_id", "genre_id"), "key": "rating_id", "free_text": "genre_id"},
     "fact_reviews": {"partition_by": ("date_id",), "key": "review_id"},
 }
-
-
-def star_table(gold_root: str, name: str) -> LakeTable:
-    return LakeTable(f"{gold_root}/{name}", STAR[name], **FACT_LAYOUTS.get(name, {}))
+STAR_TABLES = {
+    name: LakeTable(name, schema, **FACT_LAYOUTS.get(name, {"key": schema.names[0]})) for name, schema in STAR.items()
+}
 
 
 def run_gold(
@@ -36,10 +36,11 @@ def run_gold(
 ) -> DataFrame:
     """Rebuild the four dimensions and two facts, offer them to SQL, and reconcile what was stored.
 
-    With ``snapshot_days`` only those days of the rating snapshots are replaced. The other tables
-    describe the present, in which any row may have changed, and are always written whole.
+    With ``snapshot_days`` only those days of the rating snapshots are worked out again. Partitions
+    that turn out unchanged are not written, and readers see the previous star until all six tables are done.
     """
-    spark = links.sparkSession
+    spark, gold = links.sparkSession, Publication(links.sparkSession, gold_root)
+    snapshot_dates = None if snapshot_days is None else [date_id_of(day) for day in snapshot_days]
     builders = {
         "fact_book_ratings": lambda: star.fact_book_ratings(catalog, links, snapshot_days),
         "dim_genre": lambda: star.dim_genre(catalog),
@@ -50,19 +51,18 @@ def run_gold(
     }
 
     def build(name: str) -> None:
-        table, rows = star_table(gold_root, name), builders[name]()
-        if name == "fact_book_ratings" and snapshot_days is not None:
-            table.replace(rows, [date_id_of(day) for day in snapshot_days])
-        else:
-            table.write(rows)
+        partitions = snapshot_dates if name == "fact_book_ratings" else None
+        gold.update(STAR_TABLES[name], builders[name](), partitions=partitions)
 
     concurrently(spark, build, builders)
+    gold.commit()
     return reconcile(register_star(spark, gold_root))
 
 
 def register_star(spark: SparkSession, gold_root: str) -> dict[str, DataFrame]:
     """Offer a stored star to this session's SQL under its table names."""
-    tables = {name: star_table(gold_root, name).read(spark) for name in STAR}
+    gold = Publication(spark, gold_root)
+    tables = {name: gold.read(table) for name, table in STAR_TABLES.items()}
     for name, rows in tables.items():
         rows.createOrReplaceTempView(name)
     return tables
@@ -85,7 +85,10 @@ def reconcile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def publish(rows: DataFrame, gold_root: str, name: str) -> DataFrame:
     """Store a result as a Gold table, offer it to SQL under its name and return the stored rows."""
-    stored = store(rows, f"{gold_root}/{name}")
+    gold, table = Publication(rows.sparkSession, gold_root), LakeTable(name, rows.schema)
+    gold.write(table, rows)
+    gold.commit()
+    stored = gold.read(table)
     stored.createOrReplaceTempView(name)
     return stored
 

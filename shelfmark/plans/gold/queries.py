@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmark.plans.gold import aggregates, job, star, warehouse
+from shelfmark.plans.gold import aggregates, gated, incremental, job, lineage, star, warehouse
 from shelfmark.plans.silver.catalog import Catalog, current, genre_links
 from shelfmark.sources.scratch import new_folder
-from shelfmark.sources.tables import read_bronze_archive, read_responses
+from shelfmark.sources.tables import read_bronze_archive, read_record_tables, read_responses
 
 
 def dim_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +81,21 @@ def responses_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run everything from saved responses to Gold, and count each entity's records at every stage."""
     lake = warehouse.Lake.under(new_folder(spark, "lake"))
     return warehouse.run_end_to_end(read_responses(spark, data_dir), lake)
+
+
+def incremental_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the star one landing day at a time; return the log of what each day changed in each table."""
+    records, links = read_record_tables(spark, data_dir), genre_links(spark, data_dir)
+    return incremental.refresh_gold(records, links, new_folder(spark, "gold"))
+
+
+def quality_gated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only the days of Silver that pass the quality gate; report each day's checks and Gold after it."""
+    lake = warehouse.Lake.under(new_folder(spark, "lake"))
+    return gated.refresh_behind_gate(read_bronze_archive(spark, data_dir), lake)
+
+
+def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored audit trail: the last layer that each Bronze record reached, and the record that Gold keeps."""
+    trail = lineage.trace_records(read_bronze_archive(spark, data_dir))
+    return job.publish(trail, new_folder(spark, "gold"), "record_lineage")

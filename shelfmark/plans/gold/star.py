@@ -16,6 +16,16 @@ from shelfmark.plans.silver.catalog import Catalog, with_each_author
 
 RATING_IDS_PER_DAY = 10**12
 TRACKED_BOOK_COLUMNS = ("title", "publication_year", "num_pages", "language_code")
+# The entities that each table is made from, and the tables that hold one row for each current id of one.
+SOURCES = {
+    "fact_book_ratings": {"books"},
+    "fact_reviews": {"reviews"},
+    "dim_genre": {"genres"},
+    "dim_book": {"books"},
+    "dim_author": {"authors"},
+    "dim_time": {"books", "reviews"},
+}
+ENTITY_TABLES = {"books": "dim_book", "authors": "dim_author", "reviews": "fact_reviews"}
 
 
 def dim_book(catalog: Catalog) -> DataFrame:
@@ -29,8 +39,11 @@ def dim_author(catalog: Catalog) -> DataFrame:
 
 
 def dim_genre(catalog: Catalog) -> DataFrame:
+    return with_hierarchy(catalog.current("genres"))
+
+
+def with_hierarchy(genres: DataFrame) -> DataFrame:
     """Genres with their root and depth, which are null where the parents run in a loop."""
-    genres = catalog.current("genres")
     roots = resolve_roots(genres.selectExpr("genre_id AS id", "parent_id AS parent"))
     return genres.join(roots.toDF("genre_id", "root_genre_id", "depth"), "genre_id").selectExpr(
         "genre_id", "name", "parent_id AS parent_genre_id", "root_genre_id", "depth"
@@ -38,12 +51,21 @@ def dim_genre(catalog: Catalog) -> DataFrame:
 
 
 def dim_time(catalog: Catalog) -> DataFrame:
-    """A calendar without gaps over every landing day and every day on which a review was written."""
+    return calendar(fact_dates(catalog))
+
+
+def fact_dates(catalog: Catalog) -> DataFrame:
+    """Every landing day of a book or review, and every day on which a review was written."""
     book_days = catalog.versions("books").select(F.col("ingestion_date").alias("date"))
     review_days = catalog.versions("reviews").select(
         F.explode(F.array("ingestion_date", utc_date("created_at"))).alias("date")
     )
-    return calendar_over(book_days.unionByName(review_days), "date").select(
+    return book_days.unionByName(review_days)
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """The date dimension from the first of these dates to the last, without gaps."""
+    return calendar_over(dates, "date").select(
         date_id("date").alias("date_id"),
         "date",
         F.year("date").alias("year"),

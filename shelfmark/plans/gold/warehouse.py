@@ -7,6 +7,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfmark.operators.calendar import landing_days
 from shelfmark.operators.stacking import side_by_side, stack
@@ -14,11 +15,12 @@ from shelfmark.plans.gold.job import publish
 from shelfmark.plans.ingestion.job import check_responses, land_valid_runs, read_runs
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.plans.silver.job import write_silver_tables
-from shelfmark.schemas import ENTITIES, SILVER
+from shelfmark.schemas import ENTITIES, ENTITY_KEYS, SILVER
 from shelfmark.session import concurrently
 from shelfmark.sources.bronze import read_bronze
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.lake import LakeTable, silver_table
+from shelfmark.sources.published import Publication
 
 WAREHOUSE_ENTITIES = ("books", "reviews")
 ANALYTICS_TABLE = "book_review_summary"
@@ -36,9 +38,11 @@ class Lake:
     def under(cls, root: str) -> Self:
         return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold")
 
-    def current_table(self, entity: str) -> LakeTable:
-        """The Gold table that holds each id's latest Silver row."""
-        return LakeTable(f"{self.gold}/gold_{entity}", SILVER[entity])
+
+def current_table(entity: str) -> LakeTable:
+    """The Gold table of each id's latest Silver row, without the processing time that every rerun would change."""
+    schema = StructType([field for field in SILVER[entity] if field.name != "processing_timestamp"])
+    return LakeTable(f"gold_{entity}", schema, ("ingestion_date",), ENTITY_KEYS[entity])
 
 
 def refresh_warehouse(
@@ -74,15 +78,16 @@ def refresh_warehouse(
 
 
 def write_current_tables(spark: SparkSession, lake: Lake, entities: Iterable[str]) -> None:
-    catalog = Catalog.from_silver(spark, lake.silver)
-    rows = {entity: catalog.current(entity) for entity in entities}
-    concurrently(spark, lambda entity: lake.current_table(entity).write(rows[entity]), rows)
+    catalog, gold = Catalog.from_silver(spark, lake.silver), Publication(spark, lake.gold)
+    concurrently(spark, lambda entity: gold.update(current_table(entity), catalog.current(entity)), entities)
+    gold.commit()
 
 
 def register_current_tables(spark: SparkSession, lake: Lake, entities: Iterable[str]) -> None:
     """Offer the current Gold rows to SQL as ``gold_books``, ``gold_reviews`` and so on."""
+    gold = Publication(spark, lake.gold)
     for entity in entities:
-        lake.current_table(entity).read(spark).createOrReplaceTempView(f"gold_{entity}")
+        gold.read(current_table(entity)).createOrReplaceTempView(f"gold_{entity}")
 
 
 def book_review_summary(books: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def run_end_to_end(responses: DataFrame, lake: Lake) -> DataFrame:
     """
     spark, checked = responses.sparkSession, check_responses(responses)
     _, runs = land_valid_runs(checked, lake.bronze)
-    days = sorted({run.day for run in runs})
+    days = landing_days(runs)
     write_silver_tables(read_bronze(spark, lake.bronze, days=days), lake.silver, ENTITIES, days)
     write_current_tables(spark, lake, ENTITIES)
 
@@ -117,7 +122,7 @@ def run_end_to_end(responses: DataFrame, lake: Lake) -> DataFrame:
         .agg(F.count("*").alias("bronze_records"), F.max("fetched_at").alias("last_update"))
     )
     silver = _row_counts({e: silver_table(lake.silver, e).read(spark, days) for e in ENTITIES}, "silver_rows")
-    gold = _row_counts({e: lake.current_table(e).read(spark) for e in ENTITIES}, "gold_rows")
+    gold = _row_counts({e: Publication(spark, lake.gold).read(current_table(e)) for e in ENTITIES}, "gold_rows")
     return (
         side_by_side([fetched, bronze, silver, gold], ["entity"])
         .where(F.col("entity").isin(*ENTITIES))

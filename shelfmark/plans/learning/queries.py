@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.topics import embed_texts
 from shelfmark.plans.learning import recommendations
+from shelfmark.plans.learning.descriptions import DescriptionIndex
 from shelfmark.plans.learning.ratings import fit_rating_model
 from shelfmark.plans.reporting_date import A_WEEK_EARLIER
 from shelfmark.plans.silver.catalog import current
 from shelfmark.schemas import EMBEDDING_SIZE
-from shelfmark.sources.scratch import materialize
+from shelfmark.sources.scratch import materialize, new_folder
+from shelfmark.sources.tables import read_table
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, cutoff: datetime = A_WEEK_EARLIER) -> DataFrame:
@@ -30,3 +32,10 @@ def recommend_books(spark: SparkSession, data_dir: str, cutoff: datetime = A_WEE
 def embed_book_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """An embedding for every described book, learned from the descriptions alone."""
     return embed_texts(current(spark, data_dir, "books"), "book_id", "description", EMBEDDING_SIZE)
+
+
+def search_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every saved semantic search, answered with the ten books whose descriptions are nearest to its words."""
+    index = DescriptionIndex(spark, new_folder(spark, "descriptions"))
+    index.learn(current(spark, data_dir, "books"))
+    return index.search(read_table(spark, data_dir, "saved_searches").where("kind = 'semantic'"))

@@ -4,18 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmark.operators.stacking import stack
+from shelfmark.plans.gold.job import register_star
 from shelfmark.plans.ingestion.envelopes import landed_records
-from shelfmark.plans.silver.catalog import Catalog
-from shelfmark.schemas import ENTITY_KEYS
+from shelfmark.plans.silver.catalog import Catalog, genre_links
+from shelfmark.schemas import ENTITY_KEYS, INT, STRING
 from shelfmark.sources.bronze import read_bronze
 from shelfmark.sources.scratch import new_folder
 from shelfmark.sources.tables import stream_table
+from shelfmark.streaming.gold import start_gold
 from shelfmark.streaming.ingest import start_ingest
 from shelfmark.streaming.monitor import read_fetch_monitor, start_fetch_monitor
 from shelfmark.streaming.ratings import read_book_ratings, start_book_ratings
 from shelfmark.streaming.silver import start_silver
 
 LABEL_COLUMNS = {"books": "title", "authors": "name", "reviews": "review_category", "genres": "name"}
+STAR_KEYS = {"review_id": STRING, "book_id": STRING, "author_id": STRING, "genre_id": STRING, "date_id": INT}
+# The columns that stand for a row of each table of the star: its label, its rating and its votes.
+STAR_FIGURES = {
+    "dim_book": ("title", "NULL", "NULL"),
+    "dim_author": ("name", "NULL", "NULL"),
+    "dim_genre": ("name", "NULL", "NULL"),
+    "dim_time": ("day_of_week", "NULL", "NULL"),
+    "fact_book_ratings": ("NULL", "rating_value", "rating_count"),
+    "fact_reviews": ("NULL", "rating", "likes_count"),
+}
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +55,21 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(stored, "entity")
 
 
+def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream Bronze files through Silver into the star; list the keys and main figures of every stored row."""
+    silver, gold, state = (new_folder(spark, label) for label in ("silver", "gold", "state"))
+    files, links = stream_table(spark, data_dir, "bronze_files"), genre_links(spark, data_dir)
+    start_gold(files, links, silver, gold, state, interval=None).awaitTermination()
+
+    def listed(rows: DataFrame, label: str, rating: str, votes: str) -> DataFrame:
+        absent = {key: F.lit(None).cast(kind) for key, kind in STAR_KEYS.items() if key not in rows.columns}
+        figures = f"string({label}) AS label", f"double({rating}) AS rating", f"bigint({votes}) AS votes"
+        return rows.withColumns(absent).selectExpr(*STAR_KEYS, *figures)
+
+    tables = register_star(spark, gold)
+    return stack({name: listed(rows, *STAR_FIGURES[name]) for name, rows in tables.items()}, "table_name")
+
+
 def stream_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed reviews into per-book totals; return each book's review count and mean stars."""
     state = new_folder(spark, "state")

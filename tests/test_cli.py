@@ -5,7 +5,7 @@ import json
 import pytest
 
 from shelfmark.cli import main
-from tests.support import at, deliver, response, valid_run
+from tests.support import at, day, deliver, put_bronze_file, response, tuples, valid_run
 
 
 @pytest.fixture
@@ -38,6 +38,36 @@ def test_a_day_in_the_lake(run, tmp_path, capsys):
     assert "A Title" in capsys.readouterr().out
 
 
+def test_the_lake_is_queried_with_the_settings_of_a_user(run, spark, tmp_path, capsys):
+    old = {"publication_year": 1850, "average_rating": 2.5, "description": "boats on a river"}
+    books = [old | {"id": "b1", "title": "Weir"}, old | {"id": "b2", "title": "Kiln", "description": "clay and glaze"}]
+    reviews = [{"id": 1, "book_id": "b1", "created_at": "2020-05-01T00:00:00"}]
+    put_bronze_file(tmp_path / "bronze", day(18), "books", "run.json", books)
+    put_bronze_file(tmp_path / "bronze", day(18), "reviews", "run.json", reviews)
+    assert run("gated-refresh --bronze {tmp}/bronze --silver {tmp}/silver --gold {tmp}/gold") == 1
+    assert "volume, rating, isbn, freshness" in capsys.readouterr().err
+
+    filters = "--years 1800 1900 --min-rating 2 --term ^k --sort-by Recent --now 2020-05-02"
+    assert run(f"dashboard --silver {{tmp}}/silver {filters} --output {{tmp}}/panels") == 0
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/panels"))) >= {
+        ("books_by_year", "1850", None, 2.0),
+        ("books_explorer", "b2", 1, 1850.0),
+        ("trending_books", "b1", 1, 1.0),
+    }
+    assert run("search --index {tmp}/index --text glaze") == 1
+    assert run("index-descriptions --silver {tmp}/silver --index {tmp}/index") == 0
+    assert run("search --index {tmp}/index --text glaze") == 0
+    assert "|1|b2|" in capsys.readouterr().out.replace(" ", "")
+    assert run("lineage --bronze {tmp}/bronze") == 0
+
+
+def test_a_query_reports_on_the_time_that_is_asked_for(run, spark, tmp_path):
+    assert run("query --name trending_books --data {data} --now 1999-01-01 --output {tmp}/trends") == 0
+    assert spark.read.parquet(f"{tmp_path}/trends").isEmpty()
+    with pytest.raises(SystemExit):
+        run("query --name dim_book --data {data} --now 1999-01-01")
+
+
 def test_failed_quality_checks_fail_the_command(run, tmp_path, capsys):
     (tmp_path / "suite.json").write_text(json.dumps([{"kind": "not_null", "column": "record_id"}]))
     assert run("check-quality --data {data} --output {tmp}/quality --now 2024-02-01 --suite {tmp}/suite.json") == 1
@@ -50,6 +80,7 @@ def test_failed_quality_checks_fail_the_command(run, tmp_path, capsys):
     [
         ("merge-reviews --data {data} --output {tmp} --through 2024-01-19", "2024-01-19"),
         ("upsert-books --data {data} --output {tmp} --through 2024-01-19", "table_rows"),
+        ("update-gold --data {data} --gold {tmp} --dates 2024-01-18", "changed_dates"),
         ("stream-ratings --data {data} --state {tmp} --once", "mean_stars"),
         ("stream-monitor --data {data} --state {tmp} --once", "late_records"),
     ],

@@ -3,7 +3,7 @@
 import pytest
 
 from shelfmark.plans.gold import star, warehouse
-from shelfmark.plans.gold.job import run_gold, star_table
+from shelfmark.plans.gold.job import run_gold
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.schemas import RECORD_TABLES
 from tests.support import at, bronze_file, data_files, day, frame, response, tuples, valid_run
@@ -34,8 +34,8 @@ def test_the_star_is_partitioned_queryable_and_rebuilt_without_stale_rows(spark,
         ("fact_book_ratings", 4, 0, 2, 2, 0),
         ("fact_reviews", 2, 1, 0, 0, 0),
     ]
-    assert (tmp_path / "fact_book_ratings/date_id=20240118/genre_id=007").is_dir()
-    assert (tmp_path / "fact_reviews/date_id=20240116").is_dir()
+    assert (tmp_path / "fact_book_ratings/slot=0/date_id=20240118/genre_id=007").is_dir()
+    assert (tmp_path / "fact_reviews/slot=0/date_id=20240116").is_dir()
     joined = "SELECT title, day_of_week FROM fact_reviews JOIN dim_book USING (book_id) JOIN dim_time USING (date_id)"
     assert tuples(spark.sql(joined)) == [("Kiln", "Tuesday")]
 
@@ -48,14 +48,13 @@ def test_the_star_is_partitioned_queryable_and_rebuilt_without_stale_rows(spark,
 
 def test_one_day_of_snapshots_can_be_rebuilt_by_itself(spark, tmp_path):
     books, links = [{"id": key} for key in "bcd"], frame(spark, "book_genres", [])
-    snapshots = star_table(str(tmp_path), "fact_book_ratings")
-    snapshots.write(star.fact_book_ratings(catalog_of(spark, books=books), links))
+    run_gold(catalog_of(spark, books=books), links, str(tmp_path))
     first_day = data_files(tmp_path)
 
     backfilled = catalog_of(spark, books=[*books, {"id": "a", "ingestion_date": day(17)}])
     run_gold(backfilled, links, str(tmp_path), snapshot_days=[day(17)])
     assert data_files(tmp_path).items() >= first_day.items()
-    assert tuples(snapshots.read(spark)) == tuples(star.fact_book_ratings(backfilled, links))
+    assert tuples(spark.table("fact_book_ratings")) == tuples(star.fact_book_ratings(backfilled, links))
 
 
 @pytest.mark.parametrize("stage", ["write_silver_tables", "write_current_tables", "book_review_summary"])

@@ -8,6 +8,7 @@ import pytest
 from shelfmark.expected_sql import expected_sql, with_definitions
 from shelfmark.operators import topics
 from shelfmark.plans.learning import queries
+from shelfmark.plans.learning.descriptions import DescriptionIndex
 from shelfmark.plans.learning.recommendations import recommend_books
 from tests.support import deliver, frame_of, run_sql, tuples
 
@@ -113,3 +114,29 @@ def test_case_and_spacing_do_not_change_an_embedding(spark, monkeypatch, tasks_p
     assert embedded[0] == embedded[1] and embedded[3] != embedded[4]
     assert np.allclose(np.linalg.norm(list(embedded.values()), axis=1), 1)
     assert abs(np.dot(embedded[0], embedded[2])) < 0.01 < np.dot(embedded[0], embedded[4])
+
+
+def test_searches_find_descriptions_that_share_their_words(spark, medium_data):
+    described = tuples(run_sql(with_definitions("SELECT book_id, description FROM current_books"), medium_data))
+    words = {book: set(text.lower().split()) for book, text in described if text}
+    asked = tuples(run_sql("SELECT search_id, term FROM saved_searches WHERE kind = 'semantic'", medium_data))
+    terms = {key: set((term or "").lower().split()) for key, term in asked}
+    common = {key for key, term in terms.items() if np.mean([bool(term & own) for own in words.values()]) >= 0.04}
+    found = tuples(queries.search_by_description(spark, medium_data), "search_id", "book_id")
+    shares = [bool(terms[key] & words[book]) for key, book in found if key in common]
+    assert len(shares) == 10 * len(common) > 0 and np.mean(shares) > 0.7
+
+
+def test_a_stored_model_embeds_later_texts_and_books(spark, tmp_path):
+    def books(**descriptions):
+        return frame_of(spark, "book_id string, description string", descriptions.items())
+
+    DescriptionIndex(spark, str(tmp_path)).learn(books(a="river boats", b="kiln clay glaze", c="clay river", d=None))
+    index = DescriptionIndex(spark, str(tmp_path))
+    learned = tuples(index.vectors())
+    index.add(books(e="glaze boats unheard"))
+    assert tuples(index.vectors())[:-1] == learned
+
+    terms = enumerate(["kiln clay glaze", " KILN  Clay\tglaze", "boats glaze", "unheard", "?!", None])
+    found = tuples(index.search(frame_of(spark, "search_id int, term string", terms), k=1))
+    assert found == [(0, 1, "b", 1.0), (1, 1, "b", 1.0), (2, 1, "e", 1.0)]

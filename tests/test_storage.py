@@ -6,10 +6,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from shelfmark.schemas import INT, STRING, struct_of
+from shelfmark.schemas import BIGINT, INT, STRING, struct_of
 from shelfmark.session import concurrently
 from shelfmark.sources import scratch, versioned
 from shelfmark.sources.lake import LakeTable
+from shelfmark.sources.published import Publication
 from tests.support import frame_of, plan_of, tuples
 
 
@@ -60,3 +61,23 @@ def test_snapshots_bound_what_a_read_combines(spark, tmp_path, monkeypatch):
     }
     with pytest.raises(OSError):
         opened().commit(11)
+
+
+def test_snapshots_combine_only_their_own_span_of_versions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "CHANGES_PER_SNAPSHOT", 2)
+    schema = struct_of(key=INT, value=BIGINT)
+    table = versioned.VersionedTable(spark, str(tmp_path), schema, "key", versioned.sum_of_versions)
+    for version in range(1, 8):
+        table.put(frame_of(spark, "key int, value long", [(0, 1), (version, 1)]), version)
+    assert tuples(table.read()) == [(0, 7), *((key, 1) for key in range(1, 8))]
+    assert tuples(spark.read.parquet(f"{tmp_path}/snapshots/version=6")) == [(0, 2), (5, 1), (6, 1)]
+
+
+def test_published_partitions_alternate_between_slots_and_appear_on_commit(spark, tmp_path):
+    table = LakeTable("table", struct_of(id=INT, day=INT, label=STRING), ("day", "label"), "id")
+    writer, visible = Publication(spark, str(tmp_path)), []
+    for rows in ([(1, 1, "a"), (2, 2, "a")], [(1, 1, "b"), (2, 2, "a")], [(1, 1, "c")], [(1, 2, "d")]):
+        assert writer.update(table, frame_of(spark, "id int, day int, label string", rows)).rows_after == len(rows)
+        assert tuples(Publication(spark, str(tmp_path)).read(table)) == visible
+        writer.commit()
+        assert tuples(Publication(spark, str(tmp_path)).read(table)) == (visible := rows)
