@@ -50,34 +50,86 @@ def similarity_classes(
     without an id are left out, and of rows that share an id the greatest text counts. Other columns
     are ignored, and an empty table gives an empty result.
     """
-    return _classes(one_per_id(id_and_text(documents)), words, PartEnum(similarity), block)
+    join = _Join(one_per_id(id_and_text(documents)), words, PartEnum(similarity), block)
+    links = join.all_links()
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    linked = totals.join(connect_by_label(links), "node", "left").withColumnRenamed("node", "original")
+    return salted_join(join.members, linked, "original", "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(leader, original) AS component_id",
+        "copies - 1 + coalesce(links, 0) AS n_links",
+    )
 
 
-def drop_near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
-    """The whole row of the first document of each class of :func:`similarity_classes`."""
+def drop_near_duplicates(
+    documents: DataFrame, words: int = SHINGLE_WORDS, similarity: float = SIMILARITY, block: int = BLOCK_SHINGLES
+) -> DataFrame:
+    """The whole row of the first document of each class of :func:`similarity_classes`.
+
+    No links are counted, so documents that are already known to be connected are not compared, and
+    even a huge group of near copies takes linear work.
+    """
     documents = one_per_id(documents)
-    classes = _classes(id_and_text(documents), words, PartEnum(similarity), BLOCK_SHINGLES)
-    later = materialize(classes.where("doc_id != component_id").select("doc_id"))
+    join = _Join(id_and_text(documents), words, PartEnum(similarity), block)
+    later = join.copies.union(connect_by_label(join.connecting_links()).select("node"))
     return documents.join(broadcast_if_small(later), "doc_id", "left_anti")
 
 
-def _classes(texts: DataFrame, words: int, scheme: PartEnum, block: int) -> DataFrame:
-    members = materialize(_equal_sets(texts, words, scheme))
-    sets = members.where("doc_id = original")
-    copies = members.where("doc_id != original").select("doc_id")
-    probes = materialize(_probes(texts.join(broadcast_if_small(copies), "doc_id", "left_anti"), sets, words, scheme))
-    homes = materialize(_homes(probes, sets, block))
-    candidates = texts.join(broadcast_if_small(homes.select("doc_id", "copies")), "doc_id")
-    links = materialize(_links(_seats(probes, homes, block), candidates, words, scheme))
+class _Join:
+    """The candidates of a join in their home blocks, and the comparisons between them.
 
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = totals.join(connect_by_label(links.select("node", "label")), "node", "left")
-    return salted_join(members, linked.withColumnRenamed("node", "original"), "original", "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(leader, original) AS component_id",
-        "copies - 1 + coalesce(links, 0) AS n_links",
-    )
+    A comparison is named by its ``host`` block and the ``share`` of the visitors that take part in it.
+    """
+
+    def __init__(self, texts: DataFrame, words: int, scheme: PartEnum, block: int):
+        self._words, self._scheme, self._block = words, scheme, block
+        self.members = materialize(_equal_sets(texts, words, scheme))
+        self.copies = self.members.where("doc_id != original").select("doc_id")
+        sets = self.members.where("doc_id = original")
+        originals = texts.join(broadcast_if_small(self.copies), "doc_id", "left_anti")
+        self._probes = materialize(_probes(originals, sets, words, scheme))
+        self._homes = materialize(_homes(self._probes, sets, block))
+        self._candidates = texts.join(broadcast_if_small(self._homes.select("doc_id", "copies")), "doc_id")
+        self._residents = self._homes.selectExpr("doc_id", "home AS host")
+
+    def all_links(self) -> DataFrame:
+        """Every pair that shares a signature is compared exactly once."""
+        placed = self._probes.join(broadcast_if_small(self._homes), "doc_id")
+        hosts = placed.selectExpr("key", "home AS host").distinct()
+        visits = salted_join(placed, hosts, "key", "doc_id", count_in=self._probes).where("home < host")
+        return self._compare(_among_themselves(self._residents).union(self._visiting(visits)))
+
+    def connecting_links(self) -> DataFrame:
+        """Enough links to connect the classes.
+
+        Each block is first compared with itself and its hub, which puts nearly all of a dense group on
+        one *side*. Of the holders of a signature, only those outside the largest side then go visiting.
+        """
+        at_home = self._compare(_among_themselves(self._residents.union(self._homes.select("hub", "home")).distinct()))
+        sides = at_home.groupBy(F.col("node").alias("doc_id")).agg(F.min("label").alias("side"))
+        sided = materialize(self._homes.join(sides, "doc_id", "left").withColumn("side", F.coalesce("side", "doc_id")))
+        placed = self._probes.join(broadcast_if_small(sided), "doc_id")
+        largest = placed.groupBy("key", "side").count().groupBy("key")
+        largest = largest.agg(F.max(F.struct("count", "side"))["side"].alias("largest"), F.count("*").alias("sides"))
+        outsiders = salted_join(placed, largest.where("sides > 1"), "key", "doc_id", count_in=self._probes)
+        hosts = placed.selectExpr("key", "home AS host").distinct()
+        visits = salted_join(outsiders.where("side != largest"), hosts, "key", "doc_id", count_in=self._probes)
+        return at_home.union(self._compare(self._visiting(visits.where("home != host"))))
+
+    def _visiting(self, visits: DataFrame) -> DataFrame:
+        """The seats of the visitors, and of their hosts' residents opposite each share of them."""
+        visitors = _in_shares(materialize(visits.select("doc_id", "weight", "host").distinct()), "host", self._block)
+        receiving = salted_join(visitors.select("host", "share").distinct(), self._residents, "host", "share")
+        seats = visitors.selectExpr("doc_id", "host", "share", "false AS resident")
+        return seats.union(receiving.selectExpr("doc_id", "host", "share", "true"))
+
+    def _compare(self, seats: DataFrame) -> DataFrame:
+        return materialize(_links(seats, self._candidates, self._words, self._scheme))
+
+
+def _among_themselves(residents: DataFrame) -> DataFrame:
+    return residents.selectExpr("doc_id", "host", "-1 AS share", "true AS resident")
 
 
 def _equal_sets(texts: DataFrame, words: int, scheme: PartEnum) -> DataFrame:
@@ -131,22 +183,7 @@ def _homes(probes: DataFrame, sets: DataFrame, block: int) -> DataFrame:
     settled = salted_join(probes, hubs, "key", "doc_id").groupBy("doc_id").agg(F.min("hub").alias("hub"))
     weights = sets.select("doc_id", "copies", F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight"))
     shared_out = _in_shares(materialize(settled.join(weights, "doc_id")), "hub", block)
-    return shared_out.select("doc_id", "copies", "weight", F.xxhash64("hub", "share").alias("home"))
-
-
-def _seats(probes: DataFrame, homes: DataFrame, block: int) -> DataFrame:
-    """Who takes part in each comparison ``host, share``. Share -1 is that of the residents among themselves."""
-    placed = probes.join(broadcast_if_small(homes), "doc_id")
-    hosts = placed.select("key", F.col("home").alias("host")).distinct()
-    met = salted_join(placed, hosts, "key", "doc_id", count_in=probes).where("home < host")
-    visitors = _in_shares(materialize(met.select("doc_id", "weight", "host").distinct()), "host", block)
-    residents = homes.select("doc_id", F.col("home").alias("host"))
-    receiving = salted_join(visitors.select("host", "share").distinct(), residents, "host", "share")
-    return (
-        residents.selectExpr("doc_id", "host", "-1 AS share", "true AS resident")
-        .union(receiving.selectExpr("doc_id", "host", "share", "true"))
-        .union(visitors.selectExpr("doc_id", "host", "share", "false"))
-    )
+    return shared_out.select("doc_id", "copies", "weight", "hub", F.xxhash64("hub", "share").alias("home"))
 
 
 def _in_shares(rows: DataFrame, key: str, limit: int) -> DataFrame:

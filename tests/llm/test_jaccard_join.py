@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfmark.llm import jaccard_join
 from shelfmark.llm.arrays import mix, offsets_of
 from shelfmark.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from shelfmark.llm.part_enum import PartEnum
@@ -74,7 +75,23 @@ def test_classes_and_links_equal_brute_force(spark, width, similarity, block):
     random.Random(0).shuffle(texts)
     rows = list(enumerate(texts, -20))
     found = similarity_classes(documents(spark, rows), width, float(similarity), block)
-    assert tuples(found) == brute_force(rows, width, similarity)
+    assert tuples(found) == (expected := brute_force(rows, width, similarity))
+    kept = drop_near_duplicates(documents(spark, rows), width, float(similarity), block)
+    assert tuples(kept, "doc_id") == sorted({(component,) for _, _, component, _ in expected})
+
+
+def test_a_large_group_of_near_copies_and_a_common_passage_take_linear_work(spark, monkeypatch):
+    seats, links = [], jaccard_join._links
+
+    def counting(seated, *others):
+        seats.append(seated.count())
+        return links(seated, *others)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting)
+    page, passage = prose(0, 200), prose(1, 60)
+    texts = [text for seed in range(2, 1502) for text in (f"{page} {seed}", f"{passage} {prose(seed, 80)}")]
+    assert drop_near_duplicates(documents(spark, enumerate(texts)), block=2**14).count() == 1501
+    assert sum(seats) < 1700
 
 
 def test_odd_rows_and_very_long_texts(spark):
