@@ -59,7 +59,8 @@ def with_repeated_keys(
         records, _ = _mark_repeats(unbundle(bundles))
         return pa.table(records.filter(records["repeats"]).drop_columns("repeats"))
 
-    dealt = documents.mapInArrow(deal, bundled_schema(f"{record}, repeats boolean"))
+    # In a fixed order, a task that is repeated after the loss of an executor deals its records the same way.
+    dealt = documents.sortWithinPartitions("doc_id").mapInArrow(deal, bundled_schema(f"{record}, repeats boolean"))
     return dealt.groupBy("bucket").applyInArrow(sift, record)
 
 
