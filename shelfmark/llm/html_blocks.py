@@ -28,6 +28,7 @@ BOILERPLATE_MARKS = frozenset(
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 
+_PARTS_OF_TEXT = frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 # An opening tag ends the open elements that cannot contain it.
 _ENDED_BY = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 _ENDED_BY["tr"] = ("td", "th", "tr")
@@ -35,12 +36,18 @@ _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Class names such as "has-sidebar" or "tag-social" say something about an element, not what it is.
 _DESCRIPTIVE_NAMES = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# How many times prose counts if it is marked as content, and again if it stands with the title.
+_PROMINENCE = 3
 _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``prose`` counts the characters outside links below an element, and ``own_prose`` those of its paragraphs."""
+    """``box`` is the nearest block-level element, and ``prose`` counts the characters below it outside links.
+
+    ``content`` and ``boilerplate`` say how the page marks the element. ``central`` ones lie where most of
+    the page's prose is, whatever their marks.
+    """
 
     tag: str
     parent: "Element | None" = None
@@ -52,20 +59,27 @@ class Element:
     boilerplate: bool = False
     holds_title: bool = False
     prose: int = 0
-    own_prose: int = 0
+    blocks: int = 0
+    central: bool = False
+    classes: str = ""
 
 
-@dataclass(frozen=True, slots=True)
+@dataclass(slots=True)
 class Block:
-    """Text with its white space collapsed. ``box`` is the block-level element around it, ``group`` the one
-    in which it stands among other blocks, and ``element`` the one whose marks apply."""
+    """Text with its white space collapsed.
+
+    The marks of ``element`` apply to it, and ``group`` is the nearest container that holds other blocks too.
+    """
 
     text: str
     link_chars: int
     element: Element
-    box: Element
     group: Element
 
+    @property
+    def prose(self) -> int:
+        return len(self.text) - self.link_chars
+
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed and stray tags are tolerated; ``<br>`` ends a block."""
@@ -74,6 +88,13 @@ def page_blocks(html: str) -> list[Block]:
     parser.close()
     parser.end_block()
     _spread_marks(parser.elements)
+    groups = {}
+    for element in parser.elements:
+        is_group = element.box is element and element.blocks > 1 and element.tag not in _PARTS_OF_TEXT
+        groups[element] = element if is_group or not element.parent else groups[element.parent]
+    for block in parser.blocks:
+        block.group = groups[block.group]
+    _find_centre(parser.elements, parser.blocks)
     return parser.blocks
 
 
@@ -127,10 +148,9 @@ class _BlockParser(HTMLParser):
         holders = [element for data, element in pieces if data.strip()]
         link_chars = min(len(text), sum(len(" ".join(data.split())) for data, element in pieces if element.linked))
         box = holders[0].box
-        group = box.parent.box if box.parent else box
-        box.prose += len(text) - link_chars
-        group.own_prose += len(text) - link_chars
-        self.blocks.append(Block(text, link_chars, holders[0] if len(set(holders)) == 1 else box, box, group))
+        self.blocks.append(block := Block(text, link_chars, holders[0] if len(set(holders)) == 1 else box, box))
+        box.prose += block.prose
+        box.blocks += 1
 
 
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
@@ -144,6 +164,7 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
         words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAMES.sub("", names))}
         element.content |= not words.isdisjoint(CONTENT_MARKS)
         element.boilerplate |= tag not in HEADINGS and not words.isdisjoint(BOILERPLATE_MARKS)
+        element.classes = attributes.get("class", "")
         element.linked |= tag == "a" and "href" in attributes
         element.hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
         element.hidden |= bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
@@ -154,11 +175,15 @@ def _spread_marks(elements: list[Element]) -> None:
     """Total the prose upwards, then hand the marks down. Parents come before their children.
 
     Two marks of boilerplate do not count: that of a wrapper around the title and most of the page,
-    such as a form around everything, and that of an article's own header for its title.
+    such as a form around everything, and that of an article's own header for its title. On a page
+    without a title, the first element that is marked as content stands in for it.
     """
     root, *others = elements
+    if not any(element.holds_title for element in others):
+        next((element for element in others if element.content and not element.boilerplate), root).holds_title = True
     for element in reversed(others):
         element.parent.prose += element.prose
+        element.parent.blocks += element.blocks
         element.parent.holds_title |= element.holds_title
     for element in others:
         parent = element.parent
@@ -167,3 +192,25 @@ def _spread_marks(elements: list[Element]) -> None:
         is_title = element.tag == "h1" and parent.content and not parent.parent.boilerplate
         element.boilerplate = element.boilerplate and not wraps_page or parent.boilerplate and not is_title
         element.content |= parent.content
+
+
+def _find_centre(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark the group with the most prose as central, and narrow the marks of content to the article there."""
+    prose = Counter()
+    for block in blocks:
+        if not block.element.boilerplate:
+            prose[block.group] += block.prose * _PROMINENCE ** (block.element.content + block.group.holds_title)
+    if not prose:
+        return
+    centre = max(prose, key=prose.get)
+    alike = sum(group.parent is centre.parent and group.classes == centre.classes != "" for group in prose)
+    if not centre.holds_title and (centre.tag == "section" or alike > 1):
+        centre = centre.parent
+    article = centre
+    while article and article.tag != "article":
+        article = article.parent
+    centre.central = True
+    for element in elements[1:]:
+        element.central |= element.parent.central or element.tag == "h1" and tree_distance(element, centre, 4) < 4
+        if article:
+            element.content = element is article or element.parent.content

@@ -24,13 +24,13 @@ from shelfmark.llm.min_cut import label_nodes
 
 # The classifier's features with the weights from which training starts.
 PRIOR_WEIGHTS = {
-    "constant": -2.5,
+    "constant": -4.5,
     "length": 1.5,
     "link_share": -5.0,
     "ends_sentence": 0.5,
     "is_paragraph": 1.0,
     "is_heading": 1.0,
-    "group_prose_share": 3.0,
+    "is_central": 5.0,
 }
 TRAINING_PAGES = 2000
 TRAINING_BLOCKS = 50_000
@@ -93,31 +93,24 @@ def main_text(html: str, weights: Sequence[float] = _PRIOR) -> str:
 
 
 def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
-    most_prose = max([1, *(block.group.own_prose for block in blocks)])
     return [
         (
             1.0,
             math.tanh(len(block.text) / 150),
             block.link_chars / len(block.text),
             float(block.text[-1] in ".!?…。"),
-            float(block.box.tag in _PARAGRAPH_TAGS),
-            float(block.box.tag in HEADINGS),
-            _group_prose(block) / most_prose,
+            float(block.element.box.tag in _PARAGRAPH_TAGS),
+            float(block.element.box.tag in HEADINGS),
+            float(block.element.central),
         )
         for block in blocks
     ]
 
 
-def _group_prose(block: Block) -> int:
-    """The prose beside a block. A list or a quotation shares in that of the text around it."""
-    group = block.group
-    return max(group.own_prose, group.parent.box.own_prose if group.tag in ("ul", "ol", "dl", "blockquote") else 0)
-
-
 def _log_odds(blocks: list[Block], weights: Sequence[float]) -> np.ndarray:
     unmarked = [block for block in blocks if not block.element.boilerplate]
-    prose = [(len(block.text) - block.link_chars, block.element.content) for block in unmarked]
-    marks_content = 4 * sum(size for size, inside in prose if inside) > sum(size for size, _ in prose)
+    inside = sum(block.prose for block in unmarked if block.element.content)
+    marks_content = 4 * inside > sum(block.prose for block in unmarked)
 
     def of_marks(block: Block) -> float:
         if block.element.boilerplate:

@@ -18,6 +18,7 @@ from tests.support import frame_of, tuples
 FIRST, SECOND, OTHER = prose(1, 50), prose(2, 40), prose(3, 120)
 BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short<p>{SECOND}</p>"
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>All the news of today.</a></ul>"
+SCRAPS = [*"<>/&#;![]-='\" ", "p", "div", "<h1>", "<article>", "<section>", "script", "<td>", "</p>", "<![", "<a "]
 LAYOUTS = [
     f"<header><h1>Site</h1>{LINKS}</header><main><article>{BODY}</article><aside><p>{OTHER}</aside></main>",
     f"<div class='page has-sidebar'><div id='post'>{BODY}</div><div class='sideBar'><p>{OTHER}</p></div></div>",
@@ -27,6 +28,11 @@ LAYOUTS = [
     f"<form><div class='cookie-notice'><p>{prose(4, 20)}</p></div><div>{BODY}</div><button>Send</button></form>",
     f"<article><header><h1>Title</h1><p>By us</header><p>{FIRST}<div class=ad>{OTHER}</div><p>Short<p>{SECOND}",
     f"<title>T</title><script>let a = '<p>x';</script><!-- <p>y --><p hidden>{OTHER}</p></div>{BODY}<form>Name</form>",
+    f"<div class=a1><p>{prose(4, 30)}</p></div><div class=b2>{BODY}</div><div class=c3><b>Al</b><p>{OTHER}</p></div>",
+    f"<main><div><p>{prose(4, 30)}</p></div><article>{BODY}</article><div><h3>More</h3><p>{OTHER}</p></div></main>",
+    f"{LINKS}<div><h1>Title</h1><section><p>{FIRST}<p>Short</section><section><p>{SECOND}</section></div><p>Us</p>",
+    f"<div class=sidebar-left><article>{BODY.replace('h1', 'h2')}</article></div><div><p>{prose(4, 30)}</p></div>",
+    f"<div><h1>Title</h1><div><div><p>{FIRST}</div><ul><li>Short</ul><div><p>{SECOND}</div></div></div>{LINKS}",
 ]
 
 
@@ -60,7 +66,7 @@ def test_references_and_white_space():
     assert main_text(page) == "a&lt;é😀 bc d\ne \ufffd"
 
 
-@given(st.lists(st.sampled_from([*"<>/&#;![]-='\" ", "p", "div", "h1", "article", "script", "<td>", "</p>", "<![", "<a "])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_never_fails(pieces):
     assert isinstance(main_text("".join(pieces)), str)
 
