@@ -62,10 +62,11 @@ def format_conversations(
     Other columns are ignored, and an empty table gives an empty result.
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
+    said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     rows = turns.select(
         F.col("conv_id").cast("long"),
         F.floor(number / turns_per_section).alias("section"),
-        F.struct(number.alias("turn"), *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))).alias("row"),
+        F.struct(number.alias("turn"), *said).alias("row"),
     )
     size = F.octet_length("row.role") + F.octet_length("row.text") + len(HEADER_START + HEADER_END + FOOTER)
     so_far = Window.partitionBy("conv_id", "section").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
@@ -106,7 +107,8 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
         for rows in batched(digests, _DIGESTS_PER_BATCH):
             yield pa.record_batch(list(zip(*rows)), schema=schema)
 
-    return formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part").mapInArrow(digest, _DIGEST)
+    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return in_order.mapInArrow(digest, _DIGEST)
 
 
 def _assemble(conversations: pa.Array) -> tuple[pa.Array, pa.Array]:

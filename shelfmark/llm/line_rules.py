@@ -31,7 +31,8 @@ _SENTENCE_END = re.compile(r"""[.!?…]["'”’»)\]]*(?:\s|$)|[:;]$|[。！？
 _REPEAT_WORDS = 5
 _REPORT = (
     "text string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "base_failed boolean, kept boolean, n_words_removed long, " + ", ".join(f"n_{rule}_lines long" for rule in LINE_RULES)
+    "base_failed boolean, kept boolean, n_words_removed long, "
+    + ", ".join(f"n_{rule}_lines long" for rule in LINE_RULES)
 )
 
 

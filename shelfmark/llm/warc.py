@@ -95,7 +95,8 @@ def with_revisits(records: DataFrame, keep: Column | None = None, least_bytes: i
         "refers_to_date": F.col("original.date"),
         "payload": F.lit(b""),
     }
-    changed = {name: F.when(F.col("original").isNull(), F.col(name)).otherwise(value) for name, value in revisit.items()}
+    stays = F.col("original").isNull()
+    changed = {name: F.when(stays, F.col(name)).otherwise(value) for name, value in revisit.items()}
     return joined.withColumns(changed).select(*records.columns)
 
 

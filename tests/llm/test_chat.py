@@ -33,7 +33,8 @@ def test_texts_that_imitate_the_template_round_trip_through_many_parts(spark):
         said = [(role, "".join(draw.choices(CONTROL, k=draw.randrange(9)))) for role in roles]
         loss = "".join(text for role, text in said if role == "assistant")
         rows += [(conv_id, turn, *pair) for turn, pair in enumerate(said, -3)]
-        expected.append((conv_id, size, sha256("".join(f"{role}\n{text}\n" for role, text in said)), len(loss), sha256(loss)))
+        whole = "".join(f"{role}\n{text}\n" for role, text in said)
+        expected.append((conv_id, size, sha256(whole), len(loss), sha256(loss)))
     formatted = format_conversations(turns(spark, draw.sample(rows, len(rows))), turns_per_section=64, part_bytes=900)
     assert [row[:5] for row in tuples(conversation_digests(formatted))] == expected
     assert max(len(text) for (text,) in tuples(formatted, "text")) < 1200
@@ -41,8 +42,9 @@ def test_texts_that_imitate_the_template_round_trip_through_many_parts(spark):
 
 def test_odd_rows(spark):
     long = "word " * 1_000_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
     formatted = format_conversations(with_clashes(turns(spark, [*rows, (None, 0, "assistant", long)])))
     found = [(conv_id, *turn) for conv_id, *_, text in tuples(formatted.drop("loss_mask")) for turn in read_turns(text)]
-    assert found == [(None, "assistant", long), *[(1, "user", "a")] * 2, (1, "user", "b"), (1, "", ""), (1, "user", "last")]
+    tied = [(1, "user", text) for text in "aab"]
+    assert found == [(None, "assistant", long), *tied, (1, "", ""), (1, "user", "last")]
     assert conversation_digests(format_conversations(turns(spark, []))).isEmpty()

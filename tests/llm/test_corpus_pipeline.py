@@ -26,7 +26,8 @@ def data_dir(tmp_path) -> str:
 
 
 def documents(spark, texts):
-    return frame_of(spark, CORPUS_TABLES["documents"], [(key, text, None, "web", text and len(text)) for key, text in texts])
+    rows = [(key, text, None, "web", text and len(text)) for key, text in texts]
+    return frame_of(spark, CORPUS_TABLES["documents"], rows)
 
 
 def test_every_stage_takes_effect(spark, data_dir):

@@ -21,7 +21,11 @@ def shingles(text: str) -> set:
 
 def test_search_equals_brute_force_for_items_of_all_sizes(spark):
     items = [(size, prose(size, size)) for size in (5, 9, 14, 19, 20, 35, 36, 64, 150, 400)]
-    texts = [f"{prose(900 + seed, 60)} {edited(item, seed, seed * size // 150)}" for size, item in items for seed in range(16)]
+    texts = [
+        f"{prose(900 + seed, 60)} {edited(item, seed, seed * size // 150)}"
+        for size, item in items
+        for seed in range(16)
+    ]
     texts += [" ".join(item.split()[: 4 + (size - 4) * 4 // 5 + more]) for size, item in items for more in (-1, 0, 1)]
     shares = (
         (doc_id, item_id, len(shingles(text) & shingles(item)) / len(shingles(item)))

@@ -21,7 +21,8 @@ from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import tuples
 
 LENGTHS = st.lists(st.integers(1, 30) | st.integers(6, 14), max_size=11).map(lambda given: np.array(given, np.int64))
-AWKWARD = [*" \n\t\r\xa0\x85\u2003\u3000\u1680\u205f\x1c\x7f\0.,!'aZéÀß1²日😀", "'s", "'ll", "word", " the", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\xa0\x85\u2003\u3000\u1680\u205f\x1c\x7f\0.,!'#aZéÀß×÷яΩ1²日😀"]
+AWKWARD += ["'s", "'ll", "word", " the", "<|endoftext|>"]
 ROWS = [*enumerate(prose(seed, seed * 7 % 90) for seed in range(150)), (150, None), (151, prose(0, 20_000))]
 ODD_ROWS = [(None, "no id"), (7, "twice"), (7, "twice")]
 
@@ -41,8 +42,8 @@ def fewest_bins(lengths: tuple, rooms: tuple = ()) -> int:
     if not lengths:
         return len(rooms)
     first, *rest = lengths
-    ways = [(*rooms[:place], room - first, *rooms[place + 1 :]) for place, room in enumerate((*rooms, 30)) if room >= first]
-    return min(fewest_bins(tuple(rest), tuple(sorted(way))) for way in ways)
+    ways = [(*rooms[:place], room - first, *rooms[place + 1 :]) for place, room in enumerate((*rooms, 30))]
+    return min(fewest_bins(tuple(rest), tuple(sorted(way))) for way in ways if min(way) >= 0)
 
 
 @settings(deadline=None, max_examples=500)

@@ -33,7 +33,8 @@ def test_held_out_accuracy(spark, small_data):
     rows = tuples(scored, "doc_id", "held_out", "predicted", "quality")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id, held_out, *_ in rows)
     for label in (0, 1):
-        assert np.mean([predicted == label for _, held_out, predicted, quality in rows if held_out and quality == label]) > 0.85
+        verdicts = [predicted for _, held_out, predicted, quality in rows if held_out and quality == label]
+        assert verdicts.count(label) > 0.85 * len(verdicts)
 
 
 def test_odd_rows(spark):
@@ -42,7 +43,8 @@ def test_odd_rows(spark):
     odd = [(1, prose(1, 30)), (None, prose(1, 30)), (90, None), (91, ""), (92, prose(0, 400_000))]
     labels = [*((doc_id, doc_id % 2) for doc_id, _ in rows), (1, 1), (2, None), (None, 0), (3, 7), (500, 0)]
     given = with_clashes(documents(spark, rows + odd))
-    scored = tuples(score_quality(given, train_quality_model(given, frame_of(spark, LABELS, labels), 60)), "doc_id", "score")
+    model = train_quality_model(given, frame_of(spark, LABELS, labels), 60)
+    scored = tuples(score_quality(given, model), "doc_id", "score")
     scores = dict(scored)
     assert len(scored) == len(rows + odd) and all(0 <= score <= 1 for score in scores.values())
     assert scores[None] == scores[1] > 0.9 > 0.1 > scores[2] and scores[90] == scores[91]

@@ -54,7 +54,7 @@ def test_merging_keeps_the_lowest_number_of_each_window(runs, draw):
 def test_removal_equals_brute_force_however_the_work_is_cut(spark, width, shard, bucket):
     passage, long = prose(1, 80), prose(2, 25_000)
     texts = [
-        *(f"{prose(100 + size, 20)}<{passage[size : 2 * size]}>{prose(300 + size, size % 3)}" for size in range(60, 130)),
+        *(f"{prose(100 + n, 20)}<{passage[n : 2 * n]}>{prose(300 + n, n % 3)}" for n in range(60, 130)),
         *(edited(prose(3, 200), seed, seed % 4) for seed in range(30)),
         *(f"{'=' * size}{prose(size, 5)}" for size in (99, 100, 101, 400)),
         *("ab" * 51, "xyz" * 100, "q" * 100, f"{long} {long[5000:90_000]}", long[60_000:70_000], None, "", "short"),

@@ -27,7 +27,9 @@ IMITATION = b"\nhttp://a.example/ 192.0.2.1 19960101000000 text/html 3\n\r\n\r\n
 def arc(version: int, *records: tuple[str, str, bytes]) -> list[bytes]:
     more = " 200 - - 0 test.arc" if version == 2 else ""
     described = ("filedesc://test.arc", "19960923142103", f"{version} 0 Test\nURL IP-address\n".encode()), *records
-    return [f"{url} 192.0.2.1 {date} text/html{more} {len(body)}\n".encode() + body + b"\n" for url, date, body in described]
+    return [
+        f"{url} 192.0.2.1 {date} text/html{more} {len(body)}\n".encode() + body + b"\n" for url, date, body in described
+    ]
 
 
 def archives(spark, *rows):
@@ -53,7 +55,8 @@ def test_record_format_and_digest_check():
         b"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x>\r\n"
         b"WARC-Block-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     )
-    assert [found["error"] for found in warc_records(written + written.replace(b"abc", b"abd"))] == [None, "wrong digest"]
+    altered = written.replace(b"abc", b"abd")
+    assert [found["error"] for found in warc_records(written + altered)] == [None, "wrong digest"]
     with pytest.raises(DamagedArchive):
         list(warc_records(written[:-6]))
 
@@ -62,7 +65,8 @@ def test_conversion_round_trips_with_revisits(spark, tmp_path):
     large, small = IMITATION * 50_000, b"x" * 999
     first = arc(1, ("http://a/1", "2001", OK + large), ("http://a/2", "2000", OK + small), ("ftp://a/3", "2000", large))
     second = arc(2, ("http://a/4", "2000", OK + large), ("http://a/5", "2001", OK + small))
-    given = archives(spark, ("a.arc", b"".join(first)), (None, gzip.compress(b"".join(second))), ("c", None), ("d", b""))
+    zipped = gzip.compress(b"".join(second))
+    given = archives(spark, ("a.arc", b"".join(first)), (None, zipped), ("c", None), ("d", b""))
     converted, folder = with_revisits(convert_arcs(with_clashes(given))), str(tmp_path / "warc files")
     assert write_warcs(converted, folder) == 7
     stored = read_warcs(read_archives(spark, folder))
