@@ -52,10 +52,10 @@ def is_one_object(text: Column | str) -> Column:
     Numbers and strings may have any length. A valid object that Spark cannot take apart, because of its
     depth or the length of a member's name, fails the job instead of passing for a broken one.
     """
-    beyond_limits = F.concat(F.lit("valid JSON is nested too deeply or has an overlong name: "), F.left(text, F.lit(200)))
+    message = F.concat(F.lit("valid JSON is nested too deeply or has an overlong name: "), F.left(text, F.lit(200)))
     return (
         F.when(_parses(text, str(MAX_DEPTH)), True)
-        .when(_parses(F.regexp_replace(text, _OVERLONG_NAME, '""'), _UNLIMITED), F.raise_error(beyond_limits))
+        .when(_parses(F.regexp_replace(text, _OVERLONG_NAME, '""'), _UNLIMITED), F.raise_error(message))
         .otherwise(False)
     )
 

@@ -26,7 +26,8 @@ def item_communities(memberships: DataFrame, communities: int, axes: int = 16, s
     names = [f"axis{axis}" for axis in range(axes)]
     sizes = memberships.groupBy("item").agg(F.count("*").alias("size"))
     activity = memberships.groupBy("member").agg(F.count("*").alias("activity"))
-    edges = salted_join(salted_join(memberships, sizes, "item", "member"), activity, "member", "item", count_in=memberships)
+    sized = salted_join(memberships, sizes, "item", "member")
+    edges = salted_join(sized, activity, "member", "item", count_in=memberships)
     weight = f"1 / sqrt((size + {ITEM_PRIOR}D) * (activity + {MEMBER_PRIOR})) AS weight"
     edges = materialize(edges.selectExpr("item", "member", weight))
 

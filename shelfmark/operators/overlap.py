@@ -47,7 +47,8 @@ def top_overlaps(
     is_dominant = F.col("activity") > max(prolific_above, dominant_share * sizes.count())
     dominant = rows.where(is_dominant)
     withheld = materialize(_outranked(prolific, k).where(~is_dominant).unionByName(dominant).select("member", "item"))
-    met = _count_meetings(rows.where(~is_dominant), rows.join(withheld, ["member", "item"], "left_anti"), prolific_above)
+    offered = rows.join(withheld, ["member", "item"], "left_anti")
+    met = _count_meetings(rows.where(~is_dominant), offered, prolific_above)
     pairs = _summed(met.unionByName(_best_by_dominant(dominant, k).withColumn("shared", F.lit(0))))
     return _ranked(_add_withheld(materialize(pairs), withheld, prolific), k)
 
@@ -79,7 +80,8 @@ def _best_by_dominant(dominant: DataFrame, k: int) -> DataFrame:
     """
     items = dominant.groupBy("item", "size").agg(F.sort_array(F.collect_list("member")).alias("members"))
     items = materialize(items.select("item", F.struct("size", "members").alias("profile")))
-    leading = materialize(top_per_group(items, ["profile"], ["item"], k + 1).selectExpr("item AS id", "profile.*", "rank"))
+    leading = top_per_group(items, ["profile"], ["item"], k + 1)
+    leading = materialize(leading.selectExpr("item AS id", "profile.*", "rank"))
     seekers, kind = leading.where("rank = 1"), items.schema["item"].dataType
     schema = struct_of(item=kind, other=kind, other_size=BIGINT, shared=BIGINT)
     found = search_in_tiles(seekers, leading, partial(best_overlaps, k=k + 1), schema, PROFILES_PER_TILE)

@@ -26,7 +26,12 @@ from shelfmark.sources.published import Changes, Publication
 from shelfmark.sources.scratch import scratch_scope
 
 GATE_REPORT = struct_of(
-    ingestion_date=DATE, failed_checks=STRING, published=BOOLEAN, gold_books=BIGINT, gold_reviews=BIGINT, mean_stars=DOUBLE
+    ingestion_date=DATE,
+    failed_checks=STRING,
+    published=BOOLEAN,
+    gold_books=BIGINT,
+    gold_reviews=BIGINT,
+    mean_stars=DOUBLE,
 )
 
 
@@ -40,7 +45,8 @@ def refresh_behind_gate(
     stored report of these days, with the size of Gold after each; see :func:`require_published`.
     """
     spark, days = files.sparkSession, landing_days(files) if days is None else sorted(set(days))
-    gold, report = Publication(spark, lake.gold), LakeTable(f"{lake.gold}/gate_report", GATE_REPORT, ("ingestion_date",))
+    gold = Publication(spark, lake.gold)
+    report = LakeTable(f"{lake.gold}/gate_report", GATE_REPORT, ("ingestion_date",))
     write_silver_tables(files, lake.silver, ENTITIES, days)
     verdicts = dict(report.read(spark).select("ingestion_date", "failed_checks").collect())
     for day in days:

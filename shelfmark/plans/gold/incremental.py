@@ -57,13 +57,18 @@ def refresh_gold(
 
 def _apply(gold: Publication, arrived: Catalog, links: DataFrame, day: date) -> dict[str, Changes]:
     fetches = {entity: _with_recency(arrived.current(entity), entity) for entity in ENTITIES}
-    earlier = gold.read(_FETCHES).selectExpr("id AS rival", "recency AS rival_recency")
-    is_outdated = F.expr("id = rival AND recency < rival_recency")
-    newest = Catalog(lambda entity: fetches[entity].join(earlier, is_outdated, "left_anti"), RECORD_RECENCY)
+    earlier = gold.read(_FETCHES)
+
+    def unbeaten(entity: str) -> DataFrame:
+        rivals = earlier.where(F.col("id").startswith(f"{entity}/"))
+        rivals = rivals.selectExpr(f"substr(id, {len(entity) + 2}) AS rival", "recency AS rival_recency")
+        is_outdated = F.expr(f"{ENTITY_KEYS[entity]} = rival AND recency < rival_recency")
+        return fetches[entity].join(rivals, is_outdated, "left_anti")
+
+    newest = Catalog(unbeaten, RECORD_RECENCY)
 
     def upsert(name: str) -> Changes:
-        rows = getattr(star, name)(newest)
-        return gold.update(STAR_TABLES[name], rows, keys=rows)
+        return gold.upsert(STAR_TABLES[name], getattr(star, name)(newest))
 
     def genres() -> Changes:
         table, renewed = STAR_TABLES["dim_genre"], newest.versions("genres").select("genre_id", "name", "parent_id")

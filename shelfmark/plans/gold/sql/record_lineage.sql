@@ -2,7 +2,7 @@ WITH ranked AS (
     SELECT *, if(entity = 'genres', NULL, instant['ingestion_timestamp']) AS fetched,
            row_number() OVER (
                PARTITION BY entity, ingestion_date, id
-               ORDER BY if(entity = 'genres', trim(record ->> 'name', ' '), NULL) NULLS LAST,
+               ORDER BY if(entity = 'genres', trim(scalar['name'], ' '), NULL) NULLS LAST,
                         fetched DESC NULLS LAST, file_id DESC, record_idx DESC) = 1 AS in_silver
     FROM readable_elements
 ), kept AS (

@@ -43,7 +43,8 @@ def recommend_books(reviews: DataFrame, k: int = 10, tastes: int = TASTES) -> Da
         .agg(F.max("score").alias("score"), F.count("read").alias("read"))
         .where("read = 0")
     )
-    return top_per_group(unread, ["user_id"], [F.desc("score"), "book_id"], k).select("user_id", "rank", "book_id", "score")
+    ranked = top_per_group(unread, ["user_id"], [F.desc("score"), "book_id"], k)
+    return ranked.select("user_id", "rank", "book_id", "score")
 
 
 def _wanted_places(history: DataFrame, entries: DataFrame, k: int) -> DataFrame:

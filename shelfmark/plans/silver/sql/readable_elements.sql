@@ -1,5 +1,8 @@
--- Envelope elements with maps from field name to the number or UTC instant that it can be read as.
-SELECT *, record ->> 'id' AS id,
+-- Envelope elements with maps from field name to the text, number or UTC instant that it can be read as.
+SELECT *,
+       map(names, [if(json_type(record -> name) IN ('ARRAY', 'OBJECT'), NULL, record ->> name) FOR name IN names])
+       AS scalar,
+       scalar['id'] AS id,
        map(names, [CASE WHEN json_type(record -> name) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
                           OR regexp_full_match(record ->> name, '[+-]?\d+(\.\d+)?')
                         THEN try_cast(record ->> name AS DOUBLE) END FOR name IN names]) AS number,

@@ -1,9 +1,12 @@
 SELECT id AS book_id,
-       trim(record ->> 'title', ' ') AS title,
-       trim(record ->> 'isbn', ' ') AS isbn,
-       trim(record ->> 'isbn13', ' ') AS isbn13,
-       [if(json_type(credit) = 'VARCHAR', credit ->> '$', credit ->> 'name') FOR credit IN credits] AS author_names,
-       [credit ->> 'id' FOR credit IN credits] AS author_ids,
+       trim(scalar['title'], ' ') AS title,
+       trim(scalar['isbn'], ' ') AS isbn,
+       trim(scalar['isbn13'], ' ') AS isbn13,
+       [CASE WHEN json_type(credit) = 'VARCHAR' THEN credit ->> '$'
+             WHEN json_type(credit -> 'name') NOT IN ('ARRAY', 'OBJECT') THEN credit ->> 'name' END
+        FOR credit IN credits] AS author_names,
+       [if(json_type(credit -> 'id') IN ('ARRAY', 'OBJECT'), NULL, credit ->> 'id') FOR credit IN credits]
+       AS author_ids,
        if(number['average_rating'] BETWEEN 1 AND 5, number['average_rating'], NULL) AS average_rating,
        if(try_cast(trunc(number['ratings_count']) AS BIGINT) < 0, 0,
           try_cast(trunc(number['ratings_count']) AS BIGINT)) AS ratings_count,
@@ -12,11 +15,11 @@ SELECT id AS book_id,
            AS publication_year,
        try_cast(trunc(number['publication_month']) AS INT) AS publication_month,
        try_cast(trunc(number['publication_day']) AS INT) AS publication_day,
-       trim(record ->> 'publisher', ' ') AS publisher,
-       regexp_replace(record ->> 'description', '[\r\n\t]+', ' ', 'g') AS description,
-       record ->> 'image_url' AS image_url,
+       trim(scalar['publisher'], ' ') AS publisher,
+       regexp_replace(scalar['description'], '[\r\n\t]+', ' ', 'g') AS description,
+       scalar['image_url'] AS image_url,
        try_cast(trunc(number['num_pages']) AS INT) AS num_pages,
-       nullif(record ->> 'language_code', '') AS language_code,
+       nullif(scalar['language_code'], '') AS language_code,
        instant['ingestion_timestamp'] AS ingestion_timestamp,
        ingestion_date,
        length(isbn) = 10 OR length(isbn13) = 13 AS is_valid_isbn

@@ -1,2 +1,2 @@
-SELECT record ->> 'id' AS genre_id, min(trim(record ->> 'name', ' ')) AS name, ingestion_date
-FROM envelope_elements WHERE entity = 'genres' GROUP BY ALL
+SELECT scalar['id'] AS genre_id, min(trim(scalar['name'], ' ')) AS name, ingestion_date
+FROM readable_elements WHERE entity = 'genres' GROUP BY ALL

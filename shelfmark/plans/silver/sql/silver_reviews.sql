@@ -1,7 +1,7 @@
-SELECT id AS review_id, record ->> 'book_id' AS book_id, record ->> 'user_id' AS user_id,
+SELECT id AS review_id, scalar['book_id'] AS book_id, scalar['user_id'] AS user_id,
        if(number['rating'] BETWEEN 1 AND 5, trunc(number['rating']), NULL)::INT AS rating,
-       regexp_replace(record ->> 'body', '[\r\n\t]+', ' ', 'g') AS review_text,
-       length(record ->> 'body') AS review_length,
+       regexp_replace(scalar['body'], '[\r\n\t]+', ' ', 'g') AS review_text,
+       length(scalar['body']) AS review_length,
        instant['created_at'] AS created_at,
        instant['updated_at'] AS updated_at,
        try_cast(trunc(number['likes_count']) AS INT) AS likes_count,

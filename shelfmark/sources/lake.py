@@ -38,9 +38,7 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def replace_partitions(
-    rows: DataFrame, path: str, partition_by: Sequence[str], values: Sequence, file_format: str = "parquet", **options
-) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], values: Sequence) -> None:
     """Make the top-level partitions with these values hold exactly ``rows``; leave all others alone.
 
     One job writes all of them, and Spark swaps each folder in when the job has finished. That leaves
@@ -52,21 +50,21 @@ def replace_partitions(
     spark, (column, *nested) = rows.sparkSession, partition_by
     storage = FileSystem(spark, path)
 
-    def files_in(value) -> set[str]:
-        return set(storage.matching(f"{path}/{column}={value}/{'*/' * len(nested)}[^_.]*"))
+    def stored_files() -> set[str]:
+        return set(storage.matching(f"{path}/{column}={{{','.join(map(str, values))}}}/{'*/' * len(nested)}[^_.]*"))
 
-    stored = set(storage.partition_values(path, column))
-    old_files = {value: files_in(value) for value in values if str(value) in stored}
-    overwriting(rows, only_written_partitions=True).partitionBy(*partition_by).save(path, file_format, **options)
+    old_files = stored_files()
+    overwriting(rows, only_written_partitions=True).partitionBy(*partition_by).parquet(path)
 
-    shrunk = [value for value, files in old_files.items() if files & files_in(value)]
+    unwritten = {file.split("/")[-2 - len(nested)] for file in old_files and old_files & stored_files()}
+    shrunk = [value for value in values if f"{column}={value}" in unwritten]
     remaining = materialize(rows.where(F.col(column).isin(shrunk)), [column]) if len(shrunk) > 1 else rows
 
     def write_whole(value) -> None:
         partition = remaining.where(F.col(column) == value)
         # Without a nested level the partition has no rows, and a partitioned write leaves no empty file.
         writer = overwriting(partition.drop(column) if nested else partition).partitionBy(*(nested or [column]))
-        writer.save(f"{path}/{column}={value}", file_format, **options)
+        writer.parquet(f"{path}/{column}={value}")
 
     concurrently(spark, write_whole, shrunk)
 
@@ -166,10 +164,11 @@ class LakeTable:
         return rows.withColumns({self.free_text: name, self._overflow: F.when(name == OTHER_FOLDER_NAME, text)})
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Equal ranges of rows: few files for a small partition, many tasks for a large one."""
+        """Equal, sorted ranges of rows: few files for a small partition, many tasks for a large one."""
         if not self.partition_by:
             return rows
-        return rows.repartitionByRange(*self.partition_by, *([self.key] if self.key else []))
+        columns = [*self.partition_by, *([self.key] if self.key else [])]
+        return rows.repartitionByRange(*columns).sortWithinPartitions(*columns)
 
 
 def _small_write_tasks(spark: SparkSession) -> AbstractContextManager:

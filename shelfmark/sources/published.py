@@ -1,12 +1,14 @@
 """Tables that are written aside and then become visible together."""
 
 import json
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.session import concurrently
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.lake import NULL_FOLDER_NAME, LakeTable, empty_frame
 from shelfmark.sources.scratch import materialize
@@ -77,32 +79,11 @@ class Publication:
         before = self.read(table, partitions)
         if keys is not None:
             before = before.join(keys.select(table.key), table.key, "left_semi")
-        whole = F.struct(*table.schema.names).cast(table.schema)
-        met = before.select(table.key, whole.alias("old")).join(rows.select(table.key, whole.alias("new")), table.key, "full")
-        differing = materialize(met.where("NOT old <=> new"))
-        moves = differing.selectExpr("stack(2, -1, old, new IS NULL, 1, new, old IS NULL) AS (sign, row, alone)")
-        place = F.col(f"row.{table.partition_by[0]}").cast("string") if table.partition_by else F.lit(_WHOLE_TABLE)
-        moves = moves.where("row IS NOT NULL").withColumn("place", F.coalesce(place, F.lit(NULL_FOLDER_NAME)))
-        counts = moves.groupBy("place", "sign", "alone").agg(F.count("*").alias("rows")).collect()
+        return self._apply(table, _differing(table, before, rows, "full"))
 
-        stored = dict(self._state["tables"].get(table.path, {}))
-        sizes = {count.place: stored.get(count.place, {}).get("rows", 0) for count in counts}
-        for count in counts:
-            sizes[count.place] += count.sign * count.rows
-        slots = self._free_slots(table, sizes)
-        for slot in _SLOTS:
-            if places := [name for name in sizes if sizes[name] and slots[name] == slot]:
-                added = moves.where((F.col("sign") > 0) & F.col("place").isin(places)).select("row.*")
-                content = self.read(table, places).join(differing, table.key, "left_anti").unionByName(added)
-                self._write_slot(self._in_slot(table, slot), content, places)
-        stored |= {name: {"slot": slots[name], "rows": size} for name, size in sizes.items()}
-        self._state["tables"][table.path] = {name: entry for name, entry in stored.items() if entry["rows"]}
-
-        def total(sign: int, alone: bool) -> int:
-            return sum(count.rows for count in counts if (count.sign, count.alone) == (sign, alone))
-
-        touched, size = len(sizes) if table.partition_by else 0, sum(entry["rows"] for entry in stored.values())
-        return Changes(total(1, True), total(1, False), total(-1, True), touched, size)
+    def upsert(self, table: LakeTable, rows: DataFrame) -> Changes:
+        """Like :meth:`update` for the keys of ``rows`` themselves."""
+        return self._apply(table, _differing(table, self.read(table), rows, "right"))
 
     def commit(self) -> None:
         """Make all changes visible in one atomic step. Without any, nothing is written."""
@@ -121,9 +102,35 @@ class Publication:
         visible = json.loads(self._committed)["tables"].get(table.path, {})
         return {name: 1 - visible[name]["slot"] if name in visible else 0 for name in places}
 
-    @staticmethod
-    def _write_slot(target: LakeTable, rows: DataFrame, places: list[str]) -> None:
-        if target.partition_by:
-            target.replace(rows, places)
-        else:
-            target.write(rows)
+    def _apply(self, table: LakeTable, differing: DataFrame) -> Changes:
+        """Write the partitions that a row leaves or enters."""
+        moves = differing.selectExpr("stack(2, -1, old, new IS NULL, 1, new, old IS NULL) AS (sign, row, alone)")
+        place = F.col(f"row.{table.partition_by[0]}").cast("string") if table.partition_by else F.lit(_WHOLE_TABLE)
+        moves = moves.where("row IS NOT NULL").withColumn("place", F.coalesce(place, F.lit(NULL_FOLDER_NAME)))
+        stored, sizes, totals = self._state["tables"].get(table.path, {}), {}, Counter()
+        for name, sign, alone, count in moves.groupBy("place", "sign", "alone").count().collect():
+            sizes[name] = sizes.get(name, stored[name]["rows"] if name in stored else 0) + sign * count
+            totals[sign, alone] += count
+        slots = self._free_slots(table, sizes)
+
+        def write(slot: int) -> None:
+            target, places = self._in_slot(table, slot), [name for name in sizes if sizes[name] and slots[name] == slot]
+            added = moves.where((F.col("sign") > 0) & F.col("place").isin(places)).select("row.*")
+            content = self.read(table, places).join(differing, table.key, "left_anti").unionByName(added)
+            if table.partition_by:
+                target.replace(content, places)
+            else:
+                target.write(content.hint("rebalance"))
+
+        concurrently(self.spark, write, {slots[name] for name in sizes if sizes[name]})
+        stored = stored | {name: {"slot": slots[name], "rows": size} for name, size in sizes.items()}
+        self._state["tables"][table.path] = {name: entry for name, entry in stored.items() if entry["rows"]}
+        touched, size = len(sizes) if table.partition_by else 0, sum(entry["rows"] for entry in stored.values())
+        return Changes(totals[1, True], totals[1, False], totals[-1, True], touched, size)
+
+
+def _differing(table: LakeTable, before: DataFrame, after: DataFrame, how: str) -> DataFrame:
+    """The keys whose ``old`` and ``new`` rows are not the same. An absent row is null."""
+    whole = F.struct(*table.schema.names).cast(table.schema)
+    old, new = before.select(table.key, whole.alias("old")), after.select(table.key, whole.alias("new"))
+    return materialize(old.join(new, table.key, how).where("NOT old <=> new"))

@@ -56,7 +56,7 @@ def test_only_one_standard_object_is_readable(spark):
     assert evaluate(spark, J.is_one_object("value"), readable + broken) == [True] * 3 + [False] * len(broken)
 
 
-@pytest.mark.parametrize("member", ['"a": ' + "[" * 1100 + "]" * 1100, f'"{"a" * 60_000}": 1'], ids=["deep", "long name"])
+@pytest.mark.parametrize("member", ['"a": ' + "[" * 1100 + "]" * 1100, f'"{"a" * 60_000}": 1'], ids=["deep", "long"])
 def test_valid_json_that_spark_cannot_take_apart_fails_loudly(spark, member):
     with pytest.raises(Exception, match="valid JSON"):
         evaluate(spark, J.is_one_object("value"), [f"{{{member}}}"])

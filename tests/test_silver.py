@@ -94,7 +94,8 @@ def test_a_rerun_replaces_its_whole_day_and_no_other(spark, tmp_path):
 def test_numbered_files_land_in_the_order_of_their_numbers(spark, tmp_path):
     names = ["20240118_000000_11", "20240118_001000", "20240118_001000_2", "20240118_001000_10"]
     for place, name in enumerate(names):
-        put_bronze_file(tmp_path / "bronze", day(18), "books", f"{name}.json", [book(place, name), book(place + 1, name)])
+        books = [book(place, name), book(place + 1, name)]
+        put_bronze_file(tmp_path / "bronze", day(18), "books", f"{name}.json", books)
     job.run_silver(spark, str(tmp_path / "bronze"), str(tmp_path / "silver"))
     stored = tuples(silver_table(str(tmp_path / "silver"), "books").read(spark), "book_id", "title")
     assert [title for _, title in stored] == [*names, names[-1]]
