@@ -94,14 +94,15 @@ def _repeated_windows(texts: DataFrame, width: int, shard: int, bucket: int) ->
 def _excerpts(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
     """The bytes around the suspect stretches, each of which knows its anchor's ``total`` of windows anywhere."""
     counted = salted_join(suspects, suspects.groupBy("key").agg(F.sum("windows").alias("total")), "key", "doc_id")
-    sections = counted.groupBy("doc_id", F.floor(F.col("start") / EXCERPT_BYTES)).agg(
+    sections = counted.groupBy("doc_id", F.floor(F.col("start") / EXCERPT_BYTES).alias("section")).agg(
         F.min("key").alias("key"),
         F.min("start").alias("base"),
         F.max(F.col("start") + F.col("windows") + (width - 1)).alias("end"),
         F.collect_list(F.struct("start", "windows", "key", "total")).alias("stretches"),
     )
     excerpt = F.col("text").cast("binary").substr(F.col("base") + 1, F.col("end") - F.col("base"))
-    return sections.join(texts, "doc_id").select("key", "doc_id", "base", "stretches", excerpt.alias("excerpt"))
+    with_text = materialize(sections.drop("section")).join(texts, "doc_id")
+    return with_text.select("key", "doc_id", "base", "stretches", excerpt.alias("excerpt"))
 
 
 class _Shard:
