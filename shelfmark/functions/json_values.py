@@ -44,27 +44,29 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 _OVERLONG_NAME = r'"[^"\\\x00-\x1F]{10000,}+"(?=\s*:)'
 # A member name that no document can know, and so none can imitate.
 _END = uuid4().hex
+_LIST_END = f',{{"{_END}":1}}]'
 
 
 def is_one_object(text: Column | str) -> Column:
     """Whether the text is exactly one standard JSON object. Never null.
 
     Numbers and strings may have any length. A valid object that Spark cannot take apart, because of its
-    depth or the length of a member's name, fails the job instead of passing for a broken one.
+    depth or the length of a member's name, fails the job instead of passing for a broken one. Only
+    texts that fail the first test are parsed a second time to find that out.
     """
     message = F.concat(F.lit("valid JSON is nested too deeply or has an overlong name: "), F.left(text, F.lit(200)))
+    # from_json ignores whatever follows the first value, so the text is tested as the head of a list.
+    listed = F.concat(F.lit("["), text, F.lit(_LIST_END))
     return (
-        F.when(_parses(text, str(MAX_DEPTH)), True)
-        .when(_parses(F.regexp_replace(text, _OVERLONG_NAME, '""'), _UNLIMITED), F.raise_error(message))
+        F.when(_is_pair_of_objects(listed, str(MAX_DEPTH)), True)
+        .when(_is_pair_of_objects(F.regexp_replace(listed, _OVERLONG_NAME, '""'), _UNLIMITED), F.raise_error(message))
         .otherwise(False)
     )
 
 
-def _parses(text: Column | str, depth: str) -> Column:
-    # from_json ignores whatever follows the first value, so the text is tested as the head of a list.
-    end, options = f',{{"{_END}":1}}]', {**_STANDARD_JSON, "maxNestingDepth": depth}
-    as_list = F.from_json(F.concat(F.lit("["), text, F.lit(end)), f"array<struct<`{_END}`: int>>", options)
-    return F.to_json(as_list).eqNullSafe("[{}" + end)
+def _is_pair_of_objects(listed: Column, depth: str) -> Column:
+    objects = F.from_json(listed, f"array<struct<`{_END}`: int>>", {**_STANDARD_JSON, "maxNestingDepth": depth})
+    return F.to_json(objects).eqNullSafe("[{}" + _LIST_END)
 
 
 def parse_object(text: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfmark.operators.calendar import landing_days
 from shelfmark.plans.gold.warehouse import (
-    ANALYTICS_TABLE,
+    ANALYTICS,
     WAREHOUSE_ENTITIES,
     Lake,
     book_review_summary,
@@ -54,11 +54,11 @@ def refresh_behind_gate(
         passing = [other for other, failed in verdicts.items() if not failed]
         changed = day in passing and _publish(gold, lake.silver, day, passing)
         if changed or verdicts[day] != earlier:
-            books, reviews = (gold.read(current_table(entity)) for entity in WAREHOUSE_ENTITIES)
+            books, reviews = _books_and_reviews(gold)
             row = day, verdicts[day], day in passing, books.count(), *reviews.agg(F.count("*"), F.avg("rating")).first()
             report.replace(small_frame(spark, GATE_REPORT, [row]), [day])
     register_current_tables(spark, lake, WAREHOUSE_ENTITIES)
-    gold.read(LakeTable(ANALYTICS_TABLE, _summary(gold).schema)).createOrReplaceTempView(ANALYTICS_TABLE)
+    gold.read(ANALYTICS).createOrReplaceTempView(ANALYTICS.path)
     return report.read(spark, days)
 
 
@@ -83,12 +83,11 @@ def _publish(gold: Publication, silver_root: str, day: date, passing: Sequence[d
     with scratch_scope(gold.spark):
         changed = any(concurrently(gold.spark, merge, WAREHOUSE_ENTITIES))
     if changed:
-        summary = _summary(gold)
-        gold.write(LakeTable(ANALYTICS_TABLE, summary.schema), summary)
+        gold.write(ANALYTICS, book_review_summary(*_books_and_reviews(gold)))
     gold.notes["published_days"] = sorted({*merged, str(day)})
     gold.commit()
     return changed
 
 
-def _summary(gold: Publication) -> DataFrame:
-    return book_review_summary(*(gold.read(current_table(entity)) for entity in WAREHOUSE_ENTITIES))
+def _books_and_reviews(gold: Publication) -> list[DataFrame]:
+    return [gold.read(current_table(entity)) for entity in WAREHOUSE_ENTITIES]

@@ -15,7 +15,7 @@ from shelfmark.plans.gold.job import publish
 from shelfmark.plans.ingestion.job import check_responses, land_valid_runs, read_runs
 from shelfmark.plans.silver.catalog import Catalog
 from shelfmark.plans.silver.job import write_silver_tables
-from shelfmark.schemas import ENTITIES, ENTITY_KEYS, SILVER
+from shelfmark.schemas import BIGINT, DOUBLE, ENTITIES, ENTITY_KEYS, SILVER, STRING, struct_of
 from shelfmark.session import concurrently
 from shelfmark.sources.bronze import read_bronze
 from shelfmark.sources.files import FileSystem
@@ -24,6 +24,18 @@ from shelfmark.sources.published import Publication
 
 WAREHOUSE_ENTITIES = ("books", "reviews")
 ANALYTICS_TABLE = "book_review_summary"
+ANALYTICS = LakeTable(
+    ANALYTICS_TABLE,
+    struct_of(
+        book_id=STRING,
+        title=STRING,
+        language_code=STRING,
+        average_rating=DOUBLE,
+        review_count=BIGINT,
+        rated_reviews=BIGINT,
+        mean_stars=DOUBLE,
+    ),
+)
 
 
 @dataclass(frozen=True)
@@ -74,7 +86,7 @@ def refresh_warehouse(
     # Views belong to the session, so a resumed refresh has to declare them again.
     register_current_tables(spark, lake, WAREHOUSE_ENTITIES)
     once("analytics", analytics)
-    return spark.read.parquet(f"{lake.gold}/{ANALYTICS_TABLE}")
+    return Publication(spark, lake.gold).read(ANALYTICS)
 
 
 def write_current_tables(spark: SparkSession, lake: Lake, entities: Iterable[str]) -> None:

@@ -38,7 +38,9 @@ def batched_listing(spark: SparkSession) -> AbstractContextManager:
     return default_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", cores)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], values: Sequence) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, partition_by: Sequence[str], values: Sequence, file_format: str = "parquet"
+) -> None:
     """Make the top-level partitions with these values hold exactly ``rows``; leave all others alone.
 
     One job writes all of them, and Spark swaps each folder in when the job has finished. That leaves
@@ -54,7 +56,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
         return set(storage.matching(f"{path}/{column}={{{','.join(map(str, values))}}}/{'*/' * len(nested)}[^_.]*"))
 
     old_files = stored_files()
-    overwriting(rows, only_written_partitions=True).partitionBy(*partition_by).parquet(path)
+    overwriting(rows, only_written_partitions=True).partitionBy(*partition_by).save(path, file_format)
 
     unwritten = {file.split("/")[-2 - len(nested)] for file in old_files and old_files & stored_files()}
     shrunk = [value for value in values if f"{column}={value}" in unwritten]
@@ -64,7 +66,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str],
         partition = remaining.where(F.col(column) == value)
         # Without a nested level the partition has no rows, and a partitioned write leaves no empty file.
         writer = overwriting(partition.drop(column) if nested else partition).partitionBy(*(nested or [column]))
-        writer.parquet(f"{path}/{column}={value}")
+        writer.save(f"{path}/{column}={value}", file_format)
 
     concurrently(spark, write_whole, shrunk)
 
