@@ -1,10 +1,13 @@
 """Token ids of documents, and the pieces into which long ones are cut."""
 
+import codecs
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -17,14 +20,16 @@ SEQUENCE_TOKENS = 2048
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 REMEMBERED_BYTES = 2**26
 _BYTES_PER_ENTRY = 150
+_CHUNK_BYTES = 2**22
 # Every white space character beyond ASCII has one of these as the last but one of its UTF-8 bytes.
 _WIDE_SPACE_MARKS = (0x80, 0x81, 0x9A, 0xC2)
-# Below this code point, all recent versions of Unicode agree on what a letter is.
-_SETTLED_ALPHABETS_END = "\u0800"
+# Punctuation that is split from the letter before it, unless a special token holds it.
+_PUNCTUATION = ".,;:!?)\"#$%&*"
+# A space and letters of the Latin-1, Greek or Cyrillic alphabets, which a byte-level tokenizer leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿΑ-ΡΣ-ωЀ-џ]+")
 # A byte-level vocabulary spells the bytes that have no visible Latin-1 character with those from U+0100 on.
-_VISIBLE_BYTES = {
-    code: 256 + place for place, code in enumerate(code for code in range(256) if code == 32 or not chr(code).isprintable())
-}
+_UNSEEN_BYTES = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_BYTE_SPELLING = "".join(chr(256 + _UNSEEN_BYTES.index(code) if code in _UNSEEN_BYTES else code) for code in range(256))
 
 
 @dataclass(frozen=True)
@@ -81,7 +86,7 @@ class Encoder:
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         words = binary_array(data, borders).dictionary_encode()
-        encoded, uses = self._encode_words(words.dictionary.to_pylist()), np.asarray(words.indices)
+        encoded, uses = self._encode_words(np.asarray(words.dictionary).tolist()), np.asarray(words.indices)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // self.dtype.itemsize
         ids = np.frombuffer(b"".join(encoded), self.dtype)[ranges(offsets_of(lengths)[uses], lengths[uses])]
         counts = row_sums(lengths[uses], np.searchsorted(borders, offsets))
@@ -89,7 +94,7 @@ class Encoder:
 
     def pieces(self, documents: Iterable[pa.RecordBatch], capacity: int) -> Iterator[Pieces]:
         """Documents cut into pieces of ``capacity`` ids, of which only the first may be shorter."""
-        for chunk in text_chunks(documents, "text"):
+        for chunk in text_chunks(documents, "text", _CHUNK_BYTES):
             ids, offsets = self.encode(chunk["text"])
             lengths = np.diff(offsets)
             counts = -(-lengths // capacity)
@@ -104,11 +109,11 @@ class Encoder:
 
     def _encode_word(self, word: bytes) -> bytes:
         text = word.decode(errors="replace")
-        if self._by_word and text.removeprefix(" ").isalpha() and max(text) < _SETTLED_ALPHABETS_END:
-            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_VISIBLE_BYTES))]
+        if self._by_word and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_SPELLING)[0])]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = self._remembered[word] = np.array(ids, self.dtype).tobytes()
+        packed = self._remembered[word] = array(self.dtype.char, ids).tobytes()
         self._remembered_bytes += len(word) + len(packed) + _BYTES_PER_ENTRY
         return packed
 
@@ -116,7 +121,7 @@ class Encoder:
 def _encodes_words_apart(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     spanning_tokens = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search(r"[\s.,]|^\w+$", token["content"])
+        token["lstrip"] or token["rstrip"] or re.search(rf"[\s{re.escape(_PUNCTUATION)}]|^\w|\w$", token["content"])
         for token in definition.get("added_tokens", [])
     )
     return (
@@ -128,9 +133,12 @@ def _encodes_words_apart(definition: dict) -> bool:
 
 def _word_borders(data: np.ndarray) -> np.ndarray:
     """Marks places where a byte-level tokenizer certainly starts a new token."""
-    earlier, last, current = np.roll(data, 2), np.roll(data, 1), data
-    after_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(earlier, _WIDE_SPACE_MARKS, kind="sort"))
-    after_letter = (last | 0x20) - np.uint8(ord("a")) < 26
-    is_space = (current == ord(" ")) | (current == ord("\n"))
-    is_stop = (current == ord(".")) | (current == ord(","))
-    return np.append(after_word & is_space | after_letter & is_stop, True)
+    earlier, last = np.roll(data, 2), np.roll(data, 1)
+    after_word = (last > ord(" ")) & ((last < 0x80) | ~_is_any(earlier, _WIDE_SPACE_MARKS))
+    # In UTF-8 the characters that begin with 0xC3 are letters, except for the two signs × and ÷.
+    after_letter = ((last | 0x20) - np.uint8(ord("a")) < 26) | (earlier == 0xC3) & ((last | 0x20) != 0xB7)
+    return np.append(after_word & _is_any(data, b" \n") | after_letter & _is_any(data, _PUNCTUATION.encode()), True)
+
+
+def _is_any(data: np.ndarray, codes: Iterable[int]) -> np.ndarray:
+    return reduce(np.logical_or, (data == code for code in codes))
