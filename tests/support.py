@@ -107,10 +107,8 @@ def evaluate(spark: SparkSession, expression: Column, values: Iterable, kind: st
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of DuckDB SQL over the tables in a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 
