@@ -14,10 +14,9 @@ from shelfmark.operators.kernels import as_lists
 TRAINING_ROWS = 50_000
 
 
-def is_held_out(doc_id: Column | str = "doc_id") -> Column:
+def is_held_out() -> Column:
     """A fixed third of the ids, to measure a model on. A null id is not held out."""
-    text = (F.col(doc_id) if isinstance(doc_id, str) else doc_id).cast("string")
-    return (F.crc32(text.cast("binary")) % 3).eqNullSafe(1)
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
 
 
 def train_quality_model(

@@ -1,13 +1,11 @@
 import re
 
-import duckdb
-
 from shelfmark.expected_sql import expected_sql
 from shelfmark.llm.decontamination import contained_items, contamination, drop_contaminated
 from shelfmark.llm.queries import benchmark_contamination
 from shelfmark.llm.tables import CORPUS_TABLES
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from tests.support import assert_same_rows, frame_of, tuples
+from tests.support import assert_same_rows, frame_of, run_sql, tuples
 
 
 def benchmark(spark, rows):
@@ -37,10 +35,7 @@ def test_search_equals_brute_force_for_items_of_all_sizes(spark):
 
 
 def test_query_equals_its_statement(spark, small_data):
-    with duckdb.connect() as connection:
-        for name in ("documents", "benchmark"):
-            connection.read_parquet(f"{small_data}/{name}.parquet").create_view(name)
-        expected = connection.sql(expected_sql("benchmark_contamination")).to_arrow_table()
+    expected = run_sql(expected_sql("benchmark_contamination"), small_data)
     assert any(expected["contaminated"].to_pylist())
     assert_same_rows(benchmark_contamination(spark, small_data), expected)
 
