@@ -88,12 +88,7 @@ def page_blocks(html: str) -> list[Block]:
     parser.close()
     parser.end_block()
     _spread_marks(parser.elements)
-    groups = {}
-    for element in parser.elements:
-        is_group = element.box is element and element.blocks > 1 and element.tag not in _PARTS_OF_TEXT
-        groups[element] = element if is_group or not element.parent else groups[element.parent]
-    for block in parser.blocks:
-        block.group = groups[block.group]
+    _group_blocks(parser.elements, parser.blocks)
     _find_centre(parser.elements, parser.blocks)
     return parser.blocks
 
@@ -194,15 +189,28 @@ def _spread_marks(elements: list[Element]) -> None:
         element.content |= parent.content
 
 
+def _group_blocks(elements: list[Element], blocks: list[Block]) -> None:
+    groups = {}
+    for element in elements:
+        is_group = element.box is element and element.blocks > 1 and element.tag not in _PARTS_OF_TEXT
+        groups[element] = element if is_group or not element.parent else groups[element.parent]
+    for block in blocks:
+        block.group = groups[block.group]
+
+
 def _find_centre(elements: list[Element], blocks: list[Block]) -> None:
-    """Mark the group with the most prose as central, and narrow the marks of content to the article there."""
+    """Mark the article with the title as central, or else the group with the most prose.
+
+    If the centre lies in an article, nothing outside that counts as marked content any more.
+    """
     prose = Counter()
     for block in blocks:
         if not block.element.boilerplate:
             prose[block.group] += block.prose * _PROMINENCE ** (block.element.content + block.group.holds_title)
     if not prose:
         return
-    centre = max(prose, key=prose.get)
+    titled = (each for each in elements if each.tag == "article" and each.holds_title and not each.boilerplate)
+    centre = max(titled, key=lambda article: article.prose, default=max(prose, key=prose.get))
     alike = sum(group.parent is centre.parent and group.classes == centre.classes != "" for group in prose)
     if not centre.holds_title and (centre.tag == "section" or alike > 1):
         centre = centre.parent

@@ -61,6 +61,10 @@ def test_neighbours_keep_a_doubtful_block():
     assert main_text(f"<div>{link}</div>") == ""
 
 
+def test_a_titled_article_wins_however_short_it_is():
+    assert main_text(f"<article><h1>Hi</h1><p>Yes</p></article><div><p>{OTHER}<p>{FIRST}</div>") == "Hi\nYes"
+
+
 def test_references_and_white_space():
     page = "<article><p> a&amp;lt;&#233;&#x1F600;\n\t<b>b</b>c&nbsp; <i>d</i> <br>e &#" + "9" * 5000 + ";</p></article>"
     assert main_text(page) == "a&lt;é😀 bc d\ne \ufffd"
