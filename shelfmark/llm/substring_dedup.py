@@ -82,8 +82,11 @@ def _repeated_windows(texts: DataFrame, width: int, shard: int, bucket: int) ->
     buckets = (suspects.agg(F.sum("windows")).first()[0] or 0) // bucket + 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent, crowd = {}, bucket // 2
         for excerpts in text_chunks(batches, "excerpt", shard):
-            yield from _Shard(excerpts, width).findings(buckets, crowd=bucket // 2)
+            yield from _Shard(excerpts, width).findings(buckets, crowd, sent)
+            if len(sent) > crowd:
+                sent.clear()
 
     # Rebalancing splits the excerpts of a frequent anchor over many tasks.
     alike = _excerpts(texts, suspects, width).hint("rebalance", "key").sortWithinPartitions("key", "doc_id", "base")
@@ -122,13 +125,16 @@ class _Shard:
         self.doc_ids = np.repeat(np.asarray(excerpts["doc_id"])[rows], self.counts)
         self.starts = ranges(starts, self.counts)
 
-    def findings(self, buckets: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    def findings(self, buckets: int, crowd: int, sent: dict[bytes, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
         """Bundles of the repeats inside the shard, which have no text, and of the runs still to be merged.
 
         Windows go to the bucket of their anchor, so that neighbours share their text. Those of an
-        anchor with more than ``crowd`` windows go by their own hash instead.
+        anchor with more than ``crowd`` windows go by their own hash instead. ``sent`` has the earliest
+        of each of them from the task's previous shards, so a task sends a common passage only once.
         """
         places = self._first_places()
+        crowded = np.flatnonzero((places >= 0) & np.repeat(self.totals > crowd, self.counts))
+        places[list(self._sent_before(crowded, sent))] = -1
         repeats, _ = _consecutive(self.doc_ids[places < 0], self.starts[places < 0])
         repeats = repeats.append_column("text", pa.nulls(len(repeats), pa.binary()))
         repeats = repeats.append_column("places", pa.nulls(len(repeats), pa.list_(pa.int32())))
@@ -146,6 +152,14 @@ class _Shard:
         fragments = fragments.append_column("text", text)
         yield bundle(fragments.append_column("places", list_array(places[open_windows], bounds)), targets[bounds[:-1]])
 
+    def _sent_before(self, windows: np.ndarray, sent: dict[bytes, tuple[int, int]]) -> Iterator[int]:
+        text, origins = self.data.tobytes(), zip(self.doc_ids[windows].tolist(), self.starts[windows].tolist())
+        for window, position, origin in zip(windows.tolist(), self.positions[windows].tolist(), origins):
+            if sent.get(content := text[position : position + self.width], origin) < origin:
+                yield window
+            else:
+                sent[content] = origin
+
     def _first_places(self) -> np.ndarray:
         """For the first occurrence of each string its place in suffix order, and -1 for the other windows."""
         suffixes, groups = sort_suffixes(self.data, self.width)
