@@ -12,6 +12,8 @@ from shelfmark.sources.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A batch on its way to Python is held several times over, outside the heap.
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _session_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -53,10 +55,10 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     The result is a Parquet table, so later steps prune its columns and know its true size. The shuffle
     files that led to it can never be needed again and are released at once.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    with default_setting(rows.sparkSession, RELEASE_SHUFFLES, "true"):
+    spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "step")
+    with default_setting(spark, RELEASE_SHUFFLES, "true"), default_setting(spark, ARROW_BATCH_BYTES, "4m"):
         rows.write.partitionBy(*partition_by).parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
 
 
