@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _SCRAMBLERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -112,4 +112,16 @@ def chunks(
 
 def text_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches with at most ``limit`` bytes in a text column, which bounds the arrays made from them."""
-    return chunks(batches, lambda rows: np.asarray(pc.binary_length(rows[column]).fill_null(0)) + _BYTES_PER_ROW, limit)
+
+    def sizes(rows: pa.RecordBatch) -> np.ndarray:
+        return np.asarray(pc.binary_length(rows[column]).fill_null(0)) + _BYTES_PER_ROW
+
+    release_memory()
+    yield from chunks(batches, sizes, limit)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. Workers are reused, and Arrow and NumPy would each keep what any task ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from shelfmark.llm.arrays import changes, chunks, list_array, run_offsets, text_chunks
+from shelfmark.llm.arrays import changes, chunks, list_array, release_memory, run_offsets, text_chunks
 
 RECORDS_PER_BUCKET = 2**19
 
@@ -32,6 +32,7 @@ def bundle(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
 
 
 def unbundle(bundles: pa.Table) -> pa.RecordBatch:
+    release_memory()
     names = bundles.column_names[1:]
     return pa.record_batch([pc.list_flatten(bundles[name]).combine_chunks() for name in names], names)
 
