@@ -3,6 +3,8 @@
 A ragged array is a flat array with ``offsets``: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -124,4 +126,5 @@ def text_chunks(batches: Iterable[pa.RecordBatch], column: str, limit: int = CHU
 def release_memory() -> None:
     """Give freed memory back. Workers are reused, and Arrow and NumPy would each keep what any task ever needed."""
     pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)

@@ -39,13 +39,15 @@ class Vocabulary:
     """
 
     definition: str
+    encodes_words_apart: bool
     end_id: int = 0
     literal_specials: bool = False
 
     @classmethod
     def load(cls, path: str | None = None, **options) -> "Vocabulary":
         """Read a tokenizer file; by default the byte-level one in the folder that ``TOKENIZER_DIR`` names."""
-        return cls(Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}").read_text("utf-8"), **options)
+        definition = Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_VOCABULARY}").read_text("utf-8")
+        return cls(definition, _encodes_words_apart(json.loads(definition)), **options)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = vocabulary.literal_specials
-        self._by_word = _encodes_words_apart(json.loads(vocabulary.definition))
+        self._by_word = vocabulary.encodes_words_apart
         self._merge = self._tokenizer.model.tokenize
         self._remembered: dict[bytes, bytes] = {}
         self._remembered_bytes = 0
