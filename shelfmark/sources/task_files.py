@@ -1,14 +1,17 @@
-"""Files that tasks write under names of their own, which Spark's writers cannot give.
+"""Files that tasks handle themselves: Spark's writers cannot name them, and its readers would load them whole.
 
 Tasks reach the storage through pyarrow, which takes its credentials from the executors' environment.
 The module is shipped with the tasks, so executors need not have the library installed.
 """
 
+import io
 import re
+import string
 import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow import fs
@@ -16,12 +19,20 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+READ_AHEAD_BYTES = 2**22
+
+
+def open_file(uri: str) -> io.BufferedReader:
+    """A file in shared storage as a stream of its bytes, just as they are stored."""
+    storage, path = _locate(uri)
+    return io.BufferedReader(storage.open_input_file(path), READ_AHEAD_BYTES)
+
 
 class TaskFolder:
     """A folder in shared storage, given by its full URI."""
 
     def __init__(self, uri: str):
-        self._storage, root = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        self._storage, root = _locate(uri)
         self._root, self._made = root.rstrip("/"), set()
 
     def sizes(self, folder: str) -> dict[str, int]:
@@ -46,3 +57,8 @@ class TaskFolder:
     def put(self, name: str, text: str) -> None:
         with self.create(name) as file:
             file.write(text.encode())
+
+
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Hadoop has its own names for the S3 scheme and leaves characters beyond ASCII unescaped."""
+    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", uri), safe=string.punctuation))
