@@ -5,7 +5,6 @@ the content that follows. The first record describes the file and names its vers
 """
 
 import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator
@@ -18,6 +17,8 @@ HEADER_FIELDS = {
     2: ("address", "date", "content_type", "status", "checksum", "location", "offset", "filename", "length"),
 }
 FILE_SCHEME = "filedesc:"
+# Unlike these, a failure of the storage is no damage: it fails the task, which Spark then repeats.
+COMPRESSION_ERRORS = EOFError, gzip.BadGzipFile, zlib.error
 
 # Old crawlers left spaces in URLs and content types, so lines are anchored on their numeric fields.
 _FIELD_PATTERNS = {"date": r"\d{4,17}|-", "content_type": ".*?", "length": r"\d{1,18}"}
@@ -45,12 +46,12 @@ class ArcRecord(NamedTuple):
     content: bytes
 
 
-def arc_records(archive: bytes) -> Iterator[ArcRecord]:
+def arc_records(archive: BinaryIO) -> Iterator[ArcRecord]:
     """The records of a plain or gzipped file of version 1 or 2, or of several such files joined.
 
     A short date is completed with the earliest values, and an impossible one becomes 1970-01-01.
     """
-    stream, header = open_archive(archive), None
+    stream, header = uncompressed(archive), None
     try:
         while line := stream.readline():
             offset, text = stream.tell() - len(line), line.decode(errors="backslashreplace").strip()
@@ -66,14 +67,15 @@ def arc_records(archive: bytes) -> Iterator[ArcRecord]:
                 raise DamagedArchive(f"no header of a known version at byte {offset}")
             date = _timestamp(fields["date"])
             yield ArcRecord(offset, fields["url"], fields["address"], date, fields["content_type"], content)
-    except (EOFError, OSError, zlib.error) as error:
+    except COMPRESSION_ERRORS as error:
         raise DamagedArchive(f"broken compression: {error}") from error
 
 
-def open_archive(archive: bytes) -> BinaryIO:
-    """The uncompressed bytes of an archive as a stream."""
-    raw = io.BytesIO(archive)
-    return gzip.GzipFile(fileobj=raw) if archive.startswith(_GZIP_MAGIC) else raw
+def uncompressed(archive: BinaryIO) -> BinaryIO:
+    """The bytes of a newly opened archive, whether or not it is gzipped."""
+    magic = archive.read(len(_GZIP_MAGIC))
+    archive.seek(0)
+    return gzip.GzipFile(fileobj=archive, mode="rb") if magic == _GZIP_MAGIC else archive
 
 
 def read_exactly(stream: BinaryIO, length: int) -> bytes:

@@ -1,14 +1,15 @@
 """Converting ARC files to WARC 1.1 (ISO 28500), and writing and reading WARC files.
 
-Archives come as rows of ``path, content``, the way Spark's ``binaryFile`` source reads them.
+Archives come as rows with the ``path`` of a file, which a task streams one record at a time, so a file
+may be larger than its memory. Rows that have a ``content`` column are read from that instead.
 """
 
 import base64
 import gzip
 import hashlib
+import io
 import re
 import uuid
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from typing import BinaryIO
@@ -21,12 +22,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from shelfmark.llm.arc import FILE_SCHEME, ArcRecord, DamagedArchive, arc_records, open_archive, read_exactly
+from shelfmark.llm.arc import (
+    COMPRESSION_ERRORS,
+    FILE_SCHEME,
+    ArcRecord,
+    DamagedArchive,
+    arc_records,
+    read_exactly,
+    uncompressed,
+)
 from shelfmark.llm.arrays import CHUNK_BYTES
 from shelfmark.operators.joins import salted_join
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.scratch import materialize
-from shelfmark.sources.task_files import TaskFolder
+from shelfmark.sources.task_files import TaskFolder, open_file
 
 # The header fields of a WARC record, by the columns that hold them.
 FIELDS = {
@@ -56,30 +65,32 @@ _BYTES_PER_HEADER = 500
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below a folder."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).select("path", "content")
+    """The ``path`` of each file below a folder, as a URI. Files are dealt to tasks by size, and none is opened yet."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(F.col("_metadata.file_path").alias("path"))
 
 
 def convert_arcs(archives: DataFrame) -> DataFrame:
     """A WARC record for each ARC record: its header fields, and its block as ``http_headers`` and ``payload``.
 
     The description of a file becomes ``metadata``, an HTTP or DNS answer a ``response`` and anything
-    else a ``resource``. Ids derive from the path, the offset and the content, so converting again gives
-    the same ones. ``payload_sha1`` is the payload digest in hexadecimal.
+    else a ``resource``. An id derives from the capture alone: its URL, address, time and content. It stays
+    the same when files are moved or regrouped, and a capture that is stored twice has one id.
+    ``payload_sha1`` is the payload digest in hexadecimal.
 
     A damaged file gives its records up to the damage and then one row with only ``path`` and ``error``.
     A null or empty file gives nothing, and a repeated one its records again. Records of any length
     are kept whole. Other columns are ignored, and an empty table gives no records.
     """
-    return _records(archives, lambda path, content: (_from_arc(path, record) for record in arc_records(content)))
+    return _records(archives, lambda archive: map(_from_arc, arc_records(archive)))
 
 
 def with_revisits(records: DataFrame, keep: Column | None = None, least_bytes: int = REVISIT_BYTES) -> DataFrame:
     """Of responses with equal payloads of at least ``least_bytes``, turn all but one into a ``revisit`` of it.
 
     The response with the least value of ``keep`` stays, by default the earliest, and of those the one
-    with the least id. A revisit keeps its HTTP headers and its payload digest. Only short keys meet
-    by payload, so a payload that most records share is never gathered.
+    with the least id; records that share an id are treated alike. A revisit keeps its HTTP headers and its
+    payload digest. Only short keys meet by payload, so a payload that most records share is never gathered.
     """
     stored = records.where((F.col("record_type") == "response") & (F.length("payload") >= least_bytes))
     rank = F.struct((F.col("date") if keep is None else keep).alias("rank"), "record_id", "target_uri", "date")
@@ -126,7 +137,7 @@ def read_warcs(archives: DataFrame) -> DataFrame:
 
     A record whose block does not match its SHA-1 digest has an ``error``, and so has the last row of a damaged file.
     """
-    return _records(archives, lambda _, content: warc_records(content))
+    return _records(archives, warc_records)
 
 
 def payload_index(records: DataFrame, capture_id: Column) -> DataFrame:
@@ -171,8 +182,8 @@ def serialize(record: dict) -> bytes:
     return f"WARC/1.1\r\n{header}\r\n".encode() + block + b"\r\n\r\n"
 
 
-def warc_records(archive: bytes) -> Iterator[dict]:
-    stream = open_archive(archive)
+def warc_records(archive: BinaryIO) -> Iterator[dict]:
+    stream = uncompressed(archive)
     try:
         while line := stream.readline():
             offset = stream.tell() - len(line)
@@ -180,7 +191,7 @@ def warc_records(archive: bytes) -> Iterator[dict]:
                 yield {"offset": offset, **_read_record(stream)}
             elif line.strip():
                 raise DamagedArchive(f"no record at byte {offset}")
-    except (EOFError, OSError, ValueError, zlib.error) as error:
+    except (*COMPRESSION_ERRORS, ValueError) as error:
         raise DamagedArchive(str(error)) from error
 
 
@@ -202,7 +213,7 @@ def _read_record(stream: BinaryIO) -> dict:
     return record | {"payload_sha1": _sha1_of(record["payload_digest"]), "error": None if intact else "wrong digest"}
 
 
-def _from_arc(path: str | None, arc: ArcRecord) -> dict:
+def _from_arc(arc: ArcRecord) -> dict:
     scheme, declared_type = arc.url.partition(":")[0].lower(), arc.content_type if "/" in arc.content_type else None
     headers, payload = b"", arc.content
     if arc.url.startswith(FILE_SCHEME):
@@ -212,10 +223,11 @@ def _from_arc(path: str | None, arc: ArcRecord) -> dict:
     else:
         record_type, content_type = "response" if scheme == "dns" else "resource", declared_type
     digest = hashlib.sha1(payload).digest()
+    capture = f"{arc.url} {arc.address} {arc.date}\n".encode() + headers + digest
     return {
         "offset": arc.offset,
         "record_type": record_type,
-        "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{path}#{arc.offset}:{digest.hex()}').urn}>",
+        "record_id": f"<{uuid.uuid5(uuid.NAMESPACE_URL, capture).urn}>",
         "date": arc.date,
         "target_uri": quote(arc.url, safe="%/:?#[]@!$&'()*+,;="),
         "ip_address": None if arc.address in ("", "-", "0", "0.0.0.0") else arc.address,
@@ -244,12 +256,13 @@ def _sha1_of(labelled: str | None) -> str | None:
     return value.lower() if len(value) == 40 else base64.b32decode(value, casefold=True).hex()
 
 
-def _records(archives: DataFrame, parse: Callable[[str | None, bytes], Iterable[dict]]) -> DataFrame:
-    schema = to_arrow_schema(StructType.fromDDL(_RECORD))
+def _records(archives: DataFrame, parse: Callable[[BinaryIO], Iterable[dict]]) -> DataFrame:
+    schema, is_loaded = to_arrow_schema(StructType.fromDDL(_RECORD)), "content" in archives.columns
 
-    def salvage(path: str | None, content: bytes | None) -> Iterator[dict]:
+    def salvage(path: str | None, content: bytes | None = None) -> Iterator[dict]:
         try:
-            yield from ({"path": path, **record} for record in parse(path, content or b""))
+            with io.BytesIO(content or b"") if is_loaded or not path else open_file(path) as archive:
+                yield from ({"path": path, **record} for record in parse(archive))
         except DamagedArchive as damage:
             yield {"path": path, "error": str(damage)}
 
@@ -263,7 +276,7 @@ def _records(archives: DataFrame, parse: Callable[[str | None, bytes], Iterable[
                 pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, schema)
 
-    return archives.select("path", "content").mapInArrow(unpack, _RECORD)
+    return archives.select(["path", "content"] if is_loaded else ["path"]).mapInArrow(unpack, _RECORD)
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from io import BytesIO
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from shelfmark.llm.warc import (
     with_revisits,
     write_warcs,
 )
+from shelfmark.session import default_setting
 from tests.llm.corpus import with_clashes
 from tests.support import assert_same_rows, frame_of, tuples
 
@@ -40,7 +42,7 @@ def archives(spark, *rows):
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
 def test_headers_are_read_by_version_and_contents_by_length(version, pack):
     records = [("http://a.example/a b 2001", "199611041421", IMITATION), ("dns:a.example", "19961399000000", b"")]
-    first, *found = arc_records(b"".join(map(pack, arc(version, *records))))
+    first, *found = arc_records(BytesIO(b"".join(map(pack, arc(version, *records)))))
     assert (first.offset, found[0].offset) == (0, len(arc(version)[0]))
     assert [record[1:] for record in found] == [
         ("http://a.example/a b 2001", "192.0.2.1", "1996-11-04T14:21:00Z", "text/html", IMITATION),
@@ -56,9 +58,9 @@ def test_record_format_and_digest_check():
         b"WARC-Block-Digest: sha1:VGMT4NSHA2AWVOR6EVYXQUGCNSONBWE5\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     )
     altered = written.replace(b"abc", b"abd")
-    assert [found["error"] for found in warc_records(written + altered)] == [None, "wrong digest"]
+    assert [found["error"] for found in warc_records(BytesIO(written + altered))] == [None, "wrong digest"]
     with pytest.raises(DamagedArchive):
-        list(warc_records(written[:-6]))
+        list(warc_records(BytesIO(written[:-6])))
 
 
 def test_conversion_round_trips_with_revisits(spark, tmp_path):
@@ -90,6 +92,37 @@ def test_damage_is_reported_after_what_could_be_read(spark):
     assert tuples(counts) == [("cut", 2, 1), ("gzip", 0, 1), ("junk", 0, 1), ("twice", 6, 0)]
 
 
+def test_files_too_large_to_load_are_streamed(spark, tmp_path):
+    records = arc(1, *((f"http://a/{number}", "2000", OK + IMITATION * number) for number in range(500)))
+    (tmp_path / "plain 100%.arc").write_bytes(b"".join(records))
+    (tmp_path / "zipped #é.arc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    listed = read_archives(spark, str(tmp_path)).union(frame_of(spark, "path string", [(None,)]))
+    with default_setting(spark, "spark.sql.sources.binaryFile.maxLength", "1000"):
+        found = tuples(convert_arcs(listed).where("record_type = 'response'").select(F.length("payload")))
+    assert found == [(len(IMITATION) * (number // 2),) for number in range(1000)]
+
+
+@pytest.mark.parametrize("read", [arc_records, warc_records])
+def test_a_failing_storage_is_not_taken_for_damage(read):
+    class Unreachable(BytesIO):
+        def readline(self):
+            raise ConnectionResetError
+
+    with pytest.raises(ConnectionResetError):
+        list(read(Unreachable(b"WARC/1.1")))
+
+
+def test_ids_survive_the_regrouping_of_files(spark):
+    captures = [("http://a/", "2000", OK + b"x"), ("http://a/", "2001", OK + b"x"), ("http://a/", "2001", OK + b"y")]
+
+    def ids(*files) -> list[tuple]:
+        records = convert_arcs(archives(spark, *((name, b"".join(parts)) for name, parts in files)))
+        return tuples(records.where("record_type = 'response'"), "record_id")
+
+    together = ids(("all", arc(1, *captures)))
+    assert together == ids(("one", arc(2, captures[2])), ("two", arc(1, *captures[:2]))) and len(set(together)) == 3
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warcs(with_revisits(convert_arcs(archives(spark))), str(tmp_path / "none")) == 0
     assert read_warcs(read_archives(spark, str(tmp_path / "none"))).isEmpty()
