@@ -9,21 +9,28 @@ A short item inside a long document has a tiny Jaccard similarity with it, so th
    enough to contain. An item is a candidate if no more of its sketch is missing than may be missing
    of the whole item. A contained item is therefore never overlooked, however long the document.
 3. Candidates are verified by the exact containment of the shingles' texts.
+
+A Bloom filter of fixed size stands before each lookup. The benchmark may therefore be too large to
+broadcast, and still only those shingles of the corpus that may be in it leave their task.
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.llm.frames import id_and_text, one_per_id
-from shelfmark.operators.joins import broadcast_if_small
+from shelfmark.operators.joins import broadcast_if_small, salted_join
 from shelfmark.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 # A candidate matches at least this much of a sketch, so one common phrase does not make one.
 LEAST_MATCHES = 3
+# The Bloom filter has this many slots of 64 bits. A hash sets three bits of one slot, named by its top 18 bits.
+FILTER_SLOTS = 2**20
+_BIT_FIELDS = (46, 52, 58)
 _SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
 
 
@@ -69,8 +76,8 @@ def _matches(texts: DataFrame, items: DataFrame, words: int, containment: float)
     candidates = materialize(_candidates(texts, materialize(_sketches(shingles, share)), words))
 
     suspects = texts.join(broadcast_if_small(candidates.select("doc_id")), "doc_id", "left_semi")
-    present = _shingles(suspects, words).join(broadcast_if_small(shingles.select("hash")), "hash", "left_semi")
-    sought = candidates.join(shingles, "wording")
+    present = _possibly_among(_shingles(suspects, words), shingles)
+    sought = salted_join(candidates, shingles, "wording", "doc_id")
     shared = sought.join(present, ["doc_id", "shingle"], "left_semi").groupBy("doc_id", "item_id", "wording", "size")
     verified = shared.count().where(F.col("count") >= F.col("size") - _may_miss(F.col("size"), share))
     return verified.groupBy("doc_id", "item_id").agg(F.max(F.col("count") / F.col("size")).alias("containment"))
@@ -108,11 +115,21 @@ def _sketches(shingles: DataFrame, share: Fraction) -> DataFrame:
 
 
 def _candidates(texts: DataFrame, sketches: DataFrame, words: int) -> DataFrame:
-    hits = _shingles(texts, words).join(broadcast_if_small(sketches), "hash").where("places >= fewest")
+    probes = materialize(_possibly_among(_shingles(texts, words).drop("shingle"), sketches))
+    hits = salted_join(probes, sketches, "hash", "doc_id").where("places >= fewest")
     matched = hits.groupBy("doc_id", "wording", "needed").agg(F.size(F.collect_set("rank")).alias("matched"))
     return matched.where("matched >= needed").select("doc_id", "wording")
 
 
+def _possibly_among(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """All rows whose ``hash`` is known, and a few others. The broadcast has at most ``FILTER_SLOTS`` rows."""
+    slot = F.pmod("hash", F.lit(FILTER_SLOTS))
+    bits = reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(hash >> {start} & 63))") for start in _BIT_FIELDS))
+    slots = known.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("set_bits"))
+    passes = (slot == F.col("slot")) & (bits.bitwiseAND(F.col("set_bits")) == bits)
+    return rows.join(F.broadcast(slots), passes).select(*rows.columns)
+
+
 def _may_miss(size: Column, share: Fraction) -> Column:
     """How many of so many shingles can be absent from a document that still contains the item."""
     return F.floor(size * (share.denominator - share.numerator) / share.denominator)

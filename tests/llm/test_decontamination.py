@@ -1,7 +1,9 @@
 import re
 
+import pytest
+
 from shelfmark.expected_sql import expected_sql
-from shelfmark.llm.decontamination import contained_items, contamination, drop_contaminated
+from shelfmark.llm.decontamination import FILTER_SLOTS, contained_items, contamination, drop_contaminated
 from shelfmark.llm.queries import benchmark_contamination
 from shelfmark.llm.tables import CORPUS_TABLES
 from tests.llm.corpus import documents, edited, prose, with_clashes
@@ -17,7 +19,9 @@ def shingles(text: str) -> set:
     return {tuple(words[start : start + 5]) for start in range(max(len(words) - 4, 1))}
 
 
-def test_search_equals_brute_force_for_items_of_all_sizes(spark):
+@pytest.mark.parametrize("slots", [FILTER_SLOTS, 1], ids=["sparse filter", "full filter"])
+def test_search_equals_brute_force_for_items_of_all_sizes(spark, monkeypatch, slots):
+    monkeypatch.setattr("shelfmark.llm.decontamination.FILTER_SLOTS", slots)
     items = [(size, prose(size, size)) for size in (5, 9, 14, 19, 20, 35, 36, 64, 150, 400)]
     texts = [
         f"{prose(900 + seed, 60)} {edited(item, seed, seed * size // 150)}"
@@ -40,6 +44,13 @@ def test_query_equals_its_statement(spark, small_data):
     assert_same_rows(benchmark_contamination(spark, small_data), expected)
 
 
+def test_an_item_that_most_documents_hold(spark):
+    item = prose(0, 12)
+    texts = [(doc_id, f"{prose(doc_id, 6)} {item if doc_id % 3 else ''}") for doc_id in range(1, 5000)]
+    found = contained_items(documents(spark, texts), benchmark(spark, [(7, item)]))
+    assert tuples(found) == [(doc_id, 7, 1.0) for doc_id, _ in texts if doc_id % 3]
+
+
 def test_odd_rows(spark):
     item = "What is the boiling point of water at sea level?"
     items = [(1, item), (1, item), (1, "Yes or no"), (2, None), (3, "?!"), (None, prose(5, 20))]
