@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.commands import add_commands
 from shelfmark.named_queries import named_queries
 from shelfmark.plans.dashboard.books import SORT_ORDERS
 from shelfmark.plans.dashboard.panels import Settings, dashboard_panels
@@ -277,13 +278,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="List the named queries.").set_defaults(command=None)
-    for command in COMMANDS:
-        own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
-        own.set_defaults(command=command)
-        for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            is_required = parameter.default is inspect.Parameter.empty
-            flag = f"--{name.replace('_', '-')}"
-            own.add_argument(flag, required=is_required, default=argparse.SUPPRESS, **OPTIONS[name])
+    add_commands(commands, COMMANDS, OPTIONS)
     return parser
 
 

@@ -14,6 +14,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # A batch on its way to Python is held several times over, outside the heap.
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+SMALL_BATCH = "4m"
 
 _session_folders: dict[str, str] = {}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -56,7 +57,7 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     files that led to it can never be needed again and are released at once.
     """
     spark, folder = rows.sparkSession, new_folder(rows.sparkSession, "step")
-    with default_setting(spark, RELEASE_SHUFFLES, "true"), default_setting(spark, ARROW_BATCH_BYTES, "4m"):
+    with default_setting(spark, RELEASE_SHUFFLES, "true"), default_setting(spark, ARROW_BATCH_BYTES, SMALL_BATCH):
         rows.write.partitionBy(*partition_by).parquet(folder)
     stored = spark.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
