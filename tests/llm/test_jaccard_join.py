@@ -9,13 +9,15 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shelfmark.expected_sql import expected_sql
 from shelfmark.llm import jaccard_join
 from shelfmark.llm.arrays import mix, offsets_of
 from shelfmark.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from shelfmark.llm.part_enum import PartEnum
+from shelfmark.llm.queries import jaccard_classes
 from shelfmark.llm.shingles import shingle_sets
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from tests.support import tuples
+from tests.support import assert_same_rows, run_sql, tuples
 
 
 def shingles(text: str | None, width: int) -> set:
@@ -80,6 +82,12 @@ def test_classes_and_links_equal_brute_force(spark, width, similarity, block):
     assert tuples(kept, "doc_id") == sorted({(component,) for _, _, component, _ in expected})
 
 
+def test_query_equals_its_statement(spark, small_data):
+    expected = run_sql(expected_sql("jaccard_classes"), small_data)
+    assert any(expected["n_links"].to_pylist())
+    assert_same_rows(jaccard_classes(spark, small_data), expected)
+
+
 def test_a_large_group_of_near_copies_and_a_common_passage_take_linear_work(spark, monkeypatch):
     seats, links = [], jaccard_join._links
 

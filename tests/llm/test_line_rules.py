@@ -1,4 +1,5 @@
 import re
+from collections import Counter
 
 import pytest
 
@@ -6,7 +7,7 @@ from shelfmark.llm.line_rules import clean_lines, failed_rule
 from shelfmark.llm.queries import line_quality
 from shelfmark.llm.tables import read_corpus_table
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import run_sql, tuples
 
 STATISTICS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 WORD = re.compile(r"[^ \t-\r]+")
@@ -14,8 +15,9 @@ WORD = re.compile(r"[^ \t-\r]+")
 
 def brute_force(text: str) -> tuple:
     words, lines = WORD.findall(text), text.split("\n")
-    windows = [words[start : start + 5] for start in range(len(words) - 4)]
-    repeated = {start + step for start, window in enumerate(windows) if windows.count(window) > 1 for step in range(5)}
+    windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+    uses = Counter(windows)
+    repeated = {start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
     again = sum(line in lines[:place] for place, line in enumerate(lines) if WORD.search(line))
     failed = len(words) < 10 or 5 * len(repeated) > len(words)
     return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), again, len(repeated), failed
@@ -56,6 +58,12 @@ def test_statistics_equal_brute_force(spark):
     assert found == [(doc_id, *brute_force(text)) for doc_id, text in enumerate(texts)]
 
 
+def test_query_equals_brute_force(spark, small_data):
+    texts = tuples(run_sql("SELECT doc_id, coalesce(text, '') FROM documents", small_data))
+    found = tuples(line_quality(spark, small_data), "doc_id", *STATISTICS)
+    assert found == [(doc_id, *brute_force(text)) for doc_id, text in texts]
+
+
 def test_lines_go_first_and_then_documents_that_lost_too_much(spark):
     menu, long = "Home | News | Sport | Weather", prose(3, 500_000)
     rows = [(1, f"{menu}\n{prose(1, 30)}\n\nBye."), (2, f"{menu}\n{prose(2, 12)}"), (3, None), (3, None), (None, long)]

@@ -15,10 +15,11 @@ from tokenizers import Tokenizer
 from shelfmark.llm.best_fit import best_fit_decreasing
 from shelfmark.llm.bin_completion import complete_bins, lower_bound
 from shelfmark.llm.packing import plan_sequences
+from shelfmark.llm.queries import sequence_plan
 from shelfmark.llm.token_matrices import as_matrices, pack_sequences, read_sequences, write_sequences
 from shelfmark.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import tuples
+from tests.support import run_sql, tuples
 
 LENGTHS = st.lists(st.integers(1, 30) | st.integers(6, 14), max_size=11).map(lambda given: np.array(given, np.int64))
 AWKWARD = [*" \n\t\r\xa0\x85\u2003\u3000\u1680\u205f\x1c\x7f\0.,!'#aZéÀß×÷яΩ1²日😀"]
@@ -83,19 +84,28 @@ def test_search_improves_on_best_fit_as_far_as_its_steps_allow(steps, most):
     assert len(loads) <= most and loads.max() <= 100
 
 
-def test_plan_places_every_piece_once_without_gaps(spark):
+def assert_tight_plan(plan: pa.Table, rows: list[tuple], capacity: int) -> None:
     expected = []
-    for doc_id, text in ROWS + ODD_ROWS:
+    for doc_id, text in rows:
         ids = np.array(ids_of(text), "<u4")
-        cuts = pairwise([0, *range(len(ids), 0, -128)[::-1]])
+        cuts = pairwise([0, *range(len(ids), 0, -capacity)[::-1]])
         expected += [(doc_id, piece, a, b - a, zlib.crc32(ids[a:b])) for piece, (a, b) in enumerate(cuts)]
-    plan = plan_sequences(with_clashes(documents(spark, ROWS + ODD_ROWS)), Vocabulary.load(), 128, pool=400).toArrow()
     assert sorted(tuples(plan, "doc_id", "piece", "start", "length", "ids_crc32"), key=str) == sorted(expected, key=str)
     filled = defaultdict(int)
     for sequence, offset, length in tuples(plan, "sequence_id", "offset", "length"):
-        assert offset == filled[sequence] <= 128 - length
+        assert offset == filled[sequence] <= capacity - length
         filled[sequence] += length
-    assert len(filled) <= 1.02 * sum(filled.values()) / 128
+    assert len(filled) <= 1.02 * sum(filled.values()) / capacity
+
+
+def test_plan_places_every_piece_once_without_gaps(spark):
+    plan = plan_sequences(with_clashes(documents(spark, ROWS + ODD_ROWS)), Vocabulary.load(), 128, pool=400)
+    assert_tight_plan(plan.toArrow(), ROWS + ODD_ROWS, 128)
+
+
+def test_query_plans_the_whole_table(spark, small_data):
+    rows = tuples(run_sql("SELECT doc_id, text FROM documents", small_data))
+    assert_tight_plan(sequence_plan(spark, small_data).toArrow(), rows, 2048)
 
 
 def test_stored_matrices_give_back_every_document(spark, tmp_path):

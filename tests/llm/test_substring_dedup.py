@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import re
@@ -8,10 +9,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfmark.llm.arrays import owners
+from shelfmark.llm.queries import repeated_passages
 from shelfmark.llm.substring_dedup import remove_repeats
 from shelfmark.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
 from tests.llm.corpus import documents, edited, prose, with_clashes
-from tests.support import records, tuples
+from tests.support import records, run_sql, tuples
 
 REPETITIVE = st.lists(st.sampled_from([b"a", b"\0", b"\xff", b"abaab", b"abaab" * 9]), max_size=60).map(b"".join)
 
@@ -65,6 +67,12 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, width, shard,
     assert tuples(found, "doc_id", "n_bytes", "n_removed", "removed", "kept_bytes") == brute_force(rows, width)
 
 
+def test_query_equals_brute_force(spark, small_data):
+    rows = brute_force(tuples(run_sql("SELECT doc_id, text FROM documents", small_data)), 100)
+    expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in rows]
+    assert tuples(repeated_passages(spark, small_data)) == expected
+
+
 def test_odd_rows_and_cuts_through_a_character(spark):
     text, long = prose(1, 40), "z" * 3_000_000
     rows = [(None, text), (1, f"{text}é"), (1, f"{text}é"), (2, None), (2, f"{text}è!"), (3, None), (4, long)]
