@@ -76,8 +76,8 @@ def _apply(gold: Publication, arrived: Catalog, links: DataFrame, day: date) ->
         return gold.update(table, star.with_hierarchy(renewed.union(others)))
 
     def calendar() -> Changes:
-        table = STAR_TABLES["dim_time"]
-        return gold.update(table, star.calendar(star.fact_dates(arrived).union(gold.read(table).select("date"))))
+        table, dates = STAR_TABLES["dim_time"], star.fact_dates(arrived).select("date")
+        return gold.update(table, star.calendar(dates.union(gold.read(table).select("date"))))
 
     def snapshots() -> Changes:
         table, partitions = STAR_TABLES["fact_book_ratings"], [date_id_of(day)]

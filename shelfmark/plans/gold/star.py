@@ -55,10 +55,10 @@ def dim_time(catalog: Catalog) -> DataFrame:
 
 
 def fact_dates(catalog: Catalog) -> DataFrame:
-    """Every landing day of a book or review, and every day on which a review was written."""
-    book_days = catalog.versions("books").select(F.col("ingestion_date").alias("date"))
+    """Each ``date`` that the rows of an ``ingestion_date`` refer to: that day, and when its reviews were written."""
+    book_days = catalog.versions("books").select("ingestion_date", F.col("ingestion_date").alias("date"))
     review_days = catalog.versions("reviews").select(
-        F.explode(F.array("ingestion_date", utc_date("created_at"))).alias("date")
+        "ingestion_date", F.explode(F.array("ingestion_date", utc_date("created_at"))).alias("date")
     )
     return book_days.unionByName(review_days)
 

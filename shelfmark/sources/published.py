@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfmark.operators.joins import with_keys
 from shelfmark.session import concurrently
 from shelfmark.sources.files import FileSystem
 from shelfmark.sources.lake import NULL_FOLDER_NAME, LakeTable, empty_frame
@@ -78,7 +79,7 @@ class Publication:
         """
         before = self.read(table, partitions)
         if keys is not None:
-            before = before.join(keys.select(table.key), table.key, "left_semi")
+            before = with_keys(before, keys, table.key)
         return self._apply(table, _differing(table, before, rows, "full"))
 
     def upsert(self, table: LakeTable, rows: DataFrame) -> Changes:

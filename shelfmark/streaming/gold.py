@@ -4,13 +4,17 @@ from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfmark.functions.times import date_id_of
+from shelfmark.operators.joins import with_keys
 from shelfmark.plans.gold import star
 from shelfmark.plans.gold.job import STAR_TABLES, register_star
 from shelfmark.plans.silver.catalog import Catalog
+from shelfmark.schemas import INT, struct_of
 from shelfmark.session import concurrently
+from shelfmark.sources.lake import silver_table, small_frame
 from shelfmark.sources.published import Publication
 from shelfmark.streaming.runner import POLLING_INTERVAL, start_batches
 from shelfmark.streaming.silver import update_silver
@@ -53,12 +57,29 @@ def _update_star(
             rows = star.fact_book_ratings(Catalog.from_silver(gold.spark, silver_root, days), links)
             gold.update(table, rows, partitions=map(date_id_of, days))
         elif name in star.ENTITY_TABLES.values():
-            [(_, seen)] = (touched[entity] for entity in star.SOURCES[name])
-            keys = seen.select(table.key).distinct()
-            own = Catalog(lambda entity: catalog.versions(entity).join(keys, table.key, "left_semi"), catalog.recency)
-            gold.update(table, getattr(star, name)(own), keys=keys)
+            [(_, changed)] = (touched[entity] for entity in star.SOURCES[name])
+            own = Catalog(lambda entity: with_keys(catalog.versions(entity), changed, table.key), catalog.recency)
+            gold.update(table, getattr(star, name)(own), keys=changed)
+        elif name == "dim_time":
+            days = {str(day) for entity in touched.keys() & star.SOURCES[name] for day in touched[entity][0]}
+            gold.update(table, star.calendar(_outermost_dates(gold, silver_root, days)))
         else:
             gold.update(table, getattr(star, name)(catalog))
 
     concurrently(gold.spark, update, [name for name, entities in star.SOURCES.items() if touched.keys() & entities])
     gold.commit()
+
+
+def _outermost_dates(gold: Publication, silver_root: str, touched_days: set[str]) -> DataFrame:
+    """The first and last ``date`` that each landing day of Silver refers to.
+
+    They are committed with the star, so a batch reads only the days that it touched or has not met before.
+    """
+    spark, known = gold.spark, gold.notes.get("date_spans", {})
+    stored = {day for entity in star.SOURCES["dim_time"] for day in silver_table(silver_root, entity).partitions(spark)}
+    spans = {day: known[day] for day in (stored & known.keys()) - touched_days}
+    dates = star.fact_dates(Catalog.from_silver(spark, silver_root, [*map(date.fromisoformat, stored - spans.keys())]))
+    measured = dates.groupBy("ingestion_date").agg(F.unix_date(F.min("date")), F.unix_date(F.max("date")))
+    spans = gold.notes["date_spans"] = spans | {str(day): span for day, *span in measured.collect()}
+    ends = small_frame(spark, struct_of(day=INT), ([end] for span in spans.values() for end in span))
+    return ends.select(F.date_from_unix_date("day").alias("date"))

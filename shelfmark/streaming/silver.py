@@ -43,7 +43,7 @@ def start_silver(
 def update_silver(
     batch: DataFrame, batch_id: int, silver_root: str, state_root: str, bronze_root: str | None
 ) -> dict[str, tuple[list[date], DataFrame]]:
-    """Apply a batch of files. Returns, per touched entity, its touched days and all rows ever seen for them.
+    """Apply a batch of files. Returns, per touched entity, its touched days and the rows that came or went.
 
     Each file is parsed once, into a journal of cleaned rows. The days that a batch touches are then
     rebuilt from the journal rather than from Silver itself, so a stop halfway loses nothing.
@@ -56,12 +56,14 @@ def update_silver(
         present = read_bronze(spark, bronze_root, [entity], days) if bronze_root else None
         records = envelope_records(_following_notices(files, present) if bronze_root else files, keep_empty_files=True)
         rows = seen = record_batch(CLEANERS[entity](conform(records, entity)), f"{state_root}/{entity}", batch_id, days)
+        changed = seen.where(F.col("batch") == batch_id)
         if bronze_root:
             last_read = seen.groupBy(*_FILE).agg(F.max("batch").alias("batch")).join(present, _FILE, "left_semi")
             rows = seen.join(last_read, [*_FILE, "batch"], "left_semi")
+            changed = changed.unionByName(seen.join(last_read, [*_FILE, "batch"], "left_anti"))
         current = one_per_day(rows.where("record_idx IS NOT NULL"), entity)
         silver_table(silver_root, entity).replace(with_processing_time(current), days)
-        return days, seen
+        return days, changed
 
     return dict(zip(touched, concurrently(spark, refresh, touched)))
 

@@ -18,6 +18,7 @@ from shelfmark.sources.bronze import stream_bronze
 from shelfmark.sources.published import Publication
 from shelfmark.sources.tables import read_record_tables
 from shelfmark.streaming.gold import start_gold
+from shelfmark.streaming.silver import update_silver
 from tests.support import at, bronze_file, data_files, day, deliver, frame, put_bronze_file, run_sql, tuples
 
 
@@ -147,5 +148,21 @@ def test_the_star_follows_a_bronze_folder(spark, tmp_path):
     assert spark.table("dim_time").count() == 4
     written = {name.split("/")[0] for name, _ in data_files(tmp_path / "gold").items() - quiet.items()}
     assert written == {"commits", "dim_author", "dim_time", "fact_reviews"}
+
+    after(19, reviews=[review(3, 17, 1)])
+    assert spark.table("dim_time").count() == 5
+    (tmp_path / "bronze/ingestion_date=2024-01-18/reviews/2.json").unlink()
+    after(18, reviews=[])
+    assert tuples(spark.table("fact_reviews"), "date_id") == [(20240110,), (20240116,), (20240117,)]
     run_gold(Catalog.from_silver(spark, lake.silver), links, str(tmp_path / "rebuilt"))
     assert star_rows(spark, lake.gold) == star_rows(spark, tmp_path / "rebuilt")
+
+
+def test_a_batch_passes_on_only_its_own_ids(spark, tmp_path):
+    def changed_by(batch_id: int, ids: range) -> list[tuple]:
+        file = bronze_file(day(18), "authors", [{"id": key} for key in ids], file_id=batch_id)
+        touched = update_silver(frame(spark, "bronze_files", [file]), batch_id, f"{tmp_path}/silver", tmp_path, None)
+        return tuples(touched["authors"][1], "author_id")
+
+    assert len(changed_by(0, range(100))) == 100
+    assert changed_by(1, range(99, 101)) == [("100",), ("99",)]
