@@ -12,8 +12,8 @@ original is read back exactly.
 
 import hashlib
 import re
-from collections.abc import Iterator
-from itertools import batched, groupby
+from collections.abc import Iterable, Iterator
+from itertools import batched, chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +34,7 @@ from shelfmark.llm.arrays import (
     ranges,
     row_sums,
 )
+from shelfmark.llm.frames import rewrite
 
 HEADER_START, HEADER_END, FOOTER = "### ", ":\n", "</turn>\n"
 TEXT_ESCAPES = {"\\": r"\\", "###": r"\h", "</turn>": r"\e"}
@@ -43,8 +44,9 @@ TURNS_PER_SECTION = 1024
 PART_BYTES = 2**20
 
 _ORIGINALS = {escape: original for original, escape in ROLE_ESCAPES.items()}
-_PART = "conv_id long, section long, part long, text string, loss_mask array<struct<start: long, end: long>>"
-_DIGEST = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+_MASKED_TEXT = "text string, loss_mask array<struct<start: long, end: long>>"
+_PART = f"conv_id long, section long, part long, whole boolean, {_MASKED_TEXT}"
+_DIGEST = "n_turns long, turns_sha256 binary, loss_chars long, loss_sha256 binary, formatted_chars long"
 _DIGESTS_PER_BATCH = 10_000
 
 
@@ -53,9 +55,9 @@ def format_conversations(
 ) -> DataFrame:
     """Rows of ``conv_id, turn, role, text`` as formatted ``text`` with a ``loss_mask`` of code point ranges.
 
-    An ordinary conversation gives one row. A very long one gives several of whole turns, which in
-    the order of ``section, part`` make up its text: sections of turn numbers go to different tasks,
-    and a section is cut into parts of about ``part_bytes``. No turn is shortened.
+    An ordinary conversation gives one row, which is marked as ``whole``. A very long one gives several,
+    which in the order of ``section, part`` make up its text: sections of turn numbers go to different
+    tasks, and a section is cut between turns into parts of about ``part_bytes``. No turn is shortened.
 
     A null text or role is empty. Turns without a number come last; equal numbers are ordered by role
     and text, and repeated rows are all written. Rows without ``conv_id`` form one conversation.
@@ -63,16 +65,20 @@ def format_conversations(
     """
     number = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1))
     said = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
+    conv_id, section = F.col("conv_id").cast("long"), F.floor(number / turns_per_section)
     rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.floor(number / turns_per_section).alias("section"),
+        F.struct(conv_id.alias("conv_id"), section.alias("section")).alias("place"),
         F.struct(number.alias("turn"), *said).alias("row"),
     )
     size = F.octet_length("row.role") + F.octet_length("row.text") + len(HEADER_START + HEADER_END + FOOTER)
-    so_far = Window.partitionBy("conv_id", "section").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("place").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
     parts = rows.withColumn("part", F.floor((F.sum(size).over(so_far) - size) / part_bytes))
-    parts = parts.groupBy("conv_id", "section", "part")
+    parts = parts.groupBy("place", "part")
     parts = parts.agg(F.sort_array(F.collect_list("row")).alias("turns"), F.sum(size).alias("size"))
+    # The parts are already distributed by place, so only the counts move in this join.
+    counts = rows.groupBy("place.conv_id").agg(F.min("place").alias("place"), F.count("*").alias("n_turns"))
+    whole = F.size("turns").eqNullSafe(F.col("n_turns")).alias("whole")
+    parts = parts.join(counts, "place", "left").select("place.*", "part", whole, "turns", "size")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, lambda batch: np.asarray(batch["size"]), CHUNK_BYTES):
@@ -96,19 +102,31 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, to check them against their source.
 
     ``turns_sha256`` covers role, line break, text and line break of every turn. ``loss_chars`` and
-    ``loss_sha256`` cover the unescaped text under the mask. A digest has to take a conversation in
-    order, so its parts pass through one task, one at a time.
+    ``loss_sha256`` cover the unescaped text under the mask. A whole conversation is read where it lies,
+    and its text is not shuffled again. A digest has to take a longer one in order, so its parts pass
+    through one task, one at a time.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_DIGEST))
+    schema = StructType.fromDDL(f"conv_id long, {_DIGEST}")
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def settle(texts: pa.Array, masks: pa.Array, whole: pa.Array) -> list:
+        parts = zip(whole.to_pylist(), zip(texts.to_pylist(), masks.to_pylist()))
+        return list(zip(*((None, None, _digest([part])) if is_whole else (*part, None) for is_whole, part in parts)))
+
+    def of_conversation(parts: Iterator[dict]) -> Iterable:
+        if (first := next(parts))["digest"]:
+            return first["digest"].values()
+        return _digest((part["text"], part["loss_mask"]) for part in chain([first], parts))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        digests = ((conv_id, *_digest(own)) for conv_id, own in groupby(parts, lambda part: part["conv_id"]))
+        digests = ((conv_id, *of_conversation(own)) for conv_id, own in groupby(parts, lambda part: part["conv_id"]))
         for rows in batched(digests, _DIGESTS_PER_BATCH):
-            yield pa.record_batch(list(zip(*rows)), schema=schema)
+            yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(schema))
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
-    return in_order.mapInArrow(digest, _DIGEST)
+    settled = rewrite(formatted, ["text", "loss_mask", "whole"], f"{_MASKED_TEXT}, digest struct<{_DIGEST}>", settle)
+    in_order = settled.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    in_hex = {name: F.lower(F.hex(name)) for name in ("turns_sha256", "loss_sha256")}
+    return in_order.mapInArrow(finish, schema).withColumns(in_hex)
 
 
 def _assemble(conversations: pa.Array) -> tuple[pa.Array, pa.Array]:
@@ -144,13 +162,12 @@ def _escape(texts: pa.Array, escapes: dict[str, str]) -> pa.Array:
     return texts
 
 
-def _digest(parts: Iterator[dict]) -> tuple:
+def _digest(parts: Iterable[tuple[str, list[dict]]]) -> tuple:
     all_turns, all_loss, n_turns, loss_chars, formatted_chars = hashlib.sha256(), hashlib.sha256(), 0, 0, 0
-    for part in parts:
-        text = part["text"]
+    for text, loss_mask in parts:
         turns = read_turns(text)
-        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_mask"])
+        loss = "".join(unescape(text[span["start"] : span["end"]]) for span in loss_mask)
         all_turns.update("".join(f"{role}\n{content}\n" for role, content in turns).encode())
         all_loss.update(loss.encode())
         n_turns, loss_chars, formatted_chars = n_turns + len(turns), loss_chars + len(loss), formatted_chars + len(text)
-    return n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
+    return n_turns, all_turns.digest(), loss_chars, all_loss.digest(), formatted_chars

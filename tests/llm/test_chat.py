@@ -40,6 +40,14 @@ def test_texts_that_imitate_the_template_round_trip_through_many_parts(spark):
     assert max(len(text) for (text,) in tuples(formatted, "text")) < 1200
 
 
+def test_only_a_conversation_of_one_part_is_whole(spark):
+    rows = [(1, 0, "a"), (1, 1, "b"), (2, 0, "a"), (2, 9, "b"), (3, 0, "a" * 99), (3, 1, "b"), (None, 9, "a")]
+    said = turns(spark, [(conv_id, turn, "user", text) for conv_id, turn, text in rows])
+    formatted = format_conversations(said, turns_per_section=4, part_bytes=90)
+    assert tuples(formatted, "conv_id", "whole") == [(None, True), (1, True), *[(2, False)] * 2, *[(3, False)] * 2]
+    assert tuples(conversation_digests(formatted), "conv_id", "n_turns") == [(None, 1), (1, 2), (2, 2), (3, 2)]
+
+
 def test_odd_rows(spark):
     long = "word " * 1_000_000
     rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 1, None, None)]
