@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Elements of HTML by how they are displayed.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -23,10 +24,16 @@ BOILERPLATE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 BOILERPLATE_MARKS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner breadcrumb breadcrumbs "
     "comment commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo recommended related replies reply respond search share sharing side sidebar "
+    "discussion disqus foot footer gdpr header login masthead menu menubar modal nav navbar navigation newsletter "
+    "notice pager pagination popup promo recommended related replies reply respond search share sharing side sidebar "
     "signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+# Headings of what follows an article, and the words that stand for an advert, in lower case.
+CLOSING_HEADINGS = re.compile(
+    r"[\d ]*(?:reader )?(?:comments?|replies|responses)[ \d():]*|leave a (?:comment|reply)"
+    r"|related (?:articles|posts|stories)|you (?:may|might) also like|share this:?"
+)
+ADVERT_LABELS = frozenset(["advertisement", "advertisements", "sponsored", "sponsored content"])
 
 _PARTS_OF_TEXT = frozenset("blockquote dd dl dt figure li ol p pre ul".split())
 # An opening tag ends the open elements that cannot contain it.
@@ -45,8 +52,8 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 class Element:
     """``box`` is the nearest block-level element, and ``prose`` counts the characters below it outside links.
 
-    ``content`` and ``boilerplate`` say how the page marks the element. ``central`` ones lie where most of
-    the page's prose is, whatever their marks.
+    ``content`` and ``boilerplate`` say how the page marks the element; ``furniture`` is boilerplate other
+    than a header. ``central`` ones lie where most of the page's prose is, whatever their marks.
     """
 
     tag: str
@@ -57,6 +64,8 @@ class Element:
     linked: bool = False
     content: bool = False
     boilerplate: bool = False
+    furniture: bool = False
+    holds_main: bool = False
     holds_title: bool = False
     prose: int = 0
     blocks: int = 0
@@ -80,6 +89,10 @@ class Block:
     def prose(self) -> int:
         return len(self.text) - self.link_chars
 
+    @property
+    def is_heading(self) -> bool:
+        return self.element.box.tag in HEADINGS
+
 
 def page_blocks(html: str) -> list[Block]:
     """The visible blocks in page order. Unclosed and stray tags are tolerated; ``<br>`` ends a block."""
@@ -87,6 +100,7 @@ def page_blocks(html: str) -> list[Block]:
     parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<!-[").removeprefix("\ufeff"))
     parser.close()
     parser.end_block()
+    _mark_by_wording(parser.elements, parser.blocks)
     _spread_marks(parser.elements)
     _group_blocks(parser.elements, parser.blocks)
     _find_centre(parser.elements, parser.blocks)
@@ -151,14 +165,16 @@ class _BlockParser(HTMLParser):
 def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     element = Element(tag, parent, parent.box, parent.depth + 1, parent.hidden or tag in UNREAD_TAGS, parent.linked)
     element.content, element.boilerplate = tag in ("article", "main"), tag in BOILERPLATE_TAGS
-    element.holds_title = tag in ("h1", "main")
+    element.furniture = element.boilerplate and tag != "header"
+    element.holds_main, element.holds_title = tag == "main", tag in ("h1", "main")
     if tag in BLOCK_TAGS:
         element.box = element
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop"))
         words = {word.lower() for word in _NAME_WORDS.findall(_DESCRIPTIVE_NAMES.sub("", names))}
         element.content |= not words.isdisjoint(CONTENT_MARKS)
-        element.boilerplate |= tag not in HEADINGS and not words.isdisjoint(BOILERPLATE_MARKS)
+        if tag not in HEADINGS and (marks := words & BOILERPLATE_MARKS):
+            element.boilerplate, element.furniture = True, element.furniture or marks != {"header"}
         element.classes = attributes.get("class", "")
         element.linked |= tag == "a" and "href" in attributes
         element.hidden |= "hidden" in attributes or attributes.get("aria-hidden") == "true"
@@ -166,12 +182,33 @@ def _element(tag: str, attributes: dict[str, str], parent: Element) -> Element:
     return element
 
 
+def _mark_by_wording(elements: list[Element], blocks: list[Block]) -> None:
+    """Mark the labels of adverts, and the rest of a container from a heading such as "Comments" on.
+
+    If an ordinary heading of at least that rank follows, the section belongs to the article after all.
+    """
+    closing: dict[Element, Element] = {}
+    for block in blocks:
+        box, wording = block.element.box, block.text.lower()
+        if wording in ADVERT_LABELS and box.blocks == 1 and box.tag != "h1":
+            box.boilerplate = box.furniture = True
+        elif block.is_heading and box.tag != "h1" and CLOSING_HEADINGS.fullmatch(wording):
+            closing.setdefault(box.parent, box)
+        elif block.is_heading and box.parent in closing and box.tag <= closing[box.parent].tag:
+            del closing[box.parent]
+    closed = set()
+    for element in elements if closing else ():
+        if element.parent in closed or closing.get(element.parent) is element:
+            closed.add(element.parent)
+            element.boilerplate = element.furniture = True
+
+
 def _spread_marks(elements: list[Element]) -> None:
     """Total the prose upwards, then hand the marks down. Parents come before their children.
 
-    Two marks of boilerplate do not count: that of a wrapper around the title and most of the page,
-    such as a form around everything, and that of an article's own header for its title. On a page
-    without a title, the first element that is marked as content stands in for it.
+    A mark of boilerplate does not count on an article with the title, on a wrapper around ``<main>``, or
+    on one around the title and most of the page, such as a form around everything. On a page without a
+    title, the first element that is marked as content stands in for it.
     """
     root, *others = elements
     if not any(element.holds_title for element in others):
@@ -179,13 +216,16 @@ def _spread_marks(elements: list[Element]) -> None:
     for element in reversed(others):
         element.parent.prose += element.prose
         element.parent.blocks += element.blocks
+        element.parent.holds_main |= element.holds_main
         element.parent.holds_title |= element.holds_title
     for element in others:
         parent = element.parent
         may_wrap = element.tag == "form" or element.tag not in BOILERPLATE_TAGS
-        wraps_page = may_wrap and element.holds_title and 2 * element.prose > root.prose
-        is_title = element.tag == "h1" and parent.content and not parent.parent.boilerplate
-        element.boilerplate = element.boilerplate and not wraps_page or parent.boilerplate and not is_title
+        is_page = element.holds_main or element.tag == "article" or 2 * element.prose > root.prose
+        if may_wrap and element.holds_title and is_page:
+            element.boilerplate = element.furniture = False
+        element.boilerplate |= parent.boilerplate
+        element.furniture |= parent.furniture
         element.content |= parent.content
 
 
@@ -201,7 +241,7 @@ def _group_blocks(elements: list[Element], blocks: list[Block]) -> None:
 def _find_centre(elements: list[Element], blocks: list[Block]) -> None:
     """Mark the article with the title as central, or else the group with the most prose.
 
-    If the centre lies in an article, nothing outside that counts as marked content any more.
+    If the centre lies in an article, nothing outside that but its title counts as marked content any more.
     """
     prose = Counter()
     for block in blocks:
@@ -220,5 +260,27 @@ def _find_centre(elements: list[Element], blocks: list[Block]) -> None:
     centre.central = True
     for element in elements[1:]:
         element.central |= element.parent.central or element.tag == "h1" and tree_distance(element, centre, 4) < 4
-        if article:
-            element.content = element is article or element.parent.content
+    title = _title(blocks)
+    for element in elements[1:] if article else ():
+        element.content = element is article or element.parent.content
+    if title:
+        title.element.boilerplate, title.element.central, title.link_chars = False, True, 0
+        title.element.content |= centre.content
+
+
+def _title(blocks: list[Block]) -> Block | None:
+    """The last heading before the central text, or else the highest one in the article's own header."""
+
+    def is_text(block: Block) -> bool:
+        return block.element.central and not (block.is_heading or block.element.boilerplate)
+
+    def is_articles_own(element: Element) -> bool:
+        while element.boilerplate:
+            element = element.parent
+        return element.content or element.central and element.tag not in ("", "html", "body")
+
+    leading = takewhile(lambda block: not is_text(block), blocks)
+    headings = [block for block in leading if block.is_heading and not block.element.furniture]
+    own = [block for block in headings if is_articles_own(block.element)]
+    plain = [block for block in own if not block.element.boilerplate]
+    return plain[-1] if plain else min(own, key=lambda block: block.element.box.tag, default=None)

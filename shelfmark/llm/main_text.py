@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shelfmark.llm.arrays import strings
 from shelfmark.llm.boosted_trees import logistic
 from shelfmark.llm.frames import rewrite
-from shelfmark.llm.html_blocks import HEADINGS, Block, page_blocks, tree_distance
+from shelfmark.llm.html_blocks import Block, page_blocks, tree_distance
 from shelfmark.llm.min_cut import label_nodes
 
 # The classifier's features with the weights from which training starts.
@@ -31,7 +31,11 @@ PRIOR_WEIGHTS = {
     "is_paragraph": 1.0,
     "is_heading": 1.0,
     "is_central": 5.0,
+    "is_notice": -7.0,
 }
+# A short block with one of these phrases reads as a legal or technical notice.
+NOTICE_PHRASES = ("©", "all rights reserved", "use cookies", "uses cookies", "enable javascript")
+LONGEST_NOTICE = 200
 TRAINING_PAGES = 2000
 TRAINING_BLOCKS = 50_000
 
@@ -100,13 +104,18 @@ def _features(blocks: list[Block]) -> list[tuple[float, ...]]:
             block.link_chars / len(block.text),
             float(block.text[-1] in ".!?…。"),
             float(block.element.box.tag in _PARAGRAPH_TAGS),
-            float(block.element.box.tag in HEADINGS),
+            float(block.is_heading),
             float(block.element.central),
+            float(len(block.text) <= LONGEST_NOTICE and _has_notice_phrase(block.text.lower())),
         )
         for block in blocks
     ]
 
 
+def _has_notice_phrase(text: str) -> bool:
+    return any(phrase in text for phrase in NOTICE_PHRASES)
+
+
 def _log_odds(blocks: list[Block], weights: Sequence[float]) -> np.ndarray:
     unmarked = [block for block in blocks if not block.element.boilerplate]
     inside = sum(block.prose for block in unmarked if block.element.content)

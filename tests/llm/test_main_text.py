@@ -16,7 +16,8 @@ from tests.llm.corpus import prose, with_clashes
 from tests.support import frame_of, tuples
 
 FIRST, SECOND, OTHER = prose(1, 50), prose(2, 40), prose(3, 120)
-BODY = f"<h1>Title</h1><p>{FIRST}</p><p>Short<p>{SECOND}</p>"
+PARAGRAPHS = f"<p>{FIRST}</p><p>Short<p>{SECOND}</p>"
+BODY = f"<h1>Title</h1>{PARAGRAPHS}"
 LINKS = "<ul><li><a href='/a'>Home</a><li><a href='/b'>All the news of today.</a></ul>"
 SCRAPS = [*"<>/&#;![]-='\" ", "p", "div", "<h1>", "<article>", "<section>", "script", "<td>", "</p>", "<![", "<a "]
 LAYOUTS = [
@@ -33,6 +34,15 @@ LAYOUTS = [
     f"{LINKS}<div><h1>Title</h1><section><p>{FIRST}<p>Short</section><section><p>{SECOND}</section></div><p>Us</p>",
     f"<div class=sidebar-left><article>{BODY.replace('h1', 'h2')}</article></div><div><p>{prose(4, 30)}</p></div>",
     f"<div><h1>Title</h1><div><div><p>{FIRST}</div><ul><li>Short</ul><div><p>{SECOND}</div></div></div>{LINKS}",
+    f"<article>{BODY}<section><h2>3 Comments</h2><div><b>Al</b><p>{OTHER}</p></div></section></article>",
+    f"<div>{BODY}<h3>Related posts</h3><p>{prose(4, 20)}<h3>Leave a reply</h3><p>{OTHER}</div>",
+    f"<article class='post comments-open'>{BODY}</article><div id=comments><p>{OTHER}</div>",
+    f"<div class=content-sidebar-wrap><main>{BODY}</main></div><footer><p>{OTHER}</footer>",
+    f"<div><p>We use cookies to improve this site.</p></div>{BODY}<div>© 2024 Us.</div>",
+    f"<article><h1>Title</h1><p>{FIRST}<div>Advertisement</div><p>Short<p>{SECOND}</article>",
+    f"<div><div class=page-header><h1>Title</h1></div>{PARAGRAPHS}</div>",
+    f"<article><header><div><h2><a href='/self'>Title</a></h2></div><h4>By us</h4></header>{PARAGRAPHS}</article>",
+    f"<header><h1>Site</h1></header><main><h1>Title</h1><article><nav><h2>Parts</h2></nav>{PARAGRAPHS}</article>",
 ]
 
 
@@ -65,6 +75,17 @@ def test_a_titled_article_wins_however_short_it_is():
     assert main_text(f"<article><h1>Hi</h1><p>Yes</p></article><div><p>{OTHER}<p>{FIRST}</div>") == "Hi\nYes"
 
 
+@pytest.mark.parametrize("tag", ["span", "div", "article"])
+def test_the_name_of_the_site_is_no_title(tag):
+    page = f"<body><header><h1>Site</h1></header><{tag}>{PARAGRAPHS}</{tag}>"
+    assert main_text(page) == f"{FIRST}\nShort\n{SECOND}"
+
+
+def test_an_article_may_speak_of_comments_and_cookies():
+    lines = ["Comments", "They use cookies.", "Loops", FIRST]
+    assert main_text("<article><h2>{}</h2><p>{}<h2>{}</h2><p>{}</article>".format(*lines)) == "\n".join(lines)
+
+
 def test_references_and_white_space():
     page = "<article><p> a&amp;lt;&#233;&#x1F600;\n\t<b>b</b>c&nbsp; <i>d</i> <br>e &#" + "9" * 5000 + ";</p></article>"
     assert main_text(page) == "a&lt;é😀 bc d\ne \ufffd"
