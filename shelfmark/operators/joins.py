@@ -1,5 +1,9 @@
 """Joins that stay balanced when a few keys hold most of the rows."""
 
+from functools import reduce
+from itertools import batched
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ MAX_HOT_KEYS = 1000
 ROWS_PER_SALT = 1000
 MAX_BROADCAST_ROWS = 1_000_000
 MAX_LISTED_KEYS = 1000
+# Parquet gets a list as nested ORs, one level for each key, and a long one overflows the stack.
+KEYS_PER_LIST = 64
 
 
 def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
@@ -25,7 +31,8 @@ def with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     wanted = keys.select(key).distinct()
     listed = [value for (value,) in wanted.limit(MAX_LISTED_KEYS + 1).collect()]
     if len(listed) <= MAX_LISTED_KEYS:
-        return rows.where(F.col(key).isin(listed))
+        lists = (F.col(key).isin(*some) for some in batched(listed, KEYS_PER_LIST))
+        return rows.where(reduce(or_, lists, F.lit(False)))
     return rows.join(wanted, key, "left_semi").select(*rows.columns)
 
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfmark.expected_sql import expected_sql
+from shelfmark.operators.joins import MAX_LISTED_KEYS
 from shelfmark.plans.ingestion.envelopes import landed_records
 from shelfmark.plans.ingestion.job import ingest_runs
 from shelfmark.schemas import STRING, struct_of
@@ -124,6 +125,15 @@ def test_a_small_batch_reads_no_more_votes_with_ten_times_the_history(spark, tmp
     assert votes_read(3_000_000) <= 1.5 * votes_read(300_000)
 
 
+def test_the_longest_list_of_keys_can_be_pushed_into_a_scan(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(KEYS_PUSHED_ONE_BY_ONE, MAX_LISTED_KEYS)
+    votes = VersionedTable(session, str(tmp_path), struct_of(id=STRING), "id")
+    votes.put(spark.range(3 * MAX_LISTED_KEYS).selectExpr("string(id) AS id"), 0)
+    keys = session.range(0, 3 * MAX_LISTED_KEYS, 3).selectExpr("string(id) AS id")
+    assert_same_rows(votes.read(keys=keys), keys)
+
+
 def test_repeated_and_withdrawn_runs_reach_silver_without_another_file(spark, tmp_path):
     bronze, silver, state = (str(tmp_path / layer) for layer in ("bronze", "silver", "state"))
 
