@@ -6,7 +6,9 @@ A *window* is a string of ``width`` bytes inside one document.
 2. Excerpts with the other windows are dealt into shards of bounded size, similar ones together. A
    shard's suffix array and common prefixes show which windows repeat inside it.
 3. Where a window may occur in other shards too, the shard's first occurrence goes on, in suffix array
-   order, to a bucket chosen by its content. A bucket merges the shards' runs by binary search.
+   order, to the bucket of its anchor. A bucket merges the shards' runs by binary search.
+4. An anchor with too many windows for one bucket is *crowded* and has several. Only the first
+   occurrences in each of those go on singly, to a bucket chosen by their content, and are merged again.
 
 Hashes only decide where bytes go. Whether two windows are equal is always decided on their bytes.
 """
@@ -47,9 +49,10 @@ SHARD_BYTES = 2**19
 EXCERPT_BYTES = 2**16
 WINDOWS_PER_BUCKET = 2**18
 
-# Consecutive windows of one document. A fragment adds their text and their places in a suffix array.
+# Consecutive windows of one document. A fragment adds their text, their places in a sorted run, and
+# whether equal windows may have gone to other buckets.
 _WINDOWS = "doc_id long, start int, windows int"
-_FRAGMENT = f"{_WINDOWS}, text binary, places array<int>"
+_FRAGMENT = f"{_WINDOWS}, text binary, places array<int>, crowded boolean"
 _RESULT = "text string, kept_bytes binary, n_bytes long, n_removed long, removed array<struct<start: long, end: long>>"
 
 
@@ -82,16 +85,20 @@ def _repeated_windows(texts: DataFrame, width: int, shard: int, bucket: int) ->
     buckets = (suspects.agg(F.sum("windows")).first()[0] or 0) // bucket + 1
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent, crowd = {}, bucket // 2
         for excerpts in text_chunks(batches, "excerpt", shard):
-            yield from _Shard(excerpts, width).findings(buckets, crowd, sent)
-            if len(sent) > crowd:
-                sent.clear()
+            yield from _Shard(excerpts, width).findings(buckets, crowd=(bucket + 1) // 2)
+
+    def merge(runs: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_merge_bucket(runs, width, buckets))
+
+    def settle(runs: pa.Table) -> pa.Table:
+        return pa.table(unbundle(merge(runs)).select(["doc_id", "start", "windows"]))
 
     # Rebalancing splits the excerpts of a frequent anchor over many tasks.
     alike = _excerpts(texts, suspects, width).hint("rebalance", "key").sortWithinPartitions("key", "doc_id", "base")
     findings = alike.mapInArrow(search, bundled_schema(_FRAGMENT))
-    return findings.groupBy("bucket").applyInArrow(lambda runs: _merge_shards(runs, width), _WINDOWS)
+    merged = findings.groupBy("bucket").applyInArrow(merge, bundled_schema(_FRAGMENT))
+    return merged.groupBy("bucket").applyInArrow(settle, _WINDOWS)
 
 
 def _excerpts(texts: DataFrame, suspects: DataFrame, width: int) -> DataFrame:
@@ -125,40 +132,29 @@ class _Shard:
         self.doc_ids = np.repeat(np.asarray(excerpts["doc_id"])[rows], self.counts)
         self.starts = ranges(starts, self.counts)
 
-    def findings(self, buckets: int, crowd: int, sent: dict[bytes, tuple[int, int]]) -> Iterator[pa.RecordBatch]:
+    def findings(self, buckets: int, crowd: int) -> Iterator[pa.RecordBatch]:
         """Bundles of the repeats inside the shard, which have no text, and of the runs still to be merged.
 
-        Windows go to the bucket of their anchor, so that neighbours share their text. Those of an
-        anchor with more than ``crowd`` windows go by their own hash instead. ``sent`` has the earliest
-        of each of them from the task's previous shards, so a task sends a common passage only once.
+        Windows go to the bucket of their anchor, so that neighbours share their text. An anchor has one
+        bucket for every ``crowd`` of its windows, among which its stretches are dealt out whole.
         """
         places = self._first_places()
-        crowded = np.flatnonzero((places >= 0) & np.repeat(self.totals > crowd, self.counts))
-        places[list(self._sent_before(crowded, sent))] = -1
-        repeats, _ = _consecutive(self.doc_ids[places < 0], self.starts[places < 0])
-        repeats = repeats.append_column("text", pa.nulls(len(repeats), pa.binary()))
-        repeats = repeats.append_column("places", pa.nulls(len(repeats), pa.list_(pa.int32())))
+        repeats = _settled(self.doc_ids[places < 0], self.starts[places < 0])
         yield bundle(repeats, mix(np.asarray(repeats["doc_id"])) % buckets)
 
         _, anchors = np.unique(self.keys, return_inverse=True)
         elsewhere = np.bincount(anchors, self.counts)[anchors] < self.totals
         open_windows = np.flatnonzero((places >= 0) & np.repeat(elsewhere, self.counts))
-        stretch, positions = owners(self.counts)[open_windows], self.positions[open_windows]
-        own_hashes = window_hashes(self.data, self.width)[positions].view(np.int64)
-        targets = np.where(self.totals[stretch] > crowd, own_hashes, self.keys[stretch]) % buckets
-        fragments, bounds = _consecutive(self.doc_ids[open_windows], self.starts[open_windows], changes(targets))
+        stretch = owners(self.counts)[open_windows]
+        # A fragment ends with its stretch, as the bytes of the next one may be in another excerpt.
+        fragments, bounds = _consecutive(self.doc_ids[open_windows], self.starts[open_windows], changes(stretch))
+        heads, stretch = open_windows[bounds[:-1]], stretch[bounds[:-1]]
         lengths = np.diff(bounds) + self.width - 1
-        text = binary_array(self.data[ranges(positions[bounds[:-1]], lengths)], offsets_of(lengths))
-        fragments = fragments.append_column("text", text)
-        yield bundle(fragments.append_column("places", list_array(places[open_windows], bounds)), targets[bounds[:-1]])
-
-    def _sent_before(self, windows: np.ndarray, sent: dict[bytes, tuple[int, int]]) -> Iterator[int]:
-        text, origins = self.data.tobytes(), zip(self.doc_ids[windows].tolist(), self.starts[windows].tolist())
-        for window, position, origin in zip(windows.tolist(), self.positions[windows].tolist(), origins):
-            if sent.get(content := text[position : position + self.width], origin) < origin:
-                yield window
-            else:
-                sent[content] = origin
+        text = binary_array(self.data[ranges(self.positions[heads], lengths)], offsets_of(lengths))
+        shares = (self.totals[stretch] - 1) // crowd + 1
+        turns = mix(mix(self.doc_ids[heads]).view(np.int64) + self.starts[heads]).view(np.int64) % shares
+        fragments = _fragments(fragments, text, list_array(places[open_windows], bounds), pa.array(shares > 1))
+        yield bundle(fragments, (self.keys[stretch] % buckets + turns) % buckets)
 
     def _first_places(self) -> np.ndarray:
         """For the first occurrence of each string its place in suffix order, and -1 for the other windows."""
@@ -173,21 +169,52 @@ class _Shard:
         return places
 
 
-def _merge_shards(bundles: pa.Table, width: int) -> pa.Table:
-    """The repeats that the shards found, and those that merging their runs reveals."""
-    found = unbundle(bundles).append_column("run", pa.array(owners(list_lengths(bundles["doc_id"]))))
-    settled = found.filter(found["text"].is_null()).select(["doc_id", "start", "windows"])
+def _merge_bucket(bundles: pa.Table, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Bundles of the repeats known so far, of those that merging the runs reveals, and of what stays open.
+
+    The first occurrences in crowded fragments stay open. They leave as one run of single windows, each
+    for the bucket of its own hash, where it meets all its equals.
+    """
+    found, here = unbundle(bundles), bundles["bucket"][0].as_py()
+    settled = found.filter(found["text"].is_null())
+    yield bundle(settled, np.full(len(settled), here))
+
+    found = found.append_column("run", pa.array(owners(list_lengths(bundles["doc_id"]))))
     fragments = found.filter(found["text"].is_valid()).sort_by([("doc_id", "ascending"), ("start", "ascending")])
     if not len(fragments):
-        return pa.table(settled)
+        return
     data, offsets = byte_view(fragments["text"])
     counts = np.asarray(fragments["windows"])
     runs = np.repeat(np.asarray(fragments["run"]), counts)
     in_runs = np.lexsort([np.asarray(fragments["places"].flatten()), runs])
-    windows = sliding_window_view(data, width)[ranges(offsets[:-1], counts)[in_runs]]
-    later = merge_runs(windows, np.cumsum(changes(runs[in_runs])) - 1, in_runs)
+    windows, positions = sliding_window_view(data, width), ranges(offsets[:-1], counts)
+    later = merge_runs(windows[positions[in_runs]], np.cumsum(changes(runs[in_runs])) - 1, in_runs)
     doc_ids, starts = np.repeat(np.asarray(fragments["doc_id"]), counts), ranges(np.asarray(fragments["start"]), counts)
-    return pa.Table.from_batches([settled, _consecutive(doc_ids[later], starts[later])[0]])
+    repeats = _settled(doc_ids[later], starts[later])
+    yield bundle(repeats, np.full(len(repeats), here))
+
+    still_open = np.repeat(np.asarray(fragments["crowded"]), counts)
+    still_open[later] = False
+    firsts = np.flatnonzero(still_open)
+    if not len(firsts):
+        return
+    firsts = firsts[np.argsort(windows[positions[firsts]].view(f"S{width}").ravel())]
+    singles, bounds = _consecutive(doc_ids[firsts], starts[firsts], breaks=True)
+    text = binary_array(windows[positions[firsts]].ravel(), bounds * width)
+    places = list_array(np.arange(len(firsts), dtype=np.int32), bounds)
+    singles = _fragments(singles, text, places, pa.repeat(False, len(firsts)))
+    yield bundle(singles, window_hashes(data, width)[positions[firsts]] % buckets)
+
+
+def _fragments(windows: pa.RecordBatch, text: pa.Array, places: pa.Array, crowded: pa.Array) -> pa.RecordBatch:
+    return windows.append_column("text", text).append_column("places", places).append_column("crowded", crowded)
+
+
+def _settled(doc_ids: np.ndarray, starts: np.ndarray) -> pa.RecordBatch:
+    """Windows that are known to repeat, as fragments without text."""
+    repeats, _ = _consecutive(doc_ids, starts)
+    kinds = pa.binary(), pa.list_(pa.int32()), pa.bool_()
+    return _fragments(repeats, *(pa.nulls(len(repeats), kind) for kind in kinds))
 
 
 def _consecutive(

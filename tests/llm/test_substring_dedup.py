@@ -10,8 +10,9 @@ from hypothesis import strategies as st
 
 from shelfmark.llm.arrays import owners
 from shelfmark.llm.queries import repeated_passages
-from shelfmark.llm.substring_dedup import remove_repeats
+from shelfmark.llm.substring_dedup import EXCERPT_BYTES, SHARD_BYTES, _repeated_windows, remove_repeats
 from shelfmark.llm.suffix_array import common_prefixes, merge_runs, sort_suffixes
+from shelfmark.session import default_setting
 from tests.llm.corpus import documents, edited, prose, with_clashes
 from tests.support import records, run_sql, tuples
 
@@ -67,6 +68,42 @@ def test_removal_equals_brute_force_however_the_work_is_cut(spark, width, shard,
     assert tuples(found, "doc_id", "n_bytes", "n_removed", "removed", "kept_bytes") == brute_force(rows, width)
 
 
+def test_a_common_passage_is_not_reported_window_by_window_for_every_task(spark):
+    passage = prose(1, 300)
+    rows = [(n, f"{prose(100 + n, 5)} {passage} {prose(200 + n, 5)}") for n in range(40)]
+    with (
+        default_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        default_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"),
+        default_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        found = tuples(_repeated_windows(documents(spark, rows), 100, SHARD_BYTES, 2500))
+    firsts, expected = {}, []
+    for doc_id, text in rows:
+        data = text.encode()
+        for start in range(len(data) - 99):
+            if firsts.setdefault(data[start : start + 100], (doc_id, start)) != (doc_id, start):
+                expected.append((doc_id, start))
+    assert [(doc_id, start + n) for doc_id, start, windows in found for n in range(windows)] == expected
+    assert len(found) < 2 * len(passage)
+
+
+@pytest.mark.parametrize("bucket", [300, 3000])
+def test_repeats_around_a_common_phrase_meet_across_buckets(spark, bucket):
+    phrase = prose(1, 12)
+    texts = [f"{prose(100 + n, 9)} {prose(10 + n % 7, 9)} {phrase} {prose(20 + n % 11, 9)}" for n in range(120)]
+    rows = list(enumerate([*texts, " ".join(texts[::5])], -60))
+    found = remove_repeats(documents(spark, rows), shard=1000, bucket=bucket)
+    assert tuples(found, "doc_id", "n_bytes", "n_removed", "removed", "kept_bytes") == brute_force(rows, 100)
+
+
+def test_a_repeat_across_two_excerpts_of_one_shard_is_removed_whole(spark):
+    passage = prose(1, 100)
+    filler = prose(2, 20_000).encode()[: EXCERPT_BYTES - 300].decode(errors="ignore")
+    rows = [(1, f"{passage} {prose(3, 600)} {passage}"), (2, f"{filler}<{passage}>")]
+    found = remove_repeats(documents(spark, rows), shard=3000)
+    assert tuples(found, "doc_id", "n_bytes", "n_removed", "removed", "kept_bytes") == brute_force(rows, 100)
+
+
 def test_query_equals_brute_force(spark, small_data):
     rows = brute_force(tuples(run_sql("SELECT doc_id, text FROM documents", small_data)), 100)
     expected = [(*counts, len(spans), hashlib.sha256(kept).hexdigest()) for *counts, spans, kept in rows]
